@@ -30,6 +30,9 @@ ALLOWED_VALUES = {
     "approval_status": ("APPROVED", "PENDING", "REJECTED"),
 }
 
+# A sale claims its record id for its transaction.
+CLAIM = schemas.schema(record_id=schemas.TEXT, transaction_id=schemas.TEXT)
+
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
@@ -89,13 +92,17 @@ def known_branches(*tables: DataFrame) -> DataFrame:
 
 def check_sales(
     sales: DataFrame,
-    stored_sales: DataFrame,
+    earlier_claims: DataFrame,
     branches: DataFrame,
     order: Sequence[str],
     overrides: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Judge cleaned sales, which come in ``order``. ``overrides`` replaces or adds rules by name."""
-    contested = materialize(_contested_record_ids(sales, stored_sales, order), "contested")
+    """Judge cleaned sales, which come in ``order``. ``overrides`` replaces or adds rules by name.
+
+    A row also breaks 'record_id_reused' if an earlier row, or one of ``earlier_claims`` such as the
+    stored sales, has its record id but another transaction.
+    """
+    contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
     rows = with_branch_resolved(nan_to_null(sales), branches).join(
         broadcast_if_small(contested), F.lower("record_id") == F.col("contested_id"), "left"
     )
@@ -113,6 +120,12 @@ def check_expenses(
     return rows.select(*expenses.columns, _broken(rules))
 
 
+def claims_of(sales: DataFrame, *keep: Column) -> DataFrame:
+    """The lower-cased record id and the transaction of each sale that has both."""
+    identified = sales.dropna(subset=CLAIM.names)
+    return identified.select(F.lower("record_id").alias("record_id"), "transaction_id", *keep)
+
+
 def is_valid() -> Column:
     return F.size("broken_rules") == 0
 
@@ -162,10 +175,8 @@ def _contested_record_ids(sales: DataFrame, stored: DataFrame, order: Sequence[s
     From that place on, every row of the id has an earlier one with another transaction. So only
     each id's first two claims matter, and a task drops all later ones before the shuffle.
     """
-    claims = sales.dropna(subset=["record_id", "transaction_id"]).select(
-        F.lower("record_id").alias("record_id"), "transaction_id", F.struct(*order).alias("place")
-    )
-    standing = stored.select("record_id", "transaction_id").join(
+    claims = claims_of(sales, F.struct(*order).alias("place"))
+    standing = stored.select(CLAIM.names).join(
         claims.select("record_id").distinct(), "record_id", "left_semi"
     )
     # Stored claims have no place, and inside a struct that null sorts before every incoming one.

@@ -33,7 +33,10 @@ SALE_UPDATES = (
 )
 EXPENSE_UPDATES = ("amount", "approved_by", "paid_by", "approval_status")
 
+# Optional tables, which every change keeps in step once a warehouse has them: revenue per branch
+# and week, and the record ids that sales were sent under without ending up stored under them.
 WEEKLY_REVENUE = "weekly_revenue"
+UNSTORED_CLAIMS = "unstored_record_ids"
 LOGGED_ITEMS = 10
 
 _ITEM_KEY = ["record_id", "menu_item_id"]
@@ -79,8 +82,9 @@ def insert_dishes(draft: Draft, menu_list: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Screened:
-    """The rows that may be loaded, their number, and the number of those that may not."""
+    """All rows of a load, those that may be loaded, and how many may and may not."""
 
+    sent: DataFrame
     valid: DataFrame
     n_valid: int
     n_quarantined: int
@@ -95,7 +99,7 @@ def quarantine_invalid(draft: Draft, checked: DataFrame, quarantine: str) -> Scr
         checked.agg(F.count("*"), F.count_if(rules.is_valid())).first,
         lambda: set_aside(draft, quarantine, invalid),
     )
-    return Screened(valid, n_valid, n_rows - n_valid)
+    return Screened(checked, valid, n_valid, n_rows - n_valid)
 
 
 def set_aside(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
@@ -106,7 +110,10 @@ def set_aside(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
 def check_sales(stored: Tables, sales: DataFrame, registry: DataFrame) -> DataFrame:
     """Judge sales against a warehouse as it will be once it has the registry's branches."""
     branches = rules.known_branches(registry, stored["wh_branches"])
-    return rules.check_sales(sales, stored["wh_sales"], branches, load_order(sales))
+    claims = stored["wh_sales"].select(rules.CLAIM.names)
+    if UNSTORED_CLAIMS in stored:
+        claims = claims.unionByName(stored[UNSTORED_CLAIMS])
+    return rules.check_sales(sales, claims, branches, load_order(sales))
 
 
 def check_expenses(stored: Tables, expenses: DataFrame, registry: DataFrame) -> DataFrame:
@@ -123,16 +130,19 @@ def screen_expenses(draft: Draft, expenses: DataFrame, registry: DataFrame) -> S
     return quarantine_invalid(draft, checked, "quarantined_expenses")
 
 
-def merge_sales(draft: Draft, valid: DataFrame) -> Rewrite:
-    """Upsert valid sales by transaction, keeping the stored weekly revenue in step."""
-    rewrite = _merge(draft, "wh_sales", valid, "transaction_id", SALE_UPDATES)
+def merge_sales(draft: Draft, sales: Screened) -> Rewrite:
+    """Upsert the valid sales by transaction."""
+    rewrite = _merge(draft, "wh_sales", sales.valid, "transaction_id", SALE_UPDATES)
     _refresh_weekly_revenue(draft, rewrite)
+    if UNSTORED_CLAIMS in draft:
+        stored = rewrite.after.select(rules.CLAIM.names)
+        draft.append(UNSTORED_CLAIMS, rules.claims_of(sales.sent).subtract(stored))
     return rewrite
 
 
-def merge_expenses(draft: Draft, valid: DataFrame) -> Rewrite:
-    """Upsert valid expenses by record."""
-    return _merge(draft, "wh_expenses", valid, "record_id", EXPENSE_UPDATES)
+def merge_expenses(draft: Draft, expenses: Screened) -> Rewrite:
+    """Upsert the valid expenses by record."""
+    return _merge(draft, "wh_expenses", expenses.valid, "record_id", EXPENSE_UPDATES)
 
 
 def read_entries(draft: Draft, valid: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     draft = warehouse_copy(data, "wh_branches", "wh_sales").draft()
     screened = warehouse.screen_sales(draft, data["staged_sales"], data["branch_registry"])
-    warehouse.merge_sales(draft, screened.valid)
+    warehouse.merge_sales(draft, screened)
     others = [name for name in schemas.SALES.names if name != "transaction_id"]
     return draft.publish()["wh_sales"].select("transaction_id", *others)
 
@@ -122,7 +122,7 @@ def upsert_sale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     draft = warehouse_copy(data, "wh_branches", "wh_menu_items", "wh_sales", "wh_sale_items").draft()
     screened = warehouse.screen_sales(draft, data["staged_sales"], data["branch_registry"])
-    loading.load_sales_with_items(draft, screened.valid)
+    loading.load_sales_with_items(draft, screened)
     is_new = F.col("sales_item_id") > highest_id(data["wh_sale_items"], "sales_item_id")
     return draft.publish()["wh_sale_items"].select(
         "record_id", "menu_item_id", "quantity", is_new.alias("is_new"), "sales_item_id"
@@ -134,7 +134,7 @@ def upsert_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     draft = warehouse_copy(data, "wh_branches", "wh_expenses").draft()
     screened = warehouse.screen_expenses(draft, data["staged_expenses"], data["branch_registry"])
-    warehouse.merge_expenses(draft, screened.valid)
+    warehouse.merge_expenses(draft, screened)
     return draft.publish()["wh_expenses"]
 
 
@@ -148,7 +148,7 @@ def load_and_refresh_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.track_weekly_revenue(draft),
     )
     before = draft[warehouse.WEEKLY_REVENUE]
-    warehouse.merge_sales(draft, screened.valid)
+    warehouse.merge_sales(draft, screened)
     return warehouse.weekly_revenue_changes(before, draft.publish()[warehouse.WEEKLY_REVENUE])
 
 

@@ -21,6 +21,9 @@ class ListFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.csv"
 
+    def __contains__(self, name: str) -> bool:
+        return name in LIST_NAMES
+
     def __getitem__(self, name: str) -> DataFrame:
         path = self.path(name)
         if name == "menu_list" and "menu_pos" not in csv_columns(self.spark, path):

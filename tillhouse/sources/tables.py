@@ -15,6 +15,8 @@ from tillhouse import schemas
 class Tables(Protocol):
     """Anything that hands out tables by name."""
 
+    def __contains__(self, name: str) -> bool: ...
+
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
@@ -28,6 +30,9 @@ class DataFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return name in schemas.TABLES
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
