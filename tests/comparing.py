@@ -5,7 +5,7 @@ from decimal import Decimal
 from importlib import import_module
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 
 from tillhouse import schemas
 from tillhouse.queries import loads_sql, runs_sql, streams_sql, totals_sql
@@ -42,16 +42,16 @@ def run_sql(folder, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder) -> None:
-    columns, expected = run_sql(folder, WHOLE_RESULTS.get(name) or EXACT_COLUMNS[name])
+def assert_matches_sql(columns: list[str], rows: list[Row], name: str, folder) -> None:
+    stated, expected = run_sql(folder, WHOLE_RESULTS.get(name) or EXACT_COLUMNS[name])
     if name in WHOLE_RESULTS:
-        assert result.columns == columns
-    assert_same_rows(result.select(columns).collect(), expected)
+        assert columns == stated
+    assert_same_rows([[row[column] for column in stated] for row in rows], expected)
 
 
 def assert_same_rows(actual, expected) -> None:
     """The rows are the same in any order; doubles may differ by the order of summation."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)

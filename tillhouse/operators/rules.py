@@ -102,8 +102,9 @@ def check_sales(
     A row also breaks 'record_id_reused' if an earlier row, or one of ``earlier_claims`` such as the
     stored sales, has its record id but another transaction.
     """
+    sales = nan_to_null(sales.drop("broken_rules"))
     contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
-    rows = with_branch_resolved(nan_to_null(sales), branches).join(
+    rows = with_branch_resolved(sales, branches).join(
         broadcast_if_small(contested), F.lower("record_id") == F.col("contested_id"), "left"
     )
     reused = F.col("transaction_id").isNotNull() & (_place(order) >= F.col("contested_from"))
@@ -115,9 +116,9 @@ def check_expenses(
     expenses: DataFrame, branches: DataFrame, overrides: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Judge cleaned expenses. ``overrides`` replaces or adds rules by name."""
+    expenses = nan_to_null(expenses.drop("broken_rules"))
     rules = {**expense_rules(), "branch_id": F.col("resolved"), **(overrides or {})}
-    rows = with_branch_resolved(nan_to_null(expenses), branches)
-    return rows.select(*expenses.columns, _broken(rules))
+    return with_branch_resolved(expenses, branches).select(*expenses.columns, _broken(rules))
 
 
 def claims_of(sales: DataFrame, *keep: Column) -> DataFrame:
