@@ -4,12 +4,17 @@ import random
 import numpy as np
 import pytest
 
+from tillhouse.operators import combine, quantiles
 from tillhouse.operators.quantiles import exact_quantiles
 
 FRACTIONS = {"least": 0.0, "q1": 0.25, "median": 0.5, "high": 0.9, "greatest": 1.0}
 
 
-def test_quantiles_of_awkward_distributions_equal_numpys(spark):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_quantiles_of_awkward_distributions_equal_numpys(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(quantiles, "MAX_CELL_ROWS", 10)
+        monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", 10)
     chance = random.Random(3)
     groups = {
         "one": [7.0],

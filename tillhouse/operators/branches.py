@@ -38,7 +38,7 @@ def with_region_sizes(branches: DataFrame) -> DataFrame:
 def with_branch_resolved(rows: DataFrame, branches: DataFrame) -> DataFrame:
     """Add ``resolved``: whether the row's ``branch_id`` is exactly one of those in ``branches``."""
     known = branches.select("branch_id").distinct().withColumn("resolved", F.lit(True))
-    joined = rows.join(broadcast_if_small(known), "branch_id", "left")
+    joined = rows.join(broadcast_if_small(known, branches.count()), "branch_id", "left")
     return joined.select(*rows.columns, holds("resolved").alias("resolved"))
 
 

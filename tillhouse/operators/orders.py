@@ -32,7 +32,7 @@ def match_dishes(entries: DataFrame, menu_items: DataFrame) -> DataFrame:
         F.min("menu_item_id").alias("menu_item_id")
     )
     lowered = entries.withColumn("item_name", F.lower("item_name"))
-    return lowered.join(broadcast_if_small(dishes), "item_name", "left")
+    return lowered.join(broadcast_if_small(dishes, menu_items.count()), "item_name", "left")
 
 
 def unmatched_items(matched: DataFrame, row_key: Sequence[str]) -> DataFrame:

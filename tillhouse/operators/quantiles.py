@@ -1,10 +1,10 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` gathers all values of a group in one task. Here values are only counted, in
-nested cells on a logarithmic scale. Running counts over the coarse cells tell which one holds the
-wanted rank; only that cell is opened into fine cells, and only one of those into single values. A
-double has so few bits that no step sorts more than some millions of cells in one task, whatever
-the number of rows or the shape of their distribution.
+cells on a logarithmic scale, so hardly anything is shuffled. Running counts tell which cell holds
+the wanted rank, and a second pass counts only that cell's single values. A crowded cell is first
+narrowed to a fine one. A double has so few bits that no task ever sorts more than some millions of
+counts, whatever the number of rows or the shape of their distribution.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +12,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.sources.scratch import materialize
+
+# A cell with more rows than this is narrowed before its values are sorted.
+MAX_CELL_ROWS = 5_000_000
+
 # Cells per unit of the natural logarithm. Powers of two, so that fine cells nest in coarse ones.
-_COARSE, _FINE = 2.0**8, 2.0**30
+_STEPS = {"coarse": 2.0**6, "fine": 2.0**29}
 # Larger than the magnitude of any double's logarithm.
 _LOG_RANGE = 750.0
-_LEVELS = ("coarse", "fine", "value")
 
 
 def exact_quantiles(
@@ -27,44 +32,38 @@ def exact_quantiles(
     The quantile ``p`` of ``n`` sorted values is interpolated linearly at position ``p * (n - 1)``.
     Nulls and NaN are skipped; a null in ``by`` is a group like any other.
     """
-    counts = _count_values(rows, value, by)
-    found = None
-    for depth, level in enumerate(_LEVELS):
-        parent = ["group", *_LEVELS[:depth]]
-        if found is None:
-            cells = _with_wanted_ranks(_running_counts(counts, parent, level), fractions)
-        else:
-            inside = counts.join(found, parent)
-            cells = _running_counts(inside, [*parent, "wanted", "rank"], level)
-        rank = F.col("rank") - F.col("before")
-        found = cells.where((rank >= 0) & (rank < F.col("n")))
-        found = found.select(*parent, level, "wanted", rank.alias("rank"))
-    quantiles = found.groupBy("group").agg(*(_interpolate(name) for name in fractions))
+    values = _in_cells(rows, value, by)
+    counts = _with_wanted_ranks(_running_counts(values, ["group"], "coarse"), fractions)
+    level, found = "coarse", materialize(_holding_rank(counts, "coarse"), "cells")
+    n_found, most_rows = found.agg(F.count("*"), F.max("n")).first()
+
+    def look_inside(cells: DataFrame, outer: str, inner: str) -> DataFrame:
+        inside = values.join(broadcast_if_small(cells.drop("n"), n_found), ["group", outer])
+        counted = _running_counts(inside, ["group", outer, "wanted", "rank"], inner)
+        return _holding_rank(counted, inner)
+
+    if n_found and most_rows > MAX_CELL_ROWS:
+        level, found = "fine", materialize(look_inside(found, "coarse", "fine"), "cells")
+    quantiles = look_inside(found, level, "value").groupBy("group").agg(*map(_interpolate, fractions))
     return quantiles.select(*(F.col("group")[name].alias(name) for name in by), *fractions)
 
 
-def _count_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """How often each value occurs in each group, and the cells that it lies in."""
+def _in_cells(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each value with its group and with the cells that it lies in, numbered in order of value."""
     number = F.col(value).cast("double")
-    group = F.struct(*by) if by else F.lit(True)
-    counts = (
-        rows.where(number.isNotNull() & ~F.isnan(number))
-        .groupBy(group.alias("group"), number.alias("value"))
-        .agg(F.count("*").alias("n"))
+    scale = F.signum(number) * (F.least(F.log(F.abs(number)), F.lit(_LOG_RANGE)) + _LOG_RANGE)
+    return rows.where(number.isNotNull() & ~F.isnan(number)).select(
+        (F.struct(*by) if by else F.lit(True)).alias("group"),
+        number.alias("value"),
+        *(F.floor(scale * steps).alias(level) for level, steps in _STEPS.items()),
     )
-    magnitude = F.least(F.log(F.abs("value")), F.lit(_LOG_RANGE)) + _LOG_RANGE
-    # Declaring the scale never null keeps the joins from pushing filters of their own below the
-    # counts, so all levels share one scan and one shuffle.
-    scale = F.coalesce(F.signum("value") * magnitude, F.lit(0.0))
-    cells = {"coarse": _COARSE, "fine": _FINE}
-    return counts.withColumns({name: F.floor(scale * steps) for name, steps in cells.items()})
 
 
-def _running_counts(counts: DataFrame, parent: Sequence[str], level: str) -> DataFrame:
+def _running_counts(values: DataFrame, parent: Sequence[str], level: str) -> DataFrame:
     """Each cell's count ``n`` and the count ``before`` it within its parent."""
-    cells = counts.groupBy(*parent, level).agg(F.sum("n").alias("n"))
-    earlier = Window.partitionBy(*parent).orderBy(level)
-    return cells.withColumn("before", F.sum("n").over(earlier) - F.col("n"))
+    cells = values.groupBy(*parent, level).agg(F.count("*").alias("n"))
+    up_to_here = Window.partitionBy(*parent).orderBy(level)
+    return cells.withColumn("before", F.sum("n").over(up_to_here) - F.col("n"))
 
 
 def _with_wanted_ranks(cells: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
@@ -78,6 +77,13 @@ def _with_wanted_ranks(cells: DataFrame, fractions: Mapping[str, float]) -> Data
     return totals.select("*", F.inline(F.array_distinct(F.array(*ranks))))
 
 
+def _holding_rank(cells: DataFrame, level: str) -> DataFrame:
+    """The cell that holds each wanted rank, with the rank now counted from that cell's start."""
+    rank = F.col("rank") - F.col("before")
+    holding = cells.where((rank >= 0) & (rank < F.col("n")))
+    return holding.select("group", level, "n", "wanted", rank.alias("rank"))
+
+
 def _interpolate(name: str) -> Column:
     own = F.col("wanted.name") == name
     lower, upper = F.min(F.when(own, F.col("value"))), F.max(F.when(own, F.col("value")))

@@ -132,7 +132,7 @@ def screen_expenses(draft: Draft, expenses: DataFrame, registry: DataFrame) -> S
 
 def merge_sales(draft: Draft, sales: Screened) -> Rewrite:
     """Upsert the valid sales by transaction."""
-    rewrite = _merge(draft, "wh_sales", sales.valid, "transaction_id", SALE_UPDATES)
+    rewrite = _merge(draft, "wh_sales", sales, "transaction_id", SALE_UPDATES)
     _refresh_weekly_revenue(draft, rewrite)
     if UNSTORED_CLAIMS in draft:
         stored = rewrite.after.select(rules.CLAIM.names)
@@ -142,7 +142,7 @@ def merge_sales(draft: Draft, sales: Screened) -> Rewrite:
 
 def merge_expenses(draft: Draft, expenses: Screened) -> Rewrite:
     """Upsert the valid expenses by record."""
-    return _merge(draft, "wh_expenses", expenses.valid, "record_id", EXPENSE_UPDATES)
+    return _merge(draft, "wh_expenses", expenses, "record_id", EXPENSE_UPDATES)
 
 
 def read_entries(draft: Draft, valid: DataFrame) -> DataFrame:
@@ -183,18 +183,16 @@ def merge_items(draft: Draft, entries: DataFrame, merged_sales: DataFrame) -> in
         new = incoming.join(stored, _ITEM_KEY, "left_anti")
         return updated.unionByName(with_new_ids(new, "sales_item_id", _ITEM_KEY, highest))
 
-    n_rows, _ = concurrently(
-        entries.sparkSession,
-        incoming.count,
-        lambda: draft.merge("wh_sale_items", incoming.select(_ITEM_KEY), resolve),
-    )
+    n_rows = incoming.count()
+    draft.merge("wh_sale_items", broadcast_if_small(incoming.select(_ITEM_KEY), n_rows), resolve)
     return n_rows
 
 
 def delete_sales(draft: Draft, condition: Column) -> None:
     """Delete the sales that meet ``condition`` together with their item rows."""
     rewrite = draft.delete_where("wh_sales", condition)
-    draft.delete_keys("wh_sale_items", rewrite.before.where(condition).select("record_id"))
+    deleted = rewrite.before.where(condition).select("record_id")
+    draft.delete_keys("wh_sale_items", broadcast_if_small(deleted))
     _refresh_weekly_revenue(draft, rewrite)
 
 
@@ -218,12 +216,11 @@ def weekly_revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _merge(draft: Draft, name: str, valid: DataFrame, key: str, updates: Sequence[str]) -> Rewrite:
-    order = load_order(valid)
-    incoming = rules.as_stored(valid, schemas.WAREHOUSE[name], keep=order)
-    return draft.merge(
-        name, incoming.select(key), lambda stored: upsert(stored, incoming, [key], updates, order)
-    )
+def _merge(draft: Draft, name: str, rows: Screened, key: str, updates: Sequence[str]) -> Rewrite:
+    order = load_order(rows.valid)
+    incoming = rules.as_stored(rows.valid, schemas.WAREHOUSE[name], keep=order)
+    keys = broadcast_if_small(incoming.select(key).distinct(), rows.n_valid)
+    return draft.merge(name, keys, lambda stored: upsert(stored, incoming, [key], updates, order))
 
 
 def _is_loadable() -> Column:

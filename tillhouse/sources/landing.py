@@ -32,6 +32,7 @@ FILES_PER_TASK = 512
 LOGGED_EXAMPLES = 5
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _FRAME = schemas.schema(body=T.ArrayType(schemas.ENVELOPE), whole=schemas.FLAG, error=schemas.TEXT)
 _STRICT_JSON = {
@@ -141,6 +142,9 @@ def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = N
 
 def stream_batches(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The parsed batch files as a stream, oldest first, at most ``max_files`` per micro-batch."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # Unless told otherwise, Spark starts a task for each file of a micro-batch to look it up.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     root = str(Location(spark, folder))
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_LISTING)
     # By default a file dated more than a week before the newest one would be skipped silently.

@@ -7,7 +7,7 @@ One job writes to a store at a time; a second one that overlaps with it fails to
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import holds
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.sources.files import Location, input_paths
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import local_table
 
 
@@ -134,32 +137,34 @@ class Draft(Snapshot):
     def merge(
         self, name: str, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]
     ) -> Rewrite:
-        """Replace the rows that have one of ``keys`` by what ``resolve`` makes of them.
+        """Replace the rows that have one of the distinct ``keys`` by what ``resolve`` makes of them.
 
         Of the whole table only the key columns are read, and only the files holding a key are
         rewritten. Their other rows go to files of their own, apart from the resolved rows, so
         settled history is not dragged into the files that the next load is likely to touch.
         """
-        on, keys = keys.columns, keys.distinct()
-        return self._rewrite(
-            name,
-            lambda rows: rows.join(keys, on, "left_semi"),
-            lambda rows: rows.join(keys, on, "left_anti").unionByName(
-                resolve(rows.join(keys, on, "left_semi"))
-            ),
-        )
+        on = keys.columns
+        if not self.files(name):
+            return self._rewrite(name, {}, resolve)
+        hits = self._located(name).select(*on, "_file").join(keys, on, "left_semi")
+        hits = materialize(hits, "hits")
+        touched = _rows_per_file(hits)
+        held = broadcast_if_small(hits.select(on), sum(touched.values()))
+
+        def change(rows: DataFrame) -> DataFrame:
+            resolved = resolve(rows.join(held, on, "left_semi"))
+            return rows.join(held, on, "left_anti").unionByName(resolved)
+
+        return self._rewrite(name, touched, change)
 
     def delete_keys(self, name: str, keys: DataFrame) -> Rewrite:
-        """Drop the rows that have one of ``keys``."""
+        """Drop the rows that have one of the distinct ``keys``."""
         return self.merge(name, keys, lambda rows: rows.limit(0))
 
     def delete_where(self, name: str, condition: Column) -> Rewrite:
         """Drop the rows for which ``condition`` is true; where it is null they stay."""
-        return self._rewrite(
-            name,
-            lambda rows: rows.where(condition),
-            lambda rows: rows.where(~F.coalesce(condition, F.lit(False))),
-        )
+        touched = _rows_per_file(self._located(name).where(condition)) if self.files(name) else {}
+        return self._rewrite(name, touched, lambda rows: rows.where(~holds(condition)))
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once."""
@@ -175,18 +180,13 @@ class Draft(Snapshot):
             raise PublishConflict(f"{self.store.root} already has version {version}") from error
         return Snapshot(self.store, version, dict(self._tables), dict(self.progress))
 
+    def _located(self, name: str) -> DataFrame:
+        return self[name].withColumn("_file", F.col("_metadata.file_name"))
+
     def _rewrite(
-        self,
-        name: str,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
+        self, name: str, touched: Container[str], change: Callable[[DataFrame], DataFrame]
     ) -> Rewrite:
         files, schema = self.files(name), self._tables[name].schema
-        touched = set()
-        if files:
-            located = self[name].withColumn("_file", F.col("_metadata.file_name"))
-            # At most one row for each file that the manifest already lists.
-            touched = {row[0] for row in affected(located).select("_file").distinct().collect()}
         before = self._scan(name, [file for file in files if basename(file) in touched])
         kept = [file for file in files if basename(file) not in touched]
         return Rewrite(before, self._write(name, change(before).select(schema.names), schema, kept))
@@ -202,3 +202,8 @@ class Draft(Snapshot):
         if self.store.on_write:
             self.store.on_write(name)
         return self._scan(name, written)
+
+
+def _rows_per_file(located: DataFrame) -> dict[str, int]:
+    """At most one entry for each file that the manifest lists anyway."""
+    return dict(located.groupBy("_file").count().collect())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.ranking import ranked
 from tillhouse.operators.records import is_expense, is_sale, nan_to_null
 from tillhouse.session import concurrently
@@ -33,7 +34,7 @@ def start_dedup(store: TableStore, feed: DataFrame, every: str | None = None) ->
     def append(draft: Draft, rows: DataFrame) -> None:
         usable = rows.where(F.col("business_key").isNotNull())
         first = ranked(usable, ["feed_seq"], "_delivery", by=_KEY, top=1)
-        arriving = usable.select(_KEY).distinct()
+        arriving = broadcast_if_small(usable.select(_KEY).distinct(), rows.count())
         seen = draft[FIRST_DELIVERIES].select(_KEY).join(arriving, _KEY, "left_semi")
         new = first.join(seen, _KEY, "left_anti").select(rows.columns)
         concurrently(

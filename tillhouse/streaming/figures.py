@@ -80,12 +80,9 @@ def start_weekly_revenue(
     )
 
     def post(draft: Draft, rows: DataFrame) -> None:
-        rewrite = draft.merge(
-            LEDGER, rows.select("transaction_id"), lambda held: _settle(held.unionByName(rows))
-        )
-        moved = rewrite.before.unionByName(rewrite.after).join(
-            rows.select("transaction_id").distinct(), "transaction_id", "left_semi"
-        )
+        keys = broadcast_if_small(rows.select("transaction_id").distinct(), rows.count())
+        rewrite = draft.merge(LEDGER, keys, lambda held: _settle(held.unionByName(rows)))
+        moved = rewrite.before.unionByName(rewrite.after).join(keys, "transaction_id", "left_semi")
         # The calendar bounds this list, and as a literal it lets the scan skip other weeks' files.
         weeks = [week for (week,) in moved.select("week_start").distinct().collect()]
         touched = F.col("week_start").isin(weeks)
