@@ -1,9 +1,12 @@
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.scaling import as_if_large
+from tillhouse.session import SETTINGS
 from tillhouse.sources.store import TableStore
 
 
@@ -11,11 +14,11 @@ from tillhouse.sources.store import TableStore
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         # A zone with daylight saving, to show that no result depends on the session's.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -31,3 +34,10 @@ def data_root() -> Path:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(params=["tiny", "as if large"])
+def any_size(request, spark):
+    """Runs a test twice: with the short cuts for tiny tables, and with the plans for large ones."""
+    with as_if_large(spark) if request.param == "as if large" else nullcontext():
+        yield

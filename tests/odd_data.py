@@ -8,7 +8,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.building import BRANCHES, DISHES, NAN, REGIONS, as_stored, batch_body, expense, sale, uuid
+from tests.building import (
+    BRANCHES,
+    DISHES,
+    NAN,
+    REGIONS,
+    as_stored,
+    batch_body,
+    expense,
+    sale,
+    uuid,
+)
 from tillhouse import schemas
 
 ENTRIES = (
@@ -19,7 +29,8 @@ ENTRIES = (
 )
 BAD_TIMES = (
     *(None, "", "soon", "2026-02-30T12:00:00Z", "2026-06-17T24:00:00Z", "2026-06-17T12:00:60Z"),
-    *("2026-06-17 12:00:00", "2026-06-17T12:00:00Z\n", "2026-6-17T12:00:00Z", "0000-01-01T00:00:00Z"),
+    *("2026-06-17 12:00:00", "2026-06-17T12:00:00Z\n", "2026-6-17T12:00:00Z"),
+    "0000-01-01T00:00:00Z",
 )
 ODD_VALUES = {
     "record_id": (None, "", "not-a-uuid", uuid(1).upper(), uuid(2), uuid(500), uuid(3) + "\n"),
@@ -71,7 +82,8 @@ def odd_tables(seed: int) -> dict[str, list]:
         days = ("03-08T02:30", "03-19T15:00", "05-18T14:59", "06-10T15:00", "06-17T00:00")
         came = datetime.fromisoformat(f"2026-{chance.choice(days)}")
         subtotal, discount = chance.randrange(1, 40) * 12.25, chance.choice((0.0, 0.0, 0.1, 0.25))
-        text = chance.choice((", ", ",", " , ")).join(chance.choices(ENTRIES, k=chance.randint(1, 5)))
+        separator = chance.choice((", ", ",", " , "))
+        text = separator.join(chance.choices(ENTRIES, k=chance.randint(1, 5)))
         return sale(
             number,
             batch_id=f"B{chance.randrange(150)}",

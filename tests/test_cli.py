@@ -30,7 +30,22 @@ def test_clean_load_report_and_delete(spark, run, published, tmp_path):
     summary = spark.read.parquet(f"{tmp_path}/report/summary.parquet")
     assert rows(summary, "transactions", "top_item") == [(1, "fizz")]
     run("delete-sales --warehouse @wh --where total_amount>0")
-    assert published("wh")["wh_sale_items"].isEmpty() and published("wh")["weekly_revenue"].isEmpty()
+    assert published("wh")["wh_sale_items"].isEmpty()
+    assert published("wh")["weekly_revenue"].isEmpty()
+
+
+def test_validate_names_the_refused_rows_and_loads_nothing(spark, run, tmp_path):
+    land(tmp_path / "landing", "bad", batch_body(sale(4, payment_method="CARD")))
+    run("clean --landing @landing --lists @lists --output @out")
+    run("validate --input @out --lists @lists --warehouse @wh --output @checked")
+
+    def written(name):
+        return spark.read.parquet(f"{tmp_path}/checked/{name}.parquet")
+
+    assert rows(written("sales_valid"), "transaction_id") == ["T1", "T2"]
+    assert rows(written("sales_quarantined"), "transaction_id") == ["T4"]
+    assert rows(written("sales_rule_counts")) == [("payment_method", 1)]
+    assert written("expenses_quarantined").isEmpty() and not (tmp_path / "wh").exists()
 
 
 def test_clean_without_saving_only_shows_its_findings(run, tmp_path, capsys):
@@ -50,7 +65,8 @@ def test_poll_takes_a_cutoff(run, published):
 def test_streams_catch_up_and_end(spark, run, published, tmp_path):
     table(spark, "wh_sales", [as_stored(sale())]).write.parquet(f"{tmp_path}/sales")
     run("train --feed @feed --model @model")
-    run("stream-load --landing @landing --lists @lists --warehouse @wh --processed @done --model @model")
+    folders = "--landing @landing --lists @lists --warehouse @wh --processed @done"
+    run(f"stream-load {folders} --model @model")
     run("stream-ingest --landing @landing --store @live")
     run("stream-scoring --landing @landing --model @model --store @live")
     run("stream-dedup --feed @feed --store @live")
@@ -59,7 +75,7 @@ def test_streams_catch_up_and_end(spark, run, published, tmp_path):
     run("stream-daily-revenue --sales @sales --warehouse @wh --store @live")
     live = published("live")
     assert published("wh")["wh_sales"].count() == live["sales"].count() == 2
-    kept = ("first_deliveries", "weekly_feed_revenue", "daily_branch_quality", "daily_region_revenue")
+    kept = "first_deliveries", "weekly_feed_revenue", "daily_branch_quality", "daily_region_revenue"
     assert [live[name].count() for name in kept] == [1, 1, 1, 1]
 
 

@@ -58,7 +58,8 @@ def test_the_branch_managers_tables(tables):
 def test_the_regional_managers_tables(tables):
     report = RegionalReport(tables, NOW, "1W", ALL)
     assert report.summary.first() == ("1W", ALL, 400, 55, 1, 3, 25.0, 3, "North", "North")
-    assert rows(report.customers, "customer_kind", "share_pct") == [("Members", 25), ("Walk-ins", 75)]
+    shares = rows(report.customers, "customer_kind", "share_pct")
+    assert shares == [("Members", 25), ("Walk-ins", 75)]
     assert [name for (name,) in report.branch_names.collect()] == [EAST, NORTH, SOUTH]
 
 
@@ -74,4 +75,5 @@ def test_the_operations_tables_rank_only_branches_with_revenue(tables):
     ]
     assert rows(report.statuses, "share_pct") == [33.3, 66.7]
     assert rows(report.expense_categories, "expense_category", "n_records") == [("PRODUCE", 2)]
-    assert OperationsReport(tables, NOW, "All", EAST).summary.first()[1:] == (0, 0, 1, 1, 100, 30, [], [])
+    only_failures = OperationsReport(tables, NOW, "All", EAST)
+    assert only_failures.summary.first()[1:] == (0, 0, 1, 1, 100, 30, [], [])

@@ -41,7 +41,8 @@ def test_order_text_is_split_into_trimmed_entries(spark):
 def test_trimming_and_splitting_agree_on_what_is_white(spark):
     letters = [chr(code) for code in range(1, 0x3100) if chr(code) != ","]
     both = F.array(text.is_blank("x"), text.count_entries("x") == 0)
-    assert evaluate(spark, both, letters) == [[letter in text.WHITE_SPACE] * 2 for letter in letters]
+    expected = [[letter in text.WHITE_SPACE] * 2 for letter in letters]
+    assert evaluate(spark, both, letters) == expected
 
 
 def test_only_a_closing_suffix_after_other_text_is_a_quantity(spark):
@@ -84,7 +85,8 @@ def test_ratios_are_rounded_from_their_exact_value(spark):
     pairs = [(part, whole) for whole in (1, 3, 8, 40, 200) for part in range(45)]
     pairs += [(5 * 10**15 + 1, 10**18), (5 * 10**15, 10**18), (15 * 10**15 - 1, 10**18)]
     both = F.array(*(rounded_ratio("x.part", "x.whole", 2, half_up) for half_up in (False, True)))
-    for (part, whole), got in zip(pairs, evaluate(spark, both, pairs, "struct<part:long,whole:long>")):
+    rounded = evaluate(spark, both, pairs, "struct<part:long,whole:long>")
+    for (part, whole), got in zip(pairs, rounded):
         exact = Fraction(100 * part, whole)
         assert got == [round(exact) / 100, int(exact + Fraction(1, 2)) / 100]
 
@@ -111,7 +113,8 @@ def test_swapped_letters_stay_near(typed, dish, score):
 
 def test_nearest_dishes_keep_their_places_across_arrow_batches(spark):
     names = F.array(F.lit(None), F.when(F.col("id") % 2 == 0, "corn fake").otherwise("fiz"))
-    nearest = nearest_dishes(F.slice(names, 1, (F.col("id") % 3).cast("int")), ["corn cake", "corn bake", "fizz"])
+    some_names = F.slice(names, 1, (F.col("id") % 3).cast("int"))
+    nearest = nearest_dishes(some_names, ["corn cake", "corn bake", "fizz"])
     for number, found in spark.range(25_000, numPartitions=1).select("id", nearest).collect():
         dishes = [None, "fizz" if number % 2 else "corn cake"][: number % 3]
         assert [match and match.dish for match in found] == dishes

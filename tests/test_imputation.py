@@ -58,10 +58,12 @@ def estimates(sales, estimator, **options):
 
 
 def test_the_discount_is_a_rate_and_not_an_amount(spark):
-    sales = money(spark, (1234.56, 0.15, 1049.38), (80.0, 0.5, 79.5), (80.0, 0.0, 80.0), (1.0, NAN, 1.0))
+    complete = (1234.56, 0.15, 1049.38), (80.0, 0.5, 79.5), (80.0, 0.0, 80.0)
+    sales = money(spark, *complete, (1.0, NAN, 1.0))
     assert formula.validate_formula(sales).first() == (3, 2, 2 / 3)
     assert rows(formula.discount_control(sales)) == [("BR-01", 2, 1, 1, 0)]
-    assert rows(formula.formula_mismatches(sales, "feed_seq"), "feed_seq", "predicted_total") == [(1, 40)]
+    mismatches = formula.formula_mismatches(sales, "feed_seq")
+    assert rows(mismatches, "feed_seq", "predicted_total") == [(1, 40)]
 
 
 def test_one_missing_money_field_is_solved_for(spark):

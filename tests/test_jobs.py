@@ -69,7 +69,7 @@ def test_the_loader_takes_what_overlapping_cleaning_runs_appended(spark, landed,
     for _ in range(2):
         cleaning.run_cleaning(spark, landed, lists(spark), output=output)
     report = loading.load_folder(store, output, lists(spark))
-    assert (report.loaded["wh_sales"], report.quarantined["wh_sales"]) == (8, 2)
+    assert report["wh_sales"] == warehouse.Tally(loaded=8, quarantined=2)
     assert rows(store.snapshot()["wh_sales"], "transaction_id", "transaction_status") == [
         ("T1", "FAILED"),
         ("T2", "COMPLETED"),
@@ -77,13 +77,19 @@ def test_the_loader_takes_what_overlapping_cleaning_runs_appended(spark, landed,
     ]
 
 
-def test_a_resent_sale_keeps_its_record_id_and_gets_the_last_quantities(store, caplog):
+def test_a_resent_sale_keeps_its_record_id_and_gets_the_last_quantities(store, any_size, caplog):
     load(store, [sale(1, order_items_clean="fizz(x2), red stew")])
     text = "fizz(x5), FIZZ(x3), sesame bun, red stew(x0), mystery"
-    load(store, [sale(2, transaction_id="T1", branch_id="BR-02", total_amount=7.0, order_items_clean=text)])
+    changes = {"branch_id": "BR-02", "total_amount": 7.0, "order_items_clean": text}
+    load(store, [sale(2, transaction_id="T1", **changes)])
     tables = store.snapshot()
-    assert rows(tables["wh_sales"], "record_id", "branch_id", "total_amount") == [(uuid(1), "BR-01", 7)]
-    assert dishes(store) == [(uuid(1), " Sesame Bun ", 1), (uuid(1), "fizz", 3), (uuid(1), "red stew", 1)]
+    stored = rows(tables["wh_sales"], "record_id", "branch_id", "total_amount")
+    assert stored == [(uuid(1), "BR-01", 7)]
+    assert dishes(store) == [
+        (uuid(1), " Sesame Bun ", 1),
+        (uuid(1), "fizz", 3),
+        (uuid(1), "red stew", 1),
+    ]
     assert rows(tables["quarantined_entries"], "item_name", "reason", "load_version") == [
         ("mystery", "not_on_menu", 2),
         ("red stew", "zero_quantity", 2),
@@ -91,12 +97,16 @@ def test_a_resent_sale_keeps_its_record_id_and_gets_the_last_quantities(store, c
     assert "mystery" in caplog.text
 
 
-def test_a_stopped_load_shows_nothing_and_a_replay_changes_nothing(store, caplog):
+def test_a_stopped_load_shows_nothing_and_a_replay_changes_nothing(store, any_size, caplog):
     load(store, [sale(1)], [expense(1)])
     before = contents(store)
 
     def second_load(target):
-        sales = [sale(1, total_amount=5.0), sale(2, order_items_clean="corn cake"), sale(3, batch_id=None)]
+        sales = [
+            sale(1, total_amount=5.0),
+            sale(2, order_items_clean="corn cake"),
+            sale(3, batch_id=None),
+        ]
         load(target, sales, [expense(1, approved_by=None, approval_status="PENDING")])
 
     stop_after_writing(store, "wh_sales", second_load)
@@ -104,7 +114,8 @@ def test_a_stopped_load_shows_nothing_and_a_replay_changes_nothing(store, caplog
     second_load(store)
     after = contents(store)
     assert len(after["wh_sales"]) == len(after["wh_sale_items"]) == 2
-    assert rows(store.snapshot()["quarantined_sales"], "line_seq", "broken_rules") == [(3, ["batch_id"])]
+    refused = store.snapshot()["quarantined_sales"]
+    assert rows(refused, "line_seq", "broken_rules") == [(3, ["batch_id"])]
     assert rows(store.snapshot()["wh_expenses"], "approved_by") == [None]
     second_load(store)
     assert contents(store) == after
@@ -112,17 +123,19 @@ def test_a_stopped_load_shows_nothing_and_a_replay_changes_nothing(store, caplog
 
 def test_a_strict_load_keeps_a_bad_batch_whole_for_another_try(spark, store):
     sales = [sale(1, batch_id="good"), sale(2, batch_id="bad")]
-    load(store, sales, [expense(3, batch_id="bad", amount=-1.0), expense(4, batch_id="bad")], strict=True)
+    expenses = [expense(3, batch_id="bad", amount=-1.0), expense(4, batch_id="bad")]
+    load(store, sales, expenses, strict=True)
     tables = store.snapshot()
     assert dishes(store) == [(uuid(1), "fizz", 1)] and tables["wh_expenses"].isEmpty()
-    assert rows(tables["rolled_back_expenses"], "line_seq", "broken_rules") == [(3, ["amount"]), (4, [])]
+    kept = rows(tables["rolled_back_expenses"], "line_seq", "broken_rules")
+    assert kept == [(3, ["amount"]), (4, [])]
 
     mended = tables["rolled_back_expenses"].withColumn("amount", F.abs("amount"))
     loading.run_load(store, lists(spark), tables["rolled_back_sales"], mended, strict=True)
     assert [store.snapshot()[name].count() for name in ("wh_sales", "wh_expenses")] == [2, 2]
 
 
-def test_weekly_revenue_follows_loads_and_deletes_and_no_item_is_orphaned(store):
+def test_weekly_revenue_follows_loads_and_deletes_and_no_item_is_orphaned(store, any_size):
     def weekly():
         return rows(store.snapshot()[warehouse.WEEKLY_REVENUE], "week_start", "revenue")
 

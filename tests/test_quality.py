@@ -3,14 +3,15 @@ from datetime import date
 import pytest
 
 from tests.building import NAN, expense, feed, lists, rows, sale
-from tillhouse.operators import branches, combine, plausibility, profiling
+from tillhouse.operators import branches, plausibility, profiling
 from tillhouse.operators.plausibility import SubtotalFence
 from tillhouse.operators.splitting import split_feed
 from tillhouse.plans.review import run_review
 
 
 def test_each_kind_keeps_only_the_columns_that_it_fills(spark, caplog):
-    records = feed(spark, sale(1, amount=NAN, membership_id=""), expense(2), sale(3, record_type=None))
+    untyped = sale(3, record_type=None)
+    records = feed(spark, sale(1, amount=NAN, membership_id=""), expense(2), untyped)
     split = split_feed(records)
     assert "membership_id" in split.sales.columns and "amount" not in split.sales.columns
     assert "amount" in split.expenses.columns and "branch_name" not in split.expenses.columns
@@ -18,11 +19,10 @@ def test_each_kind_keeps_only_the_columns_that_it_fills(spark, caplog):
     assert split.n_neither == 1 and "neither" in caplog.text
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_repair_overwrites_what_was_sent_and_is_idempotent(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", broadcast_limit)
+def test_repair_overwrites_what_was_sent_and_is_idempotent(spark, any_size):
     registry = lists(spark)["branch_registry"]
-    sent = feed(spark, sale(1, branch_id="BR-02"), sale(2, branch_id="br-01"), sale(3, branch_id=None))
+    ids = ("BR-02", "br-01", None)
+    sent = feed(spark, *(sale(number, branch_id=branch) for number, branch in enumerate(ids, 1)))
     repaired = branches.repair_branches(sent, registry)
     assert repaired.columns == [*sent.columns, "resolved"]
     assert rows(repaired, "feed_seq", "branch_name", "branch_manager", "resolved") == [
@@ -71,7 +71,7 @@ def test_null_ids_are_no_duplicates(spark):
         ([None], []),
     ],
 )
-def test_subtotals_beyond_the_fence(spark, subtotals, anomalies):
+def test_subtotals_beyond_the_fence(spark, any_size, subtotals, anomalies):
     sales = feed(spark, *(sale(order_subtotal=subtotal) for subtotal in subtotals))
     found = plausibility.subtotal_anomalies(sales, SubtotalFence.exact(sales))
     assert rows(found, "order_subtotal", "reason", "upper_fence") == anomalies

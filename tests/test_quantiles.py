@@ -4,17 +4,17 @@ import random
 import numpy as np
 import pytest
 
-from tillhouse.operators import combine, quantiles
+from tillhouse.operators import quantiles
 from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.sources.scratch import materialize
 
 FRACTIONS = {"least": 0.0, "q1": 0.25, "median": 0.5, "high": 0.9, "greatest": 1.0}
 
 
 @pytest.mark.parametrize("crowded", [False, True])
-def test_quantiles_of_awkward_distributions_equal_numpys(spark, monkeypatch, crowded):
+def test_quantiles_of_awkward_distributions_equal_numpys(spark, any_size, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(quantiles, "MAX_CELL_ROWS", 10)
-        monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", 10)
     chance = random.Random(3)
     groups = {
         "one": [7.0],
@@ -28,20 +28,22 @@ def test_quantiles_of_awkward_distributions_equal_numpys(spark, monkeypatch, cro
     }
     values = [(name, value) for name, own in groups.items() for value in own]
     values += [("two", None), ("two", math.nan), ("no value", None)]
-    frame = spark.createDataFrame(values, "name string, amount double")
-    found = {row[0]: row[1:] for row in exact_quantiles(frame, "amount", FRACTIONS, ["name"]).collect()}
+    frame = materialize(spark.createDataFrame(values, "name string, amount double"), "amounts")
+    result = exact_quantiles(frame, "amount", FRACTIONS, ["name"])
+    found = {row[0]: row[1:] for row in result.collect()}
     assert set(found) == set(groups)
     for name, own in groups.items():
         assert found[name] == pytest.approx(np.quantile(own, list(FRACTIONS.values())), 1e-9, 0)
     assert found["neighbours"][2] == groups["neighbours"][250]
 
 
-def test_quantiles_without_groups_and_without_rows(spark):
+def test_quantiles_without_groups_and_without_rows(spark, any_size):
     numbers = spark.range(1, 101)
     assert exact_quantiles(numbers, "id", {"median": 0.5}).collect() == [(50.5,)]
     assert exact_quantiles(numbers.limit(0), "id", {"median": 0.5}).collect() == []
 
 
-def test_infinite_values_sort_at_the_ends(spark):
+def test_infinite_values_sort_at_the_ends(spark, any_size):
     frame = spark.createDataFrame([(-math.inf,), (1.0,), (math.inf,)], "x double")
+    frame = materialize(frame, "extremes")
     assert exact_quantiles(frame, "x", {"low": 0, "mid": 0.5}).first() == (-math.inf, 1.0)

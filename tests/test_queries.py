@@ -3,11 +3,13 @@
 import math
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from tests.comparing import EXACT_COLUMNS, QUERIES, WHOLE_RESULTS, assert_matches_sql, run_sql
 from tests.odd_data import odd_tables, write_tables
+from tests.scaling import as_if_large
 from tillhouse.queries.quality_sql import FIELD_PROFILE
 from tillhouse.queries.shared_sql import FEED_SALES
 
@@ -24,7 +26,7 @@ FEATURES = ("branch_id", "order_channel", "payment_method", "n_items")
 
 
 class Results:
-    """The result of every query on one folder. Small queries mostly wait, so several run at once."""
+    """Every query's result on one folder. Small queries mostly wait, so several run at once."""
 
     def __init__(self, spark, folder):
         def run(query):
@@ -50,13 +52,14 @@ class Results:
         return run_sql(self.folder, f"WITH {FEED_SALES} {select}")[1]
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "odd as if large", "empty"])
 def results(request, spark, data_root, tmp_path_factory):
     if request.param == "sample":
         return Results(spark, data_root / "sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
-    write_tables(folder, odd_tables(seed=1) if request.param == "odd" else {})
-    return Results(spark, folder)
+    folder = tmp_path_factory.mktemp("data")
+    write_tables(folder, {} if request.param == "empty" else odd_tables(seed=1))
+    with as_if_large(spark) if request.param == "odd as if large" else nullcontext():
+        return Results(spark, folder)
 
 
 def within_ranks(estimate, values, fraction, slack):
@@ -143,7 +146,8 @@ def test_estimated_distinct_counts_are_close(results):
 
 def test_estimated_medians_are_close_in_rank(results):
     totals = defaultdict(list)
-    for branch, total in results.sales("SELECT branch_id, known FROM sales WHERE known IS NOT NULL"):
+    known = results.sales("SELECT branch_id, known FROM sales WHERE known IS NOT NULL")
+    for branch, total in known:
         totals[branch].append(total)
     everything = [total for own in totals.values() for total in own]
     medians = results["branch_median_approx"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.building import NAN, as_stored, expense, lists, rows, sale, table, uuid
 from tillhouse import schemas
-from tillhouse.operators import combine, rules
+from tillhouse.operators import rules
 from tillhouse.operators.upsert import upsert, with_new_ids
 
 
@@ -27,7 +27,7 @@ def test_rows_are_split_whole_and_every_broken_rule_is_named(spark):
         sale(3, branch_id=None, total_amount=99_999_999.991),
     ]
     checked = check(spark, sales)
-    valid, quarantined = rules.split_checked(checked)
+    valid, quarantined = checked.valid, checked.quarantined
     assert rows(valid, "line_seq") == [1]
     assert quarantined.columns == [*schemas.STAGED_SALES.names, "broken_rules"]
     assert rows(quarantined, "line_seq", "broken_rules") == [
@@ -35,30 +35,30 @@ def test_rows_are_split_whole_and_every_broken_rule_is_named(spark):
         (3, ["total_amount", "branch_id"]),
     ]
     counts = [("branch_id", 1), ("payment_method", 1), ("total_amount", 2)]
-    assert rows(rules.rule_counts(checked)) == counts
+    assert rows(checked.rule_counts) == counts
 
 
 def test_a_rule_can_be_overridden(spark):
-    cards = {"payment_method": F.col("payment_method").isin("CASH", "CARD")}
-    checked = check(spark, [sale(payment_method="CARD")], overrides=cards)
-    assert rows(checked, "broken_rules") == [[]]
+    cards = rules.SALES_RULES | {"payment_method": "payment_method IN ('CASH', 'CARD')"}
+    checked = check(spark, [sale(payment_method="CARD")], rules=cards)
+    assert rows(checked.rows, "broken_rules") == [[]]
 
 
 def test_only_an_approved_expense_needs_an_approver(spark):
     statuses = ("APPROVED", "PENDING", None)
     sent = [expense(at, approved_by=None, approval_status=s) for at, s in enumerate(statuses)]
-    checked = rules.check_expenses(table(spark, "staged_expenses", sent), lists(spark)["branch_registry"])
-    assert rows(rules.violations(checked, ["line_seq"])) == [(0, "approved_by"), (2, "approval_status")]
+    registry = lists(spark)["branch_registry"]
+    checked = rules.check_expenses(table(spark, "staged_expenses", sent), registry)
+    assert rows(checked.violations("line_seq")) == [(0, "approved_by"), (2, "approval_status")]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_reused_record_ids_are_those_that_comparing_all_pairs_finds(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", broadcast_limit)
+def test_reused_record_ids_are_those_that_comparing_all_pairs_finds(spark, any_size):
     chance = random.Random(2)
     stored = [sale(number) for number in range(6)]
     ids = [None, *(spell(uuid(number)) for number in range(40) for spell in (str.lower, str.upper))]
+    transactions = (None, "T1", "T1", "T2")
     sales = [
-        sale(at, record_id=chance.choice(ids), transaction_id=chance.choice((None, "T1", "T1", "T2")))
+        sale(at, record_id=chance.choice(ids), transaction_id=chance.choice(transactions))
         for at in range(-60, 120)
     ]
 
@@ -71,7 +71,8 @@ def test_reused_record_ids_are_those_that_comparing_all_pairs_finds(spark, monke
         for at, row in enumerate(sales)
         if any(clashes(row, other) for other in stored + sales[:at])
     ]
-    reused = check(spark, sales, stored).where(F.array_contains("broken_rules", "record_id_reused"))
+    checked = check(spark, sales, stored).rows
+    reused = checked.where(F.array_contains("broken_rules", "record_id_reused"))
     assert rows(reused, "line_seq") == expected != []
 
 

@@ -94,9 +94,11 @@ def test_waves_hold_every_row_once_in_order_and_keep_ties_together(spark):
 
 
 def test_csv_round_trips_awkward_values(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", 'a\\"', "\n", "a\r\nb", "#x", "text", "🎂"]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", 'a\\"', "\n", "a\r\nb"]
+    texts += ["#x", "text", "🎂"]
     written = [(text, at, 0.1 + at * 1e-15, None, NOON) for at, text in enumerate(texts)]
-    frame = spark.createDataFrame(written, "text string, at int, x double, flag boolean, t timestamp_ntz")
+    columns = "text string, at int, x double, flag boolean, t timestamp_ntz"
+    frame = spark.createDataFrame(written, columns)
     append_csv(frame, str(tmp_path))
     append_csv(frame.limit(0), str(tmp_path))
     assert rows(read_csv(spark, str(tmp_path), frame.schema)) == rows(frame)

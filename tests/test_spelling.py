@@ -1,9 +1,13 @@
 """The misspellings here are made up for the tests."""
 
+import random
+
 import pytest
 
 from tests.building import feed, lists, rows, sale
+from tillhouse.functions.text import WHITE_SPACE
 from tillhouse.operators import spelling
+from tillhouse.operators.orders import order_entries
 from tillhouse.operators.spelling import Menu
 
 
@@ -34,6 +38,19 @@ def test_typos_are_fixed_in_place_and_everything_else_is_only_tidied(spark, menu
     assert corrected(orders(spark, *cases), menu) == list(cases.values())
 
 
+def test_correction_reads_entries_exactly_as_the_loader_does(spark):
+    chance = random.Random(6)
+    bits = [*"aZİΣ🎂(xX)07,,", "(x2)", "(X0)", "(x1234567890)", "\x1f", "\u200b", *WHITE_SPACE[::4]]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(9))) for _ in range(3000)]
+    sales = orders(spark, *texts)
+    parsed = order_entries(sales, "order_items", ["feed_seq"])
+    parsed = parsed.selectExpr("feed_seq", "entry_pos", "lower(item_name) AS name", "quantity")
+    expected = [[] for _ in texts]
+    for number, _, name, quantity in rows(parsed):
+        expected[number].append(f"{name}(x{quantity})" if quantity > 1 else name)
+    assert corrected(sales, Menu(())) == [(", ".join(entries), False) for entries in expected]
+
+
 def test_the_cutoff_is_inclusive_and_adjustable(spark, menu):
     assert corrected(orders(spark, "ifzz"), menu, cutoff=75) == [("fizz", True)]
     assert corrected(orders(spark, "ifzz"), menu, cutoff=75.01) == [("ifzz", False)]
@@ -62,7 +79,8 @@ def test_equally_near_candidates_rank_in_the_menus_order(spark, menu):
 
 
 def test_a_sweep_counts_an_order_once(spark, menu):
-    sweep = spelling.cutoff_sweep(orders(spark, "ifzz, ifzz, rde stew", "ifzz", "fizz"), menu, [75, 85])
+    sales = orders(spark, "ifzz, ifzz, rde stew", "ifzz", "fizz")
+    sweep = spelling.cutoff_sweep(sales, menu, [75, 85])
     assert rows(sweep) == [(75, 4, 0, 2, 0, 2), (85, 1, 3, 1, 1, 1)]
 
 

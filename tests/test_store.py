@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows
-from tillhouse.session import concurrently
+from tests.scaling import as_if_large
+from tillhouse.session import concurrently, default_settings
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tillhouse.sources.store import PublishConflict, TableStore
 
@@ -55,12 +56,32 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, store):
     draft.append("t", numbers(spark, 2, 4))
     settled, touched = draft.files("t")
     keys = spark.range(3, 4).union(spark.range(3, 4))
-    rewrite = draft.merge("t", keys, lambda held: held.withColumn("note", F.lit("new")))
+    with as_if_large(spark):
+        rewrite = draft.merge("t", keys, lambda held: held.withColumn("note", F.lit("new")))
     assert settled in draft.files("t") and touched not in draft.files("t")
     assert rows(rewrite.before, "id") == rows(rewrite.after, "id") == [2, 3]
     assert rows(draft["t"]) == [(0, "old"), (1, "old"), (2, "old"), (3, "new")]
 
 
+def test_a_merge_leaves_a_tiny_table_in_one_file(spark, store):
+    draft = store.draft()
+    for start in range(3):
+        draft.append("t", numbers(spark, start, start + 1))
+    draft.merge("t", spark.range(1), lambda held: held)
+    assert len(draft.files("t")) == 1 and rows(draft["t"], "id") == [0, 1, 2]
+
+
+def test_routed_rows_go_to_the_table_that_they_name(spark, store):
+    sent = numbers(spark, 0, 5)
+    draft = store.draft().ensure(dict.fromkeys(("low", "high", "unused"), sent.schema))
+    for _ in range(2):
+        draft.route(sent, F.when(F.col("id") < 1, "low").when(F.col("id") > 2, "high"))
+    draft.append("low", numbers(spark, 9, 10))
+    tables = draft.publish()
+    assert rows(tables["low"]) == [(0, "old"), (0, "old"), (9, "old")]
+    assert rows(tables["high"], "id") == [3, 3, 4, 4] and tables.files("unused") == ()
+
+
 def test_a_delete_keeps_rows_for_which_the_condition_is_null(spark, store):
     draft = store.draft()
     draft.append("t", numbers(spark, 0, 3))
@@ -116,3 +137,10 @@ def test_a_failing_step_is_raised_only_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_default_settings_yield_to_the_sessions_own_and_do_not_last(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
+    with default_settings(spark, {own: "77", unset: "77"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "77")
+    assert spark.conf.get(unset, None) is None

@@ -1,14 +1,27 @@
+import random
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import BRANCHES, as_stored, batch_body, expense, feed, land, lists, rows, sale, table, uuid
+from tests.building import (
+    BRANCHES,
+    as_stored,
+    batch_body,
+    expense,
+    feed,
+    land,
+    lists,
+    rows,
+    sale,
+    table,
+    uuid,
+)
 from tillhouse.operators.estimators import MedianEstimator
 from tillhouse.operators.spelling import Menu
 from tillhouse.sources.store import Draft
-from tillhouse.streaming import dedup, figures, files
+from tillhouse.streaming import dedup, figures, files, weekly
 
 
 @pytest.fixture
@@ -26,10 +39,14 @@ def crash(*_):
     raise RuntimeError("made-up crash")
 
 
+def weeks(store):
+    return rows(store.snapshot()[weekly.WEEKLY_REVENUE].drop("by_magnitude"))
+
+
 def test_ingest_takes_each_file_once_even_if_it_is_late(store, tmp_path):
     folder = tmp_path / "landing"
-    land(folder, "a", batch_body(sale(1), expense(2), sale(3, record_type=None)))
-    broken = [land(folder, "cut", "{"), land(folder, "nothing", "", at="2026-06-17T15:00")]
+    land(folder, "a b+c%20é", batch_body(sale(1), expense(2), sale(3, record_type=None)))
+    broken = [land(folder, "cut", "{"), land(folder, "no bytes+%é", "", at="2026-06-17T15:00")]
     files.start_ingest(store, str(folder), max_files=1).awaitTermination()
     land(folder, "late", batch_body(sale(4)), at="2026-01-01T00:00")
     files.start_ingest(store, str(folder)).awaitTermination()
@@ -42,8 +59,17 @@ def test_ingest_takes_each_file_once_even_if_it_is_late(store, tmp_path):
     assert rows(tables[files.BROKEN_FILES], "object_key") == broken
 
 
+def test_files_without_bytes_are_reported_after_spark_compacts_its_list_of_files(store, tmp_path):
+    folder = tmp_path / "landing"
+    empty = [land(folder, f"{hour:02}", "", at=f"2026-06-17T{hour:02}:00") for hour in range(11)]
+    files.start_ingest(store, str(folder), max_files=1).awaitTermination()
+    assert rows(store.snapshot()[files.BROKEN_FILES], "object_key") == empty
+
+
 @pytest.mark.parametrize("moment", ["before publishing", "after publishing"])
-def test_a_crash_neither_loses_nor_repeats_a_micro_batch(spark, store, deliver, monkeypatch, moment):
+def test_a_crash_neither_loses_nor_repeats_a_micro_batch(
+    spark, store, deliver, monkeypatch, moment
+):
     branches = table(spark, "wh_branches", [(*BRANCHES[0], "Metro"), (*BRANCHES[1], None)])
 
     def run(target, *sales):
@@ -95,8 +121,8 @@ def test_dedup_remembers_keys_across_restarts_and_only_appends(spark, store, del
 
 def test_a_correction_replaces_the_amount_in_the_week_first_seen(spark, store, deliver):
     def run(*records):
-        figures.start_weekly_revenue(store, deliver(feed(spark, *records))).awaitTermination()
-        return rows(store.snapshot()[figures.WEEKLY_REVENUE])
+        weekly.start_weekly_revenue(store, deliver(feed(spark, *records))).awaitTermination()
+        return weeks(store)
 
     june, may = date(2026, 6, 15), {"customer_arrival_time": "2026-05-05T10:00:00Z"}
     assert run(sale(1, total_amount=1e30), sale(2)) == [(june, 2, 2, 1e30)]
@@ -106,6 +132,41 @@ def test_a_correction_replaces_the_amount_in_the_week_first_seen(spark, store, d
     assert run(overtaken) == [(date(2026, 5, 4), 1, 1, 0.5), (june, 1, 0, 0.0)]
 
 
+def test_shuffled_deliveries_and_crashes_give_the_weeks_and_keys_of_one_pass(spark, store, deliver):
+    chance = random.Random(7)
+    mondays = [date(2026, 6, day) for day in (1, 8, 15)]
+    sent = [
+        sale(
+            number,
+            transaction_id=f"T{chance.choice((0, chance.randrange(90), chance.randrange(90)))}",
+            customer_arrival_time=f"{chance.choice(mondays)}T10:00:00Z",
+            transaction_status=chance.choice(("COMPLETED", "COMPLETED", None)),
+            total_amount=chance.choice((0.0, -3.5, 20.25, 7000.0, 2.0**30)),
+        )
+        for number in range(240)
+    ]
+    postings = {}
+    for row in sent:
+        week, _ = postings.get(row["transaction_id"], (row["customer_arrival_time"][:10], None))
+        postings[row["transaction_id"]] = week, row
+    expected = []
+    for monday in mondays:
+        last = [row for week, row in postings.values() if week == str(monday)]
+        earned = [row["total_amount"] for row in last if row["transaction_status"]]
+        expected.append((monday, len(last), len(earned), sum(earned)))
+
+    chance.shuffle(sent)
+    for at, start in enumerate(range(0, len(sent), 60)):
+        stream = deliver(feed(spark, *sent[start : start + 60]))
+        for job in (weekly.start_weekly_revenue, dedup.start_dedup):
+            if at == 2:
+                with pytest.raises(StreamingQueryException, match="made-up"):
+                    job(replace(store, on_write=crash), stream).awaitTermination()
+            job(store, stream).awaitTermination()
+    assert weeks(store) == expected
+    assert rows(store.snapshot()[dedup.FIRST_DELIVERIES], "business_key") == sorted(postings)
+
+
 def test_a_running_stream_keeps_its_table_current(spark, store, deliver):
     stream = deliver(feed(spark, sale(1, order_items="ifzz")))
     query = figures.start_branch_quality(store, stream, Menu(("fizz",)), every="100 milliseconds")
@@ -120,7 +181,7 @@ def test_a_running_stream_keeps_its_table_current(spark, store, deliver):
 
 
 @pytest.mark.parametrize("max_files", [None, 1])
-def test_the_loaded_warehouse_does_not_depend_on_micro_batch_sizes(spark, store, tmp_path, max_files):
+def test_the_warehouse_does_not_depend_on_micro_batch_sizes(spark, store, tmp_path, max_files):
     folder = tmp_path / "landing"
     for name in "cab":
         resent = sale(ord(name), transaction_id="T1", total_amount=float(ord(name)))
@@ -133,6 +194,7 @@ def test_the_loaded_warehouse_does_not_depend_on_micro_batch_sizes(spark, store,
         store, str(folder), lists(spark), str(tmp_path / "processed"), max_files=max_files
     ).awaitTermination()
     tables = store.snapshot()
-    assert rows(tables["wh_sales"], "transaction_id", "record_id") == [("T1", uuid(97)), ("T4", uuid(4))]
+    stored = rows(tables["wh_sales"], "transaction_id", "record_id")
+    assert stored == [("T1", uuid(97)), ("T4", uuid(4))]
     assert rows(tables["wh_sales"].where("NOT total_amount_imputed"), "total_amount") == [99]
     assert rows(tables["quarantined_sales"], "transaction_id") == ["T2", "T2", "T2", "T3"]

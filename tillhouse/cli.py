@@ -24,7 +24,7 @@ from tillhouse.sources.landing import PullWindow
 from tillhouse.sources.lists import ListFolder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import DataFolder
-from tillhouse.streaming import dedup, figures, files
+from tillhouse.streaming import dedup, figures, files, weekly
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -97,6 +97,21 @@ def import_warehouse(spark: SparkSession, args: Namespace) -> None:
     warehouse.import_warehouse(TableStore(spark, args.warehouse), DataFolder(spark, args.data))
 
 
+@_command("input warehouse", "lists output")
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Show or write which cleaned rows a load would take and refuse, and why. Nothing is loaded."""
+    stored = TableStore(spark, args.warehouse).draft().ensure(schemas.WAREHOUSE)
+    registry = ListFolder(spark, args.lists or args.input)["branch_registry"]
+    sales, expenses = loading.read_cleaned(spark, args.input)
+    checked = {
+        "sales": warehouse.check_sales(stored, sales, registry).computed(),
+        "expenses": warehouse.check_expenses(stored, expenses, registry).computed(),
+    }
+    for kind, validation in checked.items():
+        parts = ("valid", "quarantined", "rule_counts")
+        _deliver({f"{kind}_{part}": getattr(validation, part) for part in parts}, args.output)
+
+
 @_command("input warehouse", "lists strict")
 def load(spark: SparkSession, args: Namespace) -> None:
     """Validate cleaned CSV tables and upsert them into the warehouse, as one unit."""
@@ -191,7 +206,7 @@ def stream_dedup(spark: SparkSession, args: Namespace) -> None:
 def stream_weekly_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep weekly revenue current from the raw feed."""
     feed = spark.readStream.schema(schemas.FEED).parquet(args.feed)
-    figures.start_weekly_revenue(TableStore(spark, args.store), feed, args.every).awaitTermination()
+    weekly.start_weekly_revenue(TableStore(spark, args.store), feed, args.every).awaitTermination()
 
 
 @_command("feed lists store", "every")

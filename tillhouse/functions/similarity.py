@@ -2,10 +2,11 @@
 
 Similarity is 200 x the length of the longest common subsequence / the sum of both lengths, from 0
 to 100. Two swapped letters cost half of what they would under edit distance, which keeps typos in
-four-letter names within reach. Spark has no such function, so a small Arrow UDF supplies it. The
-UDFs are self-contained closures: executors do not need this package.
+four-letter names within reach. Spark has no such function, so small Arrow UDFs supply it. They are
+self-contained closures: executors do not need this package.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -13,8 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-REMEMBERED_NAMES = 100_000
+from tillhouse.functions.text import QUANTITY_SUFFIX, WHITE_SPACE
+from tillhouse.schemas import FLAG, NUMBER, TEXT, schema
+
+REMEMBERED_TEXTS = 100_000
+
+MATCH = schema(dish=TEXT, similarity=NUMBER)
+VERDICT = schema(written=TEXT, changed=FLAG, on_menu=FLAG, unknown_name=TEXT, similarity=NUMBER)
 
 
 def menu_scorer(menu: Sequence[str]) -> Callable[[str], np.ndarray]:
@@ -57,27 +66,65 @@ def similarities(name: Column, menu: Sequence[str]) -> Column:
 
 
 def nearest_dishes(names: Column, menu: Sequence[str]) -> Column:
-    """For an array of names, an array with each one's most similar ``dish`` and its ``similarity``.
+    """For an array of names, an array with each one's most similar ``dish`` and ``similarity``.
 
     Ties go to the dish listed first, a null name gives null, and an empty menu gives a null dish
-    with similarity 0. A task scores each distinct name once, however often it was typed.
+    with similarity 0.
+    """
+    return _once_per_text(names, _matcher(menu), MATCH)
+
+
+def entry_verdicts(pieces: Column, menu: Sequence[str], cutoff: float) -> Column:
+    """For an array of the comma-separated pieces of an order, the verdict on each; null if blank.
+
+    ``written`` is the corrected entry in standard form. ``changed`` tells whether its name was
+    replaced, and ``on_menu`` whether it is a dish in the end. A name that was none as typed comes
+    lower-cased as ``unknown_name``, with its ``similarity`` to the nearest dish.
     """
+    nearest, dishes = _matcher(menu), frozenset(menu)
+    with_quantity = re.compile(f"(.+){QUANTITY_SUFFIX}", re.DOTALL)
+
+    def judge(piece: str) -> tuple | None:
+        entry = piece.strip(WHITE_SPACE)
+        if not entry:
+            return None
+        stated = with_quantity.fullmatch(entry)
+        name = (stated[1].rstrip(WHITE_SPACE) if stated else entry).lower()
+        suffix = f"(x{int(stated[2])})" if stated and int(stated[2]) > 1 else ""
+        if name in dishes:
+            return name + suffix, False, True, None, None
+        dish, similarity = nearest(name)
+        changed = dish is not None and similarity >= cutoff
+        return (dish if changed else name) + suffix, changed, changed, name, similarity
+
+    return _once_per_text(pieces, judge, VERDICT)
+
+
+def _matcher(menu: Sequence[str]) -> Callable[[str], tuple[str | None, float]]:
     dishes, score = tuple(menu), menu_scorer(menu)
-    match_type = pa.struct([("dish", pa.string()), ("similarity", pa.float64())])
-
-    @F.arrow_udf("array<struct<dish:string,similarity:double>>")
-    def nearest_on_menu(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        @lru_cache(REMEMBERED_NAMES)
-        def nearest(name: str) -> tuple[str | None, float]:
-            if not dishes:
-                return None, 0.0
-            scores = score(name)
-            best = scores.argmax()
-            return dishes[best], scores[best]
 
+    def nearest(name: str) -> tuple[str | None, float]:
+        if not dishes:
+            return None, 0.0
+        scores = score(name)
+        best = scores.argmax()
+        return dishes[best], float(scores[best])
+
+    return nearest
+
+
+def _once_per_text(
+    texts: Column, function: Callable[[str], tuple | None], result: StructType
+) -> Column:
+    """Map ``function`` over an array of texts. A task calls it once for each distinct text."""
+    arrow_result = to_arrow_type(result)
+
+    @F.arrow_udf(ArrayType(result))
+    def against_menu(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered = lru_cache(REMEMBERED_TEXTS)(function)
         for lists in chunks:
             typed = lists.values.dictionary_encode()
-            matches = pa.array([nearest(name) for name in typed.dictionary.to_pylist()], match_type)
-            yield pa.ListArray.from_arrays(lists.offsets, matches.take(typed.indices))
+            results = pa.array(map(remembered, typed.dictionary.to_pylist()), arrow_result)
+            yield pa.ListArray.from_arrays(lists.offsets, results.take(typed.indices))
 
-    return nearest_on_menu(names)
+    return against_menu(texts)

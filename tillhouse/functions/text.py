@@ -15,8 +15,10 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+QUANTITY_SUFFIX = r"\([xX]([0-9]{1,9})\)"
+
 _ENTRY = r"(?U)[^,\s](?:[^,]*[^,\s])?"
-_QUANTITY_SUFFIX = r"(?!\A)\([xX]([0-9]{1,9})\)\z"
+_CLOSING_QUANTITY = rf"(?!\A){QUANTITY_SUFFIX}\z"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -46,17 +48,11 @@ def count_entries(text: ColumnOrName) -> Column:
 
 def entry_name(entry: Column) -> Column:
     """An entry without its quantity, in its own case."""
-    bare = trim(F.regexp_replace(entry, _QUANTITY_SUFFIX, ""))
+    bare = trim(F.regexp_replace(entry, _CLOSING_QUANTITY, ""))
     return F.when(entry.endswith(")"), bare).otherwise(entry)
 
 
 def entry_quantity(entry: Column) -> Column:
     """An entry's quantity: 1 if it names none, and possibly 0."""
-    stated = F.regexp_extract(entry, _QUANTITY_SUFFIX, 1).try_cast("int")
+    stated = F.regexp_extract(entry, _CLOSING_QUANTITY, 1).try_cast("int")
     return F.coalesce(F.when(entry.endswith(")"), stated), F.lit(1))
-
-
-def render_entry(name: Column, quantity: Column) -> Column:
-    """An entry in its standard form, which names a quantity only above 1."""
-    counted = F.concat(name, F.lit("(x"), quantity.cast("string"), F.lit(")"))
-    return F.when(quantity > 1, counted).otherwise(name)

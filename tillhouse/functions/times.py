@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+
 _EPOCH = datetime(1970, 1, 1)
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """The time in a text written ``yyyy-MM-ddTHH:mm:ssZ``; null for anything else, or 30 February."""
+    """The real time in a text written ``yyyy-MM-ddTHH:mm:ssZ``; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE + r"T\d\d:\d\d:\d\dZ\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: ColumnOrName) -> Column:
-    """The date in a text written ``yyyy-MM-dd``; null for anything else, or 30 February."""
+    """The real date in a text written ``yyyy-MM-dd``; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE + r"\z"), text.try_cast("date"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def naive_utc(moment: datetime) -> datetime:

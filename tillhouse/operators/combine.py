@@ -6,18 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.sizes import is_tiny
+
 # Look-up rows are a few short columns, so this many stay within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(lookup: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark a look-up table for broadcast if a count, or the known bound ``at_most``, proves it small.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a look-up table for broadcast if its size on disk, or else a count, proves it small.
 
     The large side of the join then stays where it is, however skewed its keys are. A larger table
     is joined by shuffle, in which adaptive execution splits the partitions of hot keys.
     """
-    rows = lookup.count() if at_most is None else at_most
-    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS else lookup
+    small = is_tiny(lookup) or lookup.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(lookup) if small else lookup
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

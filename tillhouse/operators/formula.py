@@ -47,7 +47,7 @@ def formula_mismatches(sales: DataFrame, position: str, tolerance: float = CENT)
 
 
 def discount_readings(sales: DataFrame) -> DataFrame:
-    """Complete discounted sales, with the total if the discount is a rate and if it is an amount."""
+    """Complete discounted sales, with their total if the discount is a rate and if an amount."""
     subtracted = F.col("order_subtotal") - F.col("discount_applied")
     return complete_sales(sales.where(is_discounted())).withColumns(
         {
@@ -60,7 +60,7 @@ def discount_readings(sales: DataFrame) -> DataFrame:
 
 
 def discount_control(sales: DataFrame) -> DataFrame:
-    """The negative control: per branch, how many discounted sales fit either reading, or neither."""
+    """The negative control: per branch, how many discounted sales fit each reading, or neither."""
     return (
         discount_readings(sales)
         .groupBy(or_blank("branch_id"))

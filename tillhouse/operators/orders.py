@@ -15,7 +15,9 @@ def order_entries(sales: DataFrame, text: str, keep: Sequence[str]) -> DataFrame
     listed = sales.select(*keep, split_entries(text).alias("entries"))
     # An inner explode would have Spark split each text twice more, to filter out the empty ones.
     exploded = listed.select(
-        *keep, F.size("entries").alias("n_items"), F.posexplode_outer("entries").alias("at", "entry")
+        *keep,
+        F.size("entries").alias("n_items"),
+        F.posexplode_outer("entries").alias("at", "entry"),
     )
     return exploded.where(F.col("at").isNotNull()).select(
         *keep,
@@ -27,12 +29,12 @@ def order_entries(sales: DataFrame, text: str, keep: Sequence[str]) -> DataFrame
 
 
 def match_dishes(entries: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """Lower-case ``item_name`` and add the lowest ``menu_item_id`` of that name, if there is one."""
+    """Lower-case ``item_name`` and add the lowest ``menu_item_id`` of that name, if any."""
     dishes = menu_items.groupBy(item_key("item_name").alias("item_name")).agg(
         F.min("menu_item_id").alias("menu_item_id")
     )
     lowered = entries.withColumn("item_name", F.lower("item_name"))
-    return lowered.join(broadcast_if_small(dishes, menu_items.count()), "item_name", "left")
+    return lowered.join(broadcast_if_small(dishes), "item_name", "left")
 
 
 def unmatched_items(matched: DataFrame, row_key: Sequence[str]) -> DataFrame:

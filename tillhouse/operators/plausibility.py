@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import holds
 from tillhouse.functions.sales import dwell_seconds, is_completed
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import parse_time
@@ -101,19 +102,23 @@ def plausibility_summary(sales: DataFrame, fence: SubtotalFence) -> DataFrame:
     )
 
 
+def channel_contradicts_source() -> Column:
+    contradicted = F.create_map(*(F.lit(value) for pair in CONTRADICTIONS for value in pair))
+    return holds(contradicted[F.col("order_channel")] == F.col("order_source"))
+
+
 def channel_source_crosstab(sales: DataFrame) -> DataFrame:
     """The number of sales for every channel and source that occur, with the empty cells as 0."""
     axes = ["order_channel", "order_source"]
     counts = sales.dropna(subset=axes).groupBy(*axes).agg(F.count("*").alias("n_sales"))
     counts = materialize(counts, "crosstab")
-    sources = [source for (source,) in counts.select("order_source").distinct().take(MAX_SOURCES + 1)]
+    sources = [name for (name,) in counts.select("order_source").distinct().take(MAX_SOURCES + 1)]
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"order_source has more than {MAX_SOURCES} values and is no category")
     channels = counts.select("order_channel").distinct()
     grid = channels.withColumn("order_source", F.explode(F.lit(sources).cast("array<string>")))
-    contradicted = F.create_map(*(F.lit(value) for pair in CONTRADICTIONS for value in pair))
     return grid.join(counts, axes, "left").select(
         *axes,
         F.coalesce("n_sales", F.lit(0)).alias("n_sales"),
-        contradicted[F.col("order_channel")].eqNullSafe(F.col("order_source")).alias("disagrees"),
+        channel_contradicts_source().alias("disagrees"),
     )

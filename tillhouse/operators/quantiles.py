@@ -1,10 +1,11 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task. Here values are only counted, in
-cells on a logarithmic scale, so hardly anything is shuffled. Running counts tell which cell holds
-the wanted rank, and a second pass counts only that cell's single values. A crowded cell is first
-narrowed to a fine one. A double has so few bits that no task ever sorts more than some millions of
-counts, whatever the number of rows or the shape of their distribution.
+Spark's ``percentile`` gathers all values of a group in one task, so it serves only inputs that are
+known to be tiny, such as a quiet hour's. Otherwise values are only counted, in cells on a
+logarithmic scale, and hardly anything is shuffled. Running counts tell which cell holds the wanted
+rank, and a second pass counts only that cell's single values. A crowded cell is first narrowed to
+a fine one. A double has so few bits that no task ever sorts more than some millions of counts,
+whatever the number of rows or the shape of their distribution.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import is_tiny
 
 # A cell with more rows than this is narrowed before its values are sorted.
 MAX_CELL_ROWS = 5_000_000
@@ -32,31 +34,40 @@ def exact_quantiles(
     The quantile ``p`` of ``n`` sorted values is interpolated linearly at position ``p * (n - 1)``.
     Nulls and NaN are skipped; a null in ``by`` is a group like any other.
     """
-    values = _in_cells(rows, value, by)
+    number = F.col(value).cast("double")
+    values = rows.where(number.isNotNull() & ~F.isnan(number)).select(
+        (F.struct(*by) if by else F.lit(True)).alias("group"), number.alias("value")
+    )
+    quantiles = (_by_sorting if is_tiny(values) else _by_counting)(values, fractions)
+    return quantiles.select(*(F.col("group")[name].alias(name) for name in by), *fractions)
+
+
+def _by_sorting(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    found = F.percentile("value", [float(fraction) for fraction in fractions.values()])
+    quantiles = (found[at].alias(name) for at, name in enumerate(fractions))
+    return values.groupBy("group").agg(*quantiles)
+
+
+def _by_counting(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    values = _with_cells(values)
     counts = _with_wanted_ranks(_running_counts(values, ["group"], "coarse"), fractions)
     level, found = "coarse", materialize(_holding_rank(counts, "coarse"), "cells")
-    n_found, most_rows = found.agg(F.count("*"), F.max("n")).first()
 
     def look_inside(cells: DataFrame, outer: str, inner: str) -> DataFrame:
-        inside = values.join(broadcast_if_small(cells.drop("n"), n_found), ["group", outer])
+        inside = values.join(broadcast_if_small(cells.drop("n")), ["group", outer])
         counted = _running_counts(inside, ["group", outer, "wanted", "rank"], inner)
         return _holding_rank(counted, inner)
 
-    if n_found and most_rows > MAX_CELL_ROWS:
+    if not found.where(F.col("n") > MAX_CELL_ROWS).isEmpty():
         level, found = "fine", materialize(look_inside(found, "coarse", "fine"), "cells")
-    quantiles = look_inside(found, level, "value").groupBy("group").agg(*map(_interpolate, fractions))
-    return quantiles.select(*(F.col("group")[name].alias(name) for name in by), *fractions)
+    return look_inside(found, level, "value").groupBy("group").agg(*map(_interpolate, fractions))
 
 
-def _in_cells(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Each value with its group and with the cells that it lies in, numbered in order of value."""
-    number = F.col(value).cast("double")
-    scale = F.signum(number) * (F.least(F.log(F.abs(number)), F.lit(_LOG_RANGE)) + _LOG_RANGE)
-    return rows.where(number.isNotNull() & ~F.isnan(number)).select(
-        (F.struct(*by) if by else F.lit(True)).alias("group"),
-        number.alias("value"),
-        *(F.floor(scale * steps).alias(level) for level, steps in _STEPS.items()),
-    )
+def _with_cells(values: DataFrame) -> DataFrame:
+    """Add the coarse and the fine cell that each value lies in, numbered in order of value."""
+    magnitude = F.least(F.log(F.abs("value")), F.lit(_LOG_RANGE)) + _LOG_RANGE
+    scale = F.signum("value") * magnitude
+    return values.withColumns({level: F.floor(scale * steps) for level, steps in _STEPS.items()})
 
 
 def _running_counts(values: DataFrame, parent: Sequence[str], level: str) -> DataFrame:

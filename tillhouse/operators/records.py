@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.columns import holds, or_blank
+from tillhouse.functions.columns import or_blank
 from tillhouse.functions.numbers import ratio
 
 SALE = "SALE"
@@ -19,11 +19,6 @@ def is_expense() -> Column:
     return F.col("record_type") == EXPENSE
 
 
-def is_neither() -> Column:
-    """True for a record of any other type, or of none."""
-    return ~holds(is_sale() | is_expense())
-
-
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN, which upstream tools send for a missing number, into null."""
     numbers = [field.name for field in rows.schema if field.dataType == schemas.NUMBER]
@@ -46,7 +41,7 @@ def sales_and_expenses_of(records: DataFrame) -> DataFrame:
 
 
 def kind_shares(records: DataFrame) -> DataFrame:
-    """Each batch's split into sales, expenses and the rest; an odd split means a change upstream."""
+    """Each batch's split into sales, expenses and the rest; an odd one means a change upstream."""
     counts = records.groupBy(or_blank("batch_id")).agg(
         F.count("*").alias("n_records"),
         F.count_if(is_sale()).alias("n_sales"),

@@ -1,88 +1,103 @@
 """The warehouse's rules for single rows.
 
-A check adds ``broken_rules``, the names of all rules that a row breaks, and loses no row. A rule
-is a condition named after its column; if the condition is null, the rule is broken.
+A rule is a SQL condition named after its column; if the condition is null, the rule is broken.
+A check adds ``broken_rules``, the names of all rules that a row breaks, and loses no row.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse import schemas
-from tillhouse.functions.columns import holds
 from tillhouse.functions.sales import ALGEBRAIC, ESTIMATES, MAX_AMOUNT
-from tillhouse.functions.times import parse_date, parse_time
+from tillhouse.functions.times import DATE_PATTERN, TIME_PATTERN
 from tillhouse.operators.branches import with_branch_resolved
 from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.ranking import ranked
 from tillhouse.operators.records import nan_to_null
 from tillhouse.sources.scratch import materialize
 
-# The values that the warehouse accepts in its category columns.
-ALLOWED_VALUES = {
-    "order_channel": ("ONLINE", "PHONE", "IN_STORE"),
-    "payment_method": ("CASH", "POS", "TRANSFER"),
-    "transaction_status": ("COMPLETED", "FAILED"),
-    "order_source": ("ONLINE", "PHYSICAL"),
-    "imputation_method": (ALGEBRAIC, *ESTIMATES),
-    "approval_status": ("APPROVED", "PENDING", "REJECTED"),
-}
-
 # A sale claims its record id for its transaction.
 CLAIM = schemas.schema(record_id=schemas.TEXT, transaction_id=schemas.TEXT)
 
-_UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+_IS_UUID = r"record_id RLIKE r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
+
+
+def _is_real(name: str, kind: str = "TIMESTAMP_NTZ", pattern: str = TIME_PATTERN) -> str:
+    return f"{name} RLIKE r'{pattern}' AND try_cast({name} AS {kind}) IS NOT NULL"
+
+
+SALES_RULES = {
+    "record_id": _IS_UUID,
+    "transaction_id": "length(transaction_id) <= 20",
+    "batch_id": "length(batch_id) <= 60",
+    "membership_id": "membership_id IS NULL OR length(membership_id) <= 20",
+    "order_channel": "order_channel IN ('ONLINE', 'PHONE', 'IN_STORE')",
+    "order_subtotal": f"order_subtotal BETWEEN 0 AND {MAX_AMOUNT}",
+    "discount_applied": "discount_applied IS NULL OR discount_applied BETWEEN 0 AND 1",
+    "total_amount": f"total_amount BETWEEN 0 AND {MAX_AMOUNT}",
+    "payment_method": "payment_method IN ('CASH', 'POS', 'TRANSFER')",
+    "transaction_status": "transaction_status IN ('COMPLETED', 'FAILED')",
+    "order_source": "order_source IN ('ONLINE', 'PHYSICAL')",
+    "customer_arrival_time": _is_real("customer_arrival_time"),
+    "customer_departure_time": _is_real("customer_departure_time"),
+    "ingested_at": _is_real("ingested_at"),
+    "imputation_method": f"coalesce(imputation_method IN {(ALGEBRAIC, *ESTIMATES)}, true)",
+    "branch_id": "resolved",
+    "record_id_reused": "reused IS NOT TRUE",
+}
+EXPENSE_RULES = {
+    "record_id": _IS_UUID,
+    "batch_id": "length(batch_id) <= 60",
+    "expense_category": "length(expense_category) <= 50",
+    "amount": f"amount BETWEEN 0 AND {MAX_AMOUNT}",
+    "currency": "length(currency) <= 3",
+    "raised_by": "length(raised_by) <= 100",
+    "approved_by": "coalesce(length(approved_by) <= 100, approval_status != 'APPROVED', true)",
+    "paid_by": "length(paid_by) <= 100",
+    "approval_status": "approval_status IN ('APPROVED', 'PENDING', 'REJECTED')",
+    "expense_date": _is_real("expense_date", "DATE", DATE_PATTERN),
+    "ingested_at": _is_real("ingested_at"),
+    "branch_id": "resolved",
+}
 
 
-def _listed(name: str) -> Column:
-    return F.col(name).isin(*ALLOWED_VALUES[name])
+def is_valid() -> Column:
+    return F.expr("size(broken_rules) = 0")
 
 
-def _at_most(name: str, characters: int) -> Column:
-    return F.length(name) <= characters
+@dataclass(frozen=True)
+class Validation:
+    """Checked ``rows``, each with its ``broken_rules``. Every one is valid or quarantined."""
 
+    rows: DataFrame
 
-def _null_or(name: str, rule: Column) -> Column:
-    return F.isnull(name) | rule
+    @property
+    def valid(self) -> DataFrame:
+        return self.rows.where(is_valid()).drop("broken_rules")
 
+    @property
+    def quarantined(self) -> DataFrame:
+        """The rows that break a rule, whole and with their ``broken_rules``."""
+        return self.rows.where(~is_valid())
 
-def sales_rules() -> dict[str, Column]:
-    return {
-        "record_id": F.col("record_id").rlike(_UUID),
-        "transaction_id": _at_most("transaction_id", 20),
-        "batch_id": _at_most("batch_id", 60),
-        "membership_id": _null_or("membership_id", _at_most("membership_id", 20)),
-        "order_channel": _listed("order_channel"),
-        "order_subtotal": F.col("order_subtotal").between(0, MAX_AMOUNT),
-        "discount_applied": _null_or("discount_applied", F.col("discount_applied").between(0, 1)),
-        "total_amount": F.col("total_amount").between(0, MAX_AMOUNT),
-        "payment_method": _listed("payment_method"),
-        "transaction_status": _listed("transaction_status"),
-        "order_source": _listed("order_source"),
-        "customer_arrival_time": parse_time("customer_arrival_time").isNotNull(),
-        "customer_departure_time": parse_time("customer_departure_time").isNotNull(),
-        "ingested_at": parse_time("ingested_at").isNotNull(),
-        "imputation_method": _null_or("imputation_method", _listed("imputation_method")),
-    }
+    @property
+    def rule_counts(self) -> DataFrame:
+        """How many rows break each rule."""
+        return self.violations().groupBy("broken_rule").agg(F.count("*").alias("n_rows"))
 
+    def violations(self, *row_key: str) -> DataFrame:
+        """One row for each checked row and ``broken_rule``."""
+        # An inner explode would have Spark evaluate all rules again, to filter out the valid rows.
+        exploded = self.rows.select(*row_key, F.explode_outer("broken_rules").alias("broken_rule"))
+        return exploded.where(F.col("broken_rule").isNotNull())
 
-def expense_rules() -> dict[str, Column]:
-    needs_no_approver = ~F.col("approval_status").eqNullSafe("APPROVED")
-    return {
-        "record_id": F.col("record_id").rlike(_UUID),
-        "batch_id": _at_most("batch_id", 60),
-        "expense_category": _at_most("expense_category", 50),
-        "amount": F.col("amount").between(0, MAX_AMOUNT),
-        "currency": _at_most("currency", 3),
-        "raised_by": _at_most("raised_by", 100),
-        "approved_by": F.coalesce(_at_most("approved_by", 100), needs_no_approver),
-        "paid_by": _at_most("paid_by", 100),
-        "approval_status": _listed("approval_status"),
-        "expense_date": parse_date("expense_date").isNotNull(),
-        "ingested_at": parse_time("ingested_at").isNotNull(),
-    }
+    def computed(self) -> "Validation":
+        """The same result, evaluated once for several readers."""
+        return Validation(materialize(self.rows, "checked"))
 
 
 def known_branches(*tables: DataFrame) -> DataFrame:
@@ -95,12 +110,13 @@ def check_sales(
     earlier_claims: DataFrame,
     branches: DataFrame,
     order: Sequence[str],
-    overrides: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Judge cleaned sales, which come in ``order``. ``overrides`` replaces or adds rules by name.
+    rules: Mapping[str, str] = SALES_RULES,
+) -> Validation:
+    """Judge cleaned sales, which come in ``order``.
 
-    A row also breaks 'record_id_reused' if an earlier row, or one of ``earlier_claims`` such as the
-    stored sales, has its record id but another transaction.
+    Beside a sale's columns, rules may use ``resolved``: its branch is among ``branches``; and
+    ``reused``: an earlier row, or one of ``earlier_claims`` such as the stored sales, has its
+    record id but another transaction.
     """
     sales = nan_to_null(sales.drop("broken_rules"))
     contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
@@ -108,17 +124,16 @@ def check_sales(
         broadcast_if_small(contested), F.lower("record_id") == F.col("contested_id"), "left"
     )
     reused = F.col("transaction_id").isNotNull() & (_place(order) >= F.col("contested_from"))
-    rules = {**sales_rules(), "branch_id": F.col("resolved"), "record_id_reused": ~holds(reused)}
-    return rows.select(*sales.columns, _broken({**rules, **(overrides or {})}))
+    return Validation(rows.withColumn("reused", reused).select(*sales.columns, _broken(rules)))
 
 
 def check_expenses(
-    expenses: DataFrame, branches: DataFrame, overrides: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Judge cleaned expenses. ``overrides`` replaces or adds rules by name."""
+    expenses: DataFrame, branches: DataFrame, rules: Mapping[str, str] = EXPENSE_RULES
+) -> Validation:
+    """Judge cleaned expenses. Rules may also use ``resolved``: the branch is among ``branches``."""
     expenses = nan_to_null(expenses.drop("broken_rules"))
-    rules = {**expense_rules(), "branch_id": F.col("resolved"), **(overrides or {})}
-    return with_branch_resolved(expenses, branches).select(*expenses.columns, _broken(rules))
+    rows = with_branch_resolved(expenses, branches)
+    return Validation(rows.select(*expenses.columns, _broken(rules)))
 
 
 def claims_of(sales: DataFrame, *keep: Column) -> DataFrame:
@@ -127,27 +142,6 @@ def claims_of(sales: DataFrame, *keep: Column) -> DataFrame:
     return identified.select(F.lower("record_id").alias("record_id"), "transaction_id", *keep)
 
 
-def is_valid() -> Column:
-    return F.size("broken_rules") == 0
-
-
-def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid rows, and the whole rows to quarantine with their ``broken_rules``."""
-    return checked.where(is_valid()).drop("broken_rules"), checked.where(~is_valid())
-
-
-def violations(checked: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """One row for each checked row and ``broken_rule``."""
-    # An inner explode would have Spark evaluate all rules again, to filter out the valid rows.
-    exploded = checked.select(*row_key, F.explode_outer("broken_rules").alias("broken_rule"))
-    return exploded.where(F.col("broken_rule").isNotNull())
-
-
-def rule_counts(checked: DataFrame) -> DataFrame:
-    """How many rows break each rule."""
-    return violations(checked, ()).groupBy("broken_rule").agg(F.count("*").alias("n_rows"))
-
-
 def as_stored(valid: DataFrame, table: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Convert valid rows to a warehouse table's types; the cast rounds money half up."""
 
@@ -161,9 +155,10 @@ def as_stored(valid: DataFrame, table: StructType, keep: Sequence[str] = ()) ->
     return valid.selectExpr(*keep, *(f"{convert(field)} AS {field.name}" for field in table))
 
 
-def _broken(rules: Mapping[str, Column]) -> Column:
-    names = (F.when(rule, None).otherwise(name) for name, rule in rules.items())
-    return F.array_compact(F.array(*names)).alias("broken_rules")
+def _broken(rules: Mapping[str, str]) -> Column:
+    # Unlike array_compact, array_remove runs as generated code, and so then do the rules.
+    names = ", ".join(f"if({rule}, '', '{name}')" for name, rule in rules.items())
+    return F.expr(f"array_remove(array({names}), '') AS broken_rules")
 
 
 def _place(order: Sequence[str]) -> Column:

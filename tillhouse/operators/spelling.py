@@ -1,8 +1,8 @@
 """Correcting misspelled dishes against the menu.
 
-Orders are corrected where they lie: entries stay in an array on their sale's row, and only names
-that are not on the menu leave the JVM to be scored. No order is shuffled, so a dish or a typo that
-fills a third of the feed costs nothing extra.
+Orders are corrected where they lie: entries stay in an array on their sale's row, and a task scores
+each distinct entry once. No order is shuffled, so a dish or a typo that fills a third of the feed
+costs nothing extra.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import holds, or_blank
 from tillhouse.functions.numbers import ratio, sum_or_zero
-from tillhouse.functions.similarity import nearest_dishes, similarities
-from tillhouse.functions.text import (
-    entry_name,
-    entry_quantity,
-    item_key,
-    render_entry,
-    split_entries,
-)
+from tillhouse.functions.similarity import entry_verdicts, nearest_dishes, similarities
+from tillhouse.functions.text import entry_name, item_key, trim
 from tillhouse.operators.orders import order_entries
 
 # Two swapped letters in a four-letter name score exactly 75; unrelated dishes score far lower.
@@ -48,52 +42,20 @@ class Menu:
 
 
 def judge_entries(sales: DataFrame, menu: Menu, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Add ``entries``, an array with the verdict on each entry of ``order_items``.
-
-    A verdict has the ``entry_pos`` from 1, the ``original`` name, its ``quantity``, the
-    ``corrected`` lower-case name, whether it was ``changed`` and whether it ends up ``on_menu``.
-    ``similarity`` is that to the nearest dish, and null for a name that is itself a dish.
-    """
-
-    def parse(entry: Column) -> Column:
-        return F.struct(entry_name(entry).alias("name"), entry_quantity(entry).alias("quantity"))
-
-    def unknown_name(entry: Column) -> Column:
-        name = F.lower(entry["name"])
-        return F.when(~menu.has(name), name)
-
-    def verdict(entry: Column, index: Column) -> Column:
-        nearest = F.col("_nearest")[index]
-        changed = holds(nearest["dish"].isNotNull() & (nearest["similarity"] >= cutoff))
-        return F.struct(
-            (index + 1).alias("entry_pos"),
-            entry["name"].alias("original"),
-            entry["quantity"].alias("quantity"),
-            F.when(changed, nearest["dish"]).otherwise(F.lower(entry["name"])).alias("corrected"),
-            changed.alias("changed"),
-            (changed | nearest.isNull()).alias("on_menu"),
-            nearest["similarity"].alias("similarity"),
-        )
-
-    return (
-        sales.withColumn("_typed", F.transform(split_entries("order_items"), parse))
-        .withColumn("_nearest", nearest_dishes(F.transform("_typed", unknown_name), menu.dishes))
-        .withColumn("entries", F.transform("_typed", verdict))
-        .drop("_typed", "_nearest")
-    )
+    """Add ``entries``, the ``entry_verdicts`` on ``order_items``."""
+    return sales.withColumn("entries", entry_verdicts(_pieces(), menu.dishes, cutoff))
 
 
 def correct_orders(sales: DataFrame, menu: Menu, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Add ``order_items_clean``, the corrected text in standard form, and ``order_items_typo_fixed``.
+    """Add the corrected text as ``order_items_clean``, and ``order_items_typo_fixed``.
 
-    Names that are too far from every dish stay, lower-cased, for someone to review. A change of
-    case, spacing or suffix alone does not count as a fix.
+    Names that are too far from every dish stay, lower-cased, for someone to review. A quantity is
+    written only above 1. A change of case, spacing or suffix alone does not count as a fix.
     """
-    written = F.transform("entries", lambda e: render_entry(e["corrected"], e["quantity"]))
     return judge_entries(sales, menu, cutoff).select(
         *sales.columns,
-        F.array_join(written, ", ").alias("order_items_clean"),
-        _any_changed().alias("order_items_typo_fixed"),
+        F.array_join("entries.written", ", ").alias("order_items_clean"),
+        _any_entry("changed", True).alias("order_items_typo_fixed"),
     )
 
 
@@ -104,8 +66,8 @@ def typo_rates(sales: DataFrame, menu: Menu, cutoff: float = DEFAULT_CUTOFF) ->
         .groupBy(or_blank("batch_id"))
         .agg(
             F.count("*").alias("n_orders"),
-            F.count_if(_any_changed()).alias("n_typo_fixed"),
-            F.count_if(F.exists("entries", lambda entry: ~entry["on_menu"])).alias("n_off_menu"),
+            F.count_if(_any_entry("changed", True)).alias("n_typo_fixed"),
+            F.count_if(_any_entry("on_menu", False)).alias("n_off_menu"),
         )
     )
     return counts.withColumn("typo_rate", ratio("n_typo_fixed", "n_orders"))
@@ -154,21 +116,23 @@ def candidate_scores(sales: DataFrame, menu: Menu) -> DataFrame:
 
 
 def cutoff_sweep(sales: DataFrame, menu: Menu, cutoffs: Sequence[int]) -> DataFrame:
-    """What each cutoff would correct and leave. The feed is read and scored once for all of them."""
-    unknown = F.filter("entries", lambda entry: entry["similarity"].isNotNull())
-    scored = F.transform(
-        unknown, lambda e: F.struct(e["similarity"].alias("score"), F.lower(e["original"]))
-    )
-    # An order is fixed exactly if its best-scoring unknown entry, the one in place 0, is.
+    """What each cutoff would correct and leave. The feed is read and scored once for them all."""
+    # An order is fixed exactly if its best-scoring unknown entry is, so that entry stands for it.
+    best = F.array_position("entries.similarity", F.array_max("entries.similarity")) - 1
     names = (
         judge_entries(sales, menu)
-        .select(F.posexplode(F.sort_array(scored, asc=False)).alias("place", "name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("entries"), F.count_if(F.col("place") == 0).alias("orders"))
+        .withColumn("best", best)
+        .select("best", F.posexplode_outer("entries").alias("place", "entry"))
+        .where(F.col("entry.unknown_name").isNotNull())
+        .groupBy("entry.unknown_name", "entry.similarity")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(F.col("place") == F.col("best")).alias("orders"),
+        )
     )
 
     def outcome(cutoff: int) -> Column:
-        corrected = F.col("name.score") >= cutoff
+        corrected = F.col("similarity") >= cutoff
         return F.struct(
             F.lit(cutoff).alias("cutoff"),
             sum_or_zero("entries", corrected).alias("entries_corrected"),
@@ -181,15 +145,22 @@ def cutoff_sweep(sales: DataFrame, menu: Menu, cutoffs: Sequence[int]) -> DataFr
     return names.agg(F.array(*map(outcome, cutoffs)).alias("sweep")).select(F.inline("sweep"))
 
 
-def _any_changed() -> Column:
-    return F.exists("entries", lambda entry: entry["changed"])
+def _pieces() -> Column:
+    return F.split(F.coalesce("order_items", F.lit("")), ",")
+
+
+def _any_entry(flag: str, value: bool) -> Column:
+    return holds(F.array_contains(f"entries.{flag}", value))
 
 
 def _name_counts(sales: DataFrame) -> DataFrame:
-    """Entries per lower-cased name. Equal entries are counted first, and parsed only once."""
-    typed = sales.select(F.explode(split_entries("order_items")).alias("entry"))
+    """Entries per lower-cased name. Equal pieces are counted first, and parsed only once."""
+    pieces = sales.select(F.explode(_pieces()).alias("piece")).groupBy("piece").count()
+    entries = pieces.withColumn("entry", trim("piece"))
+    # Blank pieces drop out after the sum, because Spark would move a plain filter before the count.
+    n_entries = F.sum(F.when(F.col("entry") != "", F.col("count"))).alias("n_entries")
     name = F.lower(entry_name(F.col("entry"))).alias("item_name")
-    return typed.groupBy("entry").count().groupBy(name).agg(F.sum("count").alias("n_entries"))
+    return entries.groupBy(name).agg(n_entries).where(F.col("n_entries").isNotNull())
 
 
 def _with_correction(rows: DataFrame, name: Column, menu: Menu, cutoff: float) -> DataFrame:

@@ -23,7 +23,7 @@ from tillhouse.operators.records import expenses_of, sales_and_expenses_of, sale
 from tillhouse.operators.spelling import DEFAULT_CUTOFF, Menu, correct_orders
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_tables import append_csv
-from tillhouse.sources.landing import PullWindow, flatten_records, pull_batches
+from tillhouse.sources.landing import PullWindow, broken_files, flatten_records, pull_batches
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 
@@ -43,24 +43,13 @@ def clean_sales(
 ) -> DataFrame:
     """The sales among ``records``, repaired, corrected, imputed and flagged.
 
-    ``fit`` is given the sales after algebraic imputation, and only if a total is still missing.
-    With ``storable``, its estimates are held within the range that the warehouse accepts.
+    ``fit`` learns the estimator for totals that algebra cannot recover. With ``storable``, its
+    estimates are held within the range that the warehouse accepts.
     """
     repaired = repair_branches(sales_of(records), lists["branch_registry"]).drop("resolved")
     corrected = correct_orders(repaired, Menu.of(lists["menu_list"]), cutoff)
     sales = materialize(imputation.impute_algebraic(corrected), "sales")
-    missing = F.col("total_amount").isNull()
-
-    def complete() -> DataFrame:
-        if sales.where(missing).isEmpty():
-            return sales
-        estimated = imputation.estimate_missing(sales, fit(sales), storable)
-        return sales.where(~missing).unionByName(materialize(estimated, "estimates"))
-
-    completed, medians = concurrently(
-        records.sparkSession, complete, lambda: imputation.recorded_medians(sales)
-    )
-    return imputation.flag_implausible(completed, medians).drop("reference_median")
+    return imputation.complete_and_check(sales, fit, storable)
 
 
 def clean_expenses(records: DataFrame, lists: Tables) -> DataFrame:
@@ -107,6 +96,8 @@ class CleaningRun:
 
     PARTS = (
         "counters",
+        "broken_files",
+        "implausible_sales",
         "formula_check",
         "sales_profile",
         "expense_profile",
@@ -134,9 +125,18 @@ class CleaningRun:
         check = self.formula_check.selectExpr(
             "n_checked AS n_formula_checked", "match_rate AS formula_match_rate"
         )
-        doubted = self.sales.agg(F.count_if("imputation_flagged_implausible").alias("n_implausible"))
+        doubted = self.implausible_sales.agg(F.count("*").alias("n_implausible"))
         return side_by_side(files, sales, check, doubted)
 
+    @cached_property
+    def broken_files(self) -> DataFrame:
+        return broken_files(self.batches)
+
+    @cached_property
+    def implausible_sales(self) -> DataFrame:
+        """The sales whose imputed total someone should look at."""
+        return self.sales.where(F.col("imputation_flagged_implausible"))
+
     @cached_property
     def formula_check(self) -> DataFrame:
         """The formula's match rate on the sales as sent, before anything was imputed."""
@@ -186,7 +186,9 @@ def run_cleaning(
     records = flatten_records(batches)
     sales, expenses = clean_records(records, lists, cutoff=cutoff)
     if output:
-        concurrently(spark, lambda: save_sales(sales, output), lambda: save_expenses(expenses, output))
+        concurrently(
+            spark, lambda: save_sales(sales, output), lambda: save_expenses(expenses, output)
+        )
     return CleaningRun(batches, records, sales, expenses)
 
 

@@ -33,15 +33,16 @@ def run_review(feed: DataFrame, lists: Tables, output: str) -> DataFrame:
         spark, lambda: SubtotalFence.exact(sales), lambda: _annotate(sales, lists), sales.count
     )
     checks = _checks(fence)
-    found = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    offending = annotated.select(*sales.columns, F.explode(found).alias("finding"))
+    found = F.array(*(F.when(fails, name) for name, fails in checks.items()))
+    offending = annotated.select(*sales.columns, F.explode_outer(found).alias("finding"))
+    offending = offending.where(F.col("finding").isNotNull())
     offending.write.partitionBy("finding").parquet(f"{output}/sales")
 
-    counts = spark.read.schema(offending.schema).parquet(f"{output}/sales").groupBy("finding").count()
+    written = spark.read.schema(offending.schema).parquet(f"{output}/sales")
     n_found = F.coalesce("count", F.lit(0))
     findings = (
         local_table(spark, _FINDING, zip(checks))
-        .join(counts, "finding", "left")
+        .join(written.groupBy("finding").count(), "finding", "left")
         .select("finding", n_found.alias("n_found"), (n_found / max(n_sales, 1)).alias("share"))
     )
     findings.coalesce(1).write.parquet(f"{output}/findings")

@@ -8,7 +8,7 @@ from tillhouse.operators.records import sales_of
 
 
 def ensure_estimator(history: DataFrame, folder: str) -> estimators.Estimator:
-    """Load the estimator stored in ``folder``, first learning it from ``history`` if there is none."""
+    """Load the estimator in ``folder``, first learning it from ``history`` if there is none."""
     spark = history.sparkSession
     if not estimators.has_estimator(spark, folder):
         learned = estimators.fit_estimator(impute_algebraic(sales_of(history)))

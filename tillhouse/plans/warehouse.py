@@ -1,6 +1,7 @@
 """Changes to single warehouse tables. Each works on a draft, and the caller publishes."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,8 @@ from tillhouse.functions.sales import is_completed
 from tillhouse.functions.times import week_start
 from tillhouse.operators import rules
 from tillhouse.operators.branches import with_regions
-from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.orders import match_dishes, order_entries
+from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key, upsert, with_new_ids
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
@@ -47,7 +48,7 @@ _WEEK_KEY = ["branch_id", "week_start"]
 def import_warehouse(
     store: TableStore, source: DataFolder, names: Iterable[str] = tuple(schemas.WAREHOUSE)
 ) -> Snapshot:
-    """Start a warehouse as a copy of existing tables. It shares their files and never alters them."""
+    """Start a warehouse as a copy of existing tables, whose files it shares and never alters."""
     draft = store.draft()
     for name in names:
         if name in draft:
@@ -63,7 +64,8 @@ def load_order(rows: DataFrame) -> list[str]:
 
 def merge_branches(draft: Draft, registry: DataFrame, state_regions: DataFrame) -> int:
     """Bring the branches up to date from the registry; return how many are new or changed."""
-    merged = overwrite_by_key(draft["wh_branches"], with_regions(registry, state_regions), "branch_id")
+    current = with_regions(registry, state_regions)
+    merged = overwrite_by_key(draft["wh_branches"], current, "branch_id")
     changed = merged.where(F.col("load_action") != "unchanged").count()
     if changed:
         draft.replace("wh_branches", merged.drop("load_action"))
@@ -76,39 +78,37 @@ def insert_dishes(draft: Draft, menu_list: DataFrame) -> int:
     new = menu_list.select("item_name").dropna().subtract(stored.select("item_name"))
     added = new.count()
     if added:
-        numbered = with_new_ids(new, "menu_item_id", ["item_name"], highest_id(stored, "menu_item_id"))
+        highest = highest_id(stored, "menu_item_id")
+        numbered = with_new_ids(new, "menu_item_id", ["item_name"], highest)
         draft.append("wh_menu_items", numbered.select(stored.columns))
     return added
 
 
+@dataclass(frozen=True)
+class Tally:
+    """How many incoming rows were applied to a table, and how many were refused."""
+
+    loaded: int
+    quarantined: int = 0
+
+
 @dataclass(frozen=True)
 class Screened:
-    """All rows of a load, those that may be loaded, and how many may and may not."""
+    """All rows of a load, those to apply, and the refused ones with the table that keeps them."""
 
     sent: DataFrame
     valid: DataFrame
-    n_valid: int
-    n_quarantined: int
-
-
-def quarantine_invalid(draft: Draft, checked: DataFrame, quarantine: str) -> Screened:
-    """Append the rows that break a rule, whole and with their reasons, to a quarantine table."""
-    checked = materialize(checked, "checked")
-    valid, invalid = rules.split_checked(checked)
-    (n_rows, n_valid), _ = concurrently(
-        checked.sparkSession,
-        checked.agg(F.count("*"), F.count_if(rules.is_valid())).first,
-        lambda: set_aside(draft, quarantine, invalid),
-    )
-    return Screened(checked, valid, n_valid, n_rows - n_valid)
+    refused: DataFrame
+    quarantine: str
 
-
-def set_aside(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-    """Append rows that were not loaded, marked with the ``load_version`` that refused them."""
-    return draft.append(name, rows.withColumn("load_version", F.lit(draft.version + 1)))
+    @classmethod
+    def row_by_row(cls, validation: Validation, quarantine: str) -> "Screened":
+        """Refuse just the rows that break a rule."""
+        checked = validation.computed()
+        return cls(checked.rows, checked.valid, checked.quarantined, quarantine)
 
 
-def check_sales(stored: Tables, sales: DataFrame, registry: DataFrame) -> DataFrame:
+def check_sales(stored: Tables, sales: DataFrame, registry: DataFrame) -> Validation:
     """Judge sales against a warehouse as it will be once it has the registry's branches."""
     branches = rules.known_branches(registry, stored["wh_branches"])
     claims = stored["wh_sales"].select(rules.CLAIM.names)
@@ -117,83 +117,66 @@ def check_sales(stored: Tables, sales: DataFrame, registry: DataFrame) -> DataFr
     return rules.check_sales(sales, claims, branches, load_order(sales))
 
 
-def check_expenses(stored: Tables, expenses: DataFrame, registry: DataFrame) -> DataFrame:
+def check_expenses(stored: Tables, expenses: DataFrame, registry: DataFrame) -> Validation:
     """Judge expenses against a warehouse as it will be once it has the registry's branches."""
     return rules.check_expenses(expenses, rules.known_branches(registry, stored["wh_branches"]))
 
 
 def screen_sales(draft: Draft, sales: DataFrame, registry: DataFrame) -> Screened:
-    return quarantine_invalid(draft, check_sales(draft, sales, registry), "quarantined_sales")
+    return Screened.row_by_row(check_sales(draft, sales, registry), "quarantined_sales")
 
 
 def screen_expenses(draft: Draft, expenses: DataFrame, registry: DataFrame) -> Screened:
-    checked = check_expenses(draft, expenses, registry)
-    return quarantine_invalid(draft, checked, "quarantined_expenses")
-
-
-def merge_sales(draft: Draft, sales: Screened) -> Rewrite:
-    """Upsert the valid sales by transaction."""
-    rewrite = _merge(draft, "wh_sales", sales, "transaction_id", SALE_UPDATES)
-    _refresh_weekly_revenue(draft, rewrite)
-    if UNSTORED_CLAIMS in draft:
-        stored = rewrite.after.select(rules.CLAIM.names)
-        draft.append(UNSTORED_CLAIMS, rules.claims_of(sales.sent).subtract(stored))
-    return rewrite
-
-
-def merge_expenses(draft: Draft, expenses: Screened) -> Rewrite:
-    """Upsert the valid expenses by record."""
-    return _merge(draft, "wh_expenses", expenses, "record_id", EXPENSE_UPDATES)
+    return Screened.row_by_row(check_expenses(draft, expenses, registry), "quarantined_expenses")
 
 
-def read_entries(draft: Draft, valid: DataFrame) -> DataFrame:
-    """The entries of valid sales' cleaned orders, each with its stored dish if it has one."""
-    entries = order_entries(valid, "order_items_clean", [*load_order(valid), "transaction_id"])
-    return materialize(match_dishes(entries.drop("n_items"), draft["wh_menu_items"]), "entries")
+def set_aside(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """Append rows that were not loaded, marked with the ``load_version`` that refused them."""
+    return draft.append(name, rows.withColumn("load_version", F.lit(draft.version + 1)))
 
 
-def quarantine_entries(draft: Draft, entries: DataFrame) -> None:
-    """Set aside the entries without a dish or with quantity 0, and log the commonest strangers."""
-    reason = F.when(F.isnull("menu_item_id"), "not_on_menu").otherwise("zero_quantity")
-    refused = entries.where(~_is_loadable()).withColumn("reason", reason)
-    written = set_aside(draft, "quarantined_entries", refused)
-    strangers = written.where(F.isnull("menu_item_id")).groupBy("item_name").count()
-    commonest = strangers.orderBy(F.desc("count"), "item_name").take(LOGGED_ITEMS)
-    if commonest:
-        log.warning("entries per item that is not on the menu: %s", dict(commonest))
+def load_sales(draft: Draft, sales: Screened) -> Tally:
+    """Upsert the valid sales by transaction, and quarantine the others."""
+    _, tally = concurrently(
+        draft.store.spark, lambda: _merge_sales(draft, sales), lambda: _quarantine(draft, sales)
+    )
+    return tally
 
 
-def merge_items(draft: Draft, entries: DataFrame, merged_sales: DataFrame) -> int:
-    """Upsert one item row per sale and dish, with the last entry's quantity; return their number.
+def load_sales_with_items(draft: Draft, sales: Screened) -> tuple[Tally, Tally]:
+    """Load the sales, and one item row for each valid sale and dish; return a tally of either.
 
-    An entry belongs to the record id that its transaction has in ``merged_sales``, so a sale that
-    was re-sent under another id leaves no orphan.
+    Entries without a stored dish, or with quantity 0, are quarantined and change nothing.
     """
-    last = F.max_by("quantity", F.struct(*load_order(entries), "entry_pos"))
-    incoming = (
-        entries.where(_is_loadable())
-        .groupBy("transaction_id", "menu_item_id")
-        .agg(last.alias("quantity"))
-        .join(merged_sales.select("transaction_id", "record_id"), "transaction_id")
+    spark = draft.store.spark
+    merged, entries, of_sales = concurrently(
+        spark,
+        lambda: _merge_sales(draft, sales),
+        lambda: _read_entries(draft, sales.valid),
+        lambda: _quarantine(draft, sales),
     )
-    incoming = materialize(incoming.drop("transaction_id"), "items")
-    highest = highest_id(draft["wh_sale_items"], "sales_item_id")
+    _, of_items = concurrently(
+        spark,
+        lambda: _merge_items(draft, entries, merged.after),
+        lambda: _quarantine_entries(draft, entries),
+    )
+    return of_sales, of_items
 
-    def resolve(stored: DataFrame) -> DataFrame:
-        updated = stored.drop("quantity").join(incoming, _ITEM_KEY)
-        new = incoming.join(stored, _ITEM_KEY, "left_anti")
-        return updated.unionByName(with_new_ids(new, "sales_item_id", _ITEM_KEY, highest))
 
-    n_rows = incoming.count()
-    draft.merge("wh_sale_items", broadcast_if_small(incoming.select(_ITEM_KEY), n_rows), resolve)
-    return n_rows
+def load_expenses(draft: Draft, expenses: Screened) -> Tally:
+    """Upsert the valid expenses by record, and quarantine the others."""
+    _, tally = concurrently(
+        draft.store.spark,
+        lambda: _merge(draft, "wh_expenses", expenses.valid, "record_id", EXPENSE_UPDATES),
+        lambda: _quarantine(draft, expenses),
+    )
+    return tally
 
 
 def delete_sales(draft: Draft, condition: Column) -> None:
     """Delete the sales that meet ``condition`` together with their item rows."""
     rewrite = draft.delete_where("wh_sales", condition)
-    deleted = rewrite.before.where(condition).select("record_id")
-    draft.delete_keys("wh_sale_items", broadcast_if_small(deleted))
+    draft.delete_keys("wh_sale_items", rewrite.before.where(condition).select("record_id"))
     _refresh_weekly_revenue(draft, rewrite)
 
 
@@ -217,15 +200,77 @@ def weekly_revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _merge(draft: Draft, name: str, rows: Screened, key: str, updates: Sequence[str]) -> Rewrite:
-    order = load_order(rows.valid)
-    incoming = rules.as_stored(rows.valid, schemas.WAREHOUSE[name], keep=order)
-    keys = broadcast_if_small(incoming.select(key).distinct(), rows.n_valid)
-    return draft.merge(name, keys, lambda stored: upsert(stored, incoming, [key], updates, order))
+def _quarantine(draft: Draft, rows: Screened) -> Tally:
+    """Keep the refused rows whole with their reasons, and log how many break each rule."""
+    written = set_aside(draft, rows.quarantine, rows.refused)
+    # One row for each combination of rules that occurs.
+    found = written.groupBy("broken_rules").count().collect()
+    per_rule = sum((Counter(dict.fromkeys(broken, count)) for broken, count in found), Counter())
+    if per_rule:
+        log.warning("%s per broken rule: %s", rows.quarantine, dict(per_rule.most_common()))
+    return Tally(rows.valid.count(), sum(count for _, count in found))
+
+
+def _merge(draft: Draft, name: str, valid: DataFrame, key: str, updates: Sequence[str]) -> Rewrite:
+    order = load_order(valid)
+    incoming = rules.as_stored(valid, schemas.WAREHOUSE[name], keep=order)
+    return draft.merge(
+        name, incoming.select(key), lambda stored: upsert(stored, incoming, [key], updates, order)
+    )
+
+
+def _merge_sales(draft: Draft, sales: Screened) -> Rewrite:
+    rewrite = _merge(draft, "wh_sales", sales.valid, "transaction_id", SALE_UPDATES)
+    _refresh_weekly_revenue(draft, rewrite)
+    if UNSTORED_CLAIMS in draft:
+        stored = rewrite.after.select(rules.CLAIM.names)
+        draft.append(UNSTORED_CLAIMS, rules.claims_of(sales.sent).subtract(stored))
+    return rewrite
+
+
+def _read_entries(draft: Draft, valid: DataFrame) -> DataFrame:
+    """The entries of valid sales' cleaned orders, with their dish or the ``reason`` to refuse."""
+    entries = order_entries(valid, "order_items_clean", [*load_order(valid), "transaction_id"])
+    reason = F.when(F.isnull("menu_item_id"), "not_on_menu")
+    reason = reason.when(F.col("quantity") == 0, "zero_quantity")
+    matched = match_dishes(entries.drop("n_items"), draft["wh_menu_items"])
+    return materialize(matched.withColumn("reason", reason), "entries")
 
 
-def _is_loadable() -> Column:
-    return F.col("menu_item_id").isNotNull() & (F.col("quantity") > 0)
+def _quarantine_entries(draft: Draft, entries: DataFrame) -> Tally:
+    written = set_aside(draft, "quarantined_entries", entries.where(F.isnotnull("reason")))
+    strangers = written.where(F.isnull("menu_item_id")).groupBy("item_name").count()
+    commonest = strangers.orderBy(F.desc("count"), "item_name").take(LOGGED_ITEMS)
+    if commonest:
+        log.warning("entries per item that is not on the menu: %s", dict(commonest))
+    return Tally(*entries.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
+
+
+def _merge_items(draft: Draft, entries: DataFrame, merged_sales: DataFrame) -> None:
+    """Upsert one item row per sale and dish, with the last entry's quantity.
+
+    An entry belongs to the record id that its transaction has in ``merged_sales``, so a sale that
+    was re-sent under another id leaves no orphan.
+    """
+    last = F.max_by("quantity", F.struct(*load_order(entries), "entry_pos"))
+    incoming = (
+        entries.where(F.isnull("reason"))
+        .groupBy("transaction_id", "menu_item_id")
+        .agg(last.alias("sent_quantity"))
+        .join(merged_sales.select("transaction_id", "record_id"), "transaction_id")
+    )
+    incoming = materialize(incoming.drop("transaction_id"), "items")
+    highest = highest_id(draft["wh_sale_items"], "sales_item_id")
+
+    def resolve(stored: DataFrame) -> DataFrame:
+        both = stored.join(incoming, _ITEM_KEY, "full")
+        return with_new_ids(both, "new_id", _ITEM_KEY, highest).select(
+            *_ITEM_KEY,
+            F.coalesce("sales_item_id", "new_id").alias("sales_item_id"),
+            F.coalesce("sent_quantity", "quantity").alias("quantity"),
+        )
+
+    draft.merge("wh_sale_items", incoming.select(_ITEM_KEY), resolve)
 
 
 def _weekly_shares(sales: DataFrame, sign: int) -> DataFrame:

@@ -22,7 +22,8 @@ def record_kind_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's and expense's branch fields after repair, and whether its name changed."""
     data = DataFolder(spark, data_dir)
-    sent = records.sales_and_expenses_of(data["raw_records"]).withColumn("sent", F.col("branch_name"))
+    sent = records.sales_and_expenses_of(data["raw_records"])
+    sent = sent.withColumn("sent", F.col("branch_name"))
     return branches.repair_branches(sent, data["branch_registry"]).select(
         "feed_seq",
         "record_type",

@@ -57,7 +57,7 @@ def registry_regions(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 
 def cleaned_csv_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """What the loader finds after ``runs`` runs appended the same sales: each row and its copies."""
+    """What the loader finds after ``runs`` runs appended the same sales: each row's copies."""
     table = scratch_path(spark, "handover")
     sales = DataFolder(spark, data_dir)["staged_sales"]
     for _ in range(runs):

@@ -1,6 +1,6 @@
 """What queries take from a data folder: its sales, and scratch copies for jobs to work on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,11 +50,15 @@ def replay_files(data: DataFolder, start: Callable[[str], StreamingQuery]) -> No
 
 
 def replay_table(
-    rows: DataFrame, position: Column, start: Callable[[DataFrame], StreamingQuery]
+    rows: DataFrame,
+    position: Column,
+    fields: Sequence[str],
+    start: Callable[[DataFrame], StreamingQuery],
 ) -> None:
-    """Deliver rows wave by wave in order of ``position``, letting the stream catch up after each."""
+    """Deliver ``fields`` in waves, in order of ``position``; the stream catches up after each."""
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
     for wave in in_waves(rows, position, WAVES):
-        wave.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        delivery = wave.select(*fields)
+        delivery.write.mode("append").parquet(inbox)
+        start(spark.readStream.schema(delivery.schema).parquet(inbox)).awaitTermination()

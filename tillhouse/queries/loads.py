@@ -10,8 +10,9 @@ from tillhouse import schemas
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sales import is_failed
 from tillhouse.functions.times import time_literal
-from tillhouse.operators import keys, orders, rules
+from tillhouse.operators import keys, orders
 from tillhouse.operators.combine import labelled, union_all
+from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key
 from tillhouse.plans import loading, warehouse
 from tillhouse.plans.cleaning import EXPENSES_CSV, SALES_CSV
@@ -20,7 +21,7 @@ from tillhouse.queries.inputs import warehouse_copy
 from tillhouse.reports.extracts import control_figures
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_tables import append_csv
-from tillhouse.sources.lists import LIST_NAMES, ListFolder
+from tillhouse.sources.lists import ListFolder
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import DataFolder, local_table
 
@@ -48,16 +49,19 @@ REFERENCES = (
 
 def sales_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the warehouse that each staged sale breaks."""
-    data = DataFolder(spark, data_dir)
-    checked = warehouse.check_sales(data, data["staged_sales"], data["branch_registry"])
-    return rules.violations(checked, ["line_seq"])
+    return _validate_sales(DataFolder(spark, data_dir)).violations("line_seq")
 
 
 def expense_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the warehouse that each staged expense breaks."""
+    return _validate_expenses(DataFolder(spark, data_dir)).violations("line_seq")
+
+
+def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged sales and expenses break each rule, to see what to fix upstream first."""
     data = DataFolder(spark, data_dir)
-    checked = warehouse.check_expenses(data, data["staged_expenses"], data["branch_registry"])
-    return rules.violations(checked, ["line_seq"])
+    checked = {"staged_sales": _validate_sales(data), "staged_expenses": _validate_expenses(data)}
+    return union_all(labelled(checked[name].rule_counts, table_name=name) for name in checked)
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     draft = warehouse_copy(data, "wh_branches", "wh_sales").draft()
     screened = warehouse.screen_sales(draft, data["staged_sales"], data["branch_registry"])
-    warehouse.merge_sales(draft, screened)
+    warehouse.load_sales(draft, screened)
     others = [name for name in schemas.SALES.names if name != "transaction_id"]
     return draft.publish()["wh_sales"].select("transaction_id", *others)
 
@@ -120,9 +124,9 @@ def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table after merging the valid staged sales' orders, with the new rows marked."""
     data = DataFolder(spark, data_dir)
-    draft = warehouse_copy(data, "wh_branches", "wh_menu_items", "wh_sales", "wh_sale_items").draft()
+    draft = warehouse_copy(data, *schemas.WAREHOUSE.keys() - {"wh_expenses"}).draft()
     screened = warehouse.screen_sales(draft, data["staged_sales"], data["branch_registry"])
-    loading.load_sales_with_items(draft, screened)
+    warehouse.load_sales_with_items(draft, screened)
     is_new = F.col("sales_item_id") > highest_id(data["wh_sale_items"], "sales_item_id")
     return draft.publish()["wh_sale_items"].select(
         "record_id", "menu_item_id", "quantity", is_new.alias("is_new"), "sales_item_id"
@@ -134,7 +138,7 @@ def upsert_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     draft = warehouse_copy(data, "wh_branches", "wh_expenses").draft()
     screened = warehouse.screen_expenses(draft, data["staged_expenses"], data["branch_registry"])
-    warehouse.merge_expenses(draft, screened)
+    warehouse.load_expenses(draft, screened)
     return draft.publish()["wh_expenses"]
 
 
@@ -148,14 +152,14 @@ def load_and_refresh_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.track_weekly_revenue(draft),
     )
     before = draft[warehouse.WEEKLY_REVENUE]
-    warehouse.merge_sales(draft, screened)
+    warehouse.load_sales(draft, screened)
     return warehouse.weekly_revenue_changes(before, draft.publish()[warehouse.WEEKLY_REVENUE])
 
 
 def delete_sales_cascade(
     spark: SparkSession, data_dir: str, condition: Column | None = None
 ) -> DataFrame:
-    """Per branch, what deleting sales with their items removes and leaves; by default old failures."""
+    """Per branch, what deleting sales, by default old failed ones, removes and leaves."""
     if condition is None:
         condition = is_failed() & (F.col("customer_arrival_time") < time_literal(RETENTION_START))
     data = DataFolder(spark, data_dir)
@@ -172,12 +176,16 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     store = warehouse_copy(data)
     report = loading.load_folder(store, _handover(data))
-    refused = schemas.schema(table_name=schemas.TEXT, rows_quarantined=schemas.LONG)
+    refused = local_table(
+        spark,
+        schemas.schema(table_name=schemas.TEXT, rows_quarantined=schemas.LONG),
+        [(name, tally.quarantined) for name, tally in report.items()],
+    )
     before = control_figures(data).selectExpr("table_name", "n_rows AS rows_before")
     after = control_figures(store.snapshot()).withColumnRenamed("n_rows", "rows_after")
     return (
         before.join(after, "table_name")
-        .join(local_table(spark, refused, report.quarantined.items()), "table_name")
+        .join(refused, "table_name")
         .select("table_name", "rows_before", "rows_after", "rows_quarantined", "control_total")
     )
 
@@ -225,19 +233,30 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _validate_sales(data: DataFolder) -> Validation:
+    return warehouse.check_sales(data, data["staged_sales"], data["branch_registry"])
+
+
+def _validate_expenses(data: DataFolder) -> Validation:
+    return warehouse.check_expenses(data, data["staged_expenses"], data["branch_registry"])
+
+
 def _handover(data: DataFolder) -> str:
     """A new folder with the lists and the staged tables as the CSV files that the loader reads."""
     lists = ListFolder(data.spark, scratch_path(data.spark, "handover"))
-    paths = {name: lists.path(name) for name in LIST_NAMES}
+    paths = {name: lists.path(name) for name in schemas.LISTS}
     paths["staged_sales"] = f"{lists.folder}/{SALES_CSV}"
     paths["staged_expenses"] = f"{lists.folder}/{EXPENSES_CSV}"
-    concurrently(data.spark, *(partial(append_csv, data[name], path) for name, path in paths.items()))
+    writes = (partial(append_csv, data[name], path) for name, path in paths.items())
+    concurrently(data.spark, *writes)
     return lists.folder
 
 
 def _holdings(sales: DataFrame, items: DataFrame, suffix: str) -> DataFrame:
     """Each branch's number of sales, of their item rows and of units."""
-    per_sale = items.groupBy("record_id").agg(F.count("*").alias("n"), F.sum("quantity").alias("units"))
+    per_sale = items.groupBy("record_id").agg(
+        F.count("*").alias("n"), F.sum("quantity").alias("units")
+    )
     return (
         sales.join(per_sale, "record_id", "left")
         .groupBy("branch_id")

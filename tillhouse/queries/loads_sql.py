@@ -3,7 +3,8 @@
 from tillhouse.queries.shared_sql import entries_of, readable_time, trimmed, without_nan
 
 _UUID = "regexp_full_match(record_id, '(?i)[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}')"
-_BRANCH = "branch_id IN (SELECT branch_id FROM branch_registry UNION SELECT branch_id FROM wh_branches)"
+_BRANCH = """branch_id IN (
+    SELECT branch_id FROM branch_registry UNION SELECT branch_id FROM wh_branches)"""
 _REAL_DATE = r"""regexp_full_match(expense_date, '\d{4}-\d\d-\d\d') AND expense_date >= '0001'
     AND try_strptime(expense_date, '%Y-%m-%d') IS NOT NULL"""
 _WEEKLY = """
@@ -92,7 +93,9 @@ sales_after AS MATERIALIZED (
            l.transaction_status, f.order_source, f.customer_arrival_time, f.customer_departure_time,
            f.ingested_at, f.order_items_typo_fixed, l.total_amount_imputed, l.imputation_method
     FROM (SELECT DISTINCT ON (transaction_id) * FROM sale_versions ORDER BY line_seq NULLS FIRST) f
-    JOIN (SELECT DISTINCT ON (transaction_id) * FROM sale_versions ORDER BY line_seq DESC NULLS LAST) l
+    JOIN (
+        SELECT DISTINCT ON (transaction_id) * FROM sale_versions
+        ORDER BY line_seq DESC NULLS LAST) l
     USING (transaction_id)),
 last_entries AS (
     SELECT s.record_id, lower(name) AS dish, last(quantity ORDER BY line_seq, entry_pos) AS quantity
@@ -114,14 +117,16 @@ expenses_after AS (
         l.amount AS amount, l.approved_by AS approved_by, l.paid_by AS paid_by,
         l.approval_status AS approval_status)
     FROM (SELECT DISTINCT ON (record_id) * FROM expense_versions ORDER BY line_seq NULLS FIRST) f
-    JOIN (SELECT DISTINCT ON (record_id) * FROM expense_versions ORDER BY line_seq DESC NULLS LAST) l
+    JOIN (
+        SELECT DISTINCT ON (record_id) * FROM expense_versions ORDER BY line_seq DESC NULLS LAST) l
     ON f.record_id = l.record_id)"""
 
 MENU_LOAD = """
 menu_after AS (
     FROM wh_menu_items
     UNION ALL
-    SELECT row_number() OVER () + (SELECT coalesce(max(menu_item_id), 0) FROM wh_menu_items), item_name
+    SELECT row_number() OVER () + (SELECT coalesce(max(menu_item_id), 0) FROM wh_menu_items),
+           item_name
     FROM (SELECT item_name FROM menu_list EXCEPT SELECT item_name FROM wh_menu_items))"""
 
 # From last_entries and menu_after: the item table after the load.
@@ -285,3 +290,10 @@ SELECT unnest(['restarted', 'replayed']),
        (SELECT coalesce(sum(total_amount), 0) FROM sales_after),
        (SELECT coalesce(sum(quantity), 0)::BIGINT FROM items_after),
        (SELECT coalesce(sum(amount), 0) FROM expenses_after)"""
+
+RULE_VIOLATION_COUNTS = f"""
+SELECT table_name, broken_rule, count(*) AS n_rows
+FROM (
+    SELECT 'staged_sales' AS table_name, * FROM ({SALES_RULE_VIOLATIONS})
+    UNION ALL SELECT 'staged_expenses', * FROM ({EXPENSE_RULE_VIOLATIONS}))
+GROUP BY ALL"""

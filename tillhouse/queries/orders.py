@@ -36,6 +36,13 @@ def order_items_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.select("feed_seq", "order_items_clean", "order_items_typo_fixed")
 
 
+def corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that needed a correction, as typed and as corrected, for proofreading."""
+    corrected = spelling.correct_orders(*_sales_and_menu(spark, data_dir))
+    fixed = corrected.where("order_items_typo_fixed")
+    return fixed.select("feed_seq", "transaction_id", "order_items", "order_items_clean")
+
+
 def item_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was changed in which sale and how surely, and which entries stay off the menu."""
     audit = spelling.correction_audit(

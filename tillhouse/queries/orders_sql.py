@@ -22,6 +22,10 @@ FROM dictionary"""
 ORDER_ITEMS_CLEANED = f"""{_WITH}
 SELECT feed_seq, order_items_clean, order_items_typo_fixed FROM orders"""
 
+CORRECTED_ORDERS = f"""{_WITH}
+SELECT feed_seq, transaction_id, order_items, order_items_clean
+FROM orders WHERE order_items_typo_fixed"""
+
 ITEM_CORRECTION_AUDIT = f"""{_WITH}
 SELECT feed_seq, entry_pos, transaction_id, name AS original, corrected, changed,
        score AS match_score

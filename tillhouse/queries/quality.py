@@ -15,7 +15,8 @@ _SALE = ("feed_seq", "transaction_id", "branch_id")
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.sales_and_expenses_of(DataFolder(spark, data_dir)["raw_records"]).drop("feed_seq")
+    feed = DataFolder(spark, data_dir)["raw_records"]
+    return records.sales_and_expenses_of(feed).drop("feed_seq")
 
 
 def quality_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,12 @@ def subtotal_fence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("n_empty_completed", "n_negative_dwell")
 
 
+def plausibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact outlier fence, and how many sales fail each plausibility check, in one row."""
+    sales = feed_sales(spark, data_dir)
+    return plausibility.plausibility_summary(sales, SubtotalFence.exact(sales))
+
+
 def empty_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed sales that list no items."""
     empty = feed_sales(spark, data_dir).where(plausibility.is_empty_completed_order())
@@ -78,6 +85,12 @@ def channel_source_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.channel_source_crosstab(feed_sales(spark, data_dir))
 
 
+def channel_source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose channel and source contradict each other."""
+    contradicting = feed_sales(spark, data_dir).where(plausibility.channel_contradicts_source())
+    return contradicting.select(*_SALE, "order_channel", "order_source")
+
+
 def branch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each branch sends sales without total, name or membership id."""
     return profiling.branch_quality(DataFolder(spark, data_dir)["raw_records"])

@@ -70,7 +70,8 @@ WITH ids AS (
 SELECT record_type, id_column, coalesce(sum(n), 0)::BIGINT AS total_rows, count(id) AS distinct_ids,
        count(id) FILTER (n > 1) AS duplicate_id_count,
        coalesce(sum(n - 1) FILTER (id IS NOT NULL), 0)::BIGINT AS duplicate_row_count,
-       coalesce(list(id ORDER BY n DESC, id) FILTER (id IS NOT NULL AND n > 1), [])[:5] AS example_ids
+       coalesce(list(id ORDER BY n DESC, id) FILTER (id IS NOT NULL AND n > 1), [])[:5]
+           AS example_ids
 FROM (VALUES ('SALE', 'transaction_id'), ('EXPENSE', 'record_id')) kinds(record_type, id_column)
 LEFT JOIN ids USING (record_type) GROUP BY ALL"""
 
@@ -81,6 +82,17 @@ SELECT feed_seq, transaction_id, branch_id, order_subtotal,
        (SELECT {half_even("round(upper * 1e8)", "100000000", 2)} FROM fence) AS upper_fence
 FROM sales WHERE {_ANOMALY}"""
 
+PLAUSIBILITY_SUMMARY = f"""
+WITH {FEED_SALES}, {FENCE}
+SELECT count(order_subtotal) AS n_subtotals,
+       count(*) FILTER (order_subtotal <= 0) AS n_non_positive,
+       (SELECT q1 FROM fence) AS q1, (SELECT q3 FROM fence) AS q3,
+       (SELECT upper FROM fence) AS upper_fence,
+       count(*) FILTER ({_ANOMALY}) - n_non_positive AS n_implausibly_large,
+       count(*) FILTER ({_EMPTY_ORDER}) AS n_empty_completed,
+       count(*) FILTER ({_DEPARTURE} < {_ARRIVAL}) AS n_negative_dwell
+FROM sales"""
+
 EMPTY_COMPLETED_ORDERS = f"""
 WITH {FEED_SALES}
 SELECT feed_seq, transaction_id, branch_id, total_amount, transaction_status
@@ -105,6 +117,12 @@ SELECT order_channel, order_source, coalesce(n, 0) AS n_sales,
            OR order_channel = 'ONLINE' AND order_source = 'PHYSICAL' AS disagrees
 FROM grid LEFT JOIN cells USING (order_channel, order_source)"""
 
+CHANNEL_SOURCE_DISAGREEMENTS = f"""
+WITH {FEED_SALES}
+SELECT feed_seq, transaction_id, branch_id, order_channel, order_source FROM sales
+WHERE order_channel = 'IN_STORE' AND order_source = 'ONLINE'
+    OR order_channel = 'ONLINE' AND order_source = 'PHYSICAL'"""
+
 BRANCH_QUALITY_PROFILE = f"""
 WITH {FEED_SALES}
 SELECT branch_id, count(*) AS n_sales_records, {_BRANCH_RATES},

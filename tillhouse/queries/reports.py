@@ -25,6 +25,37 @@ def operations_report(spark: SparkSession, data_dir: str, now: datetime = REPORT
     return dashboards.OperationsReport(DataFolder(spark, data_dir), now).summary
 
 
+def period_payment_shares(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """The payment chart of the branch and regional reports, for every branch and period."""
+    return dashboards.BranchReport(DataFolder(spark, data_dir), now).payments
+
+
+def period_top_items(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """The eight dishes that appear in the most orders, for every branch and period."""
+    return dashboards.BranchReport(DataFolder(spark, data_dir), now).top_items
+
+
+def period_imputation_methods(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """By which methods the imputed totals came about, for every branch and period."""
+    return dashboards.BranchReport(DataFolder(spark, data_dir), now).imputation_methods
+
+
+def period_branch_rankings(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """The five best and the five worst branches of every period, with their revenue."""
+    return dashboards.OperationsReport(DataFolder(spark, data_dir), now).rankings
+
+
+def network_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's measures for the whole network, month by month."""
+    return scorecards.monthly_scorecard(DataFolder(spark, data_dir), by=())
+
+
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored sale with its branch's name, manager and region."""
     return extracts.sales_extract(DataFolder(spark, data_dir))

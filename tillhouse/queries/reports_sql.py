@@ -11,9 +11,11 @@ _SALES = """
 sales AS (
     SELECT *, transaction_status = 'COMPLETED' AS completed,
            transaction_status = 'FAILED' AS has_failed, if(completed, total_amount, NULL) AS earned,
-           nullif(greatest(epoch_us(customer_departure_time) - epoch_us(customer_arrival_time), 0), 0)
+           if(customer_departure_time > customer_arrival_time,
+              epoch_us(customer_departure_time) - epoch_us(customer_arrival_time), NULL)
                AS stay_micros,
-           (SELECT sum(quantity)::BIGINT FROM wh_sale_items i WHERE i.record_id = s.record_id) AS units
+           (SELECT sum(quantity)::BIGINT FROM wh_sale_items i WHERE i.record_id = s.record_id)
+               AS units
     FROM wh_sales s JOIN wh_branches USING (branch_id))"""
 
 # Each sale once for every period and heading that it is reported under.
@@ -23,7 +25,8 @@ periods(period, since) AS (VALUES
     ('1M', TIMESTAMP '2026-05-18 15:00:00'), ('3M', TIMESTAMP '2026-03-19 15:00:00'),
     ('All', TIMESTAMP '-infinity')),
 headings AS (
-    SELECT period, unnest((SELECT coalesce(list(branch_name), []) FROM wh_branches) || ['All branches'])
+    SELECT period,
+           unnest((SELECT coalesce(list(branch_name), []) FROM wh_branches) || ['All branches'])
                AS heading
     FROM periods),
 in_period AS (FROM sales JOIN periods ON customer_arrival_time >= since),
@@ -84,6 +87,45 @@ FROM periods LEFT JOIN in_period USING (period)
 LEFT JOIN (FROM rankings WHERE heading = 'All branches') USING (period)
 GROUP BY period"""
 
+_SHARES = f"""
+WITH {_REPORTED},
+counts AS (
+    SELECT period, heading, {{category}}, count(*) AS n_records,
+           sum(count(*)) OVER (PARTITION BY period, heading) AS n_all
+    FROM reported WHERE {{counted}} GROUP BY period, heading, {{category}})
+SELECT period, heading AS branch_name, {{category}}, n_records,
+       {_percent("n_records", "n_all")} AS share_pct,
+       row_number() OVER (PARTITION BY period, heading
+                          ORDER BY n_records DESC, {{category}} NULLS FIRST) = 1 AS is_largest,
+       row_number() OVER (PARTITION BY period, heading
+                          ORDER BY n_records, {{category}} NULLS FIRST) = 1 AS is_smallest
+FROM counts"""
+
+PERIOD_PAYMENT_SHARES = _SHARES.format(category="payment_method", counted="true")
+
+PERIOD_IMPUTATION_METHODS = _SHARES.format(
+    category="imputation_method", counted="total_amount_imputed"
+)
+
+PERIOD_TOP_ITEMS = f"""
+WITH {_REPORTED}
+SELECT period, heading AS branch_name, item_name, count(*) AS n_orders,
+       row_number() OVER (PARTITION BY period, heading ORDER BY count(*) DESC, item_name)::INT
+           AS item_rank
+FROM reported JOIN wh_sale_items USING (record_id) JOIN wh_menu_items USING (menu_item_id)
+GROUP BY period, heading, item_name QUALIFY item_rank <= 8"""
+
+PERIOD_BRANCH_RANKINGS = f"""
+WITH {_REPORTED},
+totals AS (
+    SELECT period, branch_name, sum(earned) AS revenue FROM in_period WHERE completed GROUP BY ALL)
+SELECT period, ranking,
+       row_number() OVER (PARTITION BY period, ranking
+                          ORDER BY if(ranking = 'top', -revenue, revenue), branch_name)::INT
+           AS place,
+       replace(branch_name, 'Brindlepot ', '') AS display_name, revenue
+FROM (SELECT *, unnest(['top', 'bottom']) AS ranking FROM totals) QUALIFY place <= 5"""
+
 ENRICHED_SALES = """
 SELECT record_id, transaction_id, batch_id, branch_id, branch_name, branch_manager, region,
        membership_id, order_channel, order_source, order_subtotal, discount_applied, total_amount,
@@ -92,15 +134,16 @@ SELECT record_id, transaction_id, batch_id, branch_id, branch_name, branch_manag
 FROM wh_sales JOIN wh_branches USING (branch_id)"""
 
 ENRICHED_EXPENSES = """
-SELECT record_id, batch_id, branch_id, branch_name, region, e.* EXCLUDE (record_id, batch_id, branch_id)
+SELECT record_id, batch_id, branch_id, branch_name, region,
+       e.* EXCLUDE (record_id, batch_id, branch_id)
 FROM wh_expenses e JOIN wh_branches USING (branch_id)"""
 
-BRANCH_SCORECARD = f"""
+_SCORECARD = f"""
 WITH {_SALES},
 events AS (
     SELECT *, customer_arrival_time::DATE AS day FROM sales
     UNION ALL BY NAME SELECT branch_id, expense_date AS day, amount FROM wh_expenses)
-SELECT branch_id, date_trunc('month', day)::DATE AS month_start, count(record_id) AS transactions,
+SELECT {{key}}, count(record_id) AS transactions,
        coalesce(sum(earned), 0) AS revenue,
        coalesce(sum(units) FILTER (completed), 0)::BIGINT AS units_sold,
        coalesce(sum(amount), 0) AS expenses, revenue - expenses AS profit,
@@ -108,7 +151,11 @@ SELECT branch_id, date_trunc('month', day)::DATE AS month_start, count(record_id
        count(membership_id) / nullif(transactions, 0) AS membership_rate,
        count(*) FILTER (discount_applied > 0) / nullif(transactions, 0) AS discount_rate,
        avg(stay_micros) / 6e7 AS avg_dwell_minutes
-FROM events GROUP BY 1, 2"""
+FROM (SELECT *, date_trunc('month', day)::DATE AS month_start FROM events) GROUP BY {{key}}"""
+
+BRANCH_SCORECARD = _SCORECARD.format(key="branch_id, month_start")
+
+NETWORK_SCORECARD = _SCORECARD.format(key="month_start")
 
 QUALITY_ISSUES_BY_BRANCH = f"""
 WITH {_SALES},
@@ -119,7 +166,8 @@ issues AS (
     FROM sales)
 SELECT branch_id, branch_name, region, count(typo) AS n_sales,
        count(*) FILTER (typo) AS n_typo_fixed, count(*) FILTER (imputed) AS n_imputed,
-       count(*) FILTER (mistimed) AS n_negative_dwell, count(*) FILTER (itemless) AS n_without_items,
+       count(*) FILTER (mistimed) AS n_negative_dwell,
+       count(*) FILTER (itemless) AS n_without_items,
        count(*) FILTER (typo OR imputed OR mistimed OR itemless) AS n_with_issue,
        n_with_issue / nullif(n_sales, 0) AS issue_rate
 FROM wh_branches LEFT JOIN issues USING (branch_id) GROUP BY 1, 2, 3"""
@@ -143,7 +191,8 @@ SELECT *, revenue - expenses AS profit, sum(revenue - expenses) OVER () AS netwo
 FROM (
     SELECT branch_id, branch_name,
            (SELECT coalesce(sum(earned), 0) FROM sales WHERE branch_id = b.branch_id) AS revenue,
-           (SELECT coalesce(sum(amount), 0) FROM wh_expenses WHERE branch_id = b.branch_id) AS expenses
+           (SELECT coalesce(sum(amount), 0) FROM wh_expenses WHERE branch_id = b.branch_id)
+               AS expenses
     FROM wh_branches b)"""
 
 TOP_BOTTOM_BRANCHES = f"""
@@ -151,7 +200,8 @@ SELECT ranking,
        row_number() OVER (
            PARTITION BY ranking ORDER BY if(ranking = 'top', -revenue, revenue), branch_name
        )::INT AS place, branch_id, replace(branch_name, 'Brindlepot ', '') AS display_name, revenue
-FROM (SELECT *, unnest(['top', 'bottom']) AS ranking FROM ({REVENUE_BY_BRANCH})) QUALIFY place <= 5"""
+FROM (SELECT *, unnest(['top', 'bottom']) AS ranking FROM ({REVENUE_BY_BRANCH}))
+QUALIFY place <= 5"""
 
 WEEKLY_REVENUE_TREND = f"""
 WITH {_SALES},
@@ -207,7 +257,8 @@ WITH counts AS (
     GROUP BY ALL
     UNION ALL SELECT 'expense_category', expense_category, count(*) FROM wh_expenses GROUP BY 2)
 SELECT dimension, category, n_records, {_percent("n_records", "n_all")} AS share_pct,
-       row_number() OVER (PARTITION BY dimension ORDER BY n_records DESC, category) = 1 AS is_largest,
+       row_number() OVER (PARTITION BY dimension ORDER BY n_records DESC, category) = 1
+           AS is_largest,
        row_number() OVER (PARTITION BY dimension ORDER BY n_records, category) = 1 AS is_smallest
 FROM (SELECT *, sum(n_records) OVER (PARTITION BY dimension) AS n_all FROM counts)"""
 

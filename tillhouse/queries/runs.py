@@ -78,7 +78,7 @@ def clean_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_clean_and_load(
     spark: SparkSession, data_dir: str, since: datetime = LAST_LOAD
 ) -> DataFrame:
-    """Clean, archive and load the files landed ``since``; return the sales with their item counts."""
+    """Clean, archive and load the files landed ``since``; return the sales with item counts."""
     data = DataFolder(spark, data_dir)
     store, processed = warehouse_copy(data), scratch_path(spark, "processed")
     scheduled.run_scheduled(store, landed_files(data), data, processed, PullWindow(since))

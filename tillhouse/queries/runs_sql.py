@@ -4,7 +4,8 @@ from tillhouse.queries.loads_sql import EXPENSES_LOAD, ITEMS_LOAD, MENU_LOAD, SA
 from tillhouse.queries.shared_sql import LANDED_FEED, SALES, SPELLING
 
 CLEANED_ORDERS = f"{LANDED_FEED}, {SALES}, {SPELLING}"
-EXACT_TOTAL = "if(imputation_method IN ('regression', 'branch_median_fallback'), NULL, total_amount)"
+EXACT_TOTAL = """
+    if(imputation_method IN ('regression', 'branch_median_fallback'), NULL, total_amount)"""
 
 
 def sent_since(moment: str) -> str:

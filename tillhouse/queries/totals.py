@@ -30,6 +30,13 @@ def discount_formula_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return formula.discount_control(feed_sales(spark, data_dir))
 
 
+def discounted_sale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discounted sale's total beside those that a discount rate and an amount would give."""
+    return formula.discount_readings(feed_sales(spark, data_dir)).select(
+        "feed_seq", "transaction_id", *formula.MONEY_FIELDS, "total_as_rate", "total_as_subtraction"
+    )
+
+
 def money_field_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of whichever single money field a sale lacks."""
     recovered = formula.recover_money_field(feed_sales(spark, data_dir))
@@ -84,6 +91,15 @@ def imputed_sanity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def implausible_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of the feed whose total, once filled by algebra or by a median, cannot be right."""
+    sales = _after_algebra(spark, data_dir)
+    checked = imputation.complete_and_check(sales, estimators.MedianEstimator.fit)
+    return checked.where("imputation_flagged_implausible").select(
+        "feed_seq", "branch_id", "order_subtotal", "total_amount", "imputation_method"
+    )
+
+
 def branch_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate branch and network medians of the known totals."""
     return medians.approximate_branch_medians(_after_algebra(spark, data_dir))

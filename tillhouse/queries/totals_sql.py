@@ -1,4 +1,4 @@
-"""The results of ``totals`` in DuckDB SQL. Of learned results, only the exact columns are stated."""
+"""The results of ``totals`` in DuckDB SQL. Of learned results, only the exact columns."""
 
 from tillhouse.queries.shared_sql import FEED_SALES, pieces_of, without_nan
 
@@ -26,6 +26,27 @@ FROM (
     FROM sales WHERE discount_applied > 0)
 WHERE as_rate IS NOT NULL GROUP BY 1"""
 
+DISCOUNTED_SALE_READINGS = f"""
+WITH {FEED_SALES}
+SELECT feed_seq, transaction_id, order_subtotal, discount_applied, total_amount,
+       predicted AS total_as_rate, order_subtotal - discount_applied AS total_as_subtraction
+FROM sales WHERE discount_applied > 0 AND predicted + total_amount IS NOT NULL"""
+
+IMPLAUSIBLE_IMPUTATIONS = f"""
+WITH {FEED_SALES},
+medians AS (
+    SELECT branch_id, median(known) AS of_known, median(total_amount) AS of_recorded
+    FROM sales GROUP BY ALL),
+filled AS (
+    SELECT feed_seq, branch_id, order_subtotal,
+           coalesce(known, of_known, (SELECT median(known) FROM sales)) AS total_amount,
+           if(known IS NULL, 'branch_median_fallback', 'algebraic') AS imputation_method,
+           coalesce(of_recorded, (SELECT median(total_amount) FROM sales)) AS usual
+    FROM sales LEFT JOIN medians USING (branch_id) WHERE sales.total_amount IS NULL)
+SELECT * EXCLUDE usual FROM filled
+WHERE total_amount < 0 OR total_amount > order_subtotal + 0.01
+    OR order_subtotal IS NULL AND (total_amount > 3 * usual OR total_amount < usual / 3)"""
+
 MONEY_FIELD_RECOVERY = f"""
 WITH {FEED_SALES}
 SELECT feed_seq, 'total_amount' AS missing_field, predicted AS recovered_value
@@ -49,7 +70,8 @@ WITH {FEED_SALES}
 SELECT feed_seq, branch_id, coalesce(own, (SELECT median(known) FROM sales)) AS total_amount,
        if(own IS NULL, 'network', 'branch') AS median_source,
        'branch_median_fallback' AS imputation_method
-FROM sales LEFT JOIN (SELECT branch_id, median(known) AS own FROM sales GROUP BY 1) USING (branch_id)
+FROM sales
+LEFT JOIN (SELECT branch_id, median(known) AS own FROM sales GROUP BY 1) USING (branch_id)
 WHERE known IS NULL"""
 
 IMPUTED_SANITY_FLAGS = f"""

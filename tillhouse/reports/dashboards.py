@@ -82,10 +82,11 @@ class BranchReport(Dashboard):
             "failed": F.count_if(is_failed()),
             "imputed_count": F.count_if("total_amount_imputed"),
         }
+        usual_payment = label_of_highest("payment_method", "transactions")
         headline = (
             self.selection.totals(self.selection.sales, ["payment_method"], **sums)
             .groupBy(_ROW)
-            .agg(*_sums(*sums), label_of_highest("payment_method", "transactions").alias("top_payment"))
+            .agg(*_sums(*sums), usual_payment.alias("top_payment"))
         )
         best = self._dish_counts.groupBy(_ROW).agg(
             label_of_highest("item_name", "n_orders").alias("top_item")
@@ -210,7 +211,8 @@ class OperationsReport(Dashboard):
             "branches_active",
             percentage("failed", "transactions").alias("failed_pct"),
             F.coalesce(minutes, F.lit(0.0)).alias("avg_dwell_minutes"),
-            *(F.coalesce(side, F.array()).alias(side) for side in ("top_branches", "bottom_branches")),
+            F.coalesce("top_branches", F.array()).alias("top_branches"),
+            F.coalesce("bottom_branches", F.array()).alias("bottom_branches"),
         )
 
     @cached_property

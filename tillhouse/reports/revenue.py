@@ -101,7 +101,10 @@ def top_and_bottom(
 
     def ranking(name: str, order: Column) -> DataFrame:
         best = ranked(branches, [order, "branch_name"], "place", top=top).select(
-            "place", "branch_id", display_name("branch_name", prefix).alias("display_name"), "revenue"
+            "place",
+            "branch_id",
+            display_name("branch_name", prefix).alias("display_name"),
+            "revenue",
         )
         return labelled(best, ranking=name)
 

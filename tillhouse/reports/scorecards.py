@@ -1,5 +1,7 @@
 """Many measures of each branch in one table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tillhouse.reports.revenue import money
 from tillhouse.sources.tables import Tables
 
 
-def monthly_scorecard(tables: Tables) -> DataFrame:
-    """Trade, profit and customer behaviour for each branch and month with a sale or an expense."""
+def monthly_scorecard(tables: Tables, by: Sequence[str] = ("branch_id",)) -> DataFrame:
+    """Trade, profit and customer behaviour for each group and month with a sale or an expense."""
     n_sales = F.count("*")
     rates = {
         "avg_order_value": ratio(revenue(), F.count_if(is_completed())),
@@ -25,7 +27,7 @@ def monthly_scorecard(tables: Tables) -> DataFrame:
     }
     trade = (
         with_order_size(tables["wh_sales"], tables["wh_sale_items"])
-        .groupBy("branch_id", month_start("customer_arrival_time").alias("month_start"))
+        .groupBy(*by, month_start("customer_arrival_time").alias("month_start"))
         .agg(
             n_sales.alias("transactions"),
             revenue().alias("earned"),
@@ -35,12 +37,12 @@ def monthly_scorecard(tables: Tables) -> DataFrame:
     )
     spending = (
         tables["wh_expenses"]
-        .groupBy("branch_id", month_start("expense_date").alias("month_start"))
+        .groupBy(*by, month_start("expense_date").alias("month_start"))
         .agg(F.sum("amount").alias("spent"))
     )
-    months = trade.join(spending, ["branch_id", "month_start"], "full")
+    months = trade.join(spending, [*by, "month_start"], "full")
     return months.fillna(0, ["transactions", "earned", "units_sold", "spent"]).select(
-        "branch_id",
+        *by,
         "month_start",
         "transactions",
         money(F.col("earned")).alias("revenue"),

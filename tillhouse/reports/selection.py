@@ -80,17 +80,18 @@ class Selection:
         return chosen.select(F.explode(F.lit(self.periods)).alias("period"), "branch_name")
 
     def under_headings(self, per_branch: DataFrame) -> DataFrame:
-        """Repeat each row for every ``branch_name`` it is reported under; ``own_name`` is its own."""
+        """Repeat each row for each ``branch_name`` it is reported under; keep its ``own_name``."""
         headings = F.array("own_name", F.lit(ALL_BRANCHES))
         heading = F.explode(headings) if self.branch is None else F.lit(self.branch)
-        return per_branch.withColumnRenamed("branch_name", "own_name").withColumn("branch_name", heading)
+        renamed = per_branch.withColumnRenamed("branch_name", "own_name")
+        return renamed.withColumn("branch_name", heading)
 
     def per_branch(self, **sums: Column) -> DataFrame:
         """Additive measures of the sales for each period and each branch that has a sale in it."""
         return _add_up(self._by_period(self.sales, (), sums), (), sums)
 
     def totals(self, sales: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
-        """Additive measures of rows derived from ``self.sales``, for each reported row and ``by``."""
+        """Additive measures of rows derived from ``self.sales``, per reported row and ``by``."""
         return _add_up(self.under_headings(self._by_period(sales, by, sums)), by, sums)
 
     def expense_totals(self, by: Sequence[str], **sums: Column) -> DataFrame:

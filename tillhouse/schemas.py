@@ -68,7 +68,8 @@ SALE_RECORD = T.StructType([field for field in RECORD if field.name not in EXPEN
 EXPENSE_RECORD = T.StructType([field for field in RECORD if field.name not in SALE_ONLY_FIELDS])
 
 ENVELOPE = schema(batch_id=TEXT, ingested_at=TEXT, records=T.ArrayType(RECORD))
-BATCH_FILES = schema(object_key=TEXT, last_modified=TIME, body=TEXT)
+LANDED_FILE = schema(object_key=TEXT, last_modified=TIME)
+BATCH_FILES = schema(LANDED_FILE, body=TEXT)
 FEED = schema(schema(feed_seq=LONG), RECORD)
 
 # Where a record was read from. Sorted by these columns, records are in order of delivery.
@@ -140,6 +141,7 @@ def _unvalidated(stored: T.StructType) -> T.StructType:
 STAGED_SALES = schema(_unvalidated(SALES), order_items_clean=TEXT)
 STAGED_EXPENSES = _unvalidated(EXPENSES)
 
+LISTS = {"branch_registry": BRANCH_REGISTRY, "state_regions": STATE_REGIONS, "menu_list": MENU_LIST}
 WAREHOUSE = {
     "wh_branches": BRANCHES,
     "wh_menu_items": MENU_ITEMS,
@@ -150,9 +152,7 @@ WAREHOUSE = {
 TABLES = {
     "batch_files": BATCH_FILES,
     "raw_records": FEED,
-    "branch_registry": BRANCH_REGISTRY,
-    "state_regions": STATE_REGIONS,
-    "menu_list": MENU_LIST,
+    **LISTS,
     "staged_sales": STAGED_SALES,
     "staged_expenses": STAGED_EXPENSES,
     **WAREHOUSE,

@@ -70,7 +70,10 @@ class Location:
 
 def input_paths(scan: DataFrame) -> list[str]:
     """The files behind a scan, spelled so that they can be handed to a reader again."""
-    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles())
+    # DataFrame.inputFiles would fetch the names from the JVM one by one.
+    files = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    uris = files.mkString("\n").split("\n")
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in uris if uri)
 
 
 class OwnFolder(Location):

@@ -29,11 +29,11 @@ log = logging.getLogger(__name__)
 
 # Batch files hold a few kilobytes each; by default Spark would start a task for every 32.
 FILES_PER_TASK = 512
-LOGGED_EXAMPLES = 5
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_TAKEN_FILE = "path string, timestamp long, batchId long"
 _FRAME = schemas.schema(body=T.ArrayType(schemas.ENVELOPE), whole=schemas.FLAG, error=schemas.TEXT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -118,11 +118,10 @@ def broken_files(batches: DataFrame) -> DataFrame:
 
 
 def warn_of_broken_files(broken: DataFrame) -> None:
-    """Log how many files are broken, naming the first few."""
-    examples = [row.object_key for row in broken.orderBy("object_key").take(LOGGED_EXAMPLES)]
-    if examples:
-        count = len(examples) if len(examples) < LOGGED_EXAMPLES else broken.count()
-        log.warning("skipped %d broken batch files, among them %s", count, ", ".join(examples))
+    """Log how many files are broken, naming the first and the last."""
+    count, first, last = broken.selectExpr("count(*)", "min(object_key)", "max(object_key)").first()
+    if count:
+        log.warning("skipped %d broken batch files, from %s to %s", count, first, last)
 
 
 def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = None) -> DataFrame:
@@ -131,11 +130,17 @@ def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = N
     A folder that is missing, or has no batch file although no window is given, raises
     ``FileNotFoundError``. A window in which nothing landed gives no rows.
     """
-    root, scan, keys = _list(spark, folder, window or PullWindow())
+    landing = Location(spark, folder)
+    if not landing.exists():
+        raise FileNotFoundError(f"no batch file: the folder {landing} does not exist")
+    root = str(landing)
+    scan = _scan(spark, root, window or PullWindow())
+    keys = [path[len(root) + 1 :] for path in input_paths(scan)]
     if not keys and window is None:
         raise FileNotFoundError(f"no batch file (*.json) under {root}")
-    files = _file_rows(scan, root).unionByName(_unscanned(scan, root, keys))
-    batches = materialize(parse_batches(files), "batches")
+    tasks = max(spark.sparkContext.defaultParallelism, len(keys) // FILES_PER_TASK)
+    read = materialize(parse_batches(_file_rows(scan.coalesce(tasks), root)), "batches")
+    batches = _with_zero_byte_files(read, _passed_over(read, root, keys))
     warn_of_broken_files(broken_files(batches))
     return batches
 
@@ -154,10 +159,19 @@ def stream_batches(spark: SparkSession, folder: str, max_files: int | None = Non
     return parse_batches(_file_rows(reader.load(root), root))
 
 
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The key and landing time of each file without content, which no stream gets to see."""
-    root, scan, keys = _list(spark, folder, PullWindow())
-    return _unscanned(scan, root, keys).drop("body")
+def whole_micro_batch(read: DataFrame, folder: str, checkpoint: str, number: int) -> DataFrame:
+    """Add to a micro-batch of ``stream_batches`` the files of zero bytes, which gave it no row.
+
+    The checkpoint lists the files that each micro-batch took, so the folder is not listed again.
+    """
+    spark = read.sparkSession
+    entries = spark.read.schema(_TAKEN_FILE).json(f"{checkpoint}/sources/0/{number}{{,.compact}}")
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    taken = entries.where(F.col("batchId") == number).select(
+        _key_of(F.replace(path, F.lit(":///"), F.lit(":/")), str(Location(spark, folder))),
+        instant_to_utc(F.timestamp_millis("timestamp")).alias("last_modified"),
+    )
+    return _with_zero_byte_files(read, taken.join(read, "object_key", "left_anti"))
 
 
 def folder_day() -> Column:
@@ -187,32 +201,33 @@ def _from_key(pattern: str, layout: str) -> Column:
     return F.regexp_replace(F.regexp_extract("object_key", pattern, 0), pattern, layout)
 
 
-def _list(spark: SparkSession, folder: str, window: PullWindow) -> tuple[str, DataFrame, list[str]]:
-    """The folder's full path, a scan of the window's files, and their keys as Spark listed them."""
-    landing = Location(spark, folder)
-    root = str(landing)
-    if not landing.exists():
-        raise FileNotFoundError(f"no batch file: the folder {root} does not exist")
+def _scan(spark: SparkSession, root: str, window: PullWindow) -> DataFrame:
     folders = [path for path in window.folders(root) if Location(spark, path).exists()]
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.options(**_LISTING, **window.reader_options()).load(folders)
-    keys = [path[len(root) + 1 :] for path in input_paths(scan)]
-    tasks = max(spark.sparkContext.defaultParallelism, len(keys) // FILES_PER_TASK)
-    return root, scan.coalesce(tasks), keys
+    return reader.options(**_LISTING, **window.reader_options()).load(folders)
+
+
+def _key_of(path: Column, root: str) -> Column:
+    return F.substr(path, F.lit(len(root) + 2)).alias("object_key")
 
 
 def _file_rows(scan: DataFrame, root: str) -> DataFrame:
     return scan.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        _key_of(F.col("path"), root),
         instant_to_utc("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def _unscanned(scan: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Rows for the listed files that a scan passes over, those of zero bytes. Opens no file."""
-    spark = scan.sparkSession
+def _passed_over(read: DataFrame, root: str, keys: list[str]) -> DataFrame:
+    """The key and time of the files in Spark's listing that its scan skipped as having no bytes."""
+    spark = read.sparkSession
     listed = local_table(spark, schemas.schema(object_key=schemas.TEXT), zip(keys))
-    passed_over = listed.subtract(_file_rows(scan, root).select("object_key")).collect()
-    rows = [(key, Location(spark, f"{root}/{key}").modified_at(), "") for (key,) in passed_over]
-    return local_table(spark, schemas.BATCH_FILES, rows).coalesce(1)
+    skipped = listed.join(read, "object_key", "left_anti").collect()
+    files = ((key, Location(spark, f"{root}/{key}").modified_at()) for (key,) in skipped)
+    return local_table(spark, schemas.LANDED_FILE, files).coalesce(1)
+
+
+def _with_zero_byte_files(read: DataFrame, files: DataFrame) -> DataFrame:
+    broken = files.selectExpr("*", "'broken' AS file_status", "0L AS n_records")
+    return read.unionByName(broken, allowMissingColumns=True)

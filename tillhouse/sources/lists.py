@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.sources.csv_tables import csv_columns, read_csv
-
-LIST_NAMES = ("branch_registry", "state_regions", "menu_list")
+from tillhouse.sources.sizes import gathered_if_tiny
 
 
 @dataclass(frozen=True)
@@ -22,7 +21,7 @@ class ListFolder:
         return f"{self.folder}/{name}.csv"
 
     def __contains__(self, name: str) -> bool:
-        return name in LIST_NAMES
+        return name in schemas.LISTS
 
     def __getitem__(self, name: str) -> DataFrame:
         path = self.path(name)
@@ -30,4 +29,4 @@ class ListFolder:
             # A bare list of names: the order of its lines is the order of the menu.
             names = read_csv(self.spark, path, schemas.schema(item_name=schemas.TEXT))
             return names.select(F.monotonically_increasing_id().alias("menu_pos"), "item_name")
-        return read_csv(self.spark, path, schemas.TABLES[name])
+        return gathered_if_tiny(read_csv(self.spark, path, schemas.LISTS[name]))

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import OwnFolder
+from tillhouse.sources.sizes import gathered_if_tiny
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
@@ -60,4 +61,4 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return gathered_if_tiny(spark.read.schema(rows.schema).parquet(path))

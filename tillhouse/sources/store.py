@@ -7,7 +7,7 @@ One job writes to a store at a time; a second one that overlaps with it fails to
 """
 
 import json
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -19,9 +19,11 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import holds
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.sources.files import Location, input_paths
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import gathered_if_tiny, is_tiny
 from tillhouse.sources.tables import local_table
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class PublishConflict(RuntimeError):
     """Another job published first. Running again starts from its result."""
@@ -88,7 +90,7 @@ class Snapshot:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._scan(name, self.files(name))
+        return self._read(name, self.files(name))
 
     def files(self, name: str) -> tuple[str, ...]:
         """A table's data files; those inside the store are relative to its root."""
@@ -96,6 +98,9 @@ class Snapshot:
             raise KeyError(f"{self.store.root} has no table {name}")
         return self._tables[name].files
 
+    def _read(self, name: str, files: Sequence[str]) -> DataFrame:
+        return gathered_if_tiny(self._scan(name, files))
+
     def _scan(self, name: str, files: Sequence[str]) -> DataFrame:
         spark, schema = self.store.spark, self._tables[name].schema
         if not files:
@@ -130,40 +135,48 @@ class Draft(Snapshot):
         added = [field for field in rows.schema if field.name not in table.schema.names]
         return self._write(name, rows, StructType(table.schema.fields + added), table.files)
 
+    def route(self, rows: DataFrame, destination: Column) -> None:
+        """In one pass, add each row to the table that ``destination`` names; null drops it."""
+        folder = self._new_folder("routed")
+        addressed = rows.withColumn("to", destination).where(F.col("to").isNotNull())
+        addressed.write.partitionBy("to").parquet(f"{self.store.root}/{folder}")
+        for name, table in list(self._tables.items()):
+            if written := self._parquet_files(f"{folder}/to={name}"):
+                self._record(name, _Table(table.schema, (*table.files, *written)))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
         return self._write(name, rows, rows.schema, ())
 
-    def merge(
-        self, name: str, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> Rewrite:
-        """Replace the rows that have one of the distinct ``keys`` by what ``resolve`` makes of them.
+    def merge(self, name: str, keys: DataFrame, resolve: Change) -> Rewrite:
+        """Replace the rows that have one of the ``keys`` by what ``resolve`` makes of them.
 
         Of the whole table only the key columns are read, and only the files holding a key are
         rewritten. Their other rows go to files of their own, apart from the resolved rows, so
         settled history is not dragged into the files that the next load is likely to touch.
+        A tiny table is handed over whole instead, so ``resolve`` must let other rows pass.
         """
-        on = keys.columns
-        if not self.files(name):
-            return self._rewrite(name, {}, resolve)
-        hits = self._located(name).select(*on, "_file").join(keys, on, "left_semi")
-        hits = materialize(hits, "hits")
-        touched = _rows_per_file(hits)
-        held = broadcast_if_small(hits.select(on), sum(touched.values()))
+        if is_tiny(self[name]):
+            return self._rewrite(name, self.files(name), resolve)
+        keys, on = broadcast_if_small(keys.distinct()), keys.columns
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows.join(keys, on, "left_semi")
 
         def change(rows: DataFrame) -> DataFrame:
-            resolved = resolve(rows.join(held, on, "left_semi"))
-            return rows.join(held, on, "left_anti").unionByName(resolved)
+            return rows.join(keys, on, "left_anti").unionByName(resolve(matching(rows)))
 
-        return self._rewrite(name, touched, change)
+        return self._rewrite(name, self._files_with(name, matching), change)
 
     def delete_keys(self, name: str, keys: DataFrame) -> Rewrite:
-        """Drop the rows that have one of the distinct ``keys``."""
-        return self.merge(name, keys, lambda rows: rows.limit(0))
+        """Drop the rows that have one of the ``keys``."""
+        keys, on = broadcast_if_small(keys.distinct()), keys.columns
+        touched = self._files_with(name, lambda rows: rows.join(keys, on, "left_semi"))
+        return self._rewrite(name, touched, lambda rows: rows.join(keys, on, "left_anti"))
 
     def delete_where(self, name: str, condition: Column) -> Rewrite:
         """Drop the rows for which ``condition`` is true; where it is null they stay."""
-        touched = _rows_per_file(self._located(name).where(condition)) if self.files(name) else {}
+        touched = self._files_with(name, lambda rows: rows.where(condition))
         return self._rewrite(name, touched, lambda rows: rows.where(~holds(condition)))
 
     def publish(self) -> Snapshot:
@@ -180,30 +193,37 @@ class Draft(Snapshot):
             raise PublishConflict(f"{self.store.root} already has version {version}") from error
         return Snapshot(self.store, version, dict(self._tables), dict(self.progress))
 
-    def _located(self, name: str) -> DataFrame:
-        return self[name].withColumn("_file", F.col("_metadata.file_name"))
-
-    def _rewrite(
-        self, name: str, touched: Container[str], change: Callable[[DataFrame], DataFrame]
-    ) -> Rewrite:
-        files, schema = self.files(name), self._tables[name].schema
-        before = self._scan(name, [file for file in files if basename(file) in touched])
-        kept = [file for file in files if basename(file) not in touched]
+    def _files_with(self, name: str, pick: Change) -> list[str]:
+        """Those of a table's files from which ``pick`` keeps a row."""
+        if not (files := self.files(name)):
+            return []
+        located = self._scan(name, files).withColumn("_file", F.col("_metadata.file_name"))
+        # At most one row for each file that the manifest lists anyway.
+        found = {file for (file,) in pick(located).select("_file").distinct().collect()}
+        return [file for file in files if basename(file) in found]
+
+    def _rewrite(self, name: str, touched: Sequence[str], change: Change) -> Rewrite:
+        schema, before = self._tables[name].schema, self._read(name, touched)
+        kept = sorted(set(self.files(name)) - set(touched))
         return Rewrite(before, self._write(name, change(before).select(schema.names), schema, kept))
 
     def _write(
         self, name: str, rows: DataFrame, schema: StructType, kept: Sequence[str]
     ) -> DataFrame:
-        folder = f"{name}/{self.version + 1:010d}-{uuid4().hex}"
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.store.root}/{folder}")
+        written = self._parquet_files(folder)
+        self._record(name, _Table(schema, (*kept, *written)))
+        return self._read(name, written)
+
+    def _new_folder(self, parent: str) -> str:
+        return f"{parent}/{self.version + 1:010d}-{uuid4().hex}"
+
+    def _parquet_files(self, folder: str) -> list[str]:
         names = Location(self.store.spark, f"{self.store.root}/{folder}").children()
-        written = [f"{folder}/{file}" for file in names if file.endswith(".parquet")]
-        self._tables[name] = _Table(schema, (*kept, *written))
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
+    def _record(self, name: str, table: _Table) -> None:
+        self._tables[name] = table
         if self.store.on_write:
             self.store.on_write(name)
-        return self._scan(name, written)
-
-
-def _rows_per_file(located: DataFrame) -> dict[str, int]:
-    """At most one entry for each file that the manifest lists anyway."""
-    return dict(located.groupBy("_file").count().collect())

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.sources.sizes import gathered_if_tiny
 
 
 class Tables(Protocol):
@@ -34,7 +35,8 @@ class DataFolder:
         return name in schemas.TABLES
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        scan = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return gathered_if_tiny(scan) if name in schemas.LISTS else scan
 
 
 def local_table(

@@ -1,21 +1,16 @@
 """Turning the overlapping feed into one in which each transaction and expense appears once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.combine import broadcast_if_small
-from tillhouse.operators.ranking import ranked
 from tillhouse.operators.records import is_expense, is_sale, nan_to_null
-from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft, TableStore
-from tillhouse.streaming.sink import publish_stream
+from tillhouse.streaming.sink import LARGE_STATE, publish_stream
 
 FIRST_DELIVERIES = "first_deliveries"
 SET_ASIDE = "set_aside"
 
-_KEY = ["record_type", "business_key"]
-
 
 def business_key() -> Column:
     """What identifies a record across re-sends; null if it has nothing of the kind."""
@@ -25,23 +20,35 @@ def business_key() -> Column:
 def start_dedup(store: TableStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each key's first delivery to one table, and the rows without a key to another.
 
-    A copy may come arbitrarily late, so no watermark could ever let a key be forgotten. The output
-    table itself is therefore the memory: each micro-batch reads its two key columns, and no second
-    copy of the history has to be held in executors' state.
+    A copy may come arbitrarily late, so there is no watermark and state keeps every key, though
+    none of the other fields. A micro-batch costs the same however long the history is.
     """
     keyed = nan_to_null(feed).withColumn("business_key", business_key())
 
     def append(draft: Draft, rows: DataFrame) -> None:
-        usable = rows.where(F.col("business_key").isNotNull())
-        first = ranked(usable, ["feed_seq"], "_delivery", by=_KEY, top=1)
-        arriving = broadcast_if_small(usable.select(_KEY).distinct(), rows.count())
-        seen = draft[FIRST_DELIVERIES].select(_KEY).join(arriving, _KEY, "left_semi")
-        new = first.join(seen, _KEY, "left_anti").select(rows.columns)
-        concurrently(
-            store.spark,
-            lambda: draft.append(FIRST_DELIVERIES, new),
-            lambda: draft.append(SET_ASIDE, rows.where(F.col("business_key").isNull())),
-        )
+        has_ticket = F.bool_or("is_ticket").over(Window.partitionBy("feed_seq"))
+        records = rows.withColumn("_first", has_ticket).where(F.isnull("is_ticket"))
+        kept = records.where(F.col("_first") | F.isnull("business_key")).select(keyed.columns)
+        draft.route(kept, F.when(F.isnull("business_key"), SET_ASIDE).otherwise(FIRST_DELIVERIES))
 
+    stream = keyed.unionByName(_tickets(keyed), allowMissingColumns=True)
     tables = {FIRST_DELIVERIES: keyed.schema, SET_ASIDE: keyed.schema}
-    return publish_stream(keyed, store, "dedup", tables, append, every=every)
+    return publish_stream(stream, store, "dedup", tables, append, every, "update", LARGE_STATE)
+
+
+def _tickets(keyed: DataFrame) -> DataFrame:
+    """For each key, in the micro-batch that first brings it, the ``feed_seq`` of the row to keep.
+
+    ``dropDuplicates`` would keep an arbitrary one of a micro-batch's copies, and would send all
+    copies of a hot key to one task. An aggregate leaves one row per key and task to shuffle.
+    """
+    return (
+        keyed.where(F.isnotnull("business_key"))
+        .withColumn("micro_batch", F.current_timestamp())
+        .groupBy("record_type", "business_key")
+        .agg(
+            F.min("feed_seq").alias("feed_seq"),
+            (F.min("micro_batch") == F.max("micro_batch")).alias("is_ticket"),
+        )
+        .where(F.col("is_ticket"))
+    )

@@ -1,4 +1,4 @@
-"""Stored figures that streams keep current.
+"""Daily figures that streams keep current.
 
 None has a watermark, because late rows must count however late they come. State stays small all
 the same: it has a row per region or branch and day, never per sale.
@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
-from tillhouse.functions.columns import holds
-from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.sales import is_completed, known_total
-from tillhouse.functions.times import parse_time, week_start
+from tillhouse.functions.sales import is_completed
+from tillhouse.functions.times import parse_time
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.records import sales_of
 from tillhouse.operators.spelling import Menu, correct_orders
@@ -21,8 +19,16 @@ from tillhouse.streaming.sink import publish_stream
 
 DAILY_REVENUE = "daily_region_revenue"
 BRANCH_QUALITY = "daily_branch_quality"
-WEEKLY_REVENUE = "weekly_feed_revenue"
-LEDGER = "transaction_ledger"
+# The fields that each of the streams reads.
+REVENUE_FIELDS = ("branch_id", "transaction_status", "customer_arrival_time", "total_amount")
+QUALITY_FIELDS = (
+    "record_type",
+    "branch_id",
+    "branch_name",
+    "ingested_at",
+    "order_items",
+    "total_amount",
+)
 
 
 def start_daily_revenue(
@@ -39,13 +45,13 @@ def start_daily_revenue(
             F.sum("total_amount").cast(schemas.MONEY_SUM).alias("revenue"),
         )
     )
-    return _publish_groups(days, store, DAILY_REVENUE, ["sale_date", "region"], every)
+    return _publish_groups(days, store, DAILY_REVENUE, every)
 
 
 def start_branch_quality(
     store: TableStore, feed: DataFrame, menu: Menu, every: str | None = None
 ) -> StreamingQuery:
-    """Keep, per branch and day of ingestion, the sales that lack a total or name or misspell a dish."""
+    """Count, per branch and day of ingestion, the sales without total or name or with a typo."""
     dated = sales_of(feed).withColumn("ingest_date", parse_time("ingested_at").cast("date"))
     key = ["branch_id", "ingest_date"]
     days = (
@@ -58,66 +64,15 @@ def start_branch_quality(
             F.count_if("order_items_typo_fixed").alias("n_typo_fixed"),
         )
     )
-    return _publish_groups(days, store, BRANCH_QUALITY, key, every)
-
-
-def start_weekly_revenue(
-    store: TableStore, feed: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep weekly revenue from the raw feed, letting a re-sent transaction replace its figures.
-
-    A ledger holds each transaction's first week and latest status and total. The weeks that a
-    micro-batch touches are summed anew from it: taking a huge wrong total back by subtraction
-    would leave its rounding error in the week for good.
-    """
-    postings = sales_of(feed).select(
-        "transaction_id",
-        F.col("feed_seq").alias("first_seq"),
-        week_start(parse_time("customer_arrival_time")).alias("week_start"),
-        F.col("feed_seq").alias("last_seq"),
-        holds(is_completed()).alias("completed"),
-        known_total().alias("total"),
-    )
-
-    def post(draft: Draft, rows: DataFrame) -> None:
-        keys = broadcast_if_small(rows.select("transaction_id").distinct(), rows.count())
-        rewrite = draft.merge(LEDGER, keys, lambda held: _settle(held.unionByName(rows)))
-        moved = rewrite.before.unionByName(rewrite.after).join(keys, "transaction_id", "left_semi")
-        # The calendar bounds this list, and as a literal it lets the scan skip other weeks' files.
-        weeks = [week for (week,) in moved.select("week_start").distinct().collect()]
-        touched = F.col("week_start").isin(weeks)
-        fresh = _sum_weeks(draft[LEDGER].where(touched))
-        draft.replace(WEEKLY_REVENUE, draft[WEEKLY_REVENUE].where(~touched).unionByName(fresh))
-
-    tables = {LEDGER: postings.schema, WEEKLY_REVENUE: _sum_weeks(postings).schema}
-    return publish_stream(postings.dropna(), store, WEEKLY_REVENUE, tables, post, every=every)
+    return _publish_groups(days, store, BRANCH_QUALITY, every)
 
 
 def _publish_groups(
-    groups: DataFrame, store: TableStore, name: str, key: list[str], every: str | None
+    groups: DataFrame, store: TableStore, name: str, every: str | None
 ) -> StreamingQuery:
-    """Publish a running aggregate: the groups that a micro-batch changed replace the stored ones."""
+    """Publish a running aggregate as a table, anew after each micro-batch."""
 
-    def update(draft: Draft, changed: DataFrame) -> None:
-        draft.replace(name, draft[name].join(changed, key, "left_anti").unionByName(changed))
+    def update(draft: Draft, figures: DataFrame) -> None:
+        draft.replace(name, figures)
 
-    return publish_stream(groups, store, name, {name: groups.schema}, update, "update", every)
-
-
-def _settle(postings: DataFrame) -> DataFrame:
-    """One posting per transaction. Order numbers decide, so the order of arrival does not matter."""
-    return postings.groupBy("transaction_id").agg(
-        F.min("first_seq").alias("first_seq"),
-        F.min_by("week_start", "first_seq").alias("week_start"),
-        F.max("last_seq").alias("last_seq"),
-        F.max_by("completed", "last_seq").alias("completed"),
-        F.max_by("total", "last_seq").alias("total"),
-    )
-
-
-def _sum_weeks(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("week_start").agg(
-        F.count("*").alias("transactions"),
-        F.count_if("completed").alias("n_completed"),
-        sum_or_zero("total", F.col("completed")).alias("revenue"),
-    )
+    return publish_stream(groups, store, name, {name: groups.schema}, update, every, "complete")

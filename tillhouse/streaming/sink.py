@@ -6,9 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.session import default_settings
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Draft, TableStore
 
+# State with a row for every transaction outgrows the heap. RocksDB keeps it on the executors'
+# disks, and writes only each micro-batch's changes to the checkpoint.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def checkpoint_of(store: TableStore, name: str) -> str:
+    """A stream's checkpoint lies in the store that it writes to, so the two stay together."""
+    return f"{store.root}/streams/{name}"
+
 
 def publish_stream(
     stream: DataFrame,
@@ -16,34 +32,38 @@ def publish_stream(
     name: str,
     tables: Mapping[str, StructType],
     apply: Callable[[Draft, DataFrame], object],
-    output_mode: str = "append",
     every: str | None = None,
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that applies each micro-batch to a draft of ``tables`` and publishes it.
 
     The micro-batch's number is published with its changes, so one that Spark repeats after a crash
-    is recognised and skipped. The stream's checkpoint lies in the store, under ``name``. With
-    ``every``, such as '5 minutes', the query keeps running; without, it catches up and ends.
+    is recognised and skipped. ``apply`` must read its micro-batch wholly, and should do so once.
+    With ``every``, such as '5 minutes', the query keeps running; without, it catches up and ends.
+    ``settings`` hold for this query unless the session has its own.
     """
     draft = store.draft()
     if any(table not in draft for table in tables):
         draft.ensure(tables).publish()
 
     def publish(batch: DataFrame, number: int) -> None:
+        draft = store.draft()
+        if draft.progress.get(name, -1) >= number:
+            # It is computed all the same, because that is what saves the query's state.
+            batch.write.format("noop").mode("append").save()
+            return
+        draft.progress[name] = number
         with scratch_scope(store.spark):
-            # Even a repeated micro-batch is computed, because that is what saves the query's state.
-            rows = materialize(batch, "micro-batch", reader=store.spark)
-            draft = store.draft()
-            if draft.progress.get(name, -1) < number:
-                apply(draft, rows)
-                draft.progress[name] = number
-                draft.publish()
+            apply(draft, batch)
+        draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with default_settings(stream.sparkSession, settings or {}):
+        return (
+            stream.writeStream.foreachBatch(publish)
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint_of(store, name))
+            .trigger(**trigger)
+            .start()
+        )
