@@ -23,7 +23,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.csv_tables import append_csv
 from tillhouse.sources.lists import ListFolder
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import DataFolder, local_table
+from tillhouse.sources.tables import DataFolder
 
 RETENTION_START = datetime(2026, 4, 1)
 
@@ -176,17 +176,17 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     store = warehouse_copy(data)
     report = loading.load_folder(store, _handover(data))
-    refused = local_table(
-        spark,
-        schemas.schema(table_name=schemas.TEXT, rows_quarantined=schemas.LONG),
-        [(name, tally.quarantined) for name, tally in report.items()],
-    )
+    # Only sales and expenses are staged as rows; a refused entry is part of a row that was loaded.
+    name = F.col("table_name")
+    refused = F.when(name == "wh_sales", report["wh_sales"].quarantined)
+    refused = refused.when(name == "wh_expenses", report["wh_expenses"].quarantined).otherwise(0)
     before = control_figures(data).selectExpr("table_name", "n_rows AS rows_before")
-    after = control_figures(store.snapshot()).withColumnRenamed("n_rows", "rows_after")
-    return (
-        before.join(after, "table_name")
-        .join(refused, "table_name")
-        .select("table_name", "rows_before", "rows_after", "rows_quarantined", "control_total")
+    return before.join(control_figures(store.snapshot()), "table_name").select(
+        "table_name",
+        "rows_before",
+        F.col("n_rows").alias("rows_after"),
+        refused.cast("long").alias("rows_quarantined"),
+        "control_total",
     )
 
 
