@@ -19,6 +19,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         # A zone with daylight saving, to show that no result depends on the session's.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        # Any job that would pair all rows of two tables fails.
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

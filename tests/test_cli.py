@@ -1,3 +1,5 @@
+import shlex
+
 import pytest
 
 from tests.building import as_stored, batch_body, expense, feed, land, lists, rows, sale, table
@@ -14,7 +16,7 @@ def run(spark, tmp_path):
     land(tmp_path / "landing", "old", batch_body(sale(1)), at="2026-06-16T13:00")
     land(tmp_path / "landing", "new", batch_body(sale(2, order_items="ifzz"), expense(3)))
     feed(spark, sale(1), sale(2, transaction_id="T1")).write.parquet(f"{tmp_path}/feed")
-    return lambda line: cli.main(line.replace("@", f"{tmp_path}/").split(), spark)
+    return lambda line: cli.main(shlex.split(line.replace("@", f"{tmp_path}/")), spark)
 
 
 @pytest.fixture
@@ -29,6 +31,8 @@ def test_clean_load_report_and_delete(spark, run, published, tmp_path):
     run("report --audience branch --warehouse @wh --period 1W --now 2026-06-18 --output @report")
     summary = spark.read.parquet(f"{tmp_path}/report/summary.parquet")
     assert rows(summary, "transactions", "top_item") == [(1, "fizz")]
+    run("sql --warehouse @wh --statement 'SELECT sum(quantity) FROM wh_sale_items' --output @units")
+    assert rows(spark.read.parquet(f"{tmp_path}/units/result.parquet")) == [1]
     run("delete-sales --warehouse @wh --where total_amount>0")
     assert published("wh")["wh_sale_items"].isEmpty()
     assert published("wh")["weekly_revenue"].isEmpty()
@@ -42,10 +46,10 @@ def test_validate_names_the_refused_rows_and_loads_nothing(spark, run, tmp_path)
     def written(name):
         return spark.read.parquet(f"{tmp_path}/checked/{name}.parquet")
 
-    assert rows(written("sales_valid"), "transaction_id") == ["T1", "T2"]
-    assert rows(written("sales_quarantined"), "transaction_id") == ["T4"]
-    assert rows(written("sales_rule_counts")) == [("payment_method", 1)]
-    assert written("expenses_quarantined").isEmpty() and not (tmp_path / "wh").exists()
+    assert rows(written("valid_sales"), "transaction_id") == ["T1", "T2"]
+    assert rows(written("quarantined_sales"), "transaction_id") == ["T4"]
+    assert rows(written("rule_counts")) == [("staged_sales", "payment_method", 1)]
+    assert written("quarantined_expenses").isEmpty() and not (tmp_path / "wh").exists()
 
 
 def test_clean_without_saving_only_shows_its_findings(run, tmp_path, capsys):

@@ -111,6 +111,21 @@ def test_swapped_letters_stay_near(typed, dish, score):
     assert round(menu_scorer([dish])(typed)[0], 1) == score
 
 
+def test_the_default_cutoff_parts_typos_from_other_dishes():
+    # A typed name, its nearest dish and their similarity: first typos, then dishes not on the menu.
+    scores = [
+        ("ocke", "coke", 75.0),
+        ("ckoe", "coke", 75.0),
+        ("chickne wings", "chicken wings", 92.3),
+        ("ofada irce", "ofada rice", 90.0),
+        ("spaghetti carbonara", "plantain", 37.0),
+        ("pizza", "chapman", 33.3),
+        ("amala", "chapman", 50.0),
+    ]
+    for typed, dish, score in scores:
+        assert round(menu_scorer([dish])(typed)[0], 1) == score
+
+
 def test_nearest_dishes_keep_their_places_across_arrow_batches(spark):
     names = F.array(F.lit(None), F.when(F.col("id") % 2 == 0, "corn fake").otherwise("fiz"))
     some_names = F.slice(names, 1, (F.col("id") % 3).cast("int"))

@@ -1,3 +1,4 @@
+import csv
 from datetime import date, datetime
 from pathlib import Path
 
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.building import batch_body, expense, land, lists, rows, sale, table, uuid
 from tillhouse import schemas
-from tillhouse.plans import cleaning, loading, scheduled, warehouse
+from tillhouse.plans import cleaning, loading, scheduled, warehouse, weekly_revenue
+from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.drills import stop_after_writing
 from tillhouse.sources.landing import PullWindow
 
@@ -77,6 +79,40 @@ def test_the_loader_takes_what_overlapping_cleaning_runs_appended(spark, landed,
     ]
 
 
+def test_the_loader_takes_plain_csv_files_in_the_order_of_their_lines(spark, store, tmp_path):
+    def write(name, *records):
+        lines = [{k: v for k, v in record.items() if not k.endswith("_seq")} for record in records]
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, sorted(lines[0]))
+            writer.writeheader()
+            writer.writerows(lines)
+
+    cleaned = dict.fromkeys(("membership_id", "imputation_method", "total_amount_imputed"))
+    cleaned |= {"order_items_typo_fixed": True, "transaction_id": "T1"}
+    write("plain/sales.csv", *(sale(at, total_amount=float(at), **cleaned) for at in (3, 1, 2)))
+    write("plain/expenses.csv", expense())
+    loading.load_folder(store, str(tmp_path / "plain"), lists(spark))
+    [stored] = store.snapshot()["wh_sales"].collect()
+    assert (stored.record_id, stored.total_amount) == (uuid(3), 2) and stored.order_items_typo_fixed
+
+    for name in ("sales.csv/a.csv", "sales.csv/b.csv", "expenses.csv"):
+        write(f"split/{name}", sale())
+    with pytest.raises(ValueError, match="needs the column line_seq"):
+        loading.read_cleaned(spark, str(tmp_path / "split"))
+
+
+def test_an_audit_also_checks_the_lists(spark):
+    tables = {name: table(spark, name, []) for name in schemas.TABLES}
+    tables["branch_registry"] = table(spark, "branch_registry", [("B" * 11, *"name", None)])
+    tables["menu_list"] = table(spark, "menu_list", [(1, "é" * 100), (2, "é" * 101)])
+    assert rows(LoadAudit(tables).rule_counts) == [
+        ("branch_registry", "branch_id", 1),
+        ("branch_registry", "branch_manager", 1),
+        ("menu_list", "item_name", 1),
+    ]
+
+
 def test_a_resent_sale_keeps_its_record_id_and_gets_the_last_quantities(store, any_size, caplog):
     load(store, [sale(1, order_items_clean="fizz(x2), red stew")])
     text = "fizz(x5), FIZZ(x3), sesame bun, red stew(x0), mystery"
@@ -137,11 +173,11 @@ def test_a_strict_load_keeps_a_bad_batch_whole_for_another_try(spark, store):
 
 def test_weekly_revenue_follows_loads_and_deletes_and_no_item_is_orphaned(store, any_size):
     def weekly():
-        return rows(store.snapshot()[warehouse.WEEKLY_REVENUE], "week_start", "revenue")
+        return rows(store.snapshot()[weekly_revenue.TABLE], "week_start", "revenue")
 
     load(store, [sale(1), sale(2)])
     draft = store.draft()
-    warehouse.track_weekly_revenue(draft)
+    weekly_revenue.track(draft)
     draft.publish()
     late = {"customer_arrival_time": "2026-06-07T23:59:59Z"}
     load(store, [sale(1, transaction_status="FAILED", **late), sale(3, total_amount=9.0, **late)])

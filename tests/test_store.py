@@ -9,6 +9,7 @@ from tests.building import rows
 from tests.scaling import as_if_large
 from tillhouse.session import concurrently, default_settings
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tillhouse.sources.sizes import is_tiny
 from tillhouse.sources.store import PublishConflict, TableStore
 
 
@@ -144,3 +145,10 @@ def test_default_settings_yield_to_the_sessions_own_and_do_not_last(spark):
     with default_settings(spark, {own: "77", unset: "77"}):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "77")
     assert spark.conf.get(unset, None) is None
+
+
+def test_only_a_table_with_little_data_behind_it_is_tiny(spark):
+    large = spark.range(10**7)
+    assert is_tiny(spark.range(1000))
+    assert not is_tiny(large.where("id = 1")) and not is_tiny(large.limit(1))
+    assert not is_tiny(spark.sparkContext.parallelize([(1,)]).toDF("id long"))

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators.estimators import load_estimator
 from tillhouse.operators.spelling import DEFAULT_CUTOFF, Menu
-from tillhouse.plans import cleaning, loading, review, scheduled, training, warehouse
+from tillhouse.plans import (
+    cleaning,
+    loading,
+    review,
+    scheduled,
+    training,
+    warehouse,
+    weekly_revenue,
+)
+from tillhouse.plans.audit import LoadAudit
 from tillhouse.queries.catalog import all_queries
 from tillhouse.reports.dashboards import DASHBOARDS
 from tillhouse.reports.revenue import ALL_BRANCHES, CHAIN_PREFIX
@@ -49,6 +58,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "roll back each batch that has a bad row"},
     "expenses-only": {"action": "store_true", "help": "load only expenses"},
     "where": {"help": "SQL condition on the sales table"},
+    "statement": {"help": "a query such as 'SELECT count(*) FROM wh_sales'"},
     "audience": {"choices": list(DASHBOARDS)},
     "branch": {"default": ALL_BRANCHES, "help": "a branch's full name"},
     "period": {"choices": PERIODS, "default": "All"},
@@ -99,17 +109,23 @@ def import_warehouse(spark: SparkSession, args: Namespace) -> None:
 
 @_command("input warehouse", "lists output")
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Show or write which cleaned rows a load would take and refuse, and why. Nothing is loaded."""
+    """Show or write what a load would take, refuse and collide with. Nothing is loaded."""
     stored = TableStore(spark, args.warehouse).draft().ensure(schemas.WAREHOUSE)
-    registry = ListFolder(spark, args.lists or args.input)["branch_registry"]
+    lists = ListFolder(spark, args.lists or args.input)
     sales, expenses = loading.read_cleaned(spark, args.input)
-    checked = {
-        "sales": warehouse.check_sales(stored, sales, registry).computed(),
-        "expenses": warehouse.check_expenses(stored, expenses, registry).computed(),
+    staged = {"staged_sales": sales, "staged_expenses": expenses}
+    audit = LoadAudit({**stored, **staged, **{name: lists[name] for name in schemas.LISTS}})
+    results = {
+        "valid_sales": audit.sales.valid,
+        "valid_expenses": audit.expenses.valid,
+        "quarantined_sales": audit.sales.quarantined,
+        "quarantined_expenses": audit.expenses.quarantined,
+        "rule_counts": audit.rule_counts,
+        "key_conflicts": audit.key_conflicts,
+        "orphans": audit.orphans,
+        "unmatched_items": audit.unmatched_items,
     }
-    for kind, validation in checked.items():
-        parts = ("valid", "quarantined", "rule_counts")
-        _deliver({f"{kind}_{part}": getattr(validation, part) for part in parts}, args.output)
+    _deliver(results, args.output)
 
 
 @_command("input warehouse", "lists strict")
@@ -142,7 +158,7 @@ def delete_sales(spark: SparkSession, args: Namespace) -> None:
 def track_weekly_revenue(spark: SparkSession, args: Namespace) -> None:
     """Add a table of weekly revenue per branch, which every later load keeps current."""
     draft = TableStore(spark, args.warehouse).draft()
-    warehouse.track_weekly_revenue(draft)
+    weekly_revenue.track(draft)
     draft.publish()
 
 
@@ -155,6 +171,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _deliver({part: getattr(dashboard, part) for part in kind.PARTS}, args.output)
 
 
+@_command("warehouse statement", "output")
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Show or write the result of a Spark SQL query over the published tables."""
+    TableStore(spark, args.warehouse).snapshot().create_views()
+    _deliver({"result": spark.sql(args.statement)}, args.output)
+
+
 @_command("name data", "output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Show or write the result of a named query over a folder of Parquet tables."""

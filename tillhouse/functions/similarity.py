@@ -127,4 +127,5 @@ def _once_per_text(
             results = pa.array(map(remembered, typed.dictionary.to_pylist()), arrow_result)
             yield pa.ListArray.from_arrays(lists.offsets, results.take(typed.indices))
 
-    return against_menu(texts)
+    # Otherwise Spark would run the UDF a second time for a filter on its result.
+    return against_menu.asNondeterministic()(texts)

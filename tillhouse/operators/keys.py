@@ -1,33 +1,33 @@
-"""Audits of unique keys and references. Rows are counted by key before any join."""
+"""Audits of unique keys and references. Each task counts its rows by key before any shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.operators.combine import union_all
 
 
 def key_conflicts(incoming: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
     """The incoming values of a unique key that repeat, or that are stored already."""
     value = key.alias("key_value")
-    arriving = incoming.where(key.isNotNull()).groupBy(value).agg(F.count("*").alias("n_incoming"))
-    present = stored.select(value).join(arriving, "key_value", "left_semi")
-    present = present.groupBy("key_value").agg(F.count("*").alias("n_stored"))
-    counts = arriving.join(present, "key_value", "left").fillna(0, ["n_stored"])
-    return counts.where(F.col("n_incoming") + F.col("n_stored") > 1)
+    arriving = incoming.select(value).dropna()
+    present = stored.select(value).join(arriving.distinct(), "key_value", "left_semi")
+    counts = _counts_by_side("key_value", n_incoming=arriving, n_stored=present)
+    return counts.where("n_incoming + n_stored > 1")
 
 
 def reference_audit(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row: the child's rows, those with a null key, and the rows and keys the parent lacks."""
-    parents = parent.select(key).distinct().withColumn("found", F.lit(True))
-    orphan = F.col(key).isNotNull() & F.col("found").isNull()
-    return (
-        child.groupBy(key)
-        .count()
-        .join(parents, key, "left")
-        .agg(
-            sum_or_zero("count").alias("n_rows"),
-            sum_or_zero("count", F.col(key).isNull()).alias("n_null"),
-            sum_or_zero("count", orphan).alias("n_orphans"),
-            F.count_if(orphan).alias("n_missing_keys"),
-        )
+    orphan = F.expr(f"{key} IS NOT NULL AND parents = 0")
+    return _counts_by_side(key, children=child, parents=parent).agg(
+        sum_or_zero("children").alias("n_rows"),
+        sum_or_zero("children", F.isnull(key)).alias("n_null"),
+        sum_or_zero("children", orphan).alias("n_orphans"),
+        F.count_if(orphan).alias("n_missing_keys"),
     )
+
+
+def _counts_by_side(key: str, **sides: DataFrame) -> DataFrame:
+    """Each value of ``key`` with its number of rows in each of the named tables."""
+    rows = union_all(table.selectExpr(key, f"'{name}' AS side") for name, table in sides.items())
+    return rows.groupBy(key).agg(*(F.expr(f"count_if(side = '{name}') {name}") for name in sides))

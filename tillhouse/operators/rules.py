@@ -63,6 +63,15 @@ EXPENSE_RULES = {
     "ingested_at": _is_real("ingested_at"),
     "branch_id": "resolved",
 }
+BRANCH_RULES = {
+    "branch_id": "length(branch_id) <= 10",
+    "branch_name": "length(branch_name) <= 100",
+    "city": "length(city) <= 100",
+    "state": "length(state) <= 100",
+    "address": "address IS NOT NULL",
+    "branch_manager": "length(branch_manager) <= 100",
+}
+MENU_RULES = {"item_name": "length(item_name) <= 100"}
 
 
 def is_valid() -> Column:
@@ -105,6 +114,14 @@ def known_branches(*tables: DataFrame) -> DataFrame:
     return union_all(table.select("branch_id") for table in tables)
 
 
+def check(rows: DataFrame, rules: Mapping[str, str], aids: Sequence[str] = ()) -> Validation:
+    """Judge each row alone. ``aids`` are columns that only the rules need, and are dropped."""
+    # Unlike array_compact, array_remove runs as generated code, and so then do the rules.
+    names = ", ".join(f"if({rule}, '', '{name}')" for name, rule in rules.items())
+    broken = F.expr(f"array_remove(array({names}), '')")
+    return Validation(nan_to_null(rows).withColumn("broken_rules", broken).drop(*aids))
+
+
 def check_sales(
     sales: DataFrame,
     earlier_claims: DataFrame,
@@ -118,22 +135,20 @@ def check_sales(
     ``reused``: an earlier row, or one of ``earlier_claims`` such as the stored sales, has its
     record id but another transaction.
     """
-    sales = nan_to_null(sales.drop("broken_rules"))
     contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
     rows = with_branch_resolved(sales, branches).join(
         broadcast_if_small(contested), F.lower("record_id") == F.col("contested_id"), "left"
     )
     reused = F.col("transaction_id").isNotNull() & (_place(order) >= F.col("contested_from"))
-    return Validation(rows.withColumn("reused", reused).select(*sales.columns, _broken(rules)))
+    aids = ["resolved", "reused", *contested.columns]
+    return check(rows.withColumn("reused", reused), rules, aids)
 
 
 def check_expenses(
     expenses: DataFrame, branches: DataFrame, rules: Mapping[str, str] = EXPENSE_RULES
 ) -> Validation:
     """Judge cleaned expenses. Rules may also use ``resolved``: the branch is among ``branches``."""
-    expenses = nan_to_null(expenses.drop("broken_rules"))
-    rows = with_branch_resolved(expenses, branches)
-    return Validation(rows.select(*expenses.columns, _broken(rules)))
+    return check(with_branch_resolved(expenses, branches), rules, aids=["resolved"])
 
 
 def claims_of(sales: DataFrame, *keep: Column) -> DataFrame:
@@ -155,12 +170,6 @@ def as_stored(valid: DataFrame, table: StructType, keep: Sequence[str] = ()) ->
     return valid.selectExpr(*keep, *(f"{convert(field)} AS {field.name}" for field in table))
 
 
-def _broken(rules: Mapping[str, str]) -> Column:
-    # Unlike array_compact, array_remove runs as generated code, and so then do the rules.
-    names = ", ".join(f"if({rule}, '', '{name}')" for name, rule in rules.items())
-    return F.expr(f"array_remove(array({names}), '') AS broken_rules")
-
-
 def _place(order: Sequence[str]) -> Column:
     return F.struct(F.struct(*order).alias("place"))
 

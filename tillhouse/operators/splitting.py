@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.profiling import column_fill
 from tillhouse.operators.records import EXPENSE, SALE, is_expense, is_sale, nan_to_null
-from tillhouse.sources.tables import local_table
+from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +30,18 @@ class SplitFeed:
 def split_feed(records: DataFrame) -> SplitFeed:
     """Give each kind its rows, without the columns that are null in all of them."""
     records = nan_to_null(records)
-    kind = F.when(is_sale() | is_expense(), F.col("record_type"))
-    fill = column_fill(records.withColumn("record_type", kind), by=["record_type"])
+    known_kind = F.when(is_sale() | is_expense(), F.col("record_type"))
+    fill = column_fill(records.withColumn("record_type", known_kind), by=["record_type"])
     # One row for each column and each of the three kinds.
+    fill = materialize(fill, "fill")
     counted = fill.collect()
-    kept = [row for row in counted if row.record_type and row.n_filled]
     n_neither = next((row.n_rows for row in counted if row.record_type is None), 0)
     if n_neither:
         log.warning("%d records are neither a sale nor an expense", n_neither)
 
-    def table(record_type: str) -> DataFrame:
-        columns = [row.column_name for row in kept if row.record_type == record_type]
-        return records.where(F.col("record_type") == record_type).select(columns)
+    def table(kind: str) -> DataFrame:
+        columns = [row.column_name for row in counted if row.record_type == kind and row.n_filled]
+        return records.where(F.col("record_type") == kind).select(columns)
 
-    listed = local_table(records.sparkSession, fill.schema, kept)
-    return SplitFeed(table(SALE), table(EXPENSE), listed, n_neither)
+    kept = fill.where(F.isnotnull("record_type") & (F.col("n_filled") > 0))
+    return SplitFeed(table(SALE), table(EXPENSE), kept, n_neither)

@@ -7,6 +7,7 @@ imputed and the imputed totals checked, in this order. No record is dropped on t
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,13 @@ from tillhouse.operators.records import expenses_of, sales_and_expenses_of, sale
 from tillhouse.operators.spelling import DEFAULT_CUTOFF, Menu, correct_orders
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_tables import append_csv
-from tillhouse.sources.landing import PullWindow, broken_files, flatten_records, pull_batches
+from tillhouse.sources.landing import (
+    PullWindow,
+    broken_files,
+    file_manifest,
+    flatten_records,
+    pull_batches,
+)
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 
@@ -93,9 +100,11 @@ class CleaningRun:
     records: DataFrame
     sales: DataFrame
     expenses: DataFrame
+    pulled_at: datetime
 
     PARTS = (
         "counters",
+        "manifest",
         "broken_files",
         "implausible_sales",
         "formula_check",
@@ -128,6 +137,11 @@ class CleaningRun:
         doubted = self.implausible_sales.agg(F.count("*").alias("n_implausible"))
         return side_by_side(files, sales, check, doubted)
 
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """Every file that was pulled, with its times, status and record count."""
+        return file_manifest(self.batches, self.pulled_at)
+
     @cached_property
     def broken_files(self) -> DataFrame:
         return broken_files(self.batches)
@@ -182,6 +196,7 @@ def run_cleaning(
 
     Appending does not look for repeats; the loader's upserts absorb those of overlapping runs.
     """
+    pulled_at = datetime.now(UTC)
     batches = pull_batches(spark, landing, window)
     records = flatten_records(batches)
     sales, expenses = clean_records(records, lists, cutoff=cutoff)
@@ -189,7 +204,7 @@ def run_cleaning(
         concurrently(
             spark, lambda: save_sales(sales, output), lambda: save_expenses(expenses, output)
         )
-    return CleaningRun(batches, records, sales, expenses)
+    return CleaningRun(batches, records, sales, expenses, pulled_at)
 
 
 def _emptiest_first(profile: DataFrame) -> DataFrame:

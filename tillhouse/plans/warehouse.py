@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.sales import is_completed
-from tillhouse.functions.times import week_start
 from tillhouse.operators import rules
 from tillhouse.operators.branches import with_regions
 from tillhouse.operators.orders import match_dishes, order_entries
 from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key, upsert, with_new_ids
+from tillhouse.plans import weekly_revenue
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Draft, Rewrite, Snapshot, TableStore
@@ -35,14 +34,12 @@ SALE_UPDATES = (
 )
 EXPENSE_UPDATES = ("amount", "approved_by", "paid_by", "approval_status")
 
-# Optional tables, which every change keeps in step once a warehouse has them: revenue per branch
-# and week, and the record ids that sales were sent under without ending up stored under them.
-WEEKLY_REVENUE = "weekly_revenue"
+# An optional table, which every load adds to once a warehouse has it: the record ids that sales
+# were sent under without ending up stored under them.
 UNSTORED_CLAIMS = "unstored_record_ids"
 LOGGED_ITEMS = 10
 
 _ITEM_KEY = ["record_id", "menu_item_id"]
-_WEEK_KEY = ["branch_id", "week_start"]
 
 
 def import_warehouse(
@@ -157,7 +154,7 @@ def load_sales_with_items(draft: Draft, sales: Screened) -> tuple[Tally, Tally]:
     )
     _, of_items = concurrently(
         spark,
-        lambda: _merge_items(draft, entries, merged.after),
+        lambda: _merge_items(draft, entries, merged),
         lambda: _quarantine_entries(draft, entries),
     )
     return of_sales, of_items
@@ -177,27 +174,7 @@ def delete_sales(draft: Draft, condition: Column) -> None:
     """Delete the sales that meet ``condition`` together with their item rows."""
     rewrite = draft.delete_where("wh_sales", condition)
     draft.delete_keys("wh_sale_items", rewrite.before.where(condition).select("record_id"))
-    _refresh_weekly_revenue(draft, rewrite)
-
-
-def track_weekly_revenue(draft: Draft) -> None:
-    """Store revenue per branch and week. From then on every load and delete keeps it current."""
-    if WEEKLY_REVENUE not in draft:
-        draft.replace(WEEKLY_REVENUE, _sum_weeks(_weekly_shares(draft["wh_sales"], 1)))
-
-
-def weekly_revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The branches and weeks whose revenue differs between two versions of the weekly table."""
-    both = before.select(*_WEEK_KEY, F.col("revenue").alias("old")).join(
-        after.select(*_WEEK_KEY, F.col("revenue").alias("new")), _WEEK_KEY, "full"
-    )
-    old, new = F.coalesce("old", F.lit(0)), F.coalesce("new", F.lit(0))
-    return both.where(old != new).select(
-        *_WEEK_KEY,
-        old.alias("revenue_before"),
-        new.alias("revenue_after"),
-        (new - old).cast(schemas.MONEY_SUM).alias("revenue_change"),
-    )
+    weekly_revenue.refresh(draft, rewrite)
 
 
 def _quarantine(draft: Draft, rows: Screened) -> Tally:
@@ -221,7 +198,7 @@ def _merge(draft: Draft, name: str, valid: DataFrame, key: str, updates: Sequenc
 
 def _merge_sales(draft: Draft, sales: Screened) -> Rewrite:
     rewrite = _merge(draft, "wh_sales", sales.valid, "transaction_id", SALE_UPDATES)
-    _refresh_weekly_revenue(draft, rewrite)
+    weekly_revenue.refresh(draft, rewrite)
     if UNSTORED_CLAIMS in draft:
         stored = rewrite.after.select(rules.CLAIM.names)
         draft.append(UNSTORED_CLAIMS, rules.claims_of(sales.sent).subtract(stored))
@@ -246,18 +223,18 @@ def _quarantine_entries(draft: Draft, entries: DataFrame) -> Tally:
     return Tally(*entries.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
 
 
-def _merge_items(draft: Draft, entries: DataFrame, merged_sales: DataFrame) -> None:
+def _merge_items(draft: Draft, entries: DataFrame, sales: Rewrite) -> None:
     """Upsert one item row per sale and dish, with the last entry's quantity.
 
-    An entry belongs to the record id that its transaction has in ``merged_sales``, so a sale that
-    was re-sent under another id leaves no orphan.
+    An entry belongs to the record id that its transaction has after the merge of ``sales``, so a
+    sale that was re-sent under another id leaves no orphan.
     """
     last = F.max_by("quantity", F.struct(*load_order(entries), "entry_pos"))
     incoming = (
         entries.where(F.isnull("reason"))
         .groupBy("transaction_id", "menu_item_id")
         .agg(last.alias("sent_quantity"))
-        .join(merged_sales.select("transaction_id", "record_id"), "transaction_id")
+        .join(sales.after.select("transaction_id", "record_id"), "transaction_id")
     )
     incoming = materialize(incoming.drop("transaction_id"), "items")
     highest = highest_id(draft["wh_sale_items"], "sales_item_id")
@@ -270,29 +247,6 @@ def _merge_items(draft: Draft, entries: DataFrame, merged_sales: DataFrame) -> N
             F.coalesce("sent_quantity", "quantity").alias("quantity"),
         )
 
-    draft.merge("wh_sale_items", incoming.select(_ITEM_KEY), resolve)
-
-
-def _weekly_shares(sales: DataFrame, sign: int) -> DataFrame:
-    """What each completed sale adds to its branch's week, or with sign -1 takes from it."""
-    return sales.where(is_completed()).select(
-        "branch_id",
-        week_start("customer_arrival_time").alias("week_start"),
-        F.lit(sign).alias("n_completed"),
-        (F.col("total_amount") * sign).alias("revenue"),
-    )
-
-
-def _sum_weeks(shares: DataFrame) -> DataFrame:
-    weeks = shares.groupBy(_WEEK_KEY).agg(
-        F.sum("n_completed").alias("n_completed"),
-        F.sum("revenue").cast(schemas.MONEY_SUM).alias("revenue"),
-    )
-    return weeks.where(F.col("n_completed") > 0)
-
-
-def _refresh_weekly_revenue(draft: Draft, rewrite: Rewrite) -> None:
-    """Take back the retired sales rows and add the written ones. Decimal sums cannot drift."""
-    if WEEKLY_REVENUE in draft:
-        change = _weekly_shares(rewrite.after, 1).unionByName(_weekly_shares(rewrite.before, -1))
-        draft.replace(WEEKLY_REVENUE, _sum_weeks(draft[WEEKLY_REVENUE].unionByName(change)))
+    # Only a sale that was stored before can have stored items, and few sales are sent again.
+    resent = sales.before.select("record_id").join(incoming, "record_id", "left_semi")
+    draft.merge("wh_sale_items", resent, resolve)

@@ -10,11 +10,10 @@ from tillhouse import schemas
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sales import is_failed
 from tillhouse.functions.times import time_literal
-from tillhouse.operators import keys, orders
 from tillhouse.operators.combine import labelled, union_all
-from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key
-from tillhouse.plans import loading, warehouse
+from tillhouse.plans import loading, warehouse, weekly_revenue
+from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.cleaning import EXPENSES_CSV, SALES_CSV
 from tillhouse.plans.drills import stop_after_writing
 from tillhouse.queries.inputs import warehouse_copy
@@ -27,70 +26,35 @@ from tillhouse.sources.tables import DataFolder
 
 RETENTION_START = datetime(2026, 4, 1)
 
-# Each unique key: the incoming table, the stored table and the column.
-UNIQUE_KEYS = {
-    "sale_transaction_id": ("staged_sales", "wh_sales", "transaction_id"),
-    "sale_record_id": ("staged_sales", "wh_sales", "record_id"),
-    "expense_record_id": ("staged_expenses", "wh_expenses", "record_id"),
-    "branch_id": ("branch_registry", "wh_branches", "branch_id"),
-    "branch_name": ("branch_registry", "wh_branches", "branch_name"),
-    "item_name": ("menu_list", "wh_menu_items", "item_name"),
-}
-# Each reference: the child table, the column and the parent table.
-REFERENCES = (
-    ("staged_sales", "branch_id", "wh_branches"),
-    ("staged_expenses", "branch_id", "wh_branches"),
-    ("wh_sales", "branch_id", "wh_branches"),
-    ("wh_expenses", "branch_id", "wh_branches"),
-    ("wh_sale_items", "record_id", "wh_sales"),
-    ("wh_sale_items", "menu_item_id", "wh_menu_items"),
-)
-
 
 def sales_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the warehouse that each staged sale breaks."""
-    return _validate_sales(DataFolder(spark, data_dir)).violations("line_seq")
+    return LoadAudit(DataFolder(spark, data_dir)).sales.violations("line_seq")
 
 
 def expense_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the warehouse that each staged expense breaks."""
-    return _validate_expenses(DataFolder(spark, data_dir)).violations("line_seq")
+    return LoadAudit(DataFolder(spark, data_dir)).expenses.violations("line_seq")
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many staged sales and expenses break each rule, to see what to fix upstream first."""
-    data = DataFolder(spark, data_dir)
-    checked = {"staged_sales": _validate_sales(data), "staged_expenses": _validate_expenses(data)}
-    return union_all(labelled(checked[name].rule_counts, table_name=name) for name in checked)
+    """How many incoming rows break each rule, to see what to fix upstream first."""
+    return LoadAudit(DataFolder(spark, data_dir)).rule_counts
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming value that collides on a unique key, with stored or other incoming rows."""
-    data = DataFolder(spark, data_dir)
-
-    def conflicts(incoming: str, stored: str, column: str) -> DataFrame:
-        value = F.lower(column) if column == "record_id" else F.col(column)
-        return keys.key_conflicts(data[incoming], data[stored], value)
-
-    return union_all(labelled(conflicts(*key), key_name=name) for name, key in UNIQUE_KEYS.items())
+    return LoadAudit(DataFolder(spark, data_dir)).key_conflicts
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reference, the rows that point to a branch, sale or dish that is not stored."""
-    data = DataFolder(spark, data_dir)
-
-    def audit(child: str, column: str, parent: str) -> DataFrame:
-        found = keys.reference_audit(data[child], data[parent], column)
-        return labelled(found, child_table=child, child_column=column)
-
-    return union_all(audit(*reference) for reference in REFERENCES)
+    return LoadAudit(DataFolder(spark, data_dir)).orphans
 
 
 def unmatched_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged items that the loader would set aside because the stored menu lacks them."""
-    data = DataFolder(spark, data_dir)
-    entries = orders.order_entries(data["staged_sales"], "order_items_clean", ["line_seq"])
-    return orders.unmatched_items(orders.match_dishes(entries, data["wh_menu_items"]), ["line_seq"])
+    return LoadAudit(DataFolder(spark, data_dir)).unmatched_items
 
 
 def upsert_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +113,11 @@ def load_and_refresh_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     screened, _ = concurrently(
         spark,
         lambda: warehouse.screen_sales(draft, data["staged_sales"], data["branch_registry"]),
-        lambda: warehouse.track_weekly_revenue(draft),
+        lambda: weekly_revenue.track(draft),
     )
-    before = draft[warehouse.WEEKLY_REVENUE]
+    before = draft[weekly_revenue.TABLE]
     warehouse.load_sales(draft, screened)
-    return warehouse.weekly_revenue_changes(before, draft.publish()[warehouse.WEEKLY_REVENUE])
+    return weekly_revenue.changes(before, draft.publish()[weekly_revenue.TABLE])
 
 
 def delete_sales_cascade(
@@ -233,14 +197,6 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _validate_sales(data: DataFolder) -> Validation:
-    return warehouse.check_sales(data, data["staged_sales"], data["branch_registry"])
-
-
-def _validate_expenses(data: DataFolder) -> Validation:
-    return warehouse.check_expenses(data, data["staged_expenses"], data["branch_registry"])
-
-
 def _handover(data: DataFolder) -> str:
     """A new folder with the lists and the staged tables as the CSV files that the loader reads."""
     lists = ListFolder(data.spark, scratch_path(data.spark, "handover"))

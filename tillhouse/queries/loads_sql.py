@@ -295,5 +295,9 @@ RULE_VIOLATION_COUNTS = f"""
 SELECT table_name, broken_rule, count(*) AS n_rows
 FROM (
     SELECT 'staged_sales' AS table_name, * FROM ({SALES_RULE_VIOLATIONS})
-    UNION ALL SELECT 'staged_expenses', * FROM ({EXPENSE_RULE_VIOLATIONS}))
+    UNION ALL SELECT 'staged_expenses', * FROM ({EXPENSE_RULE_VIOLATIONS})
+    UNION ALL SELECT 'menu_list', NULL, 'item_name' FROM menu_list WHERE length(item_name) > 100
+    UNION ALL SELECT 'branch_registry', NULL, name
+        FROM (UNPIVOT branch_registry ON COLUMNS(* EXCLUDE address))
+        WHERE length(value) > if(name = 'branch_id', 10, 100))
 GROUP BY ALL"""

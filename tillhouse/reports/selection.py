@@ -81,10 +81,10 @@ class Selection:
 
     def under_headings(self, per_branch: DataFrame) -> DataFrame:
         """Repeat each row for each ``branch_name`` it is reported under; keep its ``own_name``."""
-        headings = F.array("own_name", F.lit(ALL_BRANCHES))
-        heading = F.explode(headings) if self.branch is None else F.lit(self.branch)
+        own, network = F.col("own_name"), F.lit(ALL_BRANCHES)
+        headings = {None: [own, network], ALL_BRANCHES: [network]}.get(self.branch, [own])
         renamed = per_branch.withColumnRenamed("branch_name", "own_name")
-        return renamed.withColumn("branch_name", heading)
+        return renamed.withColumn("branch_name", F.explode(F.array(*headings)))
 
     def per_branch(self, **sums: Column) -> DataFrame:
         """Additive measures of the sales for each period and each branch that has a sale in it."""

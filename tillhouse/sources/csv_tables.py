@@ -5,9 +5,11 @@ space. A null is written as nothing and an empty text as ``""``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.records import nan_to_null
+from tillhouse.sources.scratch import materialize
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -36,6 +38,16 @@ def read_csv(
     )
 
 
-def csv_columns(spark: SparkSession, path: str) -> list[str]:
-    """The column names in a CSV table's header."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+def read_csv_by_header(spark: SparkSession, path: str, *declared: StructType) -> DataFrame:
+    """Read a CSV table whose columns may come in any order. Those not ``declared`` are text."""
+    types = {field.name: field.dataType for schema in declared for field in schema}
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    fields = [StructField(name, types.get(name, StringType())) for name in header]
+    return read_csv(spark, path, StructType(fields))
+
+
+def with_line_order(table: DataFrame, name: str) -> DataFrame:
+    """Add a column that ascends with the lines of a CSV table, which must be a single file."""
+    if len(table.inputFiles()) > 1:
+        raise ValueError(f"a CSV table of several files needs the column {name} to order its rows")
+    return materialize(table.withColumn(name, F.monotonically_increasing_id()), "lines")

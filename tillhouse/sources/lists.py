@@ -3,16 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.sources.csv_tables import csv_columns, read_csv
+from tillhouse.sources.csv_tables import read_csv, read_csv_by_header, with_line_order
 from tillhouse.sources.sizes import gathered_if_tiny
 
 
 @dataclass(frozen=True)
 class ListFolder:
-    """A folder with ``branch_registry.csv``, ``state_regions.csv`` and ``menu_list.csv``."""
+    """A folder with ``branch_registry.csv``, ``state_regions.csv`` and ``menu_list.csv``.
+
+    The menu may be a bare list of names, in which case the order of its lines counts.
+    """
 
     spark: SparkSession
     folder: str
@@ -24,9 +26,9 @@ class ListFolder:
         return name in schemas.LISTS
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if name == "menu_list" and "menu_pos" not in csv_columns(self.spark, path):
-            # A bare list of names: the order of its lines is the order of the menu.
-            names = read_csv(self.spark, path, schemas.schema(item_name=schemas.TEXT))
-            return names.select(F.monotonically_increasing_id().alias("menu_pos"), "item_name")
-        return gathered_if_tiny(read_csv(self.spark, path, schemas.LISTS[name]))
+        if name != "menu_list":
+            return gathered_if_tiny(read_csv(self.spark, self.path(name), schemas.LISTS[name]))
+        menu = read_csv_by_header(self.spark, self.path(name), schemas.MENU_LIST)
+        if "menu_pos" not in menu.columns:
+            menu = with_line_order(menu, "menu_pos")
+        return gathered_if_tiny(menu.select(schemas.MENU_LIST.names))

@@ -1,25 +1,28 @@
 """Telling tiny tables, such as the menu or a quiet hour's sales, from all others.
 
-Sizes are those that Spark plans with, so finding one starts no job. They rest on the lengths of
-the files behind a table; filters do not lower them, and an unknown size counts as huge.
+Sizes come from Spark's plan, so finding one starts no job. An unknown size counts as huge.
 """
 
 from pyspark.sql import DataFrame
 
 # Up to this size, a table may be broadcast, sorted or rewritten without a closer look.
-MAX_TINY_BYTES = 4 * 2**20
+MAX_TINY_BYTES = 8 * 2**20
 # Up to this size, one task is done with a table sooner than a second stage could be started.
-MAX_GATHERED_BYTES = 2**18
+MAX_GATHERED_BYTES = 256 * 2**10
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    return _planned_bytes(rows) <= MAX_TINY_BYTES
+    return _size(rows) <= MAX_TINY_BYTES
 
 
 def gathered_if_tiny(scan: DataFrame) -> DataFrame:
     """Read a few kilobytes in one task, which spares them shuffles and their outputs tiny files."""
-    return scan.coalesce(1) if _planned_bytes(scan) <= MAX_GATHERED_BYTES else scan
+    return scan.coalesce(1) if _size(scan) <= MAX_GATHERED_BYTES else scan
 
 
-def _planned_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _size(rows: DataFrame) -> int:
+    """The length of all files behind ``rows``, or Spark's estimate for them if that is more."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    stored = sum(scans.apply(at).stats().sizeInBytes() for at in range(scans.size()))
+    return max(stored, plan.stats().sizeInBytes())

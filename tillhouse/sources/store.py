@@ -7,7 +7,7 @@ One job writes to a store at a time; a second one that overlaps with it fails to
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import holds
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.sources.files import Location, input_paths
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizes import gathered_if_tiny, is_tiny
 from tillhouse.sources.tables import local_table
 
@@ -75,7 +76,7 @@ class TableStore:
         return Draft(self, *self._newest())
 
 
-class Snapshot:
+class Snapshot(Mapping[str, DataFrame]):
     """One version of a store. ``progress`` holds the last micro-batch of each stream into it."""
 
     def __init__(
@@ -92,6 +93,17 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self.files(name))
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def create_views(self) -> None:
+        """Let ``spark.sql`` read every table under its name."""
+        for name, table in self.items():
+            table.createOrReplaceTempView(name)
+
     def files(self, name: str) -> tuple[str, ...]:
         """A table's data files; those inside the store are relative to its root."""
         if name not in self:
@@ -158,7 +170,7 @@ class Draft(Snapshot):
         """
         if is_tiny(self[name]):
             return self._rewrite(name, self.files(name), resolve)
-        keys, on = broadcast_if_small(keys.distinct()), keys.columns
+        keys, on = _as_lookup(keys), keys.columns
 
         def matching(rows: DataFrame) -> DataFrame:
             return rows.join(keys, on, "left_semi")
@@ -170,7 +182,7 @@ class Draft(Snapshot):
 
     def delete_keys(self, name: str, keys: DataFrame) -> Rewrite:
         """Drop the rows that have one of the ``keys``."""
-        keys, on = broadcast_if_small(keys.distinct()), keys.columns
+        keys, on = _as_lookup(keys), keys.columns
         touched = self._files_with(name, lambda rows: rows.join(keys, on, "left_semi"))
         return self._rewrite(name, touched, lambda rows: rows.join(keys, on, "left_anti"))
 
@@ -227,3 +239,7 @@ class Draft(Snapshot):
         self._tables[name] = table
         if self.store.on_write:
             self.store.on_write(name)
+
+
+def _as_lookup(keys: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(keys.distinct(), "keys"))

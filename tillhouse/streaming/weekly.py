@@ -100,12 +100,10 @@ def _resent(changed: DataFrame) -> DataFrame:
 
 def _with_earlier_posting(changed: DataFrame, resent: DataFrame) -> DataFrame:
     """The changed transactions that the weeks hold already, with that ``earlier`` posting."""
-    posted = changed.where(F.col("was_posted")).select("transaction_id", "first")
-    return (
-        posted.join(resent, "transaction_id", "left")
-        .groupBy("transaction_id", "first")
-        .agg(F.coalesce(F.max_by("posting", "n_sent"), "first").alias("earlier"))
-    )
+    posted = changed.where(F.col("was_posted"))
+    first = posted.selectExpr("transaction_id", "1L AS n_sent", "first AS posting")
+    versions = resent.join(posted, "transaction_id", "left_semi").unionByName(first)
+    return versions.groupBy("transaction_id").agg(F.max_by("posting", "n_sent").alias("earlier"))
 
 
 def _booked(transactions: DataFrame, posting: str, sign: int) -> DataFrame:
