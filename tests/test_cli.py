@@ -94,6 +94,13 @@ def test_review_import_and_named_queries(run, published, data_root, capsys):
         run(f"import-warehouse --data {data_root}/sf0.001 --warehouse @wh")
 
 
+def test_help_tells_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert "revenue_by_region\n    How revenue is distributed" in shown and "None" not in shown
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -1,7 +1,6 @@
 import random
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.building import NAN, as_stored, expense, lists, rows, sale, table, uuid

@@ -2,6 +2,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, store):
     with as_if_large(spark):
         rewrite = draft.merge("t", keys, lambda held: held.withColumn("note", F.lit("new")))
     assert settled in draft.files("t") and touched not in draft.files("t")
-    assert rows(rewrite.before, "id") == rows(rewrite.after, "id") == [2, 3]
+    assert (rows(rewrite.before), rows(rewrite.after)) == ([(3, "old")], [(3, "new")])
     assert rows(draft["t"]) == [(0, "old"), (1, "old"), (2, "old"), (3, "new")]
 
 
@@ -108,6 +109,15 @@ def test_adopted_data_is_never_changed(spark, store, tmp_path, partitions):
     assert rows(spark.read.parquet(source), "id") == [0, 1, 2]
 
 
+def test_a_key_is_found_in_a_file_with_an_odd_name(spark, store, tmp_path):
+    source = tmp_path / "old sales+é 100%.parquet"
+    pq.write_table(numbers(spark, 0, 2).toArrow(), source)
+    draft = store.draft()
+    draft.adopt("t", numbers(spark, 0, 0).schema, str(source))
+    draft.delete_keys("t", spark.range(1))
+    assert rows(draft["t"], "id") == [1]
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     draft = store.draft()
     draft.append("t", numbers(spark, 0, 2))

@@ -102,6 +102,14 @@ def test_a_crash_after_publishing_appends_no_estimate_twice(spark, store, tmp_pa
     assert rows(estimated, "record_pos", "total_amount") == [(2, 42.0), (3, 42.0)]
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, store, deliver):
+    draft = store.draft()
+    draft.progress["dedup"] = 3
+    draft.publish()
+    with pytest.raises(StreamingQueryException, match="checkpoint .* is behind"):
+        dedup.start_dedup(store, deliver(feed(spark, sale()))).awaitTermination()
+
+
 def test_dedup_remembers_keys_across_restarts_and_only_appends(spark, store, deliver):
     def run(*records):
         dedup.start_dedup(store, deliver(feed(spark, *records))).awaitTermination()

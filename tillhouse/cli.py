@@ -4,7 +4,7 @@ A command that fails raises its error and exits with a non-zero status, for a sc
 """
 
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -24,7 +24,7 @@ from tillhouse.plans import (
     weekly_revenue,
 )
 from tillhouse.plans.audit import LoadAudit
-from tillhouse.queries.catalog import all_queries
+from tillhouse.queries.catalog import all_queries, describe_queries
 from tillhouse.reports.dashboards import DASHBOARDS
 from tillhouse.reports.revenue import ALL_BRANCHES, CHAIN_PREFIX
 from tillhouse.reports.selection import PERIODS
@@ -63,7 +63,7 @@ _OPTIONS = {
     "branch": {"default": ALL_BRANCHES, "help": "a branch's full name"},
     "period": {"choices": PERIODS, "default": "All"},
     "chain-prefix": {"default": CHAIN_PREFIX, "help": "text to leave out of branch names"},
-    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "max-files": {"type": int, "help": "most files in one micro-batch"},
     "every": {"help": "keep running at this interval, such as '5 minutes'; else catch up and end"},
 }
@@ -71,6 +71,8 @@ _COMMANDS: dict[Command, tuple[list[str], list[str]]] = {}
 
 
 def _command(required: str, optional: str = "") -> Callable[[Command], Command]:
+    """Make a function the command of its name, taking the listed ``_OPTIONS``."""
+
     def register(run: Command) -> Command:
         _COMMANDS[run] = required.split(), optional.split()
         return run
@@ -254,7 +256,13 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, (required, optional) in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=describe_queries() if run is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in required + optional:
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])

@@ -30,6 +30,7 @@ def _is_real(name: str, kind: str = "TIMESTAMP_NTZ", pattern: str = TIME_PATTERN
     return f"{name} RLIKE r'{pattern}' AND try_cast({name} AS {kind}) IS NOT NULL"
 
 
+# The lengths, ranges and lists of values that the warehouse's tables accept.
 SALES_RULES = {
     "record_id": _IS_UUID,
     "transaction_id": "length(transaction_id) <= 20",
@@ -180,10 +181,10 @@ def _contested_record_ids(sales: DataFrame, stored: DataFrame, order: Sequence[s
     From that place on, every row of the id has an earlier one with another transaction. So only
     each id's first two claims matter, and a task drops all later ones before the shuffle.
     """
-    claims = claims_of(sales, F.struct(*order).alias("place"))
-    standing = stored.select(CLAIM.names).join(
-        claims.select("record_id").distinct(), "record_id", "left_semi"
-    )
+    sent = claims_of(sales, F.struct(*order).alias("place")).groupBy(CLAIM.names)
+    claims = materialize(sent.agg(F.min("place").alias("place")), "claims")
+    claimed = broadcast_if_small(claims.select("record_id").distinct())
+    standing = stored.select(CLAIM.names).join(claimed, "record_id", "left_semi")
     # Stored claims have no place, and inside a struct that null sorts before every incoming one.
     first_claims = (
         claims.unionByName(standing, allowMissingColumns=True)

@@ -248,5 +248,4 @@ def _merge_items(draft: Draft, entries: DataFrame, sales: Rewrite) -> None:
         )
 
     # Only a sale that was stored before can have stored items, and few sales are sent again.
-    resent = sales.before.select("record_id").join(incoming, "record_id", "left_semi")
-    draft.merge("wh_sale_items", resent, resolve)
+    draft.merge("wh_sale_items", sales.before.select("record_id"), resolve)

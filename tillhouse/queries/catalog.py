@@ -20,3 +20,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def describe_queries() -> str:
+    """Each query's name and purpose."""
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in all_queries().items())

@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import holds
 from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.session import concurrently
 from tillhouse.sources.files import Location, input_paths
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizes import gathered_if_tiny, is_tiny
@@ -32,7 +34,7 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The rows of the files that a change retired, and of those that took their place."""
+    """The stored rows that a change was applied to, and the rows that took their place."""
 
     before: DataFrame
     after: DataFrame
@@ -175,10 +177,15 @@ class Draft(Snapshot):
         def matching(rows: DataFrame) -> DataFrame:
             return rows.join(keys, on, "left_semi")
 
-        def change(rows: DataFrame) -> DataFrame:
-            return rows.join(keys, on, "left_anti").unionByName(resolve(matching(rows)))
-
-        return self._rewrite(name, self._files_with(name, matching), change)
+        schema, touched = self._tables[name].schema, self._files_with(name, matching)
+        stored = self._read(name, touched)
+        resolved, others = concurrently(
+            self.store.spark,
+            lambda: self._save(name, resolve(matching(stored)).select(schema.names)),
+            lambda: self._save(name, stored.join(keys, on, "left_anti")) if touched else [],
+        )
+        self._record(name, _Table(schema, (*self._untouched(name, touched), *others, *resolved)))
+        return Rewrite(matching(stored), self._read(name, resolved))
 
     def delete_keys(self, name: str, keys: DataFrame) -> Rewrite:
         """Drop the rows that have one of the ``keys``."""
@@ -211,23 +218,29 @@ class Draft(Snapshot):
             return []
         located = self._scan(name, files).withColumn("_file", F.col("_metadata.file_name"))
         # At most one row for each file that the manifest lists anyway.
-        found = {file for (file,) in pick(located).select("_file").distinct().collect()}
+        found = {unquote(file) for (file,) in pick(located).select("_file").distinct().collect()}
         return [file for file in files if basename(file) in found]
 
+    def _untouched(self, name: str, touched: Sequence[str]) -> list[str]:
+        return sorted(set(self.files(name)) - set(touched))
+
     def _rewrite(self, name: str, touched: Sequence[str], change: Change) -> Rewrite:
         schema, before = self._tables[name].schema, self._read(name, touched)
-        kept = sorted(set(self.files(name)) - set(touched))
-        return Rewrite(before, self._write(name, change(before).select(schema.names), schema, kept))
+        changed = change(before).select(schema.names)
+        return Rewrite(before, self._write(name, changed, schema, self._untouched(name, touched)))
 
     def _write(
         self, name: str, rows: DataFrame, schema: StructType, kept: Sequence[str]
     ) -> DataFrame:
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.store.root}/{folder}")
-        written = self._parquet_files(folder)
+        written = self._save(name, rows)
         self._record(name, _Table(schema, (*kept, *written)))
         return self._read(name, written)
 
+    def _save(self, name: str, rows: DataFrame) -> list[str]:
+        folder = self._new_folder(name)
+        rows.write.parquet(f"{self.store.root}/{folder}")
+        return self._parquet_files(folder)
+
     def _new_folder(self, parent: str) -> str:
         return f"{parent}/{self.version + 1:010d}-{uuid4().hex}"
 

@@ -31,6 +31,7 @@ def start_dedup(store: TableStore, feed: DataFrame, every: str | None = None) ->
         kept = records.where(F.col("_first") | F.isnull("business_key")).select(keyed.columns)
         draft.route(kept, F.when(F.isnull("business_key"), SET_ASIDE).otherwise(FIRST_DELIVERIES))
 
+    # A query has one sink, so the tickets travel there among the records and then meet theirs.
     stream = keyed.unionByName(_tickets(keyed), allowMissingColumns=True)
     tables = {FIRST_DELIVERIES: keyed.schema, SET_ASIDE: keyed.schema}
     return publish_stream(stream, store, "dedup", tables, append, every, "update", LARGE_STATE)

@@ -49,7 +49,10 @@ def publish_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = store.draft()
-        if draft.progress.get(name, -1) >= number:
+        published = draft.progress.get(name, -1)
+        if published > number:
+            raise RuntimeError(f"the checkpoint {checkpoint_of(store, name)} is behind its tables")
+        if published == number:
             # It is computed all the same, because that is what saves the query's state.
             batch.write.format("noop").mode("append").save()
             return
