@@ -15,7 +15,6 @@ def as_if_large(spark):
     """Inside the block no table is tiny, and none is broadcast."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sizes, "MAX_TINY_BYTES", -1)
-        patch.setattr(sizes, "MAX_GATHERED_BYTES", -1)
         patch.setattr(combine, "MAX_BROADCAST_ROWS", -1)
         spark.conf.set(AUTO_BROADCAST, -1)
         try:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.sources.csv_tables import read_csv, read_csv_by_header, with_line_order
-from tillhouse.sources.sizes import gathered_if_tiny
 
 
 @dataclass(frozen=True)
@@ -27,8 +26,8 @@ class ListFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name != "menu_list":
-            return gathered_if_tiny(read_csv(self.spark, self.path(name), schemas.LISTS[name]))
+            return read_csv(self.spark, self.path(name), schemas.LISTS[name])
         menu = read_csv_by_header(self.spark, self.path(name), schemas.MENU_LIST)
         if "menu_pos" not in menu.columns:
             menu = with_line_order(menu, "menu_pos")
-        return gathered_if_tiny(menu.select(schemas.MENU_LIST.names))
+        return menu.select(schemas.MENU_LIST.names)

@@ -7,19 +7,12 @@ from pyspark.sql import DataFrame
 
 # Up to this size, a table may be broadcast, sorted or rewritten without a closer look.
 MAX_TINY_BYTES = 8 * 2**20
-# Up to this size, one task is done with a table sooner than a second stage could be started.
-MAX_GATHERED_BYTES = 256 * 2**10
 
 
 def is_tiny(rows: DataFrame) -> bool:
     return _size(rows) <= MAX_TINY_BYTES
 
 
-def gathered_if_tiny(scan: DataFrame) -> DataFrame:
-    """Read a few kilobytes in one task, which spares them shuffles and their outputs tiny files."""
-    return scan.coalesce(1) if _size(scan) <= MAX_GATHERED_BYTES else scan
-
-
 def _size(rows: DataFrame) -> int:
     """The length of all files behind ``rows``, or Spark's estimate for them if that is more."""
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -22,7 +22,7 @@ from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Location, input_paths
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import gathered_if_tiny, is_tiny
+from tillhouse.sources.sizes import is_tiny
 from tillhouse.sources.tables import local_table
 
 Change = Callable[[DataFrame], DataFrame]
@@ -113,7 +113,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return self._tables[name].files
 
     def _read(self, name: str, files: Sequence[str]) -> DataFrame:
-        return gathered_if_tiny(self._scan(name, files))
+        return self._scan(name, files)
 
     def _scan(self, name: str, files: Sequence[str]) -> DataFrame:
         spark, schema = self.store.spark, self._tables[name].schema
