@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tillhouse.sources.sizes import is_tiny
 
 # Look-up rows are a few short columns, so this many stay within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# A key that so many rows share is hot, and so many of the hottest keys are broadcast.
+HOT_KEY_USES = 100
+MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -22,6 +26,24 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if small else lookup
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, uses: str, how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` of any size so that no task gathers a hot key's rows.
+
+    ``table`` has one row per key, and its column ``uses`` tells how many of ``rows`` have that
+    key. The hottest keys are broadcast and joined where their rows lie, and rows with a null key
+    pass the join by. Only the rest is shuffled.
+    """
+    hot = table.where(F.col(uses) >= HOT_KEY_USES).orderBy(F.desc(uses), key).limit(MAX_HOT_KEYS)
+    keyed = rows.where(F.col(key).isNotNull())
+    others = keyed.join(F.broadcast(hot.select(key)), key, "left_anti")
+    found = keyed.join(F.broadcast(hot), key).unionByName(others.join(table, key, how))
+    if how == "inner":
+        return found
+    return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matching columns by name."""
     return reduce(DataFrame.unionByName, tables)

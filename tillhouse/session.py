@@ -1,5 +1,6 @@
 """The Spark session and its settings, and running independent jobs side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ SETTINGS = {
 }
 
 _changing_settings = Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
@@ -34,16 +36,28 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, the settings hold unless the session has values of its own for them."""
+    """Inside the block, the settings hold unless the session has values of its own for them.
+
+    Blocks in several threads may overlap; a setting is taken back when the last of them ends.
+    """
     with _changing_settings:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
+        lent = [
+            name
+            for name in settings
+            if _borrowers[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in lent:
+            _borrowers[spark, name] += 1
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
