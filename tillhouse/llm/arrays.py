@@ -27,11 +27,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def stretches(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    """Stretches of the rows with these offsets that hold less than ``size`` before their last."""
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(offsets) - 1]))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Stretches of rows that hold at most ``max_bytes`` of text before their last row."""
-    before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(before // max_bytes, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
+    return stretches(offsets_of(pc.binary_length(texts).to_numpy()), max_bytes)
 
 
 def sliced(

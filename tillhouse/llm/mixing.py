@@ -27,13 +27,13 @@ def mix_sources(
     max_rate: float = 3.0,
     seed: int = 0,
 ) -> DataFrame:
-    """The mixed corpus: each document as often as it is taken, with ``copy`` counting from 0.
+    """The mixed corpus: each row, unchanged, as often as it is taken.
 
     ``repetition_rates`` and ``allot_copies`` tell what the arguments do and what becomes of odd
     rows.
     """
     rates = repetition_rates(documents, weight, total_words, max_rate)
-    return unpacked(emit_copies(_allotted(documents, rates, seed)), "copy")
+    return unpacked(emit_copies(_allotted(documents, rates, seed)))
 
 
 def repetition_rates(

@@ -1,6 +1,8 @@
 """Column expressions and table steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
@@ -17,9 +19,14 @@ _STEP_SETTINGS = {
 }
 
 
+def step_settings(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, writes free their shuffle files and hand Python small batches."""
+    return default_settings(spark, _STEP_SETTINGS)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, free their shuffle files and read them back."""
-    with default_settings(rows.sparkSession, _STEP_SETTINGS):
+    with step_settings(rows.sparkSession):
         return materialize(rows, label)
 
 

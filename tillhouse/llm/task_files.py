@@ -23,8 +23,12 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return str(folder)
 
 
+def partition_number() -> int:
+    return TaskContext.get().partitionId()
+
+
 def attempt_name() -> str:
-    return f"{TaskContext.get().partitionId():06d}-{uuid4().hex}"
+    return f"{partition_number():06d}-{uuid4().hex}"
 
 
 def create_file(uri: str) -> pa.NativeFile:
