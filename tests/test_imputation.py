@@ -102,9 +102,42 @@ def test_the_forest_does_not_depend_on_how_its_input_is_partitioned(history, for
     assert estimates(unknown, again) == pytest.approx(estimates(unknown, forest), rel=0.01)
 
 
-def test_rare_categories_beyond_the_vocabulary_are_still_estimated(history, unknown, monkeypatch):
-    monkeypatch.setattr(estimators, "MAX_CATEGORY_VALUES", 1)
-    assert estimates(unknown, fit_estimator(history)) == [pytest.approx(400, rel=0.2)] * 4
+def by_order_size(spark, n_sales, *totals):
+    """Sales that differ in nothing but their number of entries, which decides their total."""
+    size = (F.col("id") % len(totals)).cast("int")
+    return spark.range(n_sales).select(
+        F.col("id").alias("feed_seq"),
+        *(F.lit("any").alias(name) for name in estimators.CATEGORIES),
+        F.repeat(F.lit("fizz,"), size + 1).alias("order_items"),
+        F.lit(list(totals))[size].alias("total_amount"),
+    )
+
+
+def test_the_forest_learns_a_few_heavy_combinations_exactly(spark):
+    sales = by_order_size(spark, 6000, 1000.0, 2000.0)
+    found = rows(fit_estimator(sales).estimate(sales).select("estimate").distinct())
+    assert found == pytest.approx([1000, 2000], rel=0.01)
+
+
+def test_the_forest_beats_medians_on_totals_that_lie_close_together(spark):
+    sales = by_order_size(spark, 9000, 10_000.0, 10_100.0, 10_200.0)
+    error = estimators.holdout_error(sales, F.col("feed_seq") % 5 == 0).first()
+    assert error.model_mae < 1 < error.median_mae
+
+
+def test_every_category_value_has_an_input_of_its_own(spark):
+    sales = estimators.with_item_count(by_order_size(spark, 4097, 1.0))
+    sales = sales.withColumn("branch_id", F.col("feed_seq").cast("string"))
+    encoded = estimators.fit_encoder(sales).transform(sales).select("features").collect()
+    assert len({tuple(row.features.indices) for row in encoded}) == 4097
+    assert {len(row.features.indices) for row in encoded} == {len(estimators.FEATURES)}
+
+
+def test_dealing_out_keeps_every_sale_and_splits_a_common_one(spark):
+    sales = estimators.with_item_count(by_order_size(spark, 200_001, 1.0))
+    dealt = estimators._dealt_out(sales.select(*estimators.FEATURES, "total_amount"), 200_001)
+    per_task = rows(dealt.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 200_001 and max(per_task) < 200_001 / 3
 
 
 def test_the_forest_beats_medians_on_held_out_sales(history):
