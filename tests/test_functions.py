@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import text, times
 from tillhouse.functions.numbers import percentage, rounded_ratio
 from tillhouse.functions.similarity import menu_scorer, nearest_dishes
+from tillhouse.operators.spelling import DEFAULT_CUTOFF
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -122,8 +123,9 @@ def test_the_default_cutoff_parts_typos_from_other_dishes():
         ("pizza", "chapman", 33.3),
         ("amala", "chapman", 50.0),
     ]
-    for typed, dish, score in scores:
-        assert round(menu_scorer([dish])(typed)[0], 1) == score
+    found = [menu_scorer([dish])(typed)[0] for typed, dish, _ in scores]
+    assert [round(score, 1) for score in found] == [score for _, _, score in scores]
+    assert [score >= DEFAULT_CUTOFF for score in found] == [True] * 4 + [False] * 3
 
 
 def test_nearest_dishes_keep_their_places_across_arrow_batches(spark):

@@ -95,3 +95,9 @@ def test_the_review_writes_each_findings_sales(spark, tmp_path):
     ]
     assert rows(findings, "n_found", "share") == [(0, 0.0)] * 6 + [(1, 0.25)] * 4
     assert rows(spark.read.parquet(f"{tmp_path}/findings")) == rows(findings)
+
+
+def test_a_crosstab_takes_any_number_of_sources(spark):
+    sales = spark.range(10_001).selectExpr("string(id % 2) order_channel", "string(id) order_source")
+    cells = plausibility.channel_source_crosstab(sales).groupBy("n_sales").count()
+    assert rows(cells) == [(0, 10_001), (1, 10_001)]

@@ -84,7 +84,8 @@ def test_a_sweep_counts_an_order_once(spark, menu):
     assert rows(sweep) == [(75, 4, 0, 2, 0, 2), (85, 1, 3, 1, 1, 1)]
 
 
-def test_an_oversized_menu_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(spelling, "MAX_DISHES", 3)
+def test_a_menu_with_too_many_distinct_dishes_is_refused_rather_than_cut(spark):
+    lines = spark.range(30_000).selectExpr("id AS menu_pos", "string(id % 4) AS item_name")
+    assert Menu.of(lines, max_dishes=4).dishes == ("0", "1", "2", "3")
     with pytest.raises(ValueError, match="more than 3"):
-        Menu.of(lists(spark)["menu_list"])
+        Menu.of(lines, max_dishes=3)

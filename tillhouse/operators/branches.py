@@ -9,7 +9,6 @@ from tillhouse.operators.records import is_expense, is_sale
 
 DEFAULT_REGION = "Other"
 REPAIRED_FIELDS = ("branch_name", "branch_manager")
-NAMED_STATES = 100
 
 
 class UnmappedStates(ValueError):
@@ -20,7 +19,7 @@ def with_regions(registry: DataFrame, state_regions: DataFrame, strict: bool = F
     """Add ``region`` and ``state_mapped``. An unmapped state is 'Other', or an error if strict."""
     if strict:
         unmapped = registry.select("state").subtract(state_regions.select("state"))
-        states = [row.state for row in unmapped.orderBy("state").take(NAMED_STATES)]
+        states = [row.state for row in unmapped.orderBy("state").collect()]
         if states:
             raise UnmappedStates(f"no region is defined for the states {states}")
     return registry.join(state_regions, "state", "left").select(

@@ -18,8 +18,8 @@ FENCE_SPREADS = 3
 SKETCH_ACCURACY = 10_000
 # The (channel, source) pairs that contradict each other. A phone order may have either source.
 CONTRADICTIONS = (("IN_STORE", "ONLINE"), ("ONLINE", "PHYSICAL"))
-# A crosstab has a cell for each source in every channel; this is also the limit of Spark's pivot.
-MAX_SOURCES = 10_000
+# A crosstab has a cell for each source in every channel. The cells are made in so many lanes.
+CROSSTAB_LANES = 64
 
 NON_POSITIVE = "non_positive"
 IMPLAUSIBLY_LARGE = "implausibly_large"
@@ -112,11 +112,11 @@ def channel_source_crosstab(sales: DataFrame) -> DataFrame:
     axes = ["order_channel", "order_source"]
     counts = sales.dropna(subset=axes).groupBy(*axes).agg(F.count("*").alias("n_sales"))
     counts = materialize(counts, "crosstab")
-    sources = [name for (name,) in counts.select("order_source").distinct().take(MAX_SOURCES + 1)]
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"order_source has more than {MAX_SOURCES} values and is no category")
-    channels = counts.select("order_channel").distinct()
-    grid = channels.withColumn("order_source", F.explode(F.lit(sources).cast("array<string>")))
+    lane = F.pmod(F.hash("order_source"), F.lit(CROSSTAB_LANES))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(CROSSTAB_LANES - 1)))
+    sources = counts.select("order_source").distinct().withColumn("lane", lane)
+    channels = counts.select("order_channel").distinct().withColumn("lane", every_lane)
+    grid = channels.join(sources, "lane")
     return grid.join(counts, axes, "left").select(
         *axes,
         F.coalesce("n_sales", F.lit(0)).alias("n_sales"),

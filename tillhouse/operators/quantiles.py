@@ -1,11 +1,10 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task, so it serves only inputs that are
-known to be tiny, such as a quiet hour's. Otherwise values are only counted, in cells on a
-logarithmic scale, and hardly anything is shuffled. Running counts tell which cell holds the wanted
-rank, and a second pass counts only that cell's single values. A crowded cell is first narrowed to
-a fine one. A double has so few bits that no task ever sorts more than some millions of counts,
-whatever the number of rows or the shape of their distribution.
+Spark's ``percentile`` gathers all values of a group in one task. Here values are only counted, in
+cells on a logarithmic scale, and hardly anything is shuffled. Running counts tell which cell holds
+the wanted rank, and a second pass counts only that cell's single values. A crowded cell is first
+narrowed to a fine one. A double has so few bits that no task ever sorts more than some millions of
+counts, whatever the number of rows or the shape of their distribution.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import is_tiny
 
 # A cell with more rows than this is narrowed before its values are sorted.
 MAX_CELL_ROWS = 5_000_000
@@ -38,16 +36,10 @@ def exact_quantiles(
     values = rows.where(number.isNotNull() & ~F.isnan(number)).select(
         (F.struct(*by) if by else F.lit(True)).alias("group"), number.alias("value")
     )
-    quantiles = (_by_sorting if is_tiny(values) else _by_counting)(values, fractions)
+    quantiles = _by_counting(values, fractions)
     return quantiles.select(*(F.col("group")[name].alias(name) for name in by), *fractions)
 
 
-def _by_sorting(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    found = F.percentile("value", [float(fraction) for fraction in fractions.values()])
-    quantiles = (found[at].alias(name) for at, name in enumerate(fractions))
-    return values.groupBy("group").agg(*quantiles)
-
-
 def _by_counting(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     values = _with_cells(values)
     counts = _with_wanted_ranks(_running_counts(values, ["group"], "coarse"), fractions)

@@ -19,7 +19,6 @@ from tillhouse.operators.orders import order_entries
 
 # Two swapped letters in a four-letter name score exactly 75; unrelated dishes score far lower.
 DEFAULT_CUTOFF = 75.0
-# The menu travels to every task. A list longer than this is not a menu, and is refused.
 MAX_DISHES = 20_000
 
 
@@ -30,12 +29,17 @@ class Menu:
     dishes: tuple[str, ...]
 
     @classmethod
-    def of(cls, menu_list: DataFrame) -> "Menu":
-        named = menu_list.where(F.col("item_name").isNotNull()).orderBy("menu_pos")
-        rows = named.select(item_key("item_name")).take(MAX_DISHES + 1)
-        if len(rows) > MAX_DISHES:
-            raise ValueError(f"the menu list has more than {MAX_DISHES} lines")
-        return cls(tuple(dict.fromkeys(name for (name,) in rows)))
+    def of(cls, menu_list: DataFrame, max_dishes: int = MAX_DISHES) -> "Menu":
+        """Read a menu of any number of lines.
+
+        It travels to every task, so one with over ``max_dishes`` distinct dishes is refused.
+        """
+        named = menu_list.where(F.col("item_name").isNotNull())
+        firsts = named.groupBy(item_key("item_name")).agg(F.min("menu_pos").alias("first"))
+        rows = firsts.orderBy("first").take(max_dishes + 1)
+        if len(rows) > max_dishes:
+            raise ValueError(f"the menu has more than {max_dishes} distinct dishes")
+        return cls(tuple(name for name, _ in rows))
 
     def has(self, name: Column) -> Column:
         return name.isin(*self.dishes) if self.dishes else F.lit(False)
