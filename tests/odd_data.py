@@ -146,6 +146,11 @@ def odd_tables(seed: int) -> dict[str, list]:
         landed = named + timedelta(hours=chance.choice((0, 0, 0, 6, 30)))
         return odd_keys.get(number, key), landed, spoiled[number] if number < len(spoiled) else body
 
+    def fixes(lines: range, kind) -> list[dict]:
+        sound = [kind(line) for line in chance.choices(lines, k=2 * len(lines))]
+        tries = [odd(fix) if chance.random() < 0.4 else fix for fix in sound]
+        return [fix | {"fix_seq": number} for number, fix in enumerate(tries)]
+
     stored_menu = [(1, "fizz"), (3, "FIZZ "), (7, " Sesame Bun "), (8, "old pie"), (9, "red stew")]
     pairs = {(uuid(chance.randrange(70)), chance.choice(stored_menu)[0]) for _ in range(120)}
     return {
@@ -166,4 +171,6 @@ def odd_tables(seed: int) -> dict[str, list]:
         "wh_sales": [as_stored(sound_sale(number)) for number in range(80)],
         "wh_sale_items": [(n * 3, *pair, 1 + n % 3) for n, pair in enumerate(sorted(pairs))],
         "wh_expenses": [as_stored(sound_expense(number)) for number in range(20)],
+        "sale_fixes": fixes(range(990, 1500), sound_sale),
+        "expense_fixes": fixes(range(990, 1200), sound_expense),
     }

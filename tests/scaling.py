@@ -16,8 +16,17 @@ def as_if_large(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sizes, "MAX_TINY_BYTES", -1)
         patch.setattr(combine, "MAX_BROADCAST_ROWS", -1)
-        spark.conf.set(AUTO_BROADCAST, -1)
-        try:
+        with changed_settings(spark, {AUTO_BROADCAST: "-1"}):
             yield
-        finally:
-            spark.conf.unset(AUTO_BROADCAST)
+
+
+@contextmanager
+def changed_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -6,11 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import rows
 from tests.comparing import QUERIES
-from tests.scaling import as_if_large
+from tests.scaling import AUTO_BROADCAST, as_if_large, changed_settings
 from tillhouse.operators import combine
 from tillhouse.operators.upsert import upsert
 from tillhouse.reports.dashboards import RegionalReport
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataFolder
 
 SHUFFLE = r"\bExchange (?:hashpartitioning|rangepartitioning|RoundRobin|SinglePartition)"
@@ -72,3 +74,17 @@ def test_a_look_up_is_broadcast_only_within_the_limit(spark, plan):
         patch.setattr(combine, "MAX_BROADCAST_ROWS", 10)
         assert "BroadcastHashJoin" in joined(10)
         assert "Broadcast" not in joined(11)
+        patch.setattr(combine, "MAX_BROADCAST_BYTES", 50)
+        assert "Broadcast" not in joined(10)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_no_task_of_a_look_up_gathers_a_hot_key_or_the_null_keys(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(9000, numPartitions=8).select("id", key.alias("key"))
+    table = materialize(facts.where("key % 2 = 0").groupBy("key").count(), "table")
+    apart = {"spark.sql.adaptive.enabled": "false", AUTO_BROADCAST: "-1"}
+    with changed_settings(spark, apart):
+        found = combine.look_up(facts, table, "key", "count", how)
+        assert rows(found) == rows(facts.join(table, "key", how))
+        assert max(rows(found.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4

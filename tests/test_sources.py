@@ -15,6 +15,7 @@ from tillhouse.sources.json_archive import read_archive, write_archive
 from tillhouse.sources.landing import PullWindow, pull_batches
 from tillhouse.sources.lists import ListFolder
 from tillhouse.sources.replay import in_waves, restore_batch_files
+from tillhouse.streaming.files import start_ingest
 
 BODY = batch_body(sale(1), expense(2))
 NOON = datetime(2026, 6, 17, 12)
@@ -23,6 +24,7 @@ NOON = datetime(2026, 6, 17, 12)
 def test_only_one_whole_json_object_is_a_sound_file(spark):
     broken = ["", " ", "null", "7", "oops", BODY[:-1], BODY[:-30], f"[{BODY}]", "{'records': []}"]
     broken += [BODY + tail for tail in ("x", "}", "]", "]}", BODY, f",{BODY}")]
+    broken += [BODY + tail for tail in ('],"x":[1', f'],"body":[{BODY}', ',{"batch_id":""}]}')]
     empty = ["{}", '{"records": null}', '{"records": [], "unknown": {"whole": false}}']
     sound = [BODY, f"\n {BODY}\r\n", json.dumps(json.loads(BODY), indent=2, sort_keys=True)]
     bodies = enumerate([*broken, *empty, *sound])
@@ -47,6 +49,25 @@ def test_a_pull_accounts_for_every_file_and_reports_the_broken_ones(spark, tmp_p
     assert "2 broken" in caplog.text and cut in caplog.text
 
 
+def test_a_pull_reads_the_names_that_sparks_scan_passes_over(spark, tmp_path):
+    names = [".c", "_b", "_late/d", "_x=1/e", "a"]
+    keys = [land(tmp_path, name, BODY) for name in names]
+    land(tmp_path, "_too early", BODY, at="2026-06-17T11:00")
+    batches = pull_batches(spark, str(tmp_path), PullWindow(NOON))
+    assert rows(batches, "object_key", "n_records") == [(key, 2) for key in keys]
+
+
+def test_restored_files_keep_hidden_names_and_microseconds(spark, store, tmp_path):
+    keys, folder = [".c.json", "_b.json", "_late/d.json", "~5~e/~~f.json"], str(tmp_path / "in")
+    archived = [(key, NOON.replace(microsecond=456_789 * (at % 2))) for at, key in enumerate(keys)]
+    restore_batch_files(table(spark, "batch_files", [(*file, BODY) for file in archived]), folder)
+    assert rows(pull_batches(spark, folder), "object_key", "last_modified") == archived
+    settings = spark.conf.getAll
+    start_ingest(store, folder).awaitTermination()
+    assert rows(store.snapshot()["sales"], "object_key", "last_modified") == archived
+    assert spark.conf.getAll == settings
+
+
 def test_a_folder_without_batch_files_is_an_error_but_a_quiet_window_is_not(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
         with pytest.raises(FileNotFoundError, match="no batch file"):

@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows
-from tests.scaling import as_if_large
 from tillhouse.session import concurrently, default_settings
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tillhouse.sources.sizes import is_tiny
-from tillhouse.sources.store import PublishConflict, TableStore
+from tillhouse.sources.store import MAX_SMALL_FILES, PublishConflict, TableStore
 
 
 def numbers(spark, start, end):
@@ -58,19 +57,23 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_key(spark, store):
     draft.append("t", numbers(spark, 2, 4))
     settled, touched = draft.files("t")
     keys = spark.range(3, 4).union(spark.range(3, 4))
-    with as_if_large(spark):
-        rewrite = draft.merge("t", keys, lambda held: held.withColumn("note", F.lit("new")))
+    rewrite = draft.merge("t", keys, lambda held: held.withColumn("note", F.lit("new")))
     assert settled in draft.files("t") and touched not in draft.files("t")
     assert (rows(rewrite.before), rows(rewrite.after)) == ([(3, "old")], [(3, "new")])
     assert rows(draft["t"]) == [(0, "old"), (1, "old"), (2, "old"), (3, "new")]
 
 
-def test_a_merge_leaves_a_tiny_table_in_one_file(spark, store):
+def test_small_files_are_compacted_and_large_ones_are_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.store.SMALL_FILE_BYTES", 20_000)
     draft = store.draft()
-    for start in range(3):
-        draft.append("t", numbers(spark, start, start + 1))
-    draft.merge("t", spark.range(1), lambda held: held)
-    assert len(draft.files("t")) == 1 and rows(draft["t"], "id") == [0, 1, 2]
+    draft.append("t", numbers(spark, 100, 100_000))
+    [large] = draft.publish().files("t")
+    for start in range(0, 100, 5):
+        draft = store.draft()
+        draft.append("t", numbers(spark, start, start + 5).repartition(3))
+        files = draft.publish().files("t")
+        assert large in files and len(files) <= MAX_SMALL_FILES + 1
+    assert rows(store.snapshot()["t"], "id") == list(range(100_000))
 
 
 def test_routed_rows_go_to_the_table_that_they_name(spark, store):

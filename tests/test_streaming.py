@@ -20,6 +20,7 @@ from tests.building import (
 )
 from tillhouse.operators.estimators import MedianEstimator
 from tillhouse.operators.spelling import Menu
+from tillhouse.sources import landing
 from tillhouse.sources.store import Draft
 from tillhouse.streaming import dedup, figures, files, weekly
 
@@ -206,3 +207,18 @@ def test_the_warehouse_does_not_depend_on_micro_batch_sizes(spark, store, tmp_pa
     assert stored == [("T1", uuid(97)), ("T4", uuid(4))]
     assert rows(tables["wh_sales"].where("NOT total_amount_imputed"), "total_amount") == [99]
     assert rows(tables["quarantined_sales"], "transaction_id") == ["T2", "T2", "T2", "T3"]
+
+
+def test_a_backlog_is_listed_at_its_ends_and_not_for_each_micro_batch(
+    spark, store, tmp_path, monkeypatch
+):
+    folder, loads, listings = tmp_path / "landing", [], []
+    hours = {"a": 10, "b": 11, "c": 11, "d": 12, "e": 13}
+    keys = [land(folder, name, batch_body(), at=f"2026-06-17T{hours[name]}:00") for name in hours]
+    newest = landing.newest_landing
+    monkeypatch.setattr(landing, "newest_landing", lambda *at: listings.append(at) or newest(*at))
+    monkeypatch.setattr(
+        files, "clean_and_load", lambda _, read, *__: loads.append(rows(read, "object_key"))
+    )
+    files.start_clean_and_load(store, str(folder), lists(spark), "", max_files=1).awaitTermination()
+    assert list(filter(None, loads)) == [keys[:1], keys[1:3], keys[3:]] and len(listings) == 2

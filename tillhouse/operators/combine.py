@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.sizes import is_tiny
 
-# Look-up rows are a few short columns, so this many stay within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # A key that so many rows share is hot, and so many of the hottest keys are broadcast.
 HOT_KEY_USES = 100
 MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a look-up table for broadcast if its size on disk, or else a count, proves it small.
+    """Mark a table for broadcast if its files, or else its rows and bytes, prove it small.
 
     The large side of the join then stays where it is, however skewed its keys are. A larger table
     is joined by shuffle, in which adaptive execution splits the partitions of hot keys.
     """
-    small = is_tiny(lookup) or lookup.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(lookup) if small else lookup
+    if not is_tiny(lookup):
+        width = F.octet_length(F.struct("*").cast("string"))
+        n_rows, n_bytes = lookup.agg(F.count("*"), F.sum(width)).first()
+        if n_rows > MAX_BROADCAST_ROWS or (n_bytes or 0) > MAX_BROADCAST_BYTES:
+            return lookup
+    return F.broadcast(lookup)
 
 
 def look_up(

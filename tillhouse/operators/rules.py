@@ -15,7 +15,7 @@ from tillhouse import schemas
 from tillhouse.functions.sales import ALGEBRAIC, ESTIMATES, MAX_AMOUNT
 from tillhouse.functions.times import DATE_PATTERN, TIME_PATTERN
 from tillhouse.operators.branches import with_branch_resolved
-from tillhouse.operators.combine import broadcast_if_small, union_all
+from tillhouse.operators.combine import broadcast_if_small, look_up, union_all
 from tillhouse.operators.ranking import ranked
 from tillhouse.operators.records import nan_to_null
 from tillhouse.sources.scratch import materialize
@@ -134,15 +134,15 @@ def check_sales(
 
     Beside a sale's columns, rules may use ``resolved``: its branch is among ``branches``; and
     ``reused``: an earlier row, or one of ``earlier_claims`` such as the stored sales, has its
-    record id but another transaction.
+    record id but another transaction. A claim with a ``place``, a struct of the ``order`` columns,
+    counts only against the rows after it.
     """
     contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
-    rows = with_branch_resolved(sales, branches).join(
-        broadcast_if_small(contested), F.lower("record_id") == F.col("contested_id"), "left"
-    )
+    rows = with_branch_resolved(sales, branches).withColumn("contested_id", F.lower("record_id"))
+    rows = look_up(rows, broadcast_if_small(contested), "contested_id", "n_claims")
     reused = F.col("transaction_id").isNotNull() & (_place(order) >= F.col("contested_from"))
-    aids = ["resolved", "reused", *contested.columns]
-    return check(rows.withColumn("reused", reused), rules, aids)
+    rows = rows.select(*sales.columns, "resolved", reused.alias("reused"))
+    return check(rows, rules, aids=["resolved", "reused"])
 
 
 def check_expenses(
@@ -182,9 +182,10 @@ def _contested_record_ids(sales: DataFrame, stored: DataFrame, order: Sequence[s
     each id's first two claims matter, and a task drops all later ones before the shuffle.
     """
     sent = claims_of(sales, F.struct(*order).alias("place")).groupBy(CLAIM.names)
-    claims = materialize(sent.agg(F.min("place").alias("place")), "claims")
-    claimed = broadcast_if_small(claims.select("record_id").distinct())
-    standing = stored.select(CLAIM.names).join(claimed, "record_id", "left_semi")
+    claims = materialize(sent.agg(F.min("place").alias("place"), F.count("*").alias("n")), "claims")
+    claimed = broadcast_if_small(claims.select("record_id"))
+    standing = stored.select([name for name in stored.columns if name in (*CLAIM.names, "place")])
+    standing = standing.join(claimed, "record_id", "left_semi")
     # Stored claims have no place, and inside a struct that null sorts before every incoming one.
     first_claims = (
         claims.unionByName(standing, allowMissingColumns=True)
@@ -192,4 +193,6 @@ def _contested_record_ids(sales: DataFrame, stored: DataFrame, order: Sequence[s
         .agg(F.min(F.struct("place")).alias("contested_from"))
     )
     earliest = ranked(first_claims, ["contested_from"], "claim", by=["contested_id"], top=2)
-    return earliest.where(F.col("claim") == 2).select("contested_id", "contested_from")
+    second = earliest.where(F.col("claim") == 2).select("contested_id", "contested_from")
+    uses = claims.groupBy(F.col("record_id").alias("contested_id"))
+    return second.join(uses.agg(F.sum("n").alias("n_claims")), "contested_id")

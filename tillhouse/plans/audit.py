@@ -10,6 +10,7 @@ from tillhouse.operators import keys, orders, rules
 from tillhouse.operators.combine import labelled, union_all
 from tillhouse.operators.rules import Validation
 from tillhouse.plans import warehouse
+from tillhouse.plans.quarantine import load_order
 from tillhouse.sources.tables import Tables
 
 # Each unique key: the incoming table, the stored table and the column.
@@ -88,7 +89,7 @@ class LoadAudit:
     def unmatched_items(self) -> DataFrame:
         """The staged items that the stored menu lacks."""
         sales = self.tables["staged_sales"]
-        row_key = warehouse.load_order(sales)
+        row_key = load_order(sales)
         entries = orders.order_entries(sales, "order_items_clean", row_key)
         matched = orders.match_dishes(entries, self.tables["wh_menu_items"])
         return orders.unmatched_items(matched, row_key)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.sales import formula_total, is_failed
 from tillhouse.operators.branches import with_branch_resolved
-from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.operators.combine import broadcast_if_small, look_up
 from tillhouse.operators.formula import fits
 from tillhouse.operators.plausibility import (
     SubtotalFence,
@@ -70,10 +70,8 @@ def _annotate(sales: DataFrame, lists: Tables) -> DataFrame:
         sales.groupBy("transaction_id")
         .agg(F.min("feed_seq").alias("first_sent"), F.count("transaction_id").alias("n"))
         .where(F.col("n") > 1)
-        .drop("n")
     )
     repeated = broadcast_if_small(materialize(repeated, "repeated"))
+    sales = look_up(sales, repeated, "transaction_id", "n")
     corrected = correct_orders(sales, Menu.of(lists["menu_list"]))
-    resolved = with_branch_resolved(corrected, lists["branch_registry"])
-    # Sales without an id, like those of a hot one, form a partition that adaptive execution splits.
-    return resolved.join(repeated, "transaction_id", "left")
+    return with_branch_resolved(corrected, lists["branch_registry"])

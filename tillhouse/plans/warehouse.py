@@ -5,16 +5,18 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators import rules
 from tillhouse.operators.branches import with_regions
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.orders import match_dishes, order_entries
 from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key, upsert, with_new_ids
 from tillhouse.plans import weekly_revenue
+from tillhouse.plans.quarantine import load_order, note_applied, set_aside
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Draft, Rewrite, Snapshot, TableStore
@@ -40,6 +42,8 @@ UNSTORED_CLAIMS = "unstored_record_ids"
 LOGGED_ITEMS = 10
 
 _ITEM_KEY = ["record_id", "menu_item_id"]
+# A counter that is published with the warehouse, so that no load scans the items for it.
+_HIGHEST_ITEM_ID = "highest_sales_item_id"
 
 
 def import_warehouse(
@@ -54,11 +58,6 @@ def import_warehouse(
     return draft.publish()
 
 
-def load_order(rows: DataFrame) -> list[str]:
-    """The columns that put cleaned rows in order: their line, or else where they were read."""
-    return ["line_seq"] if "line_seq" in rows.columns else schemas.ORIGIN.names
-
-
 def merge_branches(draft: Draft, registry: DataFrame, state_regions: DataFrame) -> int:
     """Bring the branches up to date from the registry; return how many are new or changed."""
     current = with_regions(registry, state_regions)
@@ -91,24 +90,44 @@ class Tally:
 
 @dataclass(frozen=True)
 class Screened:
-    """All rows of a load, those to apply, and the refused ones with the table that keeps them."""
+    """All rows of a load, those to apply, and the refused ones with the table that keeps them.
+
+    ``related`` has the stored sales that share an id with one of them, if those are known.
+    """
 
     sent: DataFrame
     valid: DataFrame
-    refused: DataFrame
+    refused: DataFrame | None
     quarantine: str
+    related: DataFrame | None = None
 
     @classmethod
-    def row_by_row(cls, validation: Validation, quarantine: str) -> "Screened":
+    def row_by_row(
+        cls, validation: Validation, quarantine: str, related: DataFrame | None = None
+    ) -> "Screened":
         """Refuse just the rows that break a rule."""
         checked = validation.computed()
-        return cls(checked.rows, checked.valid, checked.quarantined, quarantine)
+        return cls(checked.rows, checked.valid, checked.quarantined, quarantine, related)
+
 
+def related_sales(draft: Draft, sales: DataFrame) -> DataFrame:
+    """Ids and file of the stored sales that share a record id or a transaction with ``sales``.
 
-def check_sales(stored: Tables, sales: DataFrame, registry: DataFrame) -> Validation:
+    This is a load's only scan of all stored sales: it serves the checks and then the merge.
+    """
+    either = F.explode(F.array(F.lower("record_id"), "transaction_id")).alias("id")
+    sent = materialize(sales.select(either).distinct(), "sent-ids")
+    stored = draft.with_file_names("wh_sales").select(*rules.CLAIM.names, "_file", either)
+    related = stored.join(broadcast_if_small(sent), "id", "left_semi")
+    return materialize(related.drop("id"), "related")
+
+
+def check_sales(
+    stored: Tables, sales: DataFrame, registry: DataFrame, related: DataFrame | None = None
+) -> Validation:
     """Judge sales against a warehouse as it will be once it has the registry's branches."""
     branches = rules.known_branches(registry, stored["wh_branches"])
-    claims = stored["wh_sales"].select(rules.CLAIM.names)
+    claims = (stored["wh_sales"] if related is None else related).select(rules.CLAIM.names)
     if UNSTORED_CLAIMS in stored:
         claims = claims.unionByName(stored[UNSTORED_CLAIMS])
     return rules.check_sales(sales, claims, branches, load_order(sales))
@@ -120,18 +139,15 @@ def check_expenses(stored: Tables, expenses: DataFrame, registry: DataFrame) ->
 
 
 def screen_sales(draft: Draft, sales: DataFrame, registry: DataFrame) -> Screened:
-    return Screened.row_by_row(check_sales(draft, sales, registry), "quarantined_sales")
+    related = related_sales(draft, sales)
+    checked = check_sales(draft, sales, registry, related)
+    return Screened.row_by_row(checked, "quarantined_sales", related)
 
 
 def screen_expenses(draft: Draft, expenses: DataFrame, registry: DataFrame) -> Screened:
     return Screened.row_by_row(check_expenses(draft, expenses, registry), "quarantined_expenses")
 
 
-def set_aside(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-    """Append rows that were not loaded, marked with the ``load_version`` that refused them."""
-    return draft.append(name, rows.withColumn("load_version", F.lit(draft.version + 1)))
-
-
 def load_sales(draft: Draft, sales: Screened) -> Tally:
     """Upsert the valid sales by transaction, and quarantine the others."""
     _, tally = concurrently(
@@ -164,7 +180,7 @@ def load_expenses(draft: Draft, expenses: Screened) -> Tally:
     """Upsert the valid expenses by record, and quarantine the others."""
     _, tally = concurrently(
         draft.store.spark,
-        lambda: _merge(draft, "wh_expenses", expenses.valid, "record_id", EXPENSE_UPDATES),
+        lambda: _merge(draft, "wh_expenses", expenses, "record_id", EXPENSE_UPDATES),
         lambda: _quarantine(draft, expenses),
     )
     return tally
@@ -178,26 +194,36 @@ def delete_sales(draft: Draft, condition: Column) -> None:
 
 
 def _quarantine(draft: Draft, rows: Screened) -> Tally:
-    """Keep the refused rows whole with their reasons, and log how many break each rule."""
-    written = set_aside(draft, rows.quarantine, rows.refused)
-    # One row for each combination of rules that occurs.
-    found = written.groupBy("broken_rules").count().collect()
+    """Note the applied rows, keep the refused ones with their reasons, and log the broken rules."""
+
+    def keep_refused() -> list[Row]:
+        if rows.refused is None:
+            return []
+        set_aside(draft, rows.quarantine, rows.refused)
+        # One row for each combination of rules that occurs.
+        return rows.refused.groupBy("broken_rules").count().collect()
+
+    found, n_valid, _ = concurrently(
+        draft.store.spark, keep_refused, rows.valid.count, lambda: note_applied(draft, rows.valid)
+    )
     per_rule = sum((Counter(dict.fromkeys(broken, count)) for broken, count in found), Counter())
     if per_rule:
         log.warning("%s per broken rule: %s", rows.quarantine, dict(per_rule.most_common()))
-    return Tally(rows.valid.count(), sum(count for _, count in found))
+    return Tally(n_valid, sum(count for _, count in found))
 
 
-def _merge(draft: Draft, name: str, valid: DataFrame, key: str, updates: Sequence[str]) -> Rewrite:
-    order = load_order(valid)
-    incoming = rules.as_stored(valid, schemas.WAREHOUSE[name], keep=order)
-    return draft.merge(
-        name, incoming.select(key), lambda stored: upsert(stored, incoming, [key], updates, order)
-    )
+def _merge(draft: Draft, name: str, rows: Screened, key: str, updates: Sequence[str]) -> Rewrite:
+    order = load_order(rows.valid)
+    incoming = rules.as_stored(rows.valid, schemas.WAREHOUSE[name], keep=order)
+
+    def resolve(stored: DataFrame) -> DataFrame:
+        return upsert(stored, incoming, [key], updates, order)
+
+    return draft.merge(name, incoming.select(key), resolve, among=rows.related)
 
 
 def _merge_sales(draft: Draft, sales: Screened) -> Rewrite:
-    rewrite = _merge(draft, "wh_sales", sales.valid, "transaction_id", SALE_UPDATES)
+    rewrite = _merge(draft, "wh_sales", sales, "transaction_id", SALE_UPDATES)
     weekly_revenue.refresh(draft, rewrite)
     if UNSTORED_CLAIMS in draft:
         stored = rewrite.after.select(rules.CLAIM.names)
@@ -215,12 +241,17 @@ def _read_entries(draft: Draft, valid: DataFrame) -> DataFrame:
 
 
 def _quarantine_entries(draft: Draft, entries: DataFrame) -> Tally:
-    written = set_aside(draft, "quarantined_entries", entries.where(F.isnotnull("reason")))
-    strangers = written.where(F.isnull("menu_item_id")).groupBy("item_name").count()
-    commonest = strangers.orderBy(F.desc("count"), "item_name").take(LOGGED_ITEMS)
+    refused = entries.where(F.isnotnull("reason"))
+    strangers = refused.where(F.isnull("menu_item_id")).groupBy("item_name").count()
+    commonest, tally, _ = concurrently(
+        draft.store.spark,
+        lambda: strangers.orderBy(F.desc("count"), "item_name").take(LOGGED_ITEMS),
+        entries.agg(F.count_if(F.isnull("reason")), F.count("reason")).first,
+        lambda: set_aside(draft, "quarantined_entries", refused),
+    )
     if commonest:
-        log.warning("entries per item that is not on the menu: %s", dict(commonest))
-    return Tally(*entries.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
+        log.warning("the commonest items in quarantined_entries: %s", dict(commonest))
+    return Tally(*tally)
 
 
 def _merge_items(draft: Draft, entries: DataFrame, sales: Rewrite) -> None:
@@ -237,15 +268,20 @@ def _merge_items(draft: Draft, entries: DataFrame, sales: Rewrite) -> None:
         .join(sales.after.select("transaction_id", "record_id"), "transaction_id")
     )
     incoming = materialize(incoming.drop("transaction_id"), "items")
-    highest = highest_id(draft["wh_sale_items"], "sales_item_id")
+    highest = draft.progress.get(_HIGHEST_ITEM_ID) or _highest_item_id(draft["wh_sale_items"])
 
     def resolve(stored: DataFrame) -> DataFrame:
         both = stored.join(incoming, _ITEM_KEY, "full")
-        return with_new_ids(both, "new_id", _ITEM_KEY, highest).select(
+        return with_new_ids(both, "new_id", _ITEM_KEY, F.lit(highest).cast("long")).select(
             *_ITEM_KEY,
             F.coalesce("sales_item_id", "new_id").alias("sales_item_id"),
             F.coalesce("sent_quantity", "quantity").alias("quantity"),
         )
 
     # Only a sale that was stored before can have stored items, and few sales are sent again.
-    draft.merge("wh_sale_items", sales.before.select("record_id"), resolve)
+    rewrite = draft.merge("wh_sale_items", sales.before.select("record_id"), resolve)
+    draft.progress[_HIGHEST_ITEM_ID] = max(highest, _highest_item_id(rewrite.after))
+
+
+def _highest_item_id(items: DataFrame) -> int:
+    return items.agg(F.greatest(F.max("sales_item_id"), F.lit(0))).first()[0]

@@ -75,6 +75,9 @@ FEED = schema(schema(feed_seq=LONG), RECORD)
 # Where a record was read from. Sorted by these columns, records are in order of delivery.
 ORIGIN = schema(last_modified=TIME, object_key=TEXT, record_pos=INT)
 
+# Where a row stands among those of all loads. Of its line and its origin, one is null.
+LOAD_PLACE = schema(schema(load_version=INT, line_seq=LONG), ORIGIN)
+
 CLEANED_SALES = schema(
     ORIGIN,
     SALE_RECORD,
@@ -155,5 +158,7 @@ TABLES = {
     **LISTS,
     "staged_sales": STAGED_SALES,
     "staged_expenses": STAGED_EXPENSES,
+    "sale_fixes": schema(schema(fix_seq=LONG), STAGED_SALES),
+    "expense_fixes": schema(schema(fix_seq=LONG), STAGED_EXPENSES),
     **WAREHOUSE,
 }

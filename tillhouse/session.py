@@ -34,6 +34,16 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session like ``spark``, with the settings for which that has no values of its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**settings, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, the settings hold unless the session has values of its own for them.

@@ -1,6 +1,5 @@
 """Small file operations on whatever file system the cluster has configured for a path."""
 
-from datetime import datetime, timedelta
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -36,17 +35,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def modified_at(self) -> datetime:
-        """The modification time in UTC."""
-        millis = self._fs.getFileStatus(self._path).getModificationTime()
-        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
-
-    def set_modified_at(self, moment: datetime) -> None:
-        """Set the modification time, given in UTC; fail where the file system ignores that."""
-        millis = (moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-        self._fs.setTimes(self._path, millis, -1)
-        if abs(self.modified_at() - moment) >= timedelta(seconds=1):
-            raise OSError(f"the file system of {self} cannot set modification times")
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder, by name; none if it does not exist."""
+        listed = self._fs.listStatus(self._path) if self.exists() else []
+        return {status.getPath().getName(): status.getLen() for status in listed}
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -1,40 +1,32 @@
 """The landing folder: JSON batch files under ``year=YYYY/month=MM/day=DD/``.
 
 Files are read whole and parsed against a declared schema, so a file that was cut off gives no
-records at all and is reported as broken. As everywhere in Spark, names that start with ``_`` or
-``.`` are taken for uploads in progress and ignored.
+records at all and is reported as broken.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse import schemas
-from tillhouse.functions.times import (
-    instant_to_utc,
-    naive_utc,
-    parse_date,
-    parse_time,
-    time_literal,
-)
-from tillhouse.sources.files import Location, input_paths
+from tillhouse.functions.times import naive_utc, parse_date, parse_time, time_literal
+from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.session import concurrently, session_with
+from tillhouse.sources.files import Location
+from tillhouse.sources.landing_names import landing_time, object_key
+from tillhouse.sources.listing import easily_missed_files
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# Batch files hold a few kilobytes each; by default Spark would start a task for every 32.
-FILES_PER_TASK = 512
-
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _TAKEN_FILE = "path string, timestamp long, batchId long"
-_FRAME = schemas.schema(body=T.ArrayType(schemas.ENVELOPE), whole=schemas.FLAG, error=schemas.TEXT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -68,15 +60,9 @@ class PullWindow:
             return [root]
         return [f"{root}/{day:year=%Y/month=%m/day=%d}" for day in self.days]
 
-    def reader_options(self) -> dict[str, str]:
-        """Options that drop files from the listing, before any is opened."""
-        options = {"timeZone": "UTC"}
-        if self.since:
-            just_before = naive_utc(self.since) - timedelta(microseconds=1)
-            options["modifiedAfter"] = just_before.isoformat()
-        if self.until:
-            options["modifiedBefore"] = naive_utc(self.until).isoformat()
-        return options
+    def holds(self, moment: Column) -> Column:
+        after = moment >= time_literal(self.since) if self.since else F.lit(True)
+        return after & (moment < time_literal(self.until)) if self.until else after
 
 
 def parse_batches(files: DataFrame) -> DataFrame:
@@ -85,13 +71,15 @@ def parse_batches(files: DataFrame) -> DataFrame:
     The status is 'broken' unless the body is one whole JSON object, 'empty' if it has no records,
     and else 'ok'.
     """
-    # from_json stops at the end of the first value. Inside a frame that must be read to its end,
-    # text after the object is noticed too.
-    framed = F.concat(F.lit('{"body":['), "body", F.lit('],"whole":true}'))
-    parsed = files.withColumn("_frame", F.from_json(framed, _FRAME, _STRICT_JSON))
-    frame = F.col("_frame")
-    whole = frame["error"].isNull() & frame["whole"] & (F.size(frame["body"]) == 1)
-    batch = F.when(whole, F.get(frame["body"], 0))
+    # from_json stops at the end of the first value. So the body goes into a list that must go on
+    # with a mark, and text after the object is noticed too. No body can know the mark.
+    mark = uuid4().hex
+    framed = F.concat(F.lit(f'{{"{mark}":['), "body", F.lit(f',{{"batch_id":"{mark}"}}]}}'))
+    layout = schemas.schema(**{mark: T.ArrayType(schemas.ENVELOPE)}, error=schemas.TEXT)
+    parsed = files.withColumn("_frame", F.from_json(framed, layout, _STRICT_JSON))
+    listed = F.col("_frame")[mark]
+    whole = F.col("_frame.error").isNull() & (F.get(listed, 1)["batch_id"] == mark)
+    batch = F.when(whole, F.get(listed, 0))
     n_records = F.coalesce(F.array_size(batch["records"]), F.lit(0)).cast("long")
     status = F.when(batch.isNull(), "broken").when(n_records == 0, "empty").otherwise("ok")
     return parsed.select(
@@ -118,14 +106,16 @@ def broken_files(batches: DataFrame) -> DataFrame:
 
 
 def warn_of_broken_files(broken: DataFrame) -> None:
-    """Log how many files are broken, naming the first and the last."""
-    count, first, last = broken.selectExpr("count(*)", "min(object_key)", "max(object_key)").first()
+    """Log the name of every broken file, and how many they are."""
+    count = 0
+    for count, file in enumerate(broken.hint("rebalance").toLocalIterator(), 1):
+        log.warning("the batch file %s is broken", file.object_key)
     if count:
-        log.warning("skipped %d broken batch files, from %s to %s", count, first, last)
+        log.warning("skipped %d broken batch files", count)
 
 
 def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = None) -> DataFrame:
-    """Read and parse the batch files once, into one row per file, and log the broken ones.
+    """Read and parse every ``*.json`` file once, into one row per file, and log the broken ones.
 
     A folder that is missing, or has no batch file although no window is given, raises
     ``FileNotFoundError``. A window in which nothing landed gives no rows.
@@ -133,45 +123,59 @@ def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = N
     landing = Location(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"no batch file: the folder {landing} does not exist")
-    root = str(landing)
-    scan = _scan(spark, root, window or PullWindow())
-    keys = [path[len(root) + 1 :] for path in input_paths(scan)]
-    if not keys and window is None:
+    root, wanted = str(landing), window or PullWindow()
+    folders = [path for path in wanted.folders(root) if Location(spark, path).exists()]
+
+    def parsed(files: DataFrame) -> DataFrame:
+        in_window = _file_rows(files, root).where(wanted.holds(F.col("last_modified")))
+        return materialize(parse_batches(in_window), "batches", reader=spark)
+
+    read, missed = concurrently(
+        spark,
+        lambda: parsed(_scan(spark, folders).where(wanted.holds(_listed_time()))),
+        lambda: parsed(easily_missed_files(spark, folders, ".json")),
+    )
+    batches = read.join(broadcast_if_small(missed.select("object_key")), "object_key", "left_anti")
+    batches = batches.unionByName(missed)
+    if window is None and batches.isEmpty():
         raise FileNotFoundError(f"no batch file (*.json) under {root}")
-    tasks = max(spark.sparkContext.defaultParallelism, len(keys) // FILES_PER_TASK)
-    read = materialize(parse_batches(_file_rows(scan.coalesce(tasks), root)), "batches")
-    batches = _with_zero_byte_files(read, _passed_over(read, root, keys))
     warn_of_broken_files(broken_files(batches))
     return batches
 
 
+def newest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``last_modified`` and the ``count`` of the newest files that would give a stream rows."""
+    times = _scan(spark, [folder]).select(_listed_time().alias("last_modified"))
+    return times.groupBy("last_modified").count().orderBy(F.desc("last_modified")).limit(1)
+
+
 def stream_batches(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The parsed batch files as a stream, oldest first, at most ``max_files`` per micro-batch."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # Unless told otherwise, Spark starts a task for each file of a micro-batch to look it up.
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    """The parsed batch files as a stream, oldest first, at most ``max_files`` per micro-batch.
+
+    A stream reads each file only once. So, as everywhere in Spark, it takes a name that starts
+    with ``_`` or ``.`` for an upload in progress, and waits for the file to be renamed.
+    """
     root = str(Location(spark, folder))
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_LISTING)
+    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default a file dated more than a week before the newest one would be skipped silently.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.options(**_LISTING, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return parse_batches(_file_rows(reader.load(root), root))
 
 
-def whole_micro_batch(read: DataFrame, folder: str, checkpoint: str, number: int) -> DataFrame:
-    """Add to a micro-batch of ``stream_batches`` the files of zero bytes, which gave it no row.
+def files_taken(spark: SparkSession, folder: str, checkpoint: str, number: int) -> DataFrame:
+    """The files of a micro-batch of ``stream_batches``, with those of zero bytes that gave no row.
 
     The checkpoint lists the files that each micro-batch took, so the folder is not listed again.
     """
-    spark = read.sparkSession
     entries = spark.read.schema(_TAKEN_FILE).json(f"{checkpoint}/sources/0/{number}{{,.compact}}")
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    taken = entries.where(F.col("batchId") == number).select(
-        _key_of(F.replace(path, F.lit(":///"), F.lit(":/")), str(Location(spark, folder))),
-        instant_to_utc(F.timestamp_millis("timestamp")).alias("last_modified"),
+    path = F.replace(path, F.lit(":///"), F.lit(":/"))
+    return entries.where(F.col("batchId") == number).select(
+        object_key(path, str(Location(spark, folder))).alias("object_key"),
+        landing_time(path, F.timestamp_millis("timestamp")).alias("last_modified"),
     )
-    return _with_zero_byte_files(read, taken.join(read, "object_key", "left_anti"))
 
 
 def folder_day() -> Column:
@@ -201,33 +205,30 @@ def _from_key(pattern: str, layout: str) -> Column:
     return F.regexp_replace(F.regexp_extract("object_key", pattern, 0), pattern, layout)
 
 
-def _scan(spark: SparkSession, root: str, window: PullWindow) -> DataFrame:
-    folders = [path for path in window.folders(root) if Location(spark, path).exists()]
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    return reader.options(**_LISTING, **window.reader_options()).load(folders)
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A session of the scan's own. By default Spark would start a task to look each file of a
+    micro-batch up, and one to read every 32 files, although each holds only a few kilobytes."""
+    n_cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_with(spark, settings)
+
 
+def _scan(spark: SparkSession, folders: list[str]) -> DataFrame:
+    reader = _for_small_files(spark).read.format("binaryFile").schema(_BINARY_FILE)
+    return reader.options(**_LISTING).load(folders)
 
-def _key_of(path: Column, root: str) -> Column:
-    return F.substr(path, F.lit(len(root) + 2)).alias("object_key")
+
+def _listed_time() -> Column:
+    """A file's landing time. A filter on it drops files from the listing, before any is opened."""
+    return landing_time(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
 
 
 def _file_rows(scan: DataFrame, root: str) -> DataFrame:
     return scan.select(
-        _key_of(F.col("path"), root),
-        instant_to_utc("modificationTime").alias("last_modified"),
+        object_key(F.col("path"), root).alias("object_key"),
+        landing_time(F.col("path"), F.col("modificationTime")).alias("last_modified"),
         F.col("content").cast("string").alias("body"),
     )
-
-
-def _passed_over(read: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """The key and time of the files in Spark's listing that its scan skipped as having no bytes."""
-    spark = read.sparkSession
-    listed = local_table(spark, schemas.schema(object_key=schemas.TEXT), zip(keys))
-    skipped = listed.join(read, "object_key", "left_anti").collect()
-    files = ((key, Location(spark, f"{root}/{key}").modified_at()) for (key,) in skipped)
-    return local_table(spark, schemas.LANDED_FILE, files).coalesce(1)
-
-
-def _with_zero_byte_files(read: DataFrame, files: DataFrame) -> DataFrame:
-    broken = files.selectExpr("*", "'broken' AS file_status", "0L AS n_records")
-    return read.unionByName(broken, allowMissingColumns=True)

@@ -5,34 +5,33 @@ from collections.abc import Iterator
 from posixpath import dirname
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import epoch_micros
 from tillhouse.sources.files import Location
+from tillhouse.sources.landing_names import marked_path
+from tillhouse.sources.task_fs import resolve
 
 
 def restore_batch_files(archived: DataFrame, folder: str) -> None:
     """Write each row's ``body`` to ``folder/object_key``, dated ``last_modified``.
 
     Executors write the files. Each appears whole, and a retried task writes the same files again.
-    The folder must be on a file system that keeps given times, such as HDFS or a shared mount.
+    A name that a stream would skip, or a time that the file system cannot keep, gets a mark that
+    readers take off again; see ``landing_names``.
     """
     spark = archived.sparkSession
     root = str(Location(spark, folder))
     mounted = root.startswith("file:")
 
     def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if mounted:
-            fs, base = arrow_fs.LocalFileSystem(), root.removeprefix("file:")
-        else:
-            fs, base = arrow_fs.FileSystem.from_uri(root)
+        fs, base = resolve(root)
         for chunk in chunks:
-            for key, micros, body in zip(*(column.to_pylist() for column in chunk.columns)):
+            for key, name, micros, body in zip(*(column.to_pylist() for column in chunk.columns)):
                 if key.startswith("/") or ".." in key.split("/"):
                     raise ValueError(f"the key {key!r} leads out of the landing folder")
-                path = f"{base}/{key}"
+                path = f"{base}/{name}"
                 hidden = f"{dirname(path)}/.{os.urandom(16).hex()}"
                 fs.create_dir(dirname(path))
                 with fs.open_output_stream(hidden) as stream:
@@ -43,13 +42,13 @@ def restore_batch_files(archived: DataFrame, folder: str) -> None:
         yield from ()
 
     Location(spark, root).make_folder()
-    files = archived.select(
-        "object_key", epoch_micros("last_modified").alias("micros"), F.col("body").cast("binary")
-    )
+    micros = epoch_micros("last_modified")
+    # Spark reads a file's time to the millisecond, and a task can set it only on a mount.
+    stated = F.when(micros % 1000 != 0, micros) if mounted else micros
+    name = marked_path(F.col("object_key"), stated)
+    files = archived.select("object_key", name, micros, F.col("body").cast("binary"))
+    files = files.toDF("object_key", "name", "micros", "body")
     files.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
-    if not mounted:
-        for key, moment in archived.select("object_key", "last_modified").toLocalIterator():
-            Location(spark, f"{root}/{key}").set_modified_at(moment)
 
 
 def in_waves(rows: DataFrame, position: Column, waves: int) -> list[DataFrame]:

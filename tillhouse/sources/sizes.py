@@ -5,7 +5,7 @@ Sizes come from Spark's plan, so finding one starts no job. An unknown size coun
 
 from pyspark.sql import DataFrame
 
-# Up to this size, a table may be broadcast, sorted or rewritten without a closer look.
+# Up to this size, a table may be broadcast without a closer look.
 MAX_TINY_BYTES = 8 * 2**20
 
 

@@ -9,6 +9,7 @@ One job writes to a store at a time; a second one that overlaps with it fails to
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from posixpath import basename, dirname
 from urllib.parse import unquote
 from uuid import uuid4
@@ -22,9 +23,12 @@ from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Location, input_paths
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import is_tiny
 from tillhouse.sources.tables import local_table
 
+# A table's small files are rewritten as large ones once it has more than so many of them.
+MAX_SMALL_FILES = 16
+SMALL_FILE_BYTES = 32 * 2**20
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -57,17 +61,17 @@ class TableStore:
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
-    def _newest(self) -> tuple[int, dict[str, _Table], dict[str, int]]:
+    def _newest(self) -> tuple[int, dict[str, _Table], dict[str, int], dict[str, int]]:
         names = Location(self.spark, f"{self.root}/_versions").children()
         version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
         if version == 0:
-            return 0, {}, {}
+            return 0, {}, {}, {}
         manifest = json.loads(self._manifest(version).read_text())
         tables = {
             name: _Table(StructType.fromJson(table["schema"]), tuple(table["files"]))
             for name, table in manifest["tables"].items()
         }
-        return version, tables, manifest["progress"]
+        return version, tables, manifest["progress"], manifest.get("small_files", {})
 
     def snapshot(self) -> "Snapshot":
         """The tables as last published. Later loads do not change what it returns."""
@@ -79,15 +83,21 @@ class TableStore:
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """One version of a store. ``progress`` holds the last micro-batch of each stream into it."""
+    """One version of a store. ``progress`` holds counters, such as a stream's last micro-batch."""
 
     def __init__(
-        self, store: TableStore, version: int, tables: dict[str, _Table], progress: dict[str, int]
+        self,
+        store: TableStore,
+        version: int,
+        tables: dict[str, _Table],
+        progress: dict[str, int],
+        small_files: dict[str, int],
     ):
         self.store = store
         self.version = version
         self.progress = progress
         self._tables = tables
+        self._small_files = small_files
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -112,10 +122,12 @@ class Snapshot(Mapping[str, DataFrame]):
             raise KeyError(f"{self.store.root} has no table {name}")
         return self._tables[name].files
 
-    def _read(self, name: str, files: Sequence[str]) -> DataFrame:
-        return self._scan(name, files)
+    def with_file_names(self, name: str) -> DataFrame:
+        """A table with the column ``_file``, by which a merge can find picked rows again."""
+        located = F.col("_metadata.file_name") if self.files(name) else F.lit("")
+        return self[name].withColumn("_file", located)
 
-    def _scan(self, name: str, files: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, files: Sequence[str]) -> DataFrame:
         spark, schema = self.store.spark, self._tables[name].schema
         if not files:
             return local_table(spark, schema)
@@ -127,9 +139,11 @@ class Draft(Snapshot):
     """Unpublished changes. Different tables may be changed from different threads."""
 
     def ensure(self, tables: Mapping[str, StructType]) -> "Draft":
-        """Add, empty, those of the tables that the store does not have yet."""
+        """Add the tables and columns that the store lacks. New columns are null in earlier rows."""
         for name, schema in tables.items():
-            self._tables.setdefault(name, _Table(schema))
+            table = self._tables.get(name, _Table(StructType()))
+            added = [field for field in schema if field.name not in table.schema.names]
+            self._tables[name] = _Table(StructType(table.schema.fields + added), table.files)
         return self
 
     def adopt(self, name: str, schema: StructType, path: str) -> None:
@@ -145,9 +159,8 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written. New columns are null in earlier rows."""
-        table = self._tables.get(name, _Table(StructType()))
-        added = [field for field in rows.schema if field.name not in table.schema.names]
-        return self._write(name, rows, StructType(table.schema.fields + added), table.files)
+        table = self.ensure({name: rows.schema})._tables[name]
+        return self._write(name, rows, table.schema, table.files)
 
     def route(self, rows: DataFrame, destination: Column) -> None:
         """In one pass, add each row to the table that ``destination`` names; null drops it."""
@@ -162,22 +175,23 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table and return them as written."""
         return self._write(name, rows, rows.schema, ())
 
-    def merge(self, name: str, keys: DataFrame, resolve: Change) -> Rewrite:
+    def merge(
+        self, name: str, keys: DataFrame, resolve: Change, among: DataFrame | None = None
+    ) -> Rewrite:
         """Replace the rows that have one of the ``keys`` by what ``resolve`` makes of them.
 
-        Of the whole table only the key columns are read, and only the files holding a key are
-        rewritten. Their other rows go to files of their own, apart from the resolved rows, so
-        settled history is not dragged into the files that the next load is likely to touch.
-        A tiny table is handed over whole instead, so ``resolve`` must let other rows pass.
+        Of the whole table only the key columns are read, and not even those if ``among`` has all
+        such rows of ``with_file_names``. Only the files holding a key are rewritten. Their other
+        rows go to files of their own, apart from the resolved rows, so settled history is not
+        dragged into the files that the next load is likely to touch.
         """
-        if is_tiny(self[name]):
-            return self._rewrite(name, self.files(name), resolve)
-        keys, on = _as_lookup(keys), keys.columns
+        on = keys.columns
+        keys = _as_lookup(keys) if self.files(name) else keys
 
         def matching(rows: DataFrame) -> DataFrame:
             return rows.join(keys, on, "left_semi")
 
-        schema, touched = self._tables[name].schema, self._files_with(name, matching)
+        schema, touched = self._tables[name].schema, self._files_with(name, matching, among)
         stored = self._read(name, touched)
         resolved, others = concurrently(
             self.store.spark,
@@ -199,24 +213,36 @@ class Draft(Snapshot):
         return self._rewrite(name, touched, lambda rows: rows.where(~holds(condition)))
 
     def publish(self) -> Snapshot:
-        """Make all changes visible at once."""
+        """Make all changes visible at once, after compacting the tables with many small files."""
+        scattered = [name for name in self if len(self._small(name)) > MAX_SMALL_FILES]
+        if scattered:
+            concurrently(self.store.spark, *(partial(self._compact, name) for name in scattered))
         tables = {
             name: {"schema": table.schema.jsonValue(), "files": table.files}
             for name, table in self._tables.items()
         }
+        small = {file: self._small_files[file] for name in self for file in self._small(name)}
+        manifest = {"tables": tables, "progress": self.progress, "small_files": small}
         version = self.version + 1
         try:
-            manifest = json.dumps({"tables": tables, "progress": self.progress})
-            self.store._manifest(version).write_once(manifest)
+            self.store._manifest(version).write_once(json.dumps(manifest))
         except FileExistsError as error:
             raise PublishConflict(f"{self.store.root} already has version {version}") from error
-        return Snapshot(self.store, version, dict(self._tables), dict(self.progress))
+        return Snapshot(self.store, version, dict(self._tables), dict(self.progress), small)
+
+    def _small(self, name: str) -> list[str]:
+        return [file for file in self.files(name) if file in self._small_files]
+
+    def _compact(self, name: str) -> None:
+        files = self._small(name)
+        n_large = sum(map(self._small_files.get, files)) // (4 * SMALL_FILE_BYTES) + 1
+        self._rewrite(name, files, lambda rows: rows.coalesce(n_large))
 
-    def _files_with(self, name: str, pick: Change) -> list[str]:
+    def _files_with(self, name: str, pick: Change, among: DataFrame | None = None) -> list[str]:
         """Those of a table's files from which ``pick`` keeps a row."""
         if not (files := self.files(name)):
             return []
-        located = self._scan(name, files).withColumn("_file", F.col("_metadata.file_name"))
+        located = self.with_file_names(name) if among is None else among
         # At most one row for each file that the manifest lists anyway.
         found = {unquote(file) for (file,) in pick(located).select("_file").distinct().collect()}
         return [file for file in files if basename(file) in found]
@@ -245,8 +271,10 @@ class Draft(Snapshot):
         return f"{parent}/{self.version + 1:010d}-{uuid4().hex}"
 
     def _parquet_files(self, folder: str) -> list[str]:
-        names = Location(self.store.spark, f"{self.store.root}/{folder}").children()
-        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+        sizes = Location(self.store.spark, f"{self.store.root}/{folder}").sizes()
+        files = {f"{folder}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
+        self._small_files |= {file: size for file, size in files.items() if size < SMALL_FILE_BYTES}
+        return sorted(files)
 
     def _record(self, name: str, table: _Table) -> None:
         self._tables[name] = table

@@ -42,6 +42,7 @@ def _tickets(keyed: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would keep an arbitrary one of a micro-batch's copies, and would send all
     copies of a hot key to one task. An aggregate leaves one row per key and task to shuffle.
+    Micro-batches are told apart by their time, so the clock must move on between two of them.
     """
     return (
         keyed.where(F.isnotnull("business_key"))

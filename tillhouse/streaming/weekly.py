@@ -3,7 +3,9 @@
 State holds each transaction's posting: its first week, and its latest status and total. A
 micro-batch adds the postings that it changed to the stored weeks and takes their earlier versions
 back. For a transaction that had come only once, the earlier version is in the state too. Only the
-few that came repeatedly are also written to a table, where the next correction finds them.
+few that came repeatedly also have their latest version in a table, for the next correction.
+
+Micro-batches are told apart by their time, so the clock must move on between two of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,6 @@ from tillhouse.functions.sales import is_completed, known_total
 from tillhouse.functions.times import parse_time, week_start
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.records import sales_of
-from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Draft, TableStore
 from tillhouse.streaming.sink import LARGE_STATE, publish_stream
@@ -46,16 +47,14 @@ def start_weekly_revenue(
 
     def post(draft: Draft, batch: DataFrame) -> None:
         changed = materialize(batch, "transactions", reader=store.spark)
+        resent = _resent(changed)
+        versions = draft.merge(RESENT, resent.select("transaction_id"), lambda stored: resent)
         parts = (
             draft[WEEKLY_REVENUE].select("week_start", F.inline("by_magnitude")),
             _booked(changed, "posting", 1),
-            _booked(_with_earlier_posting(changed, draft[RESENT]), "earlier", -1),
-        )
-        concurrently(
-            store.spark,
-            lambda: draft.replace(WEEKLY_REVENUE, _sum_weeks(union_all(parts))),
-            lambda: draft.append(RESENT, _resent(changed)),
+            _booked(_with_earlier_posting(changed, versions.before), "earlier", -1),
         )
+        draft.replace(WEEKLY_REVENUE, _sum_weeks(union_all(parts)))
 
     tables = {
         WEEKLY_REVENUE: _sum_weeks(_booked(transactions, "posting", 1)).schema,
@@ -102,7 +101,7 @@ def _with_earlier_posting(changed: DataFrame, resent: DataFrame) -> DataFrame:
     """The changed transactions that the weeks hold already, with that ``earlier`` posting."""
     posted = changed.where(F.col("was_posted"))
     first = posted.selectExpr("transaction_id", "1L AS n_sent", "first AS posting")
-    versions = resent.join(posted, "transaction_id", "left_semi").unionByName(first)
+    versions = resent.unionByName(first)
     return versions.groupBy("transaction_id").agg(F.max_by("posting", "n_sent").alias("earlier"))
 
 
