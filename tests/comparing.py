@@ -23,6 +23,7 @@ WHOLE_RESULTS = {
 EXACT_COLUMNS = {
     "clean_sales_run": runs_sql.CLEANED_SALES,
     "clean_run_summary": runs_sql.CLEANING_COUNTERS,
+    "clean_run_findings": runs_sql.SALES_TO_REVIEW,
     "scheduled_clean_and_load": runs_sql.SALES_AFTER_SCHEDULED_LOAD,
     "regression_imputation": totals_sql.SALES_TO_ESTIMATE,
     "regression_holdout_error": totals_sql.MEDIAN_HOLDOUT_ERROR,

@@ -42,6 +42,6 @@ def store(spark, tmp_path) -> TableStore:
 
 @pytest.fixture(params=["tiny", "as if large"])
 def any_size(request, spark):
-    """Runs a test twice: with the short cuts for tiny tables, and with the plans for large ones."""
+    """Runs a test twice: with small tables broadcast, and with the joins of large ones."""
     with as_if_large(spark) if request.param == "as if large" else nullcontext():
         yield

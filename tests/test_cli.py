@@ -1,9 +1,11 @@
 import shlex
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import as_stored, batch_body, expense, feed, land, lists, rows, sale, table
 from tillhouse import cli
+from tillhouse.plans.cleaning import CleaningRun
 from tillhouse.sources.csv_tables import append_csv
 from tillhouse.sources.store import TableStore
 
@@ -26,7 +28,7 @@ def published(spark, tmp_path):
 
 def test_clean_load_report_and_delete(spark, run, published, tmp_path):
     run("clean --landing @landing --lists @lists --output @out --minutes 60 --now 2026-06-17T13:30")
-    run("load --input @out --lists @lists --warehouse @wh --strict")
+    run("load --input @out --lists @lists --warehouse @wh --strict --guard")
     run("track-weekly-revenue --warehouse @wh")
     run("report --audience branch --warehouse @wh --period 1W --now 2026-06-18 --output @report")
     summary = spark.read.parquet(f"{tmp_path}/report/summary.parquet")
@@ -58,6 +60,29 @@ def test_clean_without_saving_only_shows_its_findings(run, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_clean_writes_every_report_in_full(spark, run, tmp_path):
+    sales = (sale(100 + number, branch_id=f"N{number}") for number in range(70))
+    land(tmp_path / "landing", "many", batch_body(*sales))
+    run("clean --landing @landing --lists @lists --output @out")
+    [reports] = (tmp_path / "out" / "reports").iterdir()
+    assert sorted(path.stem for path in reports.iterdir()) == sorted(CleaningRun.PARTS)
+    parts = "branch_quality", "branch_scorecard", "unknown_branches"
+    sizes = [spark.read.parquet(f"{reports}/{part}.parquet").count() for part in parts]
+    assert sizes == [71, 71, 70]
+
+
+def test_retry_takes_fixes_that_name_their_rows_by_origin(spark, run, published, tmp_path):
+    land(tmp_path / "landing", "bad", batch_body(sale(4, payment_method="CARD")))
+    run("poll --landing @landing --lists @lists --warehouse @wh --processed @done")
+    fixed = {"payment_method": F.lit("POS"), "fix_seq": F.lit(1)}
+    fixes = published("wh")["quarantined_sales"].drop("broken_rules").withColumns(fixed)
+    append_csv(fixes, f"{tmp_path}/fixes.csv")
+    run("retry --warehouse @wh --sale-fixes @fixes.csv")
+    run("report --audience management --warehouse @wh --output @report")
+    summary = spark.read.parquet(f"{tmp_path}/report/summary.parquet").where("pos_revenue > 0")
+    assert rows(summary, "scope", "revenue") == [("branch", 300), ("network", 300), ("region", 300)]
+
+
 def test_poll_takes_a_cutoff(run, published):
     poll = "poll --landing @landing --lists @lists --warehouse @wh --processed @done"
     run(f"{poll} --expenses-only")

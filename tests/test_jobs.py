@@ -1,16 +1,19 @@
 import csv
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import batch_body, expense, land, lists, rows, sale, table, uuid
+from tests.building import BRANCHES, batch_body, expense, land, lists, rows, sale, table, uuid
 from tillhouse import schemas
 from tillhouse.plans import cleaning, loading, scheduled, warehouse, weekly_revenue
 from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.drills import stop_after_writing
+from tillhouse.plans.guard import ListsRefused
 from tillhouse.sources.landing import PullWindow
+from tillhouse.sources.store import MAX_SMALL_FILES, Snapshot
 
 
 def load(store, sales, expenses=(), **options):
@@ -37,7 +40,7 @@ def landed(tmp_path):
         sale(1, order_items="ifzz(x2)", branch_name=None),
         sale(2, total_amount=None, discount_applied=0.25),
         sale(3, total_amount=None, discount_applied=None, order_subtotal=10.0),
-        sale(4, branch_id="BR-77"),
+        sale(4, branch_id="BR-77", order_items=" "),
     ]
     land(folder, "first", batch_body(*sales, expense(5), sale(6, record_type="TEST")))
     land(folder, "second", batch_body(sale(1, transaction_status="FAILED")), at="2026-06-17T14:00")
@@ -56,6 +59,10 @@ def test_a_cleaning_run_delivers_its_tables_counters_and_profiles(spark, landed,
     assert rows(run.expenses, "branch_name") == ["Brindlepot North"]
     assert run.branch_quality.first()[:4] == ("BR-01", 4, 0.5, 0.25)
     assert rows(run.duplicates, "example_ids") == [[], ["T1"]]
+    assert rows(run.findings, "transaction_id", "finding") == [("T4", "empty_completed_order")]
+    assert rows(run.unknown_branches) == [("BR-77", 1)]
+    rates = "sent_total_null_rate", "total_amount_null_rate", "branch_name_null_rate"
+    assert rows(run.branch_scorecard, *rates) == [(0.0, 0.0, 1.0), (0.5, 0.0, 0.0)]
     assert all(getattr(run, part).collect() for part in run.PARTS)
     assert "BR-77" in caplog.text and "broken.json" in caplog.text
 
@@ -155,6 +162,7 @@ def test_a_stopped_load_shows_nothing_and_a_replay_changes_nothing(store, any_si
     assert rows(store.snapshot()["wh_expenses"], "approved_by") == [None]
     second_load(store)
     assert contents(store) == after
+    assert rows(store.snapshot()["quarantined_sales"], "line_seq") == [3]
 
 
 def test_a_strict_load_keeps_a_bad_batch_whole_for_another_try(spark, store):
@@ -199,6 +207,65 @@ def test_a_scheduled_run_archives_and_loads_its_window(spark, landed, store, tmp
     assert store.snapshot()["wh_sales"].count() == 3
 
 
+def test_overlapping_polls_store_each_broken_file_and_refused_row_once(
+    spark, landed, store, tmp_path
+):
+    broken = [land(Path(landed), name, "") for name in ("broken", "x", "y", "z")]
+    for number in range(2):
+        # The refused sale's total is an estimate, which the second poll makes from other sales.
+        unknown = sale(8, total_amount=None, discount_applied=None, payment_method="CARD")
+        more = [sale(20 + at, total_amount=7.0, order_items="mystery") for at in range(9)]
+        land(Path(landed), f"more{number}", batch_body(*(more if number else [unknown])))
+        scheduled.run_scheduled(store, landed, lists(spark), str(tmp_path / "done"), PullWindow())
+    tables = store.snapshot()
+    assert rows(tables[scheduled.BROKEN_FILES], "object_key") == broken
+    assert rows(tables["quarantined_sales"], "transaction_id") == ["T4", "T8"]
+
+
+def test_a_load_scans_the_keys_of_each_growing_table_once(store, monkeypatch):
+    load(store, [sale(1), sale(2)], [expense(1), expense(2)])
+    load(store, [sale(3)], [expense(3)])
+    stored, read, whole_reads = store.snapshot(), Snapshot._read, Counter()
+
+    def counting(snapshot, name, files):
+        whole_reads[name] += name in stored and set(files) >= set(stored.files(name))
+        return read(snapshot, name, files)
+
+    monkeypatch.setattr(Snapshot, "_read", counting)
+    load(store, [sale(3, total_amount=5.0), sale(4)], [expense(3)])
+    assert [whole_reads[name] for name in ("wh_sales", "wh_sale_items", "wh_expenses")] == [1, 1, 1]
+    assert len(set(rows(store.snapshot()["wh_sale_items"], "sales_item_id"))) == 4
+
+
+def test_the_number_of_files_stays_bounded_over_many_small_loads(spark, store):
+    registry = lists(spark)["branch_registry"]
+    for number in range(20):
+        draft, sent = store.draft().ensure(schemas.WAREHOUSE), [expense(number)]
+        screened = warehouse.screen_expenses(draft, table(spark, "staged_expenses", sent), registry)
+        warehouse.load_expenses(draft, screened)
+        tables = draft.publish()
+        assert max(len(tables.files(name)) for name in tables) <= MAX_SMALL_FILES
+    assert tables["wh_expenses"].count() == 20
+
+
+def test_the_guard_names_every_offender_and_publishes_nothing(spark, store):
+    twin, long_id = ("BR-03", *BRANCHES[0][1:]), ("B" * 11, "Own name", *BRANCHES[0][2:])
+    bad_lists = lists(spark) | {
+        "branch_registry": table(spark, "branch_registry", [BRANCHES[0], twin, long_id]),
+        "menu_list": table(spark, "menu_list", enumerate(["é" * 100, "é" * 101, "é" * 101])),
+    }
+    staged = table(spark, "staged_sales", [sale()]), table(spark, "staged_expenses", [])
+    with pytest.raises(ListsRefused, match="BR-03") as refusal:
+        loading.run_load(store, bad_lists, *staged, guard=True)
+    assert [offender[1:] for offender in refusal.value.offenders] == [
+        ("B" * 11, ["branch_id"]),
+        ("BR-01", ["branch_name_repeated"]),
+        ("BR-03", ["branch_name_repeated"]),
+        ("é" * 101, ["item_name"]),
+    ]
+    assert not Path(store.root).exists()
+
+
 def test_a_scheduled_run_without_new_files_writes_nothing(spark, landed, store, tmp_path):
     window, processed = PullWindow(datetime(2027, 1, 1)), tmp_path / "processed"
     assert scheduled.run_scheduled(store, landed, lists(spark), str(processed), window) is None

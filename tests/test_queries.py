@@ -21,6 +21,8 @@ NEED_A_BATCH_FILE = {
     "clean_sales_run",
     "clean_expenses_run",
     "clean_run_summary",
+    "clean_run_branch_quality",
+    "clean_run_findings",
 }
 FEATURES = ("branch_id", "order_channel", "payment_method", "n_items")
 
@@ -100,7 +102,8 @@ def test_forest_beats_medians_given_enough_to_learn_from(results):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_sales_run", "scheduled_clean_and_load", "stream_clean_and_load"]
+    "name",
+    ["clean_sales_run", "clean_run_findings", "scheduled_clean_and_load", "stream_clean_and_load"],
 )
 def test_only_totals_without_an_exact_value_are_estimated(results, name):
     for row in [] if results.was_refused(name) else results[name]:

@@ -24,11 +24,13 @@ from tillhouse.plans import (
     weekly_revenue,
 )
 from tillhouse.plans.audit import LoadAudit
+from tillhouse.plans.retry import retry_quarantine
 from tillhouse.queries.catalog import all_queries, describe_queries
 from tillhouse.reports.dashboards import DASHBOARDS
 from tillhouse.reports.revenue import ALL_BRANCHES, CHAIN_PREFIX
 from tillhouse.reports.selection import PERIODS
 from tillhouse.session import build_session
+from tillhouse.sources.csv_tables import read_csv_by_header
 from tillhouse.sources.landing import PullWindow
 from tillhouse.sources.lists import ListFolder
 from tillhouse.sources.store import TableStore
@@ -56,6 +58,9 @@ _OPTIONS = {
     "typo-cutoff": {"type": float, "default": DEFAULT_CUTOFF, "help": "least similarity to fix"},
     "save": {"action": BooleanOptionalAction, "default": True, "help": "append to --output"},
     "strict": {"action": "store_true", "help": "roll back each batch that has a bad row"},
+    "guard": {"action": "store_true", "help": "refuse a registry or menu that does not fit"},
+    "sale-fixes": {"help": "CSV table of corrected sales, each with fix_seq and its row's place"},
+    "expense-fixes": {"help": "CSV table of corrected expenses, laid out alike"},
     "expenses-only": {"action": "store_true", "help": "load only expenses"},
     "where": {"help": "SQL condition on the sales table"},
     "statement": {"help": "a query such as 'SELECT count(*) FROM wh_sales'"},
@@ -82,7 +87,7 @@ def _command(required: str, optional: str = "") -> Callable[[Command], Command]:
 
 @_command("landing lists", "output minutes since now typo-cutoff save")
 def clean(spark: SparkSession, args: Namespace) -> None:
-    """Clean and profile batch files, and append them to the loader's CSV tables."""
+    """Clean batch files, append them to the loader's CSV tables and write the run's reports."""
     if args.save and not args.output:
         raise SystemExit("give --output, or --no-save")
     run = cleaning.run_cleaning(
@@ -93,7 +98,9 @@ def clean(spark: SparkSession, args: Namespace) -> None:
         args.typo_cutoff,
         args.output if args.save else None,
     )
-    _deliver({part: getattr(run, part) for part in run.PARTS})
+    if args.save:
+        run.save_reports(f"{args.output}/{cleaning.REPORTS}/{run.pulled_at:%Y%m%dT%H%M%S.%fZ}")
+    _deliver({part: getattr(run, part) for part in (["counters"] if args.save else run.PARTS)})
 
 
 @_command("feed lists output")
@@ -130,11 +137,22 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     _deliver(results, args.output)
 
 
-@_command("input warehouse", "lists strict")
+@_command("input warehouse", "lists strict guard")
 def load(spark: SparkSession, args: Namespace) -> None:
     """Validate cleaned CSV tables and upsert them into the warehouse, as one unit."""
-    lists = ListFolder(spark, args.lists or args.input)
-    loading.load_folder(TableStore(spark, args.warehouse), args.input, lists, args.strict)
+    store, lists = TableStore(spark, args.warehouse), ListFolder(spark, args.lists or args.input)
+    loading.load_folder(store, args.input, lists, args.strict, args.guard)
+
+
+@_command("warehouse", "sale-fixes expense-fixes lists output")
+def retry(spark: SparkSession, args: Namespace) -> None:
+    """Load quarantined rows and rolled-back batches again, with fixes or newer lists."""
+    fixes = [
+        path and read_csv_by_header(spark, path, schemas.TABLES[name], schemas.LOAD_PLACE)
+        for name, path in (("sale_fixes", args.sale_fixes), ("expense_fixes", args.expense_fixes))
+    ]
+    store, lists = TableStore(spark, args.warehouse), args.lists and ListFolder(spark, args.lists)
+    _deliver({"outcomes": retry_quarantine(store, *fixes, lists)}, args.output)
 
 
 @_command("landing lists warehouse processed", "minutes since now expenses-only")
@@ -166,7 +184,7 @@ def track_weekly_revenue(spark: SparkSession, args: Namespace) -> None:
 
 @_command("audience warehouse", "branch period now chain-prefix output")
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Show or write the tables of the branch, regional or operations dashboard."""
+    """Show or write the tables of the branch, regional, operations or management dashboard."""
     tables = TableStore(spark, args.warehouse).snapshot()
     kind = DASHBOARDS[args.audience]
     dashboard = kind(tables, _now(args), args.period, args.branch, args.chain_prefix)

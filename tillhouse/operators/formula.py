@@ -34,18 +34,21 @@ def validate_formula(sales: DataFrame, tolerance: float = CENT) -> DataFrame:
 
 
 def formula_mismatches(sales: DataFrame, position: str, tolerance: float = CENT) -> DataFrame:
-    """The sales that break the formula, with the first few by ``position`` marked as examples."""
-    mismatches = sales.where(~fits(formula_total(), tolerance))
-    examples = mismatches.select(position).orderBy(position).limit(SHOWN_MISMATCHES)
+    """The money fields of the sales that break the formula, by their ``position``."""
+    mismatches = mismatching_sales(sales, F.col(position), tolerance)
     return mismatches.select(
-        position,
-        "transaction_id",
-        *MONEY_FIELDS,
-        formula_total().alias("predicted_total"),
-        (F.col(position) <= examples.agg(F.max(position)).scalar()).alias("is_example"),
+        position, "transaction_id", *MONEY_FIELDS, "predicted_total", "is_example"
     )
 
 
+def mismatching_sales(sales: DataFrame, position: Column, tolerance: float = CENT) -> DataFrame:
+    """The sales that break the formula, with the first few by ``position`` marked as examples."""
+    mismatches = sales.where(~fits(formula_total(), tolerance))
+    examples = mismatches.select(position.alias("at")).orderBy("at").limit(SHOWN_MISMATCHES)
+    is_example = position <= examples.agg(F.max("at")).scalar()
+    return mismatches.withColumns({"predicted_total": formula_total(), "is_example": is_example})
+
+
 def discount_readings(sales: DataFrame) -> DataFrame:
     """Complete discounted sales, with their total if the discount is a rate and if an amount."""
     subtracted = F.col("order_subtotal") - F.col("discount_applied")

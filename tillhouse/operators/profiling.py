@@ -119,10 +119,17 @@ def duplicate_summary(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def duplicate_check(rows: DataFrame, id_column: str) -> DataFrame:
+    """The ``duplicate_summary``, and whether the id column is ``present`` at all."""
+    present = id_column in rows.columns
+    with_id = rows if present else rows.withColumn(id_column, F.lit(None).cast("string"))
+    return duplicate_summary(with_id, id_column).withColumn("present", F.lit(present))
+
+
 def branch_quality(records: DataFrame, flagged: Sequence[str] = FLAGGED_BRANCHES) -> DataFrame:
-    """Per branch with a sale: how often its sales were sent without total, name or membership.
+    """Per branch with a sale: how often its sales lack their total, name or membership.
 
-    ``records`` holds both kinds as sent; after repair and imputation every branch looks perfect.
+    ``records`` holds both kinds. To judge a branch's record keeping they must be as sent.
     """
 
     def null_rate(field: str) -> Column:

@@ -5,21 +5,23 @@ imputed and the imputed totals checked, in this order. No record is dropped on t
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.columns import holds
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.sales import ALGEBRAIC, is_estimated
+from tillhouse.functions.sales import ALGEBRAIC, exact_total, is_estimated
 from tillhouse.operators import formula, imputation, plausibility, profiling
 from tillhouse.operators.branches import repair_branches
-from tillhouse.operators.combine import side_by_side
+from tillhouse.operators.combine import labelled, side_by_side
 from tillhouse.operators.estimators import Estimator, fit_estimator
+from tillhouse.operators.plausibility import SubtotalFence
 from tillhouse.operators.records import expenses_of, sales_and_expenses_of, sales_of
 from tillhouse.operators.spelling import DEFAULT_CUTOFF, Menu, correct_orders
 from tillhouse.session import concurrently
@@ -38,7 +40,9 @@ log = logging.getLogger(__name__)
 
 SALES_CSV = "sales.csv"
 EXPENSES_CSV = "expenses.csv"
-LOGGED_BRANCH_IDS = 20
+REPORTS = "reports"
+EMPTY_ORDER = "empty_completed_order"
+FORMULA_MISMATCH = "formula_mismatch"
 
 
 def clean_sales(
@@ -56,7 +60,7 @@ def clean_sales(
     repaired = repair_branches(sales_of(records), lists["branch_registry"]).drop("resolved")
     corrected = correct_orders(repaired, Menu.of(lists["menu_list"]), cutoff)
     sales = materialize(imputation.impute_algebraic(corrected), "sales")
-    return imputation.complete_and_check(sales, fit, storable)
+    return materialize(imputation.complete_and_check(sales, fit, storable), "cleaned")
 
 
 def clean_expenses(records: DataFrame, lists: Tables) -> DataFrame:
@@ -64,13 +68,17 @@ def clean_expenses(records: DataFrame, lists: Tables) -> DataFrame:
     return repair_branches(expenses_of(records), lists["branch_registry"]).drop("resolved")
 
 
+def unknown_branches(records: DataFrame, lists: Tables) -> DataFrame:
+    """Each branch id that the registry lacks, a new branch or a garbled id, with ``n_records``."""
+    per_branch = sales_and_expenses_of(records).groupBy("branch_id")
+    counts = per_branch.agg(F.count("*").alias("n_records"))
+    return counts.join(lists["branch_registry"], "branch_id", "left_anti")
+
+
 def warn_of_unknown_branches(records: DataFrame, lists: Tables) -> None:
-    """Log the commonest branch ids that the registry lacks: new branches, or garbled ids."""
-    counts = sales_and_expenses_of(records).groupBy("branch_id").count()
-    unknown = counts.join(lists["branch_registry"], "branch_id", "left_anti")
-    commonest = unknown.orderBy(F.desc("count"), "branch_id").take(LOGGED_BRANCH_IDS)
-    if commonest:
-        log.warning("records per branch id that the registry lacks: %s", dict(commonest))
+    """Log every branch id that the registry lacks."""
+    for branch_id, n_records in unknown_branches(records, lists).toLocalIterator():
+        log.warning("the registry lacks the branch id %r of %d records", branch_id, n_records)
 
 
 def clean_records(records: DataFrame, lists: Tables, **options) -> tuple[DataFrame, DataFrame]:
@@ -101,21 +109,34 @@ class CleaningRun:
     sales: DataFrame
     expenses: DataFrame
     pulled_at: datetime
+    lists: Tables
 
     PARTS = (
         "counters",
         "manifest",
         "broken_files",
+        "unknown_branches",
+        "findings",
         "implausible_sales",
         "formula_check",
         "sales_profile",
         "expense_profile",
         "branch_quality",
         "flagged_comparison",
+        "branch_scorecard",
+        "cleaned_flagged_comparison",
         "plausibility",
         "duplicates",
     )
 
+    def save_reports(self, folder: str, parts: Sequence[str] = PARTS) -> None:
+        """Write the named parts in full, each as the new Parquet table ``NAME.parquet``."""
+
+        def write(part: str) -> None:
+            getattr(self, part).write.parquet(f"{folder}/{part}.parquet")
+
+        concurrently(self.sales.sparkSession, *(partial(write, part) for part in parts))
+
     @cached_property
     def counters(self) -> DataFrame:
         """One row that says how much was read, corrected, imputed and doubted."""
@@ -127,9 +148,7 @@ class CleaningRun:
         sales = self.sales.agg(
             F.count("*").alias("n_sales"),
             self.expenses.agg(F.count("*")).scalar().alias("n_expenses"),
-            F.count_if("order_items_typo_fixed").alias("n_typo_fixed"),
-            F.count_if(F.col("imputation_method") == ALGEBRAIC).alias("n_algebraic"),
-            F.count_if(is_estimated()).alias("n_estimated"),
+            *_mending_counts(),
         )
         check = self.formula_check.selectExpr(
             "n_checked AS n_formula_checked", "match_rate AS formula_match_rate"
@@ -146,6 +165,38 @@ class CleaningRun:
     def broken_files(self) -> DataFrame:
         return broken_files(self.batches)
 
+    @cached_property
+    def unknown_branches(self) -> DataFrame:
+        return unknown_branches(self.records, self.lists)
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        """One row for each sale and reason to review it. Only values as sent are judged."""
+        sales, place = self.sales, F.struct("object_key", "record_pos")
+        mismatches = formula.mismatching_sales(sales.where(~imputation.is_imputed()), place)
+        anomalies = plausibility.subtotal_anomalies(sales, self._fence)
+        empty = sales.where(plausibility.is_empty_completed_order())
+        return (
+            labelled(mismatches, reason=FORMULA_MISMATCH)
+            .unionByName(anomalies, allowMissingColumns=True)
+            .unionByName(labelled(empty, reason=EMPTY_ORDER), allowMissingColumns=True)
+            .select(
+                "object_key",
+                "record_pos",
+                F.col("reason").alias("finding"),
+                "transaction_id",
+                "branch_id",
+                "order_subtotal",
+                "discount_applied",
+                exact_total().alias("exact_total"),
+                "total_amount",
+                "imputation_method",
+                "predicted_total",
+                "upper_fence",
+                holds("is_example").alias("is_example"),
+            )
+        )
+
     @cached_property
     def implausible_sales(self) -> DataFrame:
         """The sales whose imputed total someone should look at."""
@@ -173,15 +224,50 @@ class CleaningRun:
     def flagged_comparison(self) -> DataFrame:
         return profiling.compare_flagged(profiling.branch_quality(self.records))
 
+    @cached_property
+    def branch_scorecard(self) -> DataFrame:
+        """Per branch: what was missing as sent, what cleaning mended and what is missing still."""
+        sent = profiling.branch_quality(self.records).selectExpr(
+            "branch_id",
+            "total_amount_null_rate AS sent_total_null_rate",
+            "branch_name_null_rate AS sent_name_null_rate",
+        )
+        mended = self.sales.groupBy("branch_id").agg(*_mending_counts())
+        return (
+            self._cleaned_quality.join(sent, "branch_id")
+            .join(mended, "branch_id")
+            .select(
+                "branch_id",
+                "is_flagged_branch",
+                "n_sales_records",
+                "n_expense_records",
+                *sent.columns[1:],
+                *profiling.NULL_RATES,
+                *mended.columns[1:],
+            )
+        )
+
+    @cached_property
+    def cleaned_flagged_comparison(self) -> DataFrame:
+        return profiling.compare_flagged(self._cleaned_quality)
+
     @cached_property
     def plausibility(self) -> DataFrame:
-        fence = plausibility.SubtotalFence.exact(self.sales)
-        return plausibility.plausibility_summary(self.sales, fence)
+        return plausibility.plausibility_summary(self.sales, self._fence)
 
     @cached_property
     def duplicates(self) -> DataFrame:
-        of_sales = profiling.duplicate_summary(self.sales, "transaction_id")
-        return of_sales.unionByName(profiling.duplicate_summary(self.expenses, "record_id"))
+        of_sales = profiling.duplicate_check(self.sales, "transaction_id")
+        return of_sales.unionByName(profiling.duplicate_check(self.expenses, "record_id"))
+
+    @cached_property
+    def _fence(self) -> SubtotalFence:
+        return SubtotalFence.exact(self.sales)
+
+    @cached_property
+    def _cleaned_quality(self) -> DataFrame:
+        cleaned = self.sales.unionByName(self.expenses, allowMissingColumns=True)
+        return profiling.branch_quality(cleaned)
 
 
 def run_cleaning(
@@ -204,7 +290,15 @@ def run_cleaning(
         concurrently(
             spark, lambda: save_sales(sales, output), lambda: save_expenses(expenses, output)
         )
-    return CleaningRun(batches, records, sales, expenses, pulled_at)
+    return CleaningRun(batches, records, sales, expenses, pulled_at, lists)
+
+
+def _mending_counts() -> list[Column]:
+    return [
+        F.count_if("order_items_typo_fixed").alias("n_typo_fixed"),
+        F.count_if(F.col("imputation_method") == ALGEBRAIC).alias("n_algebraic"),
+        F.count_if(is_estimated()).alias("n_estimated"),
+    ]
 
 
 def _emptiest_first(profile: DataFrame) -> DataFrame:

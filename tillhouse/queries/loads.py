@@ -10,19 +10,21 @@ from tillhouse import schemas
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sales import is_failed
 from tillhouse.functions.times import time_literal
-from tillhouse.operators.combine import labelled, union_all
+from tillhouse.operators.combine import labelled, look_up, union_all
+from tillhouse.operators.records import is_expense, is_sale
 from tillhouse.operators.upsert import highest_id, overwrite_by_key
 from tillhouse.plans import loading, warehouse, weekly_revenue
 from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.cleaning import EXPENSES_CSV, SALES_CSV
 from tillhouse.plans.drills import stop_after_writing
+from tillhouse.plans.retry import retry_quarantine
 from tillhouse.queries.inputs import warehouse_copy
 from tillhouse.reports.extracts import control_figures
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_tables import append_csv
 from tillhouse.sources.lists import ListFolder
-from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import DataFolder
+from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.tables import DataFolder, Tables
 
 RETENTION_START = datetime(2026, 4, 1)
 
@@ -197,6 +199,42 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the clerks' fixes make of each row that a load refused, by rows and by batches."""
+    data = DataFolder(spark, data_dir)
+
+    def load_and_retry(mode: str) -> DataFrame:
+        store, staged = warehouse_copy(data), (data["staged_sales"], data["staged_expenses"])
+        loading.run_load(store, data, *staged, strict=mode == "batches")
+        outcomes = retry_quarantine(store, data["sale_fixes"], data["expense_fixes"])
+        return labelled(_with_stored_values(outcomes, store.snapshot()), load_mode=mode)
+
+    modes = (partial(load_and_retry, mode) for mode in ("rows", "batches"))
+    return union_all(concurrently(spark, *modes))
+
+
+def _with_stored_values(outcomes: DataFrame, stored: Tables) -> DataFrame:
+    """Add what the warehouse holds under each retried row's business key."""
+    units = stored["wh_sale_items"].groupBy("record_id").agg(F.sum("quantity").alias("units"))
+    sales = stored["wh_sales"].join(units, "record_id", "left")
+    sales = sales.select(
+        "transaction_id", "batch_id", "total_amount", "transaction_status", "units"
+    )
+    expenses = stored["wh_expenses"].selectExpr(
+        "record_id", "batch_id", "amount", "approval_status", "bigint(NULL)"
+    )
+    names = "stored_batch_id", "stored_amount", "stored_status", "stored_quantity"
+
+    def filled(rows: DataFrame, records: DataFrame) -> DataFrame:
+        keys, records = rows.groupBy("business_key").count(), records.toDF("business_key", *names)
+        values = materialize(keys.join(records, "business_key"), "stored-values")
+        found = look_up(rows, values, "business_key", "count")
+        return found.select("record_type", "line_seq", "outcome", *names)
+
+    of_sales = filled(outcomes.where(is_sale()), sales)
+    return of_sales.unionByName(filled(outcomes.where(is_expense()), expenses))
+
+
 def _handover(data: DataFolder) -> str:
     """A new folder with the lists and the staged tables as the CSV files that the loader reads."""
     lists = ListFolder(data.spark, scratch_path(data.spark, "handover"))

@@ -301,3 +301,79 @@ FROM (
         FROM (UNPIVOT branch_registry ON COLUMNS(* EXCLUDE address))
         WHERE length(value) > if(name = 'branch_id', 10, 100))
 GROUP BY ALL"""
+
+
+def _retry(mode: str) -> str:
+    """A load, and then a second one in which the tables' names stand for the first one's result."""
+    unit = "sale || ' ' || line_seq" if mode == "rows" else "coalesce(batch_id, '')"
+    money = without_nan("order_subtotal", "discount_applied", "total_amount")
+
+    def mended(staged: str, fixes: str, kind: str) -> str:
+        return f"""(
+            SELECT DISTINCT ON (line_seq) * EXCLUDE fix_seq
+            FROM (FROM {staged} UNION ALL BY NAME
+                  FROM {fixes} WHERE line_seq IN (SELECT line_seq FROM held WHERE {kind}))
+            ORDER BY fix_seq DESC NULLS LAST)"""
+
+    def loaded(result: str, sales: str, expenses: str, lines: str, stored: str = "") -> str:
+        return f"""MATERIALIZED (
+            WITH {stored}
+            sent_sales AS (FROM {sales} SEMI JOIN (FROM {lines} WHERE sale) USING (line_seq)),
+            sent_expenses AS (
+                FROM {expenses} SEMI JOIN (FROM {lines} WHERE NOT sale) USING (line_seq)),
+            {SALES_LOAD}, {EXPENSES_LOAD}, {ITEMS_LOAD}
+            {result})"""
+
+    bad = """SELECT true AS sale, line_seq FROM bad_sales
+             UNION SELECT false, line_seq FROM bad_expenses"""
+    first = "given_sales", "given_expenses"
+    second = "mended_sales", "mended_expenses"
+    between = """wh_sales AS (FROM first_sales), wh_sale_items AS (FROM first_items),
+                 wh_expenses AS (FROM first_expenses),"""
+    in_stored_order = "FROM (FROM wh_sales LIMIT 0) UNION ALL BY NAME FROM sales_after"
+    return f"""(
+    WITH {MENU_LOAD.replace(" AS (", " AS MATERIALIZED (", 1)},
+    given_sales AS (SELECT {money} FROM staged_sales),
+    given_expenses AS (SELECT {without_nan("amount")} FROM staged_expenses),
+    lines AS MATERIALIZED (
+        SELECT sale, line_seq, id, {unit} AS unit
+        FROM (SELECT true AS sale, line_seq, batch_id, transaction_id AS id FROM staged_sales
+              UNION ALL SELECT false, line_seq, batch_id, lower(record_id) FROM staged_expenses)),
+    first_bad AS {loaded(bad, *first, "lines")},
+    held AS (FROM lines WHERE unit IN (SELECT unit FROM lines NATURAL JOIN first_bad)),
+    applied AS (FROM lines EXCEPT FROM held),
+    first_sales AS {loaded(in_stored_order, *first, "applied")},
+    first_items AS {loaded("SELECT *, 0 AS sales_item_id FROM items_after", *first, "applied")},
+    first_expenses AS {loaded("FROM expenses_after", *first, "applied")},
+    mended_sales AS (SELECT {money} FROM {mended("staged_sales", "sale_fixes", "sale")}),
+    mended_expenses AS (
+        SELECT {without_nan("amount")}
+        FROM {mended("staged_expenses", "expense_fixes", "NOT sale")}),
+    second_bad AS {loaded(bad, *second, "lines", between)},
+    outcomes AS MATERIALIZED (
+        SELECT sale, line_seq, keys.id,
+               CASE WHEN unit IN (SELECT unit FROM held NATURAL JOIN second_bad) THEN 'refused'
+                    WHEN line_seq < latest THEN 'superseded' ELSE 'loaded' END AS outcome
+        FROM held JOIN (
+            SELECT true AS sale, line_seq, transaction_id AS id FROM mended_sales
+            UNION ALL SELECT false, line_seq, lower(record_id) FROM mended_expenses
+        ) keys USING (sale, line_seq)
+        LEFT JOIN (SELECT sale AS kind, id, max(line_seq) AS latest FROM applied GROUP BY ALL) a
+            ON kind = sale AND a.id = keys.id),
+    released AS (FROM outcomes WHERE outcome = 'loaded'),
+    last_sales AS {loaded("FROM sales_after", *second, "released", between)},
+    last_items AS {loaded("FROM items_after", *second, "released", between)},
+    last_expenses AS {loaded("FROM expenses_after", *second, "released", between)}
+    SELECT '{mode}' AS load_mode, if(sale, 'SALE', 'EXPENSE') AS record_type, line_seq, outcome,
+           stored_batch_id, stored_amount, stored_status, stored_quantity
+    FROM outcomes LEFT JOIN (
+        SELECT true, transaction_id, batch_id, total_amount, transaction_status,
+               (SELECT sum(quantity)::BIGINT FROM last_items i WHERE i.record_id = s.record_id)
+        FROM last_sales s
+        UNION ALL
+        SELECT false, record_id, batch_id, amount, approval_status, NULL FROM last_expenses
+    ) kept(sale, id, stored_batch_id, stored_amount, stored_status, stored_quantity)
+    USING (sale, id))"""
+
+
+QUARANTINE_RETRY = f"{_retry('rows')} UNION ALL {_retry('batches')}"

@@ -25,6 +25,11 @@ def operations_report(spark: SparkSession, data_dir: str, now: datetime = REPORT
     return dashboards.OperationsReport(DataFolder(spark, data_dir), now).summary
 
 
+def period_dashboard(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """Profit, discount usage and split revenue of each branch, region and the network by period."""
+    return dashboards.PeriodReport(DataFolder(spark, data_dir), now).summary
+
+
 def period_payment_shares(
     spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
 ) -> DataFrame:

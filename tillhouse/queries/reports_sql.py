@@ -296,3 +296,30 @@ FROM (
     FROM wh_sale_items JOIN wh_sales USING (record_id) JOIN wh_menu_items USING (menu_item_id)
     WHERE transaction_status = 'COMPLETED')
 GROUP BY heading, item_name QUALIFY item_rank <= 8"""
+
+_SPLIT_REVENUE = ", ".join(
+    f"coalesce(sum(earned) FILTER ({column} = '{value}'), 0) AS {value.lower()}_revenue"
+    for column, values in (
+        ("payment_method", ("CASH", "POS", "TRANSFER")),
+        ("order_channel", ("IN_STORE", "ONLINE", "PHONE")),
+    )
+    for value in values
+)
+
+PERIOD_DASHBOARD = f"""
+WITH {_REPORTED},
+scopes AS (
+    SELECT 'branch' AS scope, branch_name AS scope_name, branch_id FROM wh_branches
+    UNION ALL SELECT 'region', region, branch_id FROM wh_branches WHERE region IS NOT NULL
+    UNION ALL SELECT 'network', 'All branches', branch_id FROM wh_branches
+    UNION ALL SELECT 'network', 'All branches', NULL),
+facts AS (
+    FROM in_period UNION ALL BY NAME
+    SELECT period, branch_id, amount FROM wh_expenses JOIN periods ON expense_date >= since::DATE)
+SELECT period, scope, scope_name, count(transaction_id) AS transactions,
+       coalesce(sum(earned), 0) AS revenue, {_SPLIT_REVENUE},
+       coalesce(sum(earned) FILTER (total_amount_imputed), 0) AS imputed_revenue,
+       coalesce(sum(amount), 0) AS expenses, revenue - expenses AS profit,
+       count(*) FILTER (discount_applied > 0) / nullif(transactions, 0) AS discount_usage_rate
+FROM (SELECT *, unnest((SELECT list(period) FROM periods)) AS period FROM scopes)
+LEFT JOIN facts USING (period, branch_id) GROUP BY period, scope, scope_name"""

@@ -75,6 +75,16 @@ def clean_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.run_cleaning(spark, landed_files(data), data).counters
 
 
+def clean_run_branch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all batch files and return each branch's scorecard, as the run wrote it."""
+    return _saved_report(spark, data_dir, "branch_scorecard", "cleaned_flagged_comparison")
+
+
+def clean_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all batch files and return the sales to review, as the run wrote them."""
+    return _saved_report(spark, data_dir, "findings", "duplicates")
+
+
 def scheduled_clean_and_load(
     spark: SparkSession, data_dir: str, since: datetime = LAST_LOAD
 ) -> DataFrame:
@@ -114,3 +124,10 @@ def scheduled_overlapping_runs(
             stop_after_writing(store, "wh_expenses", poll)
         poll(store)
     return store.snapshot()["wh_expenses"]
+
+
+def _saved_report(spark: SparkSession, data_dir: str, part: str, companion: str) -> DataFrame:
+    data, folder = DataFolder(spark, data_dir), scratch_path(spark, "reports")
+    run = cleaning.run_cleaning(spark, landed_files(data), data)
+    run.save_reports(folder, [part, companion, "broken_files"])
+    return spark.read.schema(getattr(run, part).schema).parquet(f"{folder}/{part}.parquet")

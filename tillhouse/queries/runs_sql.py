@@ -1,7 +1,7 @@
 """The results of ``runs`` in DuckDB SQL, without the columns that depend on learned estimates."""
 
 from tillhouse.queries.loads_sql import EXPENSES_LOAD, ITEMS_LOAD, MENU_LOAD, SALES_LOAD
-from tillhouse.queries.shared_sql import LANDED_FEED, SALES, SPELLING
+from tillhouse.queries.shared_sql import FENCE, LANDED_FEED, SALES, SPELLING, half_even, trimmed
 
 CLEANED_ORDERS = f"{LANDED_FEED}, {SALES}, {SPELLING}"
 EXACT_TOTAL = """
@@ -44,6 +44,46 @@ SELECT (SELECT count(*) FROM parsed_files) AS n_files,
        coalesce(avg((abs(predicted - total_amount) <= 0.01)::INT), 0) AS formula_match_rate
 FROM orders"""
 
+
+def _share(condition: str) -> str:
+    return half_even(f"count(*) FILTER ({condition})", "count(*)", 4)
+
+
+CLEAN_RUN_BRANCH_QUALITY = f"""
+WITH {CLEANED_ORDERS}
+SELECT branch_id, branch_id IN ('BR-06', 'BR-07', 'BR-15', 'BR-16', 'BR-17') AS is_flagged_branch,
+       count(*) AS n_sales_records,
+       (SELECT count(*) FROM feed WHERE record_type = 'EXPENSE' AND branch_id = orders.branch_id)
+           AS n_expense_records,
+       {_share("total_amount IS NULL")} AS sent_total_null_rate,
+       {_share("branch_name IS NULL")} AS sent_name_null_rate,
+       (SELECT count(known) = 0 FROM sales)::DOUBLE AS total_amount_null_rate,
+       (branch_id NOT IN (SELECT branch_id FROM branch_registry))::DOUBLE AS branch_name_null_rate,
+       {_share("membership_id IS NULL")} AS membership_null_rate,
+       count(*) FILTER (order_items_typo_fixed) AS n_typo_fixed,
+       count(known) - count(total_amount) AS n_algebraic, count(*) - count(known) AS n_estimated
+FROM orders WHERE branch_id IS NOT NULL GROUP BY branch_id"""
+
+SALES_TO_REVIEW = f"""
+WITH {LANDED_FEED}, {SALES}, {FENCE},
+found AS (
+    SELECT *, unnest([
+        if(abs(predicted - total_amount) > 0.01, 'formula_mismatch', NULL),
+        CASE WHEN order_subtotal <= 0 THEN 'non_positive'
+             WHEN order_subtotal > (SELECT upper FROM fence) THEN 'implausibly_large' END,
+        if(transaction_status = 'COMPLETED' AND coalesce({trimmed("order_items")}, '') = '',
+           'empty_completed_order', NULL)]) AS finding
+    FROM sales)
+SELECT object_key, record_pos, finding, transaction_id, branch_id, order_subtotal, discount_applied,
+       known AS exact_total, if(finding = 'formula_mismatch', predicted, NULL) AS predicted_total,
+       if(finding IN ('non_positive', 'implausibly_large'),
+          (SELECT {half_even("round(upper * 1e8)", "100000000", 2)} FROM fence), NULL)
+           AS upper_fence,
+       finding = 'formula_mismatch'
+           AND row_number() OVER (PARTITION BY finding ORDER BY object_key, record_pos) <= 10
+           AS is_example
+FROM found WHERE finding IS NOT NULL"""
+
 SALES_AFTER_SCHEDULED_LOAD = f"""
 WITH {CLEANED_ORDERS}, {sent_since("2026-06-17 15:51:00")}, {SALES_LOAD}, {MENU_LOAD}, {ITEMS_LOAD}
 SELECT transaction_id, record_id, branch_id, transaction_status, payment_method, order_subtotal,

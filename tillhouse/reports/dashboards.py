@@ -1,13 +1,14 @@
-"""The tables behind the three dashboards. Each part is computed only if it is asked for."""
+"""The tables behind the dashboards. Each part is computed only if it is asked for."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import percentage, ratio, rounded_ratio
-from tillhouse.functions.sales import is_completed, is_failed, revenue, visit_seconds
+from tillhouse.functions.numbers import percentage, ratio, rounded_ratio, sum_or_zero
+from tillhouse.functions.sales import is_completed, is_discounted, is_failed, revenue, visit_seconds
 from tillhouse.operators.ranking import (
     category_shares,
     label_of_highest,
@@ -254,7 +255,64 @@ class OperationsReport(Dashboard):
         return branches.withColumns({side: F.when(earns, F.col(side)) for side in sides})
 
 
-DASHBOARDS = {"branch": BranchReport, "regional": RegionalReport, "operations": OperationsReport}
+class PeriodReport(Dashboard):
+    """For management: profit, discounts, and revenue by payment and channel, at three scopes.
+
+    Without a ``branch`` it has each branch, each region and the network; with one, only that.
+    """
+
+    PARTS = ("summary",)
+
+    # Each part of the revenue, and the sales that it comes from.
+    _SPLITS = {
+        "cash_revenue": "payment_method = 'CASH'",
+        "pos_revenue": "payment_method = 'POS'",
+        "transfer_revenue": "payment_method = 'TRANSFER'",
+        "in_store_revenue": "order_channel = 'IN_STORE'",
+        "online_revenue": "order_channel = 'ONLINE'",
+        "phone_revenue": "order_channel = 'PHONE'",
+        "imputed_revenue": "total_amount_imputed",
+    }
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        selection = self.selection
+        earned = {"revenue": revenue()} | {
+            name: sum_or_zero("total_amount", is_completed() & F.expr(condition))
+            for name, condition in self._SPLITS.items()
+        }
+        trade = selection.per_branch(
+            transactions=F.count("*"), discounted=F.count_if(is_discounted()), **earned
+        )
+        spending = selection.spent_per_branch(expenses=F.sum("amount"))
+        branches = selection.branches.withColumn("period", F.explode(F.lit(selection.periods)))
+        branches = branches.join(trade, _ROW, "left").join(spending, _ROW, "left").fillna(0)
+        scopes = self._under_scopes(branches).groupBy("period", "scope", "scope_name")
+        return scopes.agg(
+            sum_or_zero("transactions").alias("transactions"),
+            *(money(sum_or_zero(name)).alias(name) for name in (*earned, "expenses")),
+            money(sum_or_zero("revenue") - sum_or_zero("expenses")).alias("profit"),
+            ratio(F.sum("discounted"), F.sum("transactions")).alias("discount_usage_rate"),
+        )
+
+    def _under_scopes(self, branches: DataFrame) -> DataFrame:
+        """Each branch's figures once for every scope that they count in."""
+        if self.selection.branch not in (None, ALL_BRANCHES):
+            return branches.selectExpr("*", "'branch' AS scope", "branch_name AS scope_name")
+        names = f"'branch', branch_name, 'region', region, 'network', '{ALL_BRANCHES}'"
+        scoped = branches.selectExpr("*", f"stack(3, {names}) AS (scope, scope_name)")
+        # The network has its rows even without a branch.
+        network = replace(self.selection, branch=ALL_BRANCHES).rows()
+        network = network.selectExpr("period", "'network' AS scope", "branch_name AS scope_name")
+        return scoped.dropna(subset=["scope_name"]).unionByName(network, allowMissingColumns=True)
+
+
+DASHBOARDS = {
+    "branch": BranchReport,
+    "regional": RegionalReport,
+    "operations": OperationsReport,
+    "management": PeriodReport,
+}
 
 
 def _earned() -> Column:

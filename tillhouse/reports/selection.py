@@ -5,7 +5,7 @@ it. Only those few sums are then repeated for the wider periods and for the whol
 on every branch and period reads the sales once, like a report on one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import cached_property
@@ -53,7 +53,7 @@ class Selection:
 
     @cached_property
     def branches(self) -> DataFrame:
-        return self._of_branch("wh_branches").select("branch_id", "branch_name")
+        return self._of_branch("wh_branches").select("branch_id", "branch_name", "region")
 
     @cached_property
     def expenses(self) -> DataFrame:
@@ -63,13 +63,13 @@ class Selection:
     @cached_property
     def sales(self) -> DataFrame:
         """The selected sales. ``narrowest`` is the place, from 1, of the first period with each."""
-        arrival = F.col("customer_arrival_time")
-        *inner, widest = (period_start(period, self.now) for period in self.periods)
-        sales = self._of_branch("wh_sales")
-        if widest:
-            sales = sales.where(arrival >= time_literal(widest))
-        missed = ((arrival < time_literal(start)).cast("int") for start in inner)
-        return sales.withColumn("narrowest", sum(missed, F.lit(1)))
+        return self._in_periods("wh_sales", F.col("customer_arrival_time"), time_literal)
+
+    @cached_property
+    def dated_expenses(self) -> DataFrame:
+        """The selected expenses from each period's first day on, with ``narrowest``."""
+        day = F.col("expense_date")
+        return self._in_periods("wh_expenses", day, lambda start: F.lit(start.date()))
 
     def rows(self) -> DataFrame:
         """Every ``period`` and ``branch_name`` to report on, with or without sales."""
@@ -100,6 +100,20 @@ class Selection:
         headed = self.under_headings(per_branch.join(self.branches, "branch_id"))
         return headed.groupBy("branch_name", *by).agg(*(F.sum(name).alias(name) for name in sums))
 
+    def spent_per_branch(self, **sums: Column) -> DataFrame:
+        """Additive measures of the ``dated_expenses`` for each period and branch that has any."""
+        return _add_up(self._by_period(self.dated_expenses, (), sums), (), sums)
+
+    def _in_periods(
+        self, name: str, moment: Column, bound: Callable[[datetime], Column]
+    ) -> DataFrame:
+        *inner, widest = (period_start(period, self.now) for period in self.periods)
+        facts = self._of_branch(name)
+        if widest:
+            facts = facts.where(moment >= bound(widest))
+        missed = ((moment < bound(start)).cast("int") for start in inner)
+        return facts.withColumn("narrowest", sum(missed, F.lit(1)))
+
     def _by_period(self, sales: DataFrame, by: Sequence[str], sums: dict[str, Column]) -> DataFrame:
         holding = F.slice(F.lit(self.periods), F.col("narrowest"), len(self.periods))
         return (
