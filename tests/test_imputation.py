@@ -8,6 +8,7 @@ from tillhouse.operators import estimators, formula, imputation
 from tillhouse.operators.estimators import ForestEstimator, MedianEstimator, fit_estimator
 from tillhouse.operators.records import sales_of
 from tillhouse.plans.training import ensure_estimator
+from tillhouse.sources.scratch import materialize
 
 UNKNOWN = {"total_amount": None, "discount_applied": None}
 
@@ -105,12 +106,13 @@ def test_the_forest_does_not_depend_on_how_its_input_is_partitioned(history, for
 def by_order_size(spark, n_sales, *totals):
     """Sales that differ in nothing but their number of entries, which decides their total."""
     size = (F.col("id") % len(totals)).cast("int")
-    return spark.range(n_sales).select(
+    sales = spark.range(n_sales).select(
         F.col("id").alias("feed_seq"),
         *(F.lit("any").alias(name) for name in estimators.CATEGORIES),
         F.repeat(F.lit("fizz,"), size + 1).alias("order_items"),
         F.lit(list(totals))[size].alias("total_amount"),
     )
+    return materialize(sales, "sales")
 
 
 def test_the_forest_learns_a_few_heavy_combinations_exactly(spark):
