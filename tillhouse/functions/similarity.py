@@ -6,7 +6,6 @@ four-letter names within reach. Spark has no such function, so small Arrow UDFs
 self-contained closures: executors do not need this package.
 """
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -17,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.functions.text import QUANTITY_SUFFIX, WHITE_SPACE
-from tillhouse.schemas import FLAG, NUMBER, TEXT, schema
+from tillhouse.schemas import NUMBER, TEXT, schema
 
 REMEMBERED_TEXTS = 100_000
 
 MATCH = schema(dish=TEXT, similarity=NUMBER)
-VERDICT = schema(written=TEXT, changed=FLAG, on_menu=FLAG, unknown_name=TEXT, similarity=NUMBER)
 
 
 def menu_scorer(menu: Sequence[str]) -> Callable[[str], np.ndarray]:
@@ -74,32 +71,6 @@ def nearest_dishes(names: Column, menu: Sequence[str]) -> Column:
     return _once_per_text(names, _matcher(menu), MATCH)
 
 
-def entry_verdicts(pieces: Column, menu: Sequence[str], cutoff: float) -> Column:
-    """For an array of the comma-separated pieces of an order, the verdict on each; null if blank.
-
-    ``written`` is the corrected entry in standard form. ``changed`` tells whether its name was
-    replaced, and ``on_menu`` whether it is a dish in the end. A name that was none as typed comes
-    lower-cased as ``unknown_name``, with its ``similarity`` to the nearest dish.
-    """
-    nearest, dishes = _matcher(menu), frozenset(menu)
-    with_quantity = re.compile(f"(.+){QUANTITY_SUFFIX}", re.DOTALL)
-
-    def judge(piece: str) -> tuple | None:
-        entry = piece.strip(WHITE_SPACE)
-        if not entry:
-            return None
-        stated = with_quantity.fullmatch(entry)
-        name = (stated[1].rstrip(WHITE_SPACE) if stated else entry).lower()
-        suffix = f"(x{int(stated[2])})" if stated and int(stated[2]) > 1 else ""
-        if name in dishes:
-            return name + suffix, False, True, None, None
-        dish, similarity = nearest(name)
-        changed = dish is not None and similarity >= cutoff
-        return (dish if changed else name) + suffix, changed, changed, name, similarity
-
-    return _once_per_text(pieces, judge, VERDICT)
-
-
 def _matcher(menu: Sequence[str]) -> Callable[[str], tuple[str | None, float]]:
     dishes, score = tuple(menu), menu_scorer(menu)
 

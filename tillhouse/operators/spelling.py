@@ -1,8 +1,8 @@
 """Correcting misspelled dishes against the menu.
 
-Orders are corrected where they lie: entries stay in an array on their sale's row, and a task scores
-each distinct entry once. No order is shuffled, so a dish or a typo that fills a third of the feed
-costs nothing extra.
+Orders are corrected where they lie: entries stay in an array on their sale's row, and only names that
+are no dish go to Python, where a task scores each distinct one once. No order is shuffled, so a
+dish or a typo that fills a third of the feed costs nothing extra.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import holds, or_blank
+from tillhouse.functions.columns import holds, named, or_blank
 from tillhouse.functions.numbers import ratio, sum_or_zero
-from tillhouse.functions.similarity import entry_verdicts, nearest_dishes, similarities
-from tillhouse.functions.text import entry_name, item_key, trim
+from tillhouse.functions.similarity import nearest_dishes, similarities
+from tillhouse.functions.text import entry_name, entry_quantity, item_key, split_entries, trim
 from tillhouse.operators.orders import order_entries
 
 # Two swapped letters in a four-letter name score exactly 75; unrelated dishes score far lower.
@@ -46,8 +46,33 @@ class Menu:
 
 
 def judge_entries(sales: DataFrame, menu: Menu, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Add ``entries``, the ``entry_verdicts`` on ``order_items``."""
-    return sales.withColumn("entries", entry_verdicts(_pieces(), menu.dishes, cutoff))
+    """Add ``entries``, an array with the verdict on each entry of ``order_items``.
+
+    ``written`` is the corrected entry in standard form. ``changed`` tells whether its name was
+    replaced, and ``on_menu`` whether it is a dish in the end. A name that was none as typed comes
+    lower-cased as ``unknown_name``, with its ``similarity`` to the nearest dish.
+    """
+
+    def parsed(entry: Column) -> Column:
+        return F.struct(*named(name=F.lower(entry_name(entry)), quantity=entry_quantity(entry)))
+
+    def verdict(entry: Column, match: Column) -> Column:
+        changed = match["dish"].isNotNull() & (match["similarity"] >= cutoff)
+        name = F.when(changed, match["dish"]).otherwise(entry["name"])
+        suffix = F.when(entry["quantity"] > 1, F.concat(F.lit("(x"), entry["quantity"], F.lit(")")))
+        fields = named(
+            written=F.concat_ws("", name, suffix),
+            changed=changed,
+            on_menu=changed | match.isNull(),
+            unknown_name=F.when(match.isNotNull(), entry["name"]),
+            similarity=match["similarity"],
+        )
+        return F.struct(*fields)
+
+    unknown = F.transform("entries.name", lambda name: F.when(~menu.has(name), name))
+    read = sales.withColumn("entries", F.transform(split_entries("order_items"), parsed))
+    verdicts = F.zip_with("entries", nearest_dishes(unknown, menu.dishes), verdict)
+    return read.withColumn("entries", verdicts)
 
 
 def correct_orders(sales: DataFrame, menu: Menu, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
