@@ -103,10 +103,11 @@ def test_the_loader_takes_plain_csv_files_in_the_order_of_their_lines(spark, sto
     [stored] = store.snapshot()["wh_sales"].collect()
     assert (stored.record_id, stored.total_amount) == (uuid(3), 2) and stored.order_items_typo_fixed
 
-    for name in ("sales.csv/a.csv", "sales.csv/b.csv", "expenses.csv"):
-        write(f"split/{name}", sale())
-    with pytest.raises(ValueError, match="needs the column line_seq"):
-        loading.read_cleaned(spark, str(tmp_path / "split"))
+    write("split/sales.csv/b.csv", sale(1), sale(2), sale(3))
+    write("split/sales.csv/a.csv", sale(5), sale(4))
+    write("split/expenses.csv", expense())
+    sales, _ = loading.read_cleaned(spark, str(tmp_path / "split"))
+    assert rows(sales, "line_seq", "transaction_id") == list(enumerate("T5 T4 T1 T2 T3".split()))
 
 
 def test_an_audit_also_checks_the_lists(spark):

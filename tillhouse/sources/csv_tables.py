@@ -4,10 +4,11 @@ Values survive the round trip unchanged, with their commas, quotes, line breaks
 space. A null is written as nothing and an empty text as ``""``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.records import nan_to_null
 from tillhouse.sources.scratch import materialize
 
@@ -47,7 +48,11 @@ def read_csv_by_header(spark: SparkSession, path: str, *declared: StructType) ->
 
 
 def with_line_order(table: DataFrame, name: str) -> DataFrame:
-    """Add a column that ascends with the lines of a CSV table, which must be a single file."""
-    if len(table.inputFiles()) > 1:
-        raise ValueError(f"a CSV table of several files needs the column {name} to order its rows")
-    return materialize(table.withColumn(name, F.monotonically_increasing_id()), "lines")
+    """Number the lines of a CSV table from 0, taking its files in the order of their paths."""
+    place = {"_file": F.col("_metadata.file_path"), name: F.monotonically_increasing_id()}
+    lines = materialize(table.withColumns(place), "lines")
+    files = lines.groupBy("_file").agg(F.count("*").alias("n"), F.min(name).alias("first"))
+    before = F.sum("n").over(Window.orderBy("_file")) - F.col("n")
+    shifts = files.select("_file", (before - F.col("first")).alias("_shift"))
+    shifted = lines.join(broadcast_if_small(materialize(shifts, "files")), "_file")
+    return shifted.select(*table.columns, (F.col(name) + F.col("_shift")).alias(name))
