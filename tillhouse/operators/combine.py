@@ -16,18 +16,22 @@ HOT_KEY_USES = 100
 MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's files, or else its rows and their bytes, prove it small."""
+    if is_tiny(table):
+        return True
+    width = F.octet_length(F.struct("*").cast("string"))
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(width)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its files, or else its rows and bytes, prove it small.
+    """Mark a table for broadcast if it fits.
 
     The large side of the join then stays where it is, however skewed its keys are. A larger table
     is joined by shuffle, in which adaptive execution splits the partitions of hot keys.
     """
-    if not is_tiny(lookup):
-        width = F.octet_length(F.struct("*").cast("string"))
-        n_rows, n_bytes = lookup.agg(F.count("*"), F.sum(width)).first()
-        if n_rows > MAX_BROADCAST_ROWS or (n_bytes or 0) > MAX_BROADCAST_BYTES:
-            return lookup
-    return F.broadcast(lookup)
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def look_up(
@@ -36,9 +40,11 @@ def look_up(
     """Join ``rows`` to a stored ``table`` of any size so that no task gathers a hot key's rows.
 
     ``table`` has one row per key, and its column ``uses`` tells how many of ``rows`` have that
-    key. The hottest keys are broadcast and joined where their rows lie, and rows with a null key
-    pass the join by. Only the rest is shuffled.
+    key. If it is too large to broadcast whole, its hottest keys are broadcast and joined where
+    their rows lie, and rows with a null key pass the join by. Only the rest is shuffled.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
     hot = table.where(F.col(uses) >= HOT_KEY_USES).orderBy(F.desc(uses), key).limit(MAX_HOT_KEYS)
     keyed = rows.where(F.col(key).isNotNull())
     others = keyed.join(F.broadcast(hot.select(key)), key, "left_anti")

@@ -139,7 +139,7 @@ def check_sales(
     """
     contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
     rows = with_branch_resolved(sales, branches).withColumn("contested_id", F.lower("record_id"))
-    rows = look_up(rows, broadcast_if_small(contested), "contested_id", "n_claims")
+    rows = look_up(rows, contested, "contested_id", "n_claims")
     reused = F.col("transaction_id").isNotNull() & (_place(order) >= F.col("contested_from"))
     rows = rows.select(*sales.columns, "resolved", reused.alias("reused"))
     return check(rows, rules, aids=["resolved", "reused"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.sales import formula_total, is_failed
 from tillhouse.operators.branches import with_branch_resolved
-from tillhouse.operators.combine import broadcast_if_small, look_up
+from tillhouse.operators.combine import look_up
 from tillhouse.operators.formula import fits
 from tillhouse.operators.plausibility import (
     SubtotalFence,
@@ -71,7 +71,6 @@ def _annotate(sales: DataFrame, lists: Tables) -> DataFrame:
         .agg(F.min("feed_seq").alias("first_sent"), F.count("transaction_id").alias("n"))
         .where(F.col("n") > 1)
     )
-    repeated = broadcast_if_small(materialize(repeated, "repeated"))
-    sales = look_up(sales, repeated, "transaction_id", "n")
+    sales = look_up(sales, materialize(repeated, "repeated"), "transaction_id", "n")
     corrected = correct_orders(sales, Menu.of(lists["menu_list"]))
     return with_branch_resolved(corrected, lists["branch_registry"])
