@@ -98,6 +98,12 @@ def test_the_review_writes_each_findings_sales(spark, tmp_path):
 
 
 def test_a_crosstab_takes_any_number_of_sources(spark):
-    sales = spark.range(10_001).selectExpr("string(id % 2) order_channel", "string(id) order_source")
+    axes = "string(id % 2) AS order_channel", "string(id) AS order_source"
+    sales = spark.range(10_001).selectExpr(*axes)
     cells = plausibility.channel_source_crosstab(sales).groupBy("n_sales").count()
     assert rows(cells) == [(0, 10_001), (1, 10_001)]
+
+
+def test_a_duplicate_check_reports_an_absent_id_column(spark):
+    checks = [profiling.duplicate_check(spark.range(3), name).first() for name in ("id", "key")]
+    assert [(check.present, check.distinct_ids) for check in checks] == [(True, 3), (False, 0)]

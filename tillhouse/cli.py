@@ -97,9 +97,8 @@ def clean(spark: SparkSession, args: Namespace) -> None:
         _window(args),
         args.typo_cutoff,
         args.output if args.save else None,
+        reports=cleaning.CleaningRun.PARTS,
     )
-    if args.save:
-        run.save_reports(f"{args.output}/{cleaning.REPORTS}/{run.pulled_at:%Y%m%dT%H%M%S.%fZ}")
     _deliver({part: getattr(run, part) for part in (["counters"] if args.save else run.PARTS)})
 
 

@@ -1,8 +1,8 @@
 """Correcting misspelled dishes against the menu.
 
-Orders are corrected where they lie: entries stay in an array on their sale's row, and only names that
-are no dish go to Python, where a task scores each distinct one once. No order is shuffled, so a
-dish or a typo that fills a third of the feed costs nothing extra.
+Orders are corrected where they lie: entries stay in an array on their sale's row, and only names
+that are no dish go to Python, where a task scores each distinct one once. No order is shuffled, so
+a dish or a typo that fills a third of the feed costs nothing extra.
 """
 
 from collections.abc import Sequence

@@ -5,7 +5,7 @@ imputed and the imputed totals checked, in this order. No record is dropped on t
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -40,7 +40,8 @@ log = logging.getLogger(__name__)
 
 SALES_CSV = "sales.csv"
 EXPENSES_CSV = "expenses.csv"
-REPORTS = "reports"
+# The parts of a run that are stored whenever it saves: what it could not read or repair.
+EXCEPTION_LISTS = ("broken_files", "unknown_branches")
 EMPTY_ORDER = "empty_completed_order"
 FORMULA_MISMATCH = "formula_mismatch"
 
@@ -76,9 +77,11 @@ def unknown_branches(records: DataFrame, lists: Tables) -> DataFrame:
 
 
 def warn_of_unknown_branches(records: DataFrame, lists: Tables) -> None:
-    """Log every branch id that the registry lacks."""
-    for branch_id, n_records in unknown_branches(records, lists).toLocalIterator():
-        log.warning("the registry lacks the branch id %r of %d records", branch_id, n_records)
+    """Log how many branch ids the registry lacks, and how many records have them."""
+    totals = "count(*)", "sum(n_records)", "max_by(branch_id, n_records)"
+    found = unknown_branches(records, lists).selectExpr(*totals).first()
+    if found[0]:
+        log.warning("the registry lacks %d branch ids of %d records, most often %r", *found)
 
 
 def clean_records(records: DataFrame, lists: Tables, **options) -> tuple[DataFrame, DataFrame]:
@@ -129,13 +132,21 @@ class CleaningRun:
         "duplicates",
     )
 
-    def save_reports(self, folder: str, parts: Sequence[str] = PARTS) -> None:
-        """Write the named parts in full, each as the new Parquet table ``NAME.parquet``."""
+    def report_path(self, output: str, part: str) -> str:
+        return f"{output}/reports/{self.pulled_at:%Y%m%dT%H%M%S.%fZ}/{part}.parquet"
+
+    def save(self, output: str, parts: Iterable[str]) -> None:
+        """Append to the CSV tables, and write each of the parts in full to its ``report_path``."""
 
         def write(part: str) -> None:
-            getattr(self, part).write.parquet(f"{folder}/{part}.parquet")
+            getattr(self, part).write.parquet(self.report_path(output, part))
 
-        concurrently(self.sales.sparkSession, *(partial(write, part) for part in parts))
+        concurrently(
+            self.sales.sparkSession,
+            lambda: save_sales(self.sales, output),
+            lambda: save_expenses(self.expenses, output),
+            *(partial(write, part) for part in parts),
+        )
 
     @cached_property
     def counters(self) -> DataFrame:
@@ -277,20 +288,21 @@ def run_cleaning(
     window: PullWindow | None = None,
     cutoff: float = DEFAULT_CUTOFF,
     output: str | None = None,
+    reports: Iterable[str] = (),
 ) -> CleaningRun:
     """Clean the batch files of ``window``, or all. Append to the CSV tables in ``output`` if given.
 
     Appending does not look for repeats; the loader's upserts absorb those of overlapping runs.
+    The ``EXCEPTION_LISTS`` and the parts named in ``reports`` are written to ``output`` too.
     """
     pulled_at = datetime.now(UTC)
     batches = pull_batches(spark, landing, window)
     records = flatten_records(batches)
     sales, expenses = clean_records(records, lists, cutoff=cutoff)
+    run = CleaningRun(batches, records, sales, expenses, pulled_at, lists)
     if output:
-        concurrently(
-            spark, lambda: save_sales(sales, output), lambda: save_expenses(expenses, output)
-        )
-    return CleaningRun(batches, records, sales, expenses, pulled_at, lists)
+        run.save(output, {*EXCEPTION_LISTS, *reports})
+    return run
 
 
 def _mending_counts() -> list[Column]:

@@ -15,7 +15,7 @@ from tillhouse.plans.drills import stop_after_writing
 from tillhouse.queries.inputs import landed_files, warehouse_copy
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_tables import read_csv
-from tillhouse.sources.landing import PullWindow, flatten_records, pull_batches
+from tillhouse.sources.landing import PullWindow, broken_files, flatten_records, pull_batches
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import DataFolder
 
@@ -51,10 +51,14 @@ def clean_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_expenses_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all batch files' expenses and return them as they were appended to the CSV table."""
     data, output = DataFolder(spark, data_dir), scratch_path(spark, "cleaned")
-    records = flatten_records(pull_batches(spark, landed_files(data)))
+    batches = pull_batches(spark, landed_files(data))
+    records = expenses_of(flatten_records(batches))
+    unknown = cleaning.unknown_branches(records, data)
     concurrently(
         spark,
-        lambda: cleaning.warn_of_unknown_branches(expenses_of(records), data),
+        lambda: broken_files(batches).write.parquet(f"{output}/broken_files"),
+        lambda: unknown.write.parquet(f"{output}/unknown_branches"),
+        lambda: cleaning.warn_of_unknown_branches(records, data),
         lambda: cleaning.save_expenses(cleaning.clean_expenses(records, data), output),
     )
     return read_csv(spark, f"{output}/{cleaning.EXPENSES_CSV}", schemas.CLEANED_EXPENSES).select(
@@ -127,7 +131,7 @@ def scheduled_overlapping_runs(
 
 
 def _saved_report(spark: SparkSession, data_dir: str, part: str, companion: str) -> DataFrame:
-    data, folder = DataFolder(spark, data_dir), scratch_path(spark, "reports")
-    run = cleaning.run_cleaning(spark, landed_files(data), data)
-    run.save_reports(folder, [part, companion, "broken_files"])
-    return spark.read.schema(getattr(run, part).schema).parquet(f"{folder}/{part}.parquet")
+    data, output = DataFolder(spark, data_dir), scratch_path(spark, "cleaned")
+    landing = landed_files(data)
+    run = cleaning.run_cleaning(spark, landing, data, output=output, reports=[part, companion])
+    return spark.read.schema(getattr(run, part).schema).parquet(run.report_path(output, part))

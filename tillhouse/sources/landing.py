@@ -106,12 +106,10 @@ def broken_files(batches: DataFrame) -> DataFrame:
 
 
 def warn_of_broken_files(broken: DataFrame) -> None:
-    """Log the name of every broken file, and how many they are."""
-    count = 0
-    for count, file in enumerate(broken.hint("rebalance").toLocalIterator(), 1):
-        log.warning("the batch file %s is broken", file.object_key)
+    """Log how many files are broken. Every job that writes also stores their whole list."""
+    count, first, last = broken.selectExpr("count(*)", "min(object_key)", "max(object_key)").first()
     if count:
-        log.warning("skipped %d broken batch files", count)
+        log.warning("skipped %d broken batch files, from %s to %s", count, first, last)
 
 
 def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = None) -> DataFrame:
