@@ -2,13 +2,17 @@
 
 Every substring of a word, up to the longest piece, is joined to the piece table. The matches are
 the edges of the word's lattice. A Viterbi fold goes through them by end position, keeps for each
-position the edge that ends the best path to it, and then follows those edges back.
+position the edge that ends the best path to it, and then follows those edges back. A step of one
+character is always possible, so it needs no edge: it is taken wherever no edge has won.
 
 What is best depends on the model. For a unigram model it is the greatest sum of scores. A BPE
 model's scores are merge priorities, whose sums mean nothing; there an edge wins if its two halves
 lie side by side when its turn comes. That gives the same pieces as merging pair by pair.
 """
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ _EDGE = "struct<end: int, length: int, right: int, score: double, id: int>"
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to a table of distinct words, whose column ``word`` holds UTF-8 bytes."""
-    edge = F.struct("end", "length", "right", "score", "id")
+    edge = F.when(F.isnotnull("id"), F.struct("end", "length", "right", "score", "id"))
     lattices = _edges(words, model).groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
     relax = _relax_by_merge_order if model.is_bpe else _relax_by_score
     winners = F.aggregate(F.sort_array("edges"), F.array().cast(f"array<{_EDGE}>"), relax)
@@ -28,47 +32,44 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """One row per piece in a word. A character that is no piece has an edge without an id."""
+    """One row per longer piece in a word, and one without an ``id`` so that no word gets lost."""
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.piece_table()))
     word, end, length = F.col("word").cast("string"), F.col("end"), F.col("length")
-    longest = F.lit(max(map(len, model.ids)))
+    shortest, longest = F.least(end, F.lit(2)), F.least(end, F.lit(max(map(len, model.ids))))
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, longest))))
+        .withColumn("length", F.explode(F.sequence(shortest, longest)))
         .withColumn("piece", F.substring(word, end - length + 1, length))
     )
-    edges = substrings.join(pieces, "piece", "left").where("id is not null or length = 1")
-    return edges.fillna({"right": 0, "score": min(model.scores.values()) - 10})
+    return substrings.join(pieces, "piece", "left").where("id is not null or end = 1")
 
 
 def _relax_by_score(winners: Column, edge: Column) -> Column:
-    """Put the edge, with its path's score, before the ``winners`` if it beats the last of them."""
-    before = _latest(winners, edge["end"] - edge["length"])
-    score = F.coalesce(before["score"], F.lit(0.0)) + edge["score"]
-    wins = (edge["length"] == 1) | (score > F.get(winners, 0)["score"])
-    scored = edge.withField("score", score)
-    return F.when(wins, F.concat(F.array(scored), winners)).otherwise(winners)
+    """Put the edge, with its path's score, before the ``winners`` if that path beats theirs."""
+
+    def best(end: Column) -> Column:
+        return F.coalesce(_latest(winners, lambda won: won["end"] <= end)["score"], F.lit(0.0))
+
+    score = best(edge["end"] - edge["length"]) + edge["score"]
+    scored = F.array(edge.withField("score", score))
+    return F.when(score > best(edge["end"]), F.concat(scored, winners)).otherwise(winners)
 
 
 def _relax_by_merge_order(winners: Column, edge: Column) -> Column:
-    """Put the edge before the ``winners`` if it merges the last of them with its left neighbour.
+    """Put the edge before the ``winners`` if it merges the last piece with its left neighbour.
 
     That neighbour is the longest piece that has formed there by the time of the edge's score.
     """
-    left = _latest(winners, edge["end"] - edge["right"], edge["score"])
-    merges = (F.get(winners, 0)["length"] == edge["right"]) & (
-        left["length"] == edge["length"] - edge["right"]
-    )
-    wins = (edge["length"] == 1) | merges
-    return F.when(wins, F.concat(F.array(edge), winners)).otherwise(winners)
+    last, middle = F.get(winners, 0), edge["end"] - edge["right"]
+    right = F.when(last["end"] == edge["end"], last["length"]).otherwise(1)
+    left = _latest(winners, lambda won: (won["end"] == middle) & (won["score"] >= edge["score"]))
+    left = F.coalesce(left["length"], F.lit(1))
+    merges = (right == edge["right"]) & (left == edge["length"] - edge["right"])
+    return F.when(merges, F.concat(F.array(edge), winners)).otherwise(winners)
 
 
-def _latest(winners: Column, end: Column, least_score: Column | None = None) -> Column:
-    def fits(winner: Column) -> Column:
-        ends_there = winner["end"] == end
-        return ends_there if least_score is None else ends_there & (winner["score"] >= least_score)
-
+def _latest(winners: Column, fits: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(winners, fits), 0)
 
 
@@ -76,17 +77,30 @@ def _traced_back(winners: Column, model: PieceModel) -> Column:
     """The ids along the winning edges from the word's end to its start, in reading order."""
     word = F.col("word").cast("string")
 
-    def byte_ids(edge: Column) -> Column:
-        digits = F.hex(F.substring(word, edge["end"], 1))
-        return F.transform(
-            F.regexp_extract_all(digits, F.lit(".."), 0),
-            lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id,
+    def back_to(end: Column, path: Column) -> Column:
+        """The path's ids, after those of the single characters from ``end`` up to its start."""
+        between = F.transform(
+            F.sequence(end + 1, path["start"]),
+            lambda at: _character_ids(F.substring(word, at, 1), model),
         )
+        longer = F.concat(F.flatten(between), path["ids"])
+        return F.when(end < path["start"], longer).otherwise(path["ids"])
 
     def step(path: Column, edge: Column) -> Column:
-        ids = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(byte_ids(edge))
-        longer = named(start=edge["end"] - edge["length"], ids=F.concat(ids, path["ids"]))
-        return F.when(edge["end"] == path["start"], F.struct(*longer)).otherwise(path)
+        ids = F.concat(F.array(edge["id"]), back_to(edge["end"], path))
+        longer = F.struct(*named(start=edge["end"] - edge["length"], ids=ids))
+        return F.when(edge["end"] <= path["start"], longer).otherwise(path)
 
     empty = F.struct(*named(start=F.length(word), ids=F.array().cast("array<int>")))
-    return F.aggregate(winners, empty, step, lambda path: path["ids"])
+    return F.aggregate(winners, empty, step, lambda path: back_to(F.lit(0), path))
+
+
+def _character_ids(character: Column, model: PieceModel) -> Column:
+    """The id of a character's piece, or if it has none the ids of its bytes."""
+    alphabet = {piece: number for piece, number in model.ids.items() if len(piece) == 1}
+    ids = F.from_json(F.lit(json.dumps(list(zip(alphabet.values())))), "array<array<int>>")
+    byte_ids = F.transform(
+        F.regexp_extract_all(F.hex(character), F.lit(".."), 0),
+        lambda digits: F.conv(digits, 16, 10).cast("int") + model.first_byte_id,
+    )
+    return F.coalesce(F.get(ids, F.instr(F.lit("".join(alphabet)), character) - 1), byte_ids)

@@ -17,6 +17,8 @@ MAX_WORD_BYTES = 1024
 
 # The sign that stands for a space in pieces.
 _SPACE_SIGN = "▁"
+# How far below the least likely piece a unigram model scores a character that it lacks.
+_UNKNOWN_PENALTY = 10
 
 
 @dataclass(frozen=True)
@@ -63,21 +65,23 @@ class PieceModel:
         return cls(is_bpe, prefix, scores, ids, first_byte_id, surfaces, joined_pairs)
 
     def piece_table(self) -> pa.Table:
-        """``piece``, ``id`` and ``score``, and for BPE the length of a piece's ``right`` half.
+        """``piece``, ``id``, ``right`` and ``score`` of each piece of two or more characters.
 
-        A BPE piece cannot form before its halves do, so its score is the lowest among its merges.
+        For BPE, ``right`` is the length of the piece's right half. The piece cannot form before
+        its halves do, so its score is the lowest among its merges. For a unigram model, the score
+        is what the piece gains over its single characters.
         """
-        right, scores = [0] * len(self.ids), list(self.scores.values())
-        if self.is_bpe:
-            right, scores = zip(*map(self._last_merge, self.ids))
-        return pa.table(
-            {
-                "piece": list(self.ids),
-                "id": pa.array(self.ids.values(), pa.int32()),
-                "right": pa.array(right, pa.int32()),
-                "score": scores,
-            }
-        )
+        unknown = min(self.scores.values()) - _UNKNOWN_PENALTY
+
+        def row(piece: str) -> tuple:
+            if self.is_bpe:
+                return piece, self.ids[piece], *self._last_merge(piece)
+            apart = sum(self.scores.get(character, unknown) for character in piece)
+            return piece, self.ids[piece], 0, self.scores[piece] - apart
+
+        fields = {"piece": "string", "id": "int32", "right": "int32", "score": "double"}
+        rows = pa.array([row(piece) for piece in self.ids if len(piece) > 1], pa.struct(fields))
+        return pa.Table.from_struct_array(rows)
 
     def _last_merge(self, piece: str) -> tuple[int, float]:
         """The right half's length and the score of a piece; 0 if merging never makes it."""
