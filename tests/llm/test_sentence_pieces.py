@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from tests.llm.corpora import ODD_TEXTS, by_id, in_order, numbered, plan_of, prose, table
+from tests.scaling import as_if_large
 from tillhouse.llm.piece_lattice import encode_words
 from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.queries import PIECE_MODEL, tokenizer_path
@@ -55,7 +56,7 @@ def test_decoding_is_that_of_the_library(spark, model, library):
     rng, space_byte = random.Random(0), model.first_byte_id + ord(" ")
     lists = [rng.choices(range(259, 32_000), k=20) for _ in range(300)]
     lists += [[], [1, *library.encode(" a ▁b"), 2], [0, 500], [space_byte, 500], [258, 500]]
-    rows = spark.createDataFrame(list(enumerate([*lists, None, [None]])), "doc_id long, ids array<int>")
+    rows = spark.createDataFrame(enumerate([*lists, None, [None]]), "doc_id long, ids array<int>")
     decoded = in_order(decode_documents(rows, model, "ids"), "doc_id", "decoded_text")
     assert decoded == list(enumerate([*map(library.decode, lists), "", ""]))
 
@@ -102,3 +103,10 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, model, library):
 
 def test_an_empty_table(spark, model):
     assert decode_documents(encode_documents(numbered(spark, []), model), model).collect() == []
+
+
+def test_texts_do_not_travel_through_the_join_unless_they_are_asked_for(spark, model):
+    with as_if_large(spark):
+        encoded = encode_documents(numbered(spark, ["some words"]), model, with_decoded=True)
+        plan = plan_of(encoded.drop("text"))
+    assert "Exchange" in plan and "input_text" not in plan

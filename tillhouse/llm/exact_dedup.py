@@ -53,9 +53,9 @@ def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
     """One whole row for each text, chosen as ``find_exact_duplicates`` does."""
     winners = heavy_winners(_digests(documents), counters)
     winners = winners.select(F.col("digest").alias("heavy"), "winner")
-    loses = (F.col("digest") == F.col("heavy")) & ~F.equal_null("row.doc_id", "winner.doc_id")
+    loses = (F.col("digest") == F.col("heavy")) & ~F.equal_null("input_doc_id", "winner.doc_id")
     rows = packed(documents, digest=text_digest()).join(F.broadcast(winners), loses, "left_anti")
-    standing = Window.partitionBy("digest").orderBy(F.desc_nulls_last("row.doc_id"))
+    standing = Window.partitionBy("digest").orderBy(F.desc_nulls_last("input_doc_id"))
     return unpacked(rows.withColumn("rank", F.row_number().over(standing)).where("rank = 1"))
 
 

@@ -130,7 +130,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
             sums = np.bincount(np.repeat(np.arange(len(counts)), counts), per_word, len(counts))
             yield arrays.structs_of(n_tokens=counts, log_likelihood=sums.astype(np.float64))
 
-    rows = packed(documents, score=score.asNondeterministic()(whole_text())).select("row", "score.*")
+    rows = packed(documents, score=score.asNondeterministic()(whole_text())).select("*", "score.*")
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
     return unpacked(rows, "n_tokens", "log_likelihood", pseudo_perplexity=perplexity)
 
@@ -189,8 +189,8 @@ def _tokens(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
     @F.arrow_udf("binary")
     def tokens_of(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for counts, tokens, _ in _looked_up(chunks, Lexicon(**shared.value)):
-            packed_tokens = tokens.astype("<u2").view(np.uint8)
-            yield arrays.byte_strings(packed_tokens, 2 * arrays.offsets_of(counts)).cast(pa.binary())
+            strings = arrays.byte_strings(tokens.astype("<u2"), 2 * arrays.offsets_of(counts))
+            yield strings.cast(pa.binary())
 
     return tokens_of.asNondeterministic()(text)
 

@@ -58,7 +58,7 @@ def repetition_rates(
 
 
 def allot_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Add each row's ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
+    """Add each row's ``size`` in words, ``source_size``, its source's ``target`` and ``copies``.
 
     A row is taken ``floor(rate)`` times, and once more with the probability of the rate's
     fraction. The draw is a hash of seed, id and text, so reruns and retried tasks agree, and so do
@@ -77,10 +77,10 @@ def _allotted(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
     # Inside a struct, a null source joins like any other.
     by_source = rates.withColumn("source", F.struct("source"))
     rows = look_up(packed(documents, source=F.struct("source")), by_source, "source", "n_documents")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "input_doc_id", "input_text"), 11) / 2.0**53
     rate = F.coalesce("rate", F.lit(0.0))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return rows.withColumns({"size": _n_words(F.col("row.text")), "copies": copies})
+    return rows.withColumns({"size": _n_words(F.col("input_text")), "copies": copies})
 
 
 def _words_per_weight(sources: DataFrame, most: Column, total_words: float | None) -> float:

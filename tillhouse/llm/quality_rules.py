@@ -77,7 +77,7 @@ def judge_quality(
     empty text has all counts 0 and is too short. A text exactly on a threshold passes.
     """
     rows = _judged(documents, rules, stop_words)
-    return unpacked(rows, *rows.columns[1:])
+    return unpacked(rows, *rows.columns[len(documents.columns) :])
 
 
 def drop_low_quality(
@@ -121,7 +121,7 @@ def text_measures(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Col
 def _judged(documents: DataFrame, rules: Sequence[Rule], stop_words: Collection[str]) -> DataFrame:
     rows = packed(documents, measures=text_measures(whole_text(), stop_words))
     # Inlining keeps Spark from measuring the text again for each rule of a filter.
-    rows = rows.select("row", F.inline_outer(F.array("measures")))
+    rows = rows.select("*", F.inline_outer(F.array("measures"))).drop("measures")
     names = [F.when(rule.is_broken(), rule.name) for rule in rules]
     rows = rows.withColumn("broken_rules", F.array_compact(F.array(*names).cast("array<string>")))
     return rows.withColumn("kept", F.size("broken_rules") == 0)

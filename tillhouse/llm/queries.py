@@ -80,7 +80,7 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("piece_ids").cast("long").alias("n_tokens"),
         "piece_ids",
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
-        (F.col("decoded_text") == whole_text()).alias("decodes_to_text"),
+        "decodes_to_text",
     )
 
 

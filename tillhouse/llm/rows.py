@@ -12,6 +12,7 @@ from tillhouse.sources.scratch import materialize
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_INPUT = "input_"
 _STEP_SETTINGS = {
     # Once a step's result is stored, the shuffle files that led to it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -41,15 +42,20 @@ def row_key() -> Column:
 
 
 def packed(documents: DataFrame, **columns: Column) -> DataFrame:
-    """Working columns beside the struct ``row``, in which the input's names can clash with none."""
-    return documents.select(F.struct("*").alias("row"), *named(**columns))
+    """Working columns beside the input's, which are renamed ``input_NAME`` so that none clash."""
+    both = documents.select("*", *named(**columns))
+    return both.toDF(*(_INPUT + name for name in documents.columns), *columns)
 
 
 def unpacked(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """The columns that ``packed`` put away, then results, which replace those of their names."""
-    replaced = {name.lower() for name in (*names, *columns)}
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *names, *named(**columns))
+    replaced = {_INPUT + name.lower() for name in (*names, *columns)}
+    own = [
+        F.col(f"`{name.replace('`', '``')}`").alias(name.removeprefix(_INPUT))
+        for name in rows.columns
+        if name.startswith(_INPUT) and name.lower() not in replaced
+    ]
+    return rows.select(*own, *names, *named(**columns))
 
 
 def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:

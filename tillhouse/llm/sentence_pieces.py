@@ -2,13 +2,15 @@
 
 Each distinct word of the corpus goes through the lattice once. The ids of the frequent words are
 broadcast, up to a fixed size; those of the rare words, none of which can be a hot key, reach their
-documents by a join. Tasks then only put each document's ids together.
+documents by a join. For that join a document shrinks to its words' places in the broadcast.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ from tillhouse.llm.piece_model import Decoder, PieceModel
 from tillhouse.llm.rows import packed, row_key, stored, unpacked, whole_text
 from tillhouse.llm.vocabulary import WordIndex, most_frequent, word_counts
 
-BROADCAST_BYTES = 40 * 2**20
+BROADCAST_BYTES = 16 * 2**20
+# A word with fewer uses is cheaper to send to its documents than to every executor.
+MIN_BROADCAST_USES = 8
 
 
 def encode_documents(
@@ -28,7 +32,7 @@ def encode_documents(
     with_decoded: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add ``piece_ids``, and with ``with_decoded`` the ``decoded_text`` that they give back.
+    """Add ``piece_ids``; with ``with_decoded`` also ``decoded_text`` and ``decodes_to_text``.
 
     The ids are those of the SentencePiece library, with no start or end id. Only in a run of over
     ``MAX_WORD_BYTES`` that has no word boundary may they differ from it, and they decode to the
@@ -42,19 +46,22 @@ def encode_documents(
     n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dictionary = stored(encode_words(words.repartition(n_tasks, "word"), model), "word-pieces")
 
-    table = most_frequent(dictionary, F.length("word") + 4 * F.size("ids") + 8, broadcast_bytes)
+    common = dictionary.where(F.col("uses") >= MIN_BROADCAST_USES)
+    table = most_frequent(common, F.length("word") + 4 * F.size("ids") + 8, broadcast_bytes)
     if table.num_rows:
         dictionary = dictionary.where(F.col("uses") < table["uses"][-1].as_py())
-    frequent = documents.sparkSession.sparkContext.broadcast(
-        (table["word"].combine_chunks(), table["ids"].combine_chunks())
-    )
-    rare = _rare_word_ids(texts, dictionary, frequent, model)
-    rows = packed(documents, key=row_key()).join(rare, "key", "left")
-    text = F.coalesce("row.text", F.lit(""))
-    result = _assembled(text, F.col("rare_ids"), frequent, model, with_decoded)
-    rows = rows.select("row", result.alias("result")).select("row", "result.*")
-    decoded = {"decoded_text": _as_text(F.col("decoded"))} if with_decoded else {}
-    return unpacked(rows, "piece_ids", **decoded)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    frequent, frequent_ids = (broadcast(table[name].combine_chunks()) for name in ("word", "ids"))
+
+    places, digest = _word_places(whole_text(), frequent, model), F.xxhash64(whole_text())
+    rows = packed(documents, key=row_key(), places=places, digest=digest)
+    rows = rows.join(_rare_word_ids(texts, dictionary, frequent, model), "key", "left")
+    result = _assembled(F.col("places"), F.col("rare_ids"), frequent_ids, model, with_decoded)
+    rows = rows.withColumn("result", result).select("*", "result.*")
+    if not with_decoded:
+        return unpacked(rows, "piece_ids")
+    text, is_same = _as_text(F.col("decoded")), F.xxhash64("decoded") == F.col("digest")
+    return unpacked(rows, "piece_ids", decoded_text=text, decodes_to_text=is_same)
 
 
 def decode_documents(rows: DataFrame, model: PieceModel, ids: str = "piece_ids") -> DataFrame:
@@ -79,7 +86,7 @@ def _rare_word_ids(
     """For each ``key`` with words that are not broadcast, their ``rare_ids`` in order."""
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = WordIndex(frequent.value[0])
+        index = WordIndex(frequent.value)
         for batch in arrays.sliced(batches):
             words, offsets = model.split(batch["text"])
             rare = np.flatnonzero(index.find(words) < 0)
@@ -93,27 +100,48 @@ def _rare_word_ids(
     return stored(found.agg(in_order.alias("rare_ids")), "rare-word-pieces")
 
 
+def _word_places(text: Column, frequent: Broadcast, model: PieceModel) -> Column:
+    """The place of each of a text's words among the frequent ones, or -1, compressed."""
+
+    @F.arrow_udf("binary")
+    def word_places(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, compress = WordIndex(frequent.value), zstandard.ZstdCompressor(level=1).compress
+        for texts in chunks:
+            for rows in arrays.slices(texts):
+                words, offsets = model.split(texts[rows])
+                # Most places are small, so their high bytes compress well when they lie together.
+                planes = index.find(words).astype("<i4").view(np.uint8).reshape(-1, 4).T
+                own = (planes[:, start:end].tobytes() for start, end in pairwise(offsets.tolist()))
+                yield pa.array(map(compress, own), pa.binary())
+
+    return word_places(text)
+
+
 def _assembled(
-    text: Column, rare_ids: Column, frequent: Broadcast, model: PieceModel, with_decoded: bool
+    places: Column, rare_ids: Column, frequent_ids: Broadcast, model: PieceModel, with_decoded: bool
 ) -> Column:
     decode = Decoder(model)
 
     @F.arrow_udf("piece_ids array<int>, decoded binary")
     def assemble(chunks: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        frequent_words, frequent_ids = frequent.value
-        index = WordIndex(frequent_words)
-        for texts, rare_lists in chunks:
-            for rows in arrays.slices(texts):
-                words, offsets = model.split(texts[rows])
-                places = index.find(words)
-                by_word = _interleaved(
-                    places < 0, rare_lists[rows].flatten(), frequent_ids.take(places[places >= 0])
-                )
+        for compressed, rare_lists in chunks:
+            for rows in arrays.slices(compressed, arrays.SLICE_BYTES // 4):
+                found, offsets = _unpacked_places(compressed[rows])
+                known = frequent_ids.value.take(found[found >= 0])
+                by_word = _interleaved(found < 0, rare_lists[rows].flatten(), known)
                 ids = arrays.lists_of(by_word.flatten(), arrays.list_offsets(by_word)[offsets])
                 decoded = decode(ids) if with_decoded else pa.nulls(len(ids), pa.binary())
                 yield arrays.structs_of(piece_ids=ids, decoded=decoded)
 
-    return assemble.asNondeterministic()(text, rare_ids)
+    return assemble.asNondeterministic()(places, rare_ids)
+
+
+def _unpacked_places(compressed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all words of some texts, and the offsets of the texts among them."""
+    contents = map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist())
+    planes = [np.frombuffer(content, np.uint8).reshape(4, -1) for content in contents]
+    places = np.frombuffer(np.concatenate(planes, axis=1).T.tobytes(), "<i4")
+    return places, arrays.offsets_of([plane.shape[1] for plane in planes])
 
 
 def _interleaved(is_rare: np.ndarray, rare: pa.Array, frequent: pa.Array) -> pa.Array:

@@ -86,7 +86,7 @@ def shard_documents(
         shards_in = lower | {cell + n: shards_in[cell] - n for cell, n in lower.items()}
 
     n_blocks = max(_MIN_BLOCKS, n_rows // (n_shards * _BLOCK_ROWS))
-    placed = packed(documents, key=row_key()).join(_first_slots(points, n_blocks), "key")
+    placed = packed(documents, key=row_key()).join(_first_slots(points, n_blocks), "key", "left")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
     return unpacked(placed, shard=F.col("cell"), slot=F.col("first_slot") + repeat)
 

@@ -41,7 +41,7 @@ def remove_repeated_passages(
 
     A window is ``window`` consecutive words of one text. All its occurrences go, also those within
     one text, and windows are judged on the input. Adds ``n_words``, ``n_removed``, ``kept_text``
-    (the other words, joined by one space) and ``removed_spans`` (from word ``start`` up to ``end``).
+    (the other words, joined by one space) and ``removed_spans`` (word ``start`` up to ``end``).
     ``bucket_words`` is the load that a bucket is meant to get; it changes no result.
 
     A null or empty text, or one shorter than a window, loses nothing. Rows that repeat each other
@@ -51,8 +51,8 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     rows = packed(documents, key=row_key())
     rows = rows.join(repeated_spans(documents, window, bucket_words), "key", "left")
-    result = _without_spans(F.coalesce("row.text", F.lit("")), F.col("spans"))
-    rows = rows.select("row", result.alias("result")).select("row", "result.*")
+    result = _without_spans(F.coalesce("input_text", F.lit("")), F.col("spans"))
+    rows = rows.withColumn("result", result).select("*", "result.*")
     return unpacked(rows, "n_words", "n_removed", "kept_text", "removed_spans")
 
 

@@ -26,7 +26,8 @@ def word_counts(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> Data
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in sliced(batches, 4 * 2**20):
-            held.append(pc.value_counts(split(batch["text"]).cast(pa.binary())))
+            words = [split(part["text"]).cast(pa.binary()) for part in sliced([batch])]
+            held.append(pc.value_counts(pa.chunked_array(words)))
             if sum(map(len, held)) > MAX_HELD_COUNTS:
                 yield from summed(held)
                 held = []
