@@ -44,7 +44,7 @@ def test_held_out_text_is_predicted_far_better_than_by_word_counts(spark, model)
     assert scores[1].pseudo_perplexity > math.exp(by_counts)
 
 
-def test_the_model_does_not_depend_on_partitioning_and_can_be_stored(spark, corpus, model, tmp_path):
+def test_the_model_ignores_partitioning_and_can_be_stored(spark, corpus, model, tmp_path):
     train_masked_model(corpus.repartition(3), shard_tokens=90_000).save(spark, str(tmp_path / "m"))
     loaded = MaskedModel.load(spark, str(tmp_path / "m"))
     assert np.array_equal(loaded.weights, model.weights)
@@ -73,9 +73,9 @@ def test_the_gradient_matches_finite_differences():
     rng, weights = np.random.default_rng(1), random_weights(SMALL)
     tokens, lengths = rng.integers(SMALL.n_tokens, size=60), np.array([45, 15])
     gradient = SMALL.gradient(weights, *SMALL._padded(tokens, lengths))
-    for direction in rng.normal(0, 1e-7, (5, len(weights))):
-        up, down = (SMALL.log_chances(weights + sign * direction, tokens, lengths) for sign in (1, -1))
-        assert gradient @ direction == pytest.approx((down - up).mean() / 2, rel=1e-4)
+    for step in rng.normal(0, 1e-7, (5, len(weights))):
+        up, down = (SMALL.log_chances(weights + move, tokens, lengths) for move in (step, -step))
+        assert gradient @ step == pytest.approx((down - up).mean() / 2, rel=1e-4)
 
 
 def test_words_beyond_the_lexicon_still_count(spark):

@@ -37,7 +37,7 @@ def test_targets_are_capped_and_the_excess_is_shared_again(rates):
     assert sum(expected[source] == 3 * SIZES[source] for source in SIZES) == 4
 
 
-def test_a_document_is_taken_the_whole_rate_or_once_more(documents, rates):
+def test_a_document_is_taken_the_whole_rate_or_once_more(documents, rates, any_size):
     taken = Counter()
     for row in allot_copies(documents, rates).collect():
         rate = row.target / row.source_size
@@ -61,7 +61,7 @@ def test_a_budget_beyond_all_caps_fills_the_weighted_sources_only(documents):
     assert {row.source: row.rate for row in rates.collect() if row.rate} == {"a": 2, None: 2}
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, any_size):
     rows = [(1, None, "mute"), (2, "", "mute"), (None, "a b", None), (None, "a b", None)]
     rows.append((3, prose(1, 100_000), "long"))
     documents = table(spark, rows, "source string").withColumns(

@@ -52,8 +52,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
 
 
 def test_a_stray_file_is_ignored_and_a_short_one_is_noticed(spark, tmp_path):
-    folder = tmp_path / "t"
-    write_token_files(numbered(spark, ["a few words"]), str(folder), tokenizer_path(WORD_TOKENIZER), 2)
+    folder, documents = tmp_path / "t", numbered(spark, ["a few words"])
+    write_token_files(documents, str(folder), tokenizer_path(WORD_TOKENIZER), 2)
     [ids_file] = folder.glob("*.ids")
     (folder / "000000-lost-attempt.ids").write_bytes(b"half")
     assert read_token_files(spark, str(folder)).count() == 1

@@ -74,7 +74,7 @@ def test_damage_is_noticed(archive):
         FrameReader(io.BytesIO(next(archive.glob("*.warc.zst")).read_bytes()[:-1]))
 
 
-def test_odd_rows_small_payloads_and_clashing_columns(spark, tmp_path):
+def test_odd_rows_small_payloads_and_clashing_columns(spark, tmp_path, any_size):
     rows = [(None, None, "shared"), (0, "", "shared"), (0, "", "shared"), (1, "a b\r\nX: é", "no")]
     pages = spark.createDataFrame([*rows, (2, "u", "no")], PAGES).withColumn("text", F.lit(1))
     write_archive(pages, str(tmp_path / "w"), min_revisit_bytes=3)

@@ -16,7 +16,7 @@ WITH RECURSIVE texts AS (
 ), sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(1, greatest(len(words) - 4, least(len(words), 1)) + 1),
-        start -> array_to_string(words[start:start + 4], ' '))) AS shingles
+        lambda start: array_to_string(words[start:start + 4], ' '))) AS shingles
     FROM texts
 ), members AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

@@ -7,11 +7,11 @@ Spark commits one result per task, so a file of a lost or repeated attempt is ne
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Location
+from tillhouse.sources.task_fs import resolve
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -32,17 +32,11 @@ def attempt_name() -> str:
 
 
 def create_file(uri: str) -> pa.NativeFile:
-    file_system, path = _resolve(uri)
+    file_system, path = resolve(uri)
     return file_system.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open for random access. A file on a mount is memory-mapped, so reading copies nothing."""
-    file_system, path = _resolve(uri)
+    file_system, path = resolve(uri)
     return file_system.open_input_file(path)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

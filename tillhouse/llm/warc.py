@@ -21,7 +21,7 @@ from tillhouse.llm.rows import step_settings, stored
 from tillhouse.llm.seekable_zstd import FrameReader, FrameWriter
 from tillhouse.llm.task_files import attempt_name, create_file, new_folder, open_file
 from tillhouse.llm.warc_records import RECORDS, page_record, parse_records
-from tillhouse.operators.combine import broadcast_if_small, look_up
+from tillhouse.operators.combine import look_up
 from tillhouse.sources.files import Location
 
 FRAME_BYTES = 256 * 2**10
@@ -66,7 +66,7 @@ def write_archive(
     copies = rows.groupBy("content").agg(
         F.max("page_id").alias("response_id"), F.count("*").alias("n")
     )
-    copies = broadcast_if_small(stored(copies.where("n > 1"), "repeated-payloads"))
+    copies = stored(copies.where("n > 1"), "repeated-payloads")
 
     def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = _write_bundles(_records(batches, date), folder, frame_bytes, bundle_bytes)
