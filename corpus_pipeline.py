@@ -5,6 +5,8 @@ the last return the columns that they were given. Null and empty texts go in the
 operator's docstring tells what it does with other odd rows. No documents in, no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.quality_rules import drop_low_quality
 from tillhouse.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_documents, tokenizer_path
-from tillhouse.llm.rows import stored
+from tillhouse.llm.rows import step_settings
 from tillhouse.llm.sentence_pieces import encode_documents
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,14 +46,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of piece ids for each row of the mix, and whether they decode to its text."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL))
-    encoded = encode_documents(docs.select("doc_id", "source", "text"), model, with_decoded=True)
-    return encoded.select(
-        "doc_id",
-        "source",
-        F.size("piece_ids").cast("long").alias("n_tokens"),
-        "piece_ids",
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
-    )
+    encoded = encode_documents(docs, model, with_decoded=True)
+    n_tokens = F.size("piece_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "source", n_tokens, "piece_ids", "decodes_to_text")
 
 
 STAGES = [
@@ -65,5 +64,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark), step_settings(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("data", help="folder with the Parquet table documents.parquet")
+    parser.add_argument("output", help="new Parquet table for the piece ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
