@@ -33,12 +33,11 @@ def test_chains_thresholds_and_odd_texts(spark):
     assert [expected[doc_id] for doc_id in (1, 3, 32)] == [0, 3, 4]
 
 
-@pytest.mark.parametrize("tile_shingles", [3000, 500_000])
-def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, tile_shingles):
+def test_no_link_is_lost_in_a_crowd_that_needs_many_tiles(spark, any_size):
     base = prose(1, 150)
     texts = [edited(base, n, 2 + n % 3) for n in range(70)]
     texts += [edited(text, 100 + n, 2) for n, text in enumerate(texts[:30])]
-    expected = assert_matches_brute_force(spark, texts, 80, tile_shingles=tile_shingles)
+    expected = assert_matches_brute_force(spark, texts, 80, tile_shingles=3000)
     assert 10 < len(set(expected.values())) < 70
 
 

@@ -102,7 +102,7 @@ def _components(
     nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shingles: int
 ) -> DataFrame:
     members = _neighbourhoods(nodes, minhash)
-    contents = _contents(nodes.join(members, "node", "left_semi"), texts)
+    contents = _contents(nodes.join(broadcast_if_small(members), "node", "left_semi"), texts)
     sizes = members.groupBy("leader").agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
     large = stored(sizes.where(F.col("total") > tile_shingles), "large-neighbourhoods")
 
@@ -139,7 +139,7 @@ def _contents(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = stored(nodes.select("first.key", "node", "signature"), "candidates")
     own = texts.join(broadcast_if_small(wanted.select("key")), "key", "left_semi")
     own = own.select("key", "text").dropDuplicates(["key"])
-    return stored(wanted.join(own, "key").drop("key"), "candidate-texts")
+    return stored(own.join(broadcast_if_small(wanted), "key").drop("key"), "candidate-texts")
 
 
 def _outsider_tiles(crowds: DataFrame, tile_shingles: int) -> DataFrame:
@@ -186,5 +186,5 @@ def _block(n_blocks: Column, cover: int = 0) -> Column:
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    found = nodes.join(components, "node", "left")
+    found = nodes.join(broadcast_if_small(components), "node", "left")
     return found.withColumn("component", F.coalesce("component", "node"))
