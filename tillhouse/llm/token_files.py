@@ -152,11 +152,20 @@ def _read_part(folder: str, part: dict, as_bytes: bool) -> Iterator[pa.RecordBat
             )
 
 
+def _words(texts: pa.Array) -> Words:
+    """Split at white space, and between a letter and a full stop or comma."""
+    data, offsets = arrays.flat_bytes(texts)
+    is_letter = (data[:-1] | 32) - np.uint8(ord("a")) < 26
+    cuts = np.flatnonzero(is_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    spaced = np.insert(data, cuts, ord(" "))
+    return Words.split(arrays.byte_strings(spaced, offsets + np.searchsorted(cuts, offsets)))
+
+
 class _Encoder:
-    """Encodes texts. If the tokenizer ignores the white space between words, as a probe shows,
-    each distinct word is encoded only once."""
+    """Encodes texts. If a probe shows that the tokenizer takes them word by word, whatever white
+    space lies between, each distinct word is encoded only once."""
 
-    _PROBE = "It's  a\tprobe:\n\n12 345, e ́ (x) .\r\n the the \x0b\x0cend "
+    _PROBE = "It's  a\tprobe:\n\n12 345, e \u0301 (x) .\r\n the, the... www.a.com \v\fend."
 
     def __init__(self, definition: str, dtype: str):
         # Spark already runs one task per core.
@@ -165,8 +174,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = pa.array([self._PROBE]), Words.split(pa.array([self._PROBE])).strings()
-        self._by_word = np.array_equal(self._each(whole)[0], self._each(by_word)[0])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([self._PROBE, *added])])
+        self._by_word = np.array_equal(self._each(probe)[0], self._each(_words(probe).strings())[0])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +185,7 @@ class _Encoder:
             return self._each(texts)
         if self._words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        parts = [Words.split(texts[rows]) for rows in arrays.slices(texts)]
+        parts = [_words(texts[rows]) for rows in arrays.slices(texts)]
         places = [self._words.find(words.strings()) for words in parts]
         new = [words.strings().filter(found < 0) for words, found in zip(parts, places)]
         new_places = self._learn(pa.concat_arrays(new))
