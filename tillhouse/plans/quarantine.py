@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.columns import named
 from tillhouse.functions.sales import exact_total
 from tillhouse.sources.store import Draft
 
@@ -55,24 +56,22 @@ def set_aside(draft: Draft, name: str, rows: DataFrame) -> None:
     )
 
 
-def note_applied(draft: Draft, rows: DataFrame, took_effect: bool = True) -> None:
+def note_applied(draft: Draft, ledger: str, rows: DataFrame, took_effect: bool = True) -> None:
     """Add to a ledger the ``first`` and the ``last`` place at which each record was sent.
 
     Rows that took no effect still claim their record id, but have no ``last``.
     """
-    are_sales = "transaction_id" in rows.columns
-    ids = [F.lower("record_id").alias("record_id"), *["transaction_id"] * are_sales]
+    ids = [F.lower("record_id").alias("record_id")]
+    if ledger == SALES_LEDGER:
+        ids.append(F.col("transaction_id"))
     place = F.struct(*schemas.LOAD_PLACE.names)
     places = with_load_place(rows, draft.version + 1).groupBy(*ids)
     last = F.when(F.lit(took_effect), F.max(place))
-    entries = places.agg(F.min(place).alias("first"), last.alias("last"))
-    draft.append(SALES_LEDGER if are_sales else EXPENSES_LEDGER, entries)
+    draft.append(ledger, places.agg(F.min(place).alias("first"), last.alias("last")))
 
 
 def _digest(rows: DataFrame) -> Column:
-    sent = [
-        exact_total().alias(name) if name == "total_amount" else F.col(name)
-        for name in sorted(rows.columns)
-        if name not in _VERDICTS
-    ]
-    return F.sha2(F.to_json(F.struct(*sent)), 256)
+    sent = {name: F.col(name) for name in sorted(rows.columns) if name not in _VERDICTS}
+    if "imputation_method" in rows.columns:
+        sent["total_amount"] = exact_total()
+    return F.sha2(F.to_json(F.struct(*named(**sent))), 256)

@@ -123,10 +123,13 @@ def _mended(draft: Draft, kind: _Kind, fixes: DataFrame | None) -> DataFrame:
     """The stored refused rows of a kind, each replaced by its last fix if it has one."""
     layout = schemas.schema(kind.staged, row_digest=schemas.TEXT, refused_batch=schemas.TEXT)
     held = local_table(draft.store.spark, layout)
-    for name in (kind.quarantined, kind.rolled_back):
-        if name in draft:
-            held = held.unionByName(draft[name].drop("broken_rules"), allowMissingColumns=True)
-    held = with_load_place(held, draft.version)
+    if kind.rolled_back in draft:
+        held = held.unionByName(draft[kind.rolled_back], allowMissingColumns=True)
+        held = held.withColumn("refused_batch", F.coalesce("refused_batch", "batch_id", F.lit("")))
+    if kind.quarantined in draft:
+        alone = draft[kind.quarantined].drop("refused_batch")
+        held = held.unionByName(alone, allowMissingColumns=True)
+    held = with_load_place(held.drop("broken_rules"), draft.version)
     if fixes is None:
         return held
 
@@ -197,6 +200,6 @@ def _release(
     for name, belongs in ((kind.quarantined, alone), (kind.rolled_back, ~alone)):
         if name in draft:
             draft.replace(name, having(REFUSED).where(belongs).select(draft[name].columns))
-    note_applied(draft, having(SUPERSEDED), took_effect=False)
+    note_applied(draft, kind.ledger, having(SUPERSEDED), took_effect=False)
     loaded = having(LOADED).drop("broken_rules")
     return Screened(loaded, loaded, None, kind.quarantined, related)

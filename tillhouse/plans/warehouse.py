@@ -16,7 +16,13 @@ from tillhouse.operators.orders import match_dishes, order_entries
 from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key, upsert, with_new_ids
 from tillhouse.plans import weekly_revenue
-from tillhouse.plans.quarantine import load_order, note_applied, set_aside
+from tillhouse.plans.quarantine import (
+    EXPENSES_LEDGER,
+    SALES_LEDGER,
+    load_order,
+    note_applied,
+    set_aside,
+)
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Draft, Rewrite, Snapshot, TableStore
@@ -151,7 +157,9 @@ def screen_expenses(draft: Draft, expenses: DataFrame, registry: DataFrame) -> S
 def load_sales(draft: Draft, sales: Screened) -> Tally:
     """Upsert the valid sales by transaction, and quarantine the others."""
     _, tally = concurrently(
-        draft.store.spark, lambda: _merge_sales(draft, sales), lambda: _quarantine(draft, sales)
+        draft.store.spark,
+        lambda: _merge_sales(draft, sales),
+        lambda: _account_for(draft, sales, SALES_LEDGER),
     )
     return tally
 
@@ -166,7 +174,7 @@ def load_sales_with_items(draft: Draft, sales: Screened) -> tuple[Tally, Tally]:
         spark,
         lambda: _merge_sales(draft, sales),
         lambda: _read_entries(draft, sales.valid),
-        lambda: _quarantine(draft, sales),
+        lambda: _account_for(draft, sales, SALES_LEDGER),
     )
     _, of_items = concurrently(
         spark,
@@ -181,7 +189,7 @@ def load_expenses(draft: Draft, expenses: Screened) -> Tally:
     _, tally = concurrently(
         draft.store.spark,
         lambda: _merge(draft, "wh_expenses", expenses, "record_id", EXPENSE_UPDATES),
-        lambda: _quarantine(draft, expenses),
+        lambda: _account_for(draft, expenses, EXPENSES_LEDGER),
     )
     return tally
 
@@ -193,7 +201,7 @@ def delete_sales(draft: Draft, condition: Column) -> None:
     weekly_revenue.refresh(draft, rewrite)
 
 
-def _quarantine(draft: Draft, rows: Screened) -> Tally:
+def _account_for(draft: Draft, rows: Screened, ledger: str) -> Tally:
     """Note the applied rows, keep the refused ones with their reasons, and log the broken rules."""
 
     def keep_refused() -> list[Row]:
@@ -204,7 +212,10 @@ def _quarantine(draft: Draft, rows: Screened) -> Tally:
         return rows.refused.groupBy("broken_rules").count().collect()
 
     found, n_valid, _ = concurrently(
-        draft.store.spark, keep_refused, rows.valid.count, lambda: note_applied(draft, rows.valid)
+        draft.store.spark,
+        keep_refused,
+        rows.valid.count,
+        lambda: note_applied(draft, ledger, rows.valid),
     )
     per_rule = sum((Counter(dict.fromkeys(broken, count)) for broken, count in found), Counter())
     if per_rule:
