@@ -46,10 +46,12 @@ def test_ids_are_those_of_the_library(spark, model, library, broadcast_bytes):
     assert wrong == []
 
 
-def test_a_run_without_a_word_boundary_still_decodes_to_itself(spark, model):
-    texts = ["ab" * 100_000, " " * 5000, "x" + "то" * 3000]
+def test_a_very_long_run_without_a_word_boundary(spark, model, library):
+    texts = ["ab" * 100_000, " " * 5000, "x" + "то" * 3000, "a " + "-" * 1023, "a " + "-" * 1024]
     decoded = decode_documents(encode_documents(numbered(spark, texts), model), model)
-    assert in_order(decoded, "doc_id", "decoded_text") == list(enumerate(texts))
+    assert in_order(decoded, "doc_id", "decoded_text", "piece_ids") == [
+        (doc_id, text, library.encode(text)) for doc_id, text in enumerate(texts)
+    ]
 
 
 def test_decoding_is_that_of_the_library(spark, model, library):

@@ -12,9 +12,6 @@ from sentencepiece import sentencepiece_model_pb2
 
 from tillhouse.llm import arrays
 
-# A longer run of text that offers no safe cut is cut all the same, which bounds a word's lattice.
-MAX_WORD_BYTES = 1024
-
 # The sign that stands for a space in pieces.
 _SPACE_SIGN = "▁"
 # How far below the least likely piece a unigram model scores a character that it lacks.
@@ -32,6 +29,7 @@ class PieceModel:
     first_byte_id: int
     surfaces: list[bytes]
     joined_pairs: np.ndarray
+    unprefixed_definition: bytes
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -62,7 +60,9 @@ class PieceModel:
         first_byte_id = [piece.piece for piece in model.pieces].index("<0x00>")
         prefix = b" " * normalizer.add_dummy_prefix
         is_bpe = trainer.model_type == trainer.BPE
-        return cls(is_bpe, prefix, scores, ids, first_byte_id, surfaces, joined_pairs)
+        normalizer.add_dummy_prefix = False
+        definition = model.SerializeToString()
+        return cls(is_bpe, prefix, scores, ids, first_byte_id, surfaces, joined_pairs, definition)
 
     def piece_table(self) -> pa.Table:
         """``piece``, ``id``, ``right`` and ``score`` of each piece of two or more characters.
@@ -112,13 +112,6 @@ class PieceModel:
         goes_on[1:-1] = self.joined_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
         goes_on[offsets] = False
         cuts = np.flatnonzero(~goes_on)
-
-        n_forced = (np.diff(cuts) - 1) // MAX_WORD_BYTES
-        if n_forced.any():
-            forced = np.repeat(cuts[:-1], n_forced) + MAX_WORD_BYTES * arrays.ranges(1, n_forced)
-            for _ in range(3):
-                forced -= (data[forced] & 0xC0) == 0x80
-            cuts = np.union1d(cuts, forced)
         return arrays.byte_strings(data, cuts), np.searchsorted(cuts, offsets)
 
 

@@ -14,6 +14,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm import arrays
 from tillhouse.llm.piece_lattice import encode_words
@@ -24,6 +25,8 @@ from tillhouse.llm.vocabulary import WordIndex, most_frequent, word_counts
 BROADCAST_BYTES = 16 * 2**20
 # A word with fewer uses is cheaper to send to its documents than to every executor.
 MIN_BROADCAST_USES = 8
+# A word's edges are gathered in one row, so only words up to this length get a lattice.
+MAX_LATTICE_BYTES = 1024
 
 
 def encode_documents(
@@ -34,17 +37,13 @@ def encode_documents(
 ) -> DataFrame:
     """Add ``piece_ids``; with ``with_decoded`` also ``decoded_text`` and ``decodes_to_text``.
 
-    The ids are those of the SentencePiece library, with no start or end id. Only in a run of over
-    ``MAX_WORD_BYTES`` that has no word boundary may they differ from it, and they decode to the
-    text there too. As in the library, the sign U+2581 is read as a space. A null or empty text has
-    no ids. Each row is encoded whatever its id, repeated rows too. ``broadcast_bytes`` changes no
-    result.
+    The ids are those of the SentencePiece library, with no start or end id. As there, the sign
+    U+2581 is read as a space. A null or empty text has no ids. Each row is encoded whatever its id,
+    repeated rows too. ``broadcast_bytes`` changes no result.
     """
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     words = stored(word_counts(texts, lambda some: model.split(some)[0]), "words")
-    # A word is little data and much work, so its tasks are not left to be coalesced by size.
-    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dictionary = stored(encode_words(words.repartition(n_tasks, "word"), model), "word-pieces")
+    dictionary = stored(_with_ids(words, model), "word-pieces")
 
     common = dictionary.where(F.col("uses") >= MIN_BROADCAST_USES)
     table = most_frequent(common, F.length("word") + 4 * F.size("ids") + 8, broadcast_bytes)
@@ -80,6 +79,22 @@ def decode_documents(rows: DataFrame, model: PieceModel, ids: str = "piece_ids")
     return rows.withColumn("decoded_text", _as_text(decoded(F.array_compact(ids))))
 
 
+def _with_ids(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Encode distinct words. A run of text too long for a lattice is left to the library."""
+    definition = model.unprefixed_definition
+
+    @F.arrow_udf("array<int>")
+    def library_ids(runs: pa.Array) -> pa.Array:
+        encode = SentencePieceProcessor(model_proto=definition).encode
+        return pa.array(map(encode, runs.to_pylist()), pa.list_(pa.int32()))
+
+    fits = F.length("word") <= MAX_LATTICE_BYTES
+    # A word is little data and much work, so its tasks are not left to be coalesced by size.
+    n_tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_lattice = encode_words(words.where(fits).repartition(n_tasks, "word"), model)
+    return by_lattice.unionByName(words.where(~fits).withColumn("ids", library_ids("word")))
+
+
 def _rare_word_ids(
     texts: DataFrame, dictionary: DataFrame, frequent: Broadcast, model: PieceModel
 ) -> DataFrame:
