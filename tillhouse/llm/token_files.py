@@ -41,6 +41,8 @@ PART_TEXT_BYTES = 256 * 2**20
 # A task forgets the words that it has encoded once they take up this much.
 _MAX_REMEMBERED_BYTES = 32 * 2**20
 _SLICE_BYTES = 8 * 2**20
+# What a document takes in a part's offsets and ids, however short it is.
+_INDEX_BYTES = 16
 _READ_TOKENS = 2**20
 _PARTS = "part int, name string, dtype string, n_documents long, n_unnamed long, n_tokens long"
 
@@ -72,7 +74,7 @@ def write_token_files(
             yield _write_part(chain([first], batches), folder, encoder, end_id)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + _INDEX_BYTES)).first()[0] or 0
     n_parts = max(math.ceil(n_bytes / part_text_bytes), spark.sparkContext.defaultParallelism)
     order = "doc_id", F.xxhash64("text")
     ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)

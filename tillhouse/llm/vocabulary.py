@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import hashes, sliced
 
-# A task hands its counts on once it holds this many.
-MAX_HELD_COUNTS = 1_000_000
+# A task hands its counts on once they take up this much.
+MAX_HELD_BYTES = 24 * 2**20
 
 
 def word_counts(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataFrame:
@@ -28,7 +28,7 @@ def word_counts(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> Data
         for batch in sliced(batches, 4 * 2**20):
             words = [split(part["text"]).cast(pa.binary()) for part in sliced([batch])]
             held.append(pc.value_counts(pa.chunked_array(words)))
-            if sum(map(len, held)) > MAX_HELD_COUNTS:
+            if sum(counts.nbytes for counts in held) > MAX_HELD_BYTES:
                 yield from summed(held)
                 held = []
         if held:
