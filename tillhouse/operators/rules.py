@@ -128,16 +128,18 @@ def check_sales(
     earlier_claims: DataFrame,
     branches: DataFrame,
     order: Sequence[str],
+    claims: DataFrame | None = None,
     rules: Mapping[str, str] = SALES_RULES,
 ) -> Validation:
-    """Judge cleaned sales, which come in ``order``.
+    """Judge cleaned sales, which come in ``order``. ``claims`` are their ``first_claims``.
 
     Beside a sale's columns, rules may use ``resolved``: its branch is among ``branches``; and
     ``reused``: an earlier row, or one of ``earlier_claims`` such as the stored sales, has its
     record id but another transaction. A claim with a ``place``, a struct of the ``order`` columns,
     counts only against the rows after it.
     """
-    contested = materialize(_contested_record_ids(sales, earlier_claims, order), "contested")
+    claims = first_claims(sales, order) if claims is None else claims
+    contested = materialize(_contested_record_ids(claims, earlier_claims), "contested")
     rows = with_branch_resolved(sales, branches).withColumn("contested_id", F.lower("record_id"))
     rows = look_up(rows, contested, "contested_id", "n_claims")
     reused = F.col("transaction_id").isNotNull() & (_place(order) >= F.col("contested_from"))
@@ -158,6 +160,12 @@ def claims_of(sales: DataFrame, *keep: Column) -> DataFrame:
     return identified.select(F.lower("record_id").alias("record_id"), "transaction_id", *keep)
 
 
+def first_claims(sales: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each distinct claim, with the ``place`` where it is first made and its ``n`` rows."""
+    sent = claims_of(sales, F.struct(*order).alias("place")).groupBy(CLAIM.names)
+    return materialize(sent.agg(F.min("place").alias("place"), F.count("*").alias("n")), "claims")
+
+
 def as_stored(valid: DataFrame, table: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Convert valid rows to a warehouse table's types; the cast rounds money half up."""
 
@@ -175,24 +183,22 @@ def _place(order: Sequence[str]) -> Column:
     return F.struct(F.struct(*order).alias("place"))
 
 
-def _contested_record_ids(sales: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def _contested_record_ids(claims: DataFrame, stored: DataFrame) -> DataFrame:
     """The record ids that serve two transactions, and the place where the second one appears.
 
     From that place on, every row of the id has an earlier one with another transaction. So only
     each id's first two claims matter, and a task drops all later ones before the shuffle.
     """
-    sent = claims_of(sales, F.struct(*order).alias("place")).groupBy(CLAIM.names)
-    claims = materialize(sent.agg(F.min("place").alias("place"), F.count("*").alias("n")), "claims")
     claimed = broadcast_if_small(claims.select("record_id"))
     standing = stored.select([name for name in stored.columns if name in (*CLAIM.names, "place")])
     standing = standing.join(claimed, "record_id", "left_semi")
     # Stored claims have no place, and inside a struct that null sorts before every incoming one.
-    first_claims = (
+    firsts = (
         claims.unionByName(standing, allowMissingColumns=True)
         .groupBy(F.col("record_id").alias("contested_id"), "transaction_id")
         .agg(F.min(F.struct("place")).alias("contested_from"))
     )
-    earliest = ranked(first_claims, ["contested_from"], "claim", by=["contested_id"], top=2)
+    earliest = ranked(firsts, ["contested_from"], "claim", by=["contested_id"], top=2)
     second = earliest.where(F.col("claim") == 2).select("contested_id", "contested_from")
     uses = claims.groupBy(F.col("record_id").alias("contested_id"))
     return second.join(uses.agg(F.sum("n").alias("n_claims")), "contested_id")

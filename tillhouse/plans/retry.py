@@ -146,11 +146,13 @@ def _mended(draft: Draft, kind: _Kind, fixes: DataFrame | None) -> DataFrame:
 
 def _check_sales(draft: Draft, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The judged sales, and the stored sales that they are related to."""
-    claims = related = warehouse.related_sales(draft, sales)
+    claims = rules.first_claims(sales, _PLACE)
+    earlier = related = warehouse.related_sales(draft, claims)
     if SALES_LEDGER in draft:
         applied = draft[SALES_LEDGER].select(*rules.CLAIM.names, F.col("first").alias("place"))
-        claims = related.unionByName(applied, allowMissingColumns=True)
-    return rules.check_sales(sales, claims, draft["wh_branches"], _PLACE).computed().rows, related
+        earlier = related.unionByName(applied, allowMissingColumns=True)
+    checked = rules.check_sales(sales, earlier, draft["wh_branches"], _PLACE, claims)
+    return checked.computed().rows, related
 
 
 def _check_expenses(draft: Draft, expenses: DataFrame) -> DataFrame:

@@ -116,27 +116,22 @@ class Screened:
         return cls(checked.rows, checked.valid, checked.quarantined, quarantine, related)
 
 
-def related_sales(draft: Draft, sales: DataFrame) -> DataFrame:
-    """Ids and file of the stored sales that share a record id or a transaction with ``sales``.
+def related_sales(draft: Draft, claims: DataFrame) -> DataFrame:
+    """Ids and file of the stored sales that share a record id or a transaction with ``claims``.
 
     This is a load's only scan of all stored sales: it serves the checks and then the merge.
     """
-    either = F.explode(F.array(F.lower("record_id"), "transaction_id")).alias("id")
-    sent = materialize(sales.select(either).distinct(), "sent-ids")
+    either = F.explode(F.array(*rules.CLAIM.names)).alias("id")
     stored = draft.with_file_names("wh_sales").select(*rules.CLAIM.names, "_file", either)
-    related = stored.join(broadcast_if_small(sent), "id", "left_semi")
+    related = stored.join(broadcast_if_small(claims.select(either)), "id", "left_semi")
     return materialize(related.drop("id"), "related")
 
 
-def check_sales(
-    stored: Tables, sales: DataFrame, registry: DataFrame, related: DataFrame | None = None
-) -> Validation:
+def check_sales(stored: Tables, sales: DataFrame, registry: DataFrame) -> Validation:
     """Judge sales against a warehouse as it will be once it has the registry's branches."""
     branches = rules.known_branches(registry, stored["wh_branches"])
-    claims = (stored["wh_sales"] if related is None else related).select(rules.CLAIM.names)
-    if UNSTORED_CLAIMS in stored:
-        claims = claims.unionByName(stored[UNSTORED_CLAIMS])
-    return rules.check_sales(sales, claims, branches, load_order(sales))
+    earlier = _earlier_claims(stored, stored["wh_sales"])
+    return rules.check_sales(sales, earlier, branches, load_order(sales))
 
 
 def check_expenses(stored: Tables, expenses: DataFrame, registry: DataFrame) -> Validation:
@@ -145,8 +140,10 @@ def check_expenses(stored: Tables, expenses: DataFrame, registry: DataFrame) ->
 
 
 def screen_sales(draft: Draft, sales: DataFrame, registry: DataFrame) -> Screened:
-    related = related_sales(draft, sales)
-    checked = check_sales(draft, sales, registry, related)
+    order, branches = load_order(sales), rules.known_branches(registry, draft["wh_branches"])
+    claims = rules.first_claims(sales, order)
+    related = related_sales(draft, claims)
+    checked = rules.check_sales(sales, _earlier_claims(draft, related), branches, order, claims)
     return Screened.row_by_row(checked, "quarantined_sales", related)
 
 
@@ -158,7 +155,7 @@ def load_sales(draft: Draft, sales: Screened) -> Tally:
     """Upsert the valid sales by transaction, and quarantine the others."""
     _, tally = concurrently(
         draft.store.spark,
-        lambda: _merge_sales(draft, sales),
+        lambda: _follow_merge(draft, sales, _merge_sales(draft, sales)),
         lambda: _account_for(draft, sales, SALES_LEDGER),
     )
     return tally
@@ -170,18 +167,20 @@ def load_sales_with_items(draft: Draft, sales: Screened) -> tuple[Tally, Tally]:
     Entries without a stored dish, or with quantity 0, are quarantined and change nothing.
     """
     spark = draft.store.spark
-    merged, entries, of_sales = concurrently(
-        spark,
-        lambda: _merge_sales(draft, sales),
-        lambda: _read_entries(draft, sales.valid),
-        lambda: _account_for(draft, sales, SALES_LEDGER),
-    )
-    _, of_items = concurrently(
-        spark,
-        lambda: _merge_items(draft, entries, merged),
-        lambda: _quarantine_entries(draft, entries),
-    )
-    return of_sales, of_items
+
+    def merge() -> Tally:
+        merged, entries = concurrently(
+            spark, lambda: _merge_sales(draft, sales), lambda: _read_entries(draft, sales.valid)
+        )
+        of_items, *_ = concurrently(
+            spark,
+            lambda: _quarantine_entries(draft, entries),
+            lambda: _merge_items(draft, entries, merged),
+            lambda: _follow_merge(draft, sales, merged),
+        )
+        return of_items
+
+    return tuple(concurrently(spark, lambda: _account_for(draft, sales, SALES_LEDGER), merge))
 
 
 def load_expenses(draft: Draft, expenses: Screened) -> Tally:
@@ -201,6 +200,11 @@ def delete_sales(draft: Draft, condition: Column) -> None:
     weekly_revenue.refresh(draft, rewrite)
 
 
+def _earlier_claims(stored: Tables, stored_sales: DataFrame) -> DataFrame:
+    claims = stored_sales.select(rules.CLAIM.names)
+    return claims.unionByName(stored[UNSTORED_CLAIMS]) if UNSTORED_CLAIMS in stored else claims
+
+
 def _account_for(draft: Draft, rows: Screened, ledger: str) -> Tally:
     """Note the applied rows, keep the refused ones with their reasons, and log the broken rules."""
 
@@ -234,12 +238,15 @@ def _merge(draft: Draft, name: str, rows: Screened, key: str, updates: Sequence[
 
 
 def _merge_sales(draft: Draft, sales: Screened) -> Rewrite:
-    rewrite = _merge(draft, "wh_sales", sales, "transaction_id", SALE_UPDATES)
-    weekly_revenue.refresh(draft, rewrite)
+    return _merge(draft, "wh_sales", sales, "transaction_id", SALE_UPDATES)
+
+
+def _follow_merge(draft: Draft, sales: Screened, merged: Rewrite) -> None:
+    """Bring the optional tables that follow from the stored sales up to date."""
+    weekly_revenue.refresh(draft, merged)
     if UNSTORED_CLAIMS in draft:
-        stored = rewrite.after.select(rules.CLAIM.names)
+        stored = merged.after.select(rules.CLAIM.names)
         draft.append(UNSTORED_CLAIMS, rules.claims_of(sales.sent).subtract(stored))
-    return rewrite
 
 
 def _read_entries(draft: Draft, valid: DataFrame) -> DataFrame:
@@ -277,8 +284,8 @@ def _merge_items(draft: Draft, entries: DataFrame, sales: Rewrite) -> None:
         .groupBy("transaction_id", "menu_item_id")
         .agg(last.alias("sent_quantity"))
         .join(sales.after.select("transaction_id", "record_id"), "transaction_id")
+        .drop("transaction_id")
     )
-    incoming = materialize(incoming.drop("transaction_id"), "items")
     highest = draft.progress.get(_HIGHEST_ITEM_ID) or _highest_item_id(draft["wh_sale_items"])
 
     def resolve(stored: DataFrame) -> DataFrame:
