@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import rows
 from tests.comparing import QUERIES
-from tests.scaling import AUTO_BROADCAST, as_if_large, changed_settings
+from tests.scaling import as_if_large, changed_settings
 from tillhouse.operators import combine
 from tillhouse.operators.upsert import upsert
 from tillhouse.reports.dashboards import RegionalReport
@@ -83,8 +83,7 @@ def test_no_task_of_a_look_up_gathers_a_hot_key_or_the_null_keys(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     facts = spark.range(9000, numPartitions=8).select("id", key.alias("key"))
     table = materialize(facts.where("key % 2 = 0").groupBy("key").count(), "table")
-    apart = {"spark.sql.adaptive.enabled": "false", AUTO_BROADCAST: "-1"}
-    with changed_settings(spark, apart):
+    with as_if_large(spark), changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = combine.look_up(facts, table, "key", "count", how)
         assert rows(found) == rows(facts.join(table, "key", how))
         assert max(rows(found.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
