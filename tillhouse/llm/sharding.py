@@ -100,28 +100,28 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _points(rows: DataFrame, max_group_bytes: float) -> DataFrame:
     """The rows as points in the root cell. Those of a group coincide, unless it is too heavy."""
     groups = rows.groupBy("group").agg(
-        F.min("values").alias("values"), F.sum("size").alias("bytes"), F.count("*").alias("n")
+        F.min("values").alias("shared"), F.sum("size").alias("bytes"), F.count("*").alias("n")
     )
-    groups = stored(groups, "shard-groups")
+    located = look_up(rows, stored(groups.where("n > 1"), "shard-groups"), "group", "n")
+    located = located.withColumn("values", F.coalesce("shared", "values"))
     tie = F.when(F.col("bytes") > max_group_bytes, F.xxhash64("key")).otherwise(F.col("group"))
     columns = named(
-        coordinates=_coordinates(groups),
+        coordinates=_coordinates(rows),
         tie=F.shiftrightunsigned(tie, 64 - _TIE_BITS),
         cell=F.lit(0),
     )
-    located = look_up(rows.drop("values"), groups, "group", "n", "inner")
     return stored(located.select("key", "size", *columns), "shard-points")
 
 
-def _coordinates(groups: DataFrame) -> Column:
+def _coordinates(rows: DataFrame) -> Column:
     """Every dimension on the same scale: numbers by their range, categories by a hash."""
     coordinates = []
-    for field in groups.schema["values"].dataType:
+    for field in rows.schema["values"].dataType:
         value = F.col("values")[field.name]
         if isinstance(field.dataType, NumericType):
             number = value.cast("double")
             finite = F.when(F.abs(number) < math.inf, number)
-            low, high = groups.agg(F.min(finite), F.max(finite)).first()
+            low, high = rows.agg(F.min(finite), F.max(finite)).first()
             share = (finite - low) / (high - low) if low != high else F.lit(0.0)
             coordinates.append(F.floor(F.coalesce(share, F.lit(0.0)) * (2**_COORDINATE_BITS - 1)))
         else:
