@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, in_order, numbered, prose, table, words_of
+from tests.scaling import as_if_large
 from tillhouse.llm.masked_lm import MaskedModel, score_documents, train_masked_model
 from tillhouse.llm.window_network import WindowNetwork
 
@@ -85,6 +86,26 @@ def test_words_beyond_the_lexicon_still_count(spark):
     assert lexicon.token_counts.sum() == 20 * 200 + SMALL.n_tokens // 2
 
 
+def test_a_small_lexicon_gives_the_scores_of_one_that_lists_every_word(spark, tmp_path):
+    rng = random.Random(0)
+    words, chances = [f"w{n}" for n in range(1500)], [1 / (n + 1) for n in range(1500)]
+    rows = [(n, " ".join(rng.choices(words, chances, k=200))) for n in range(30)]
+    rows += [rows[0], rows[0], (None, rows[1][1]), (2, "w900 w900 w901")]
+    documents, unseen = table(spark, rows), table(spark, [(99, "w0 never seen w900")])
+    whole = train_masked_model(documents, SMALL)
+    train_masked_model(documents, SMALL, lexicon_bytes=400).save(spark, str(tmp_path / "m"))
+    small = MaskedModel.load(spark, str(tmp_path / "m"))
+    assert whole.rare_words.isEmpty() and small.rare_words.where("uses > 1").count() > 300
+
+    def scores(model):
+        scored = score_documents(documents.union(unseen), model)
+        return [score for _, _, score in in_order(scored, "doc_id", "text", "log_likelihood")]
+
+    with as_if_large(spark):
+        found = scores(small)
+    assert len(found) == len(rows) + 1 and found == pytest.approx(scores(whole), rel=1e-6)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "x" * 10**6, prose(1, 200_000), "twin twin", "twin twin"]
     documents = table(spark, [(None, text) for text in texts]).withColumn("n_tokens", F.lit("own"))

@@ -4,7 +4,9 @@ Every word is predicted from the words on both sides of it, and a document's sco
 those log-probabilities (Salazar et al., "Masked Language Model Scoring", 2020).
 
 The commonest words are tokens of their own. All others share tokens by their last bytes, which
-tell much about language and punctuation, and take their part of the token by corpus counts.
+tell much about language and punctuation, and take their part of the token by corpus counts. Those
+counts are exact for every word: the frequent words are broadcast, and the rare ones are joined.
+
 Training is iterative parameter mixing (McDonald et al., 2010): shards of bounded size each improve
 the current weights, and a tree of sums averages the results. No document is left out.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Words
-from tillhouse.llm.rows import packed, stored, unpacked, whole_text
+from tillhouse.llm.rows import packed, row_key, stored, unpacked, whole_text
 from tillhouse.llm.vocabulary import WordIndex, most_frequent, word_counts
 from tillhouse.llm.window_network import WindowNetwork
 
@@ -29,54 +31,64 @@ LEXICON_BYTES = 8 * 2**20
 _SUFFIX_BYTES = 2
 # So many weight vectors are added up in one group.
 _FAN_IN = 64
+# Logarithms are summed in whole units of this size, so the order of the terms does not matter.
+_LOG_UNIT = 2.0**-28
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Each word's token, and the log of the word's share of that token.
+    """The frequent words, most used first, with their tokens and uses, and all tokens' uses.
 
-    The words that are not listed share evenly what is left of their token, as if it had one more
-    word that was seen once.
+    Each shared token counts one use more than the corpus has, for a word that was never seen.
     """
 
     words: pa.Array
     word_tokens: np.ndarray
-    word_log_shares: np.ndarray
+    word_log_uses: np.ndarray
     token_counts: np.ndarray
-    unlisted_log_shares: np.ndarray
 
-    def look_up(self, index: WordIndex, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        places = index.find(words)
-        listed = np.flatnonzero(places >= 0)
-        tokens = _suffix_tokens(words, len(self.token_counts))
-        log_shares = self.unlisted_log_shares[tokens]
+    def tokens(self, words: pa.Array, places: np.ndarray) -> np.ndarray:
+        """The token of each word, given its place among the frequent words or -1."""
+        tokens, listed = _suffix_tokens(words, len(self.token_counts)), np.flatnonzero(places >= 0)
         tokens[listed] = self.word_tokens[places[listed]]
-        log_shares[listed] = self.word_log_shares[places[listed]]
-        return tokens, log_shares
+        return tokens
+
+    def with_own_tokens_only(self) -> "Lexicon":
+        """A far smaller lexicon that gives the same tokens."""
+        n = _n_own_tokens(len(self.token_counts))
+        # A mere slice would be pickled with all of its buffer.
+        words = pa.concat_arrays([self.words[:n]])
+        return Lexicon(words, self.word_tokens[:n], self.word_log_uses[:n], self.token_counts)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size is bounded by its parameters, not by the corpus."""
+    """A trained model. ``rare_words`` has ``word`` and ``uses`` of all that the lexicon lacks.
+
+    That table grows with the corpus and stays distributed; the rest is bounded by its parameters.
+    """
 
     network: WindowNetwork
     lexicon: Lexicon
+    rare_words: DataFrame
     weights: np.ndarray
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a Parquet table of one row, at a path that does not exist yet."""
+        """Store the model as two Parquet tables in a folder that has no model yet."""
         tables = dict(vars(self.lexicon))
         tables["words"], word_offsets = arrays.flat_bytes(self.lexicon.words)
         archive, shape = io.BytesIO(), astuple(self.network)
         np.savez(archive, shape=shape, weights=self.weights, word_offsets=word_offsets, **tables)
-        spark.createDataFrame(pa.table({"npz": [archive.getvalue()]})).write.parquet(path)
+        self.rare_words.write.parquet(f"{path}/rare_words")
+        row = pa.table({"npz": [archive.getvalue()]})
+        spark.createDataFrame(row).write.parquet(f"{path}/network")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
-        tables = dict(np.load(io.BytesIO(spark.read.parquet(path).first().npz)))
+        tables = dict(np.load(io.BytesIO(spark.read.parquet(f"{path}/network").first().npz)))
         network, weights = WindowNetwork(*tables.pop("shape").tolist()), tables.pop("weights")
         tables["words"] = arrays.byte_strings(tables["words"], tables.pop("word_offsets"))
-        return cls(network, Lexicon(**tables), weights)
+        return cls(network, Lexicon(**tables), spark.read.parquet(f"{path}/rare_words"), weights)
 
 
 def train_masked_model(
@@ -94,9 +106,13 @@ def train_masked_model(
     An epoch has ``mixing_steps`` steps, each on its own part of the corpus, in shards of about
     ``shard_tokens``. Hashes decide parts and shards, so the model does not depend on partitioning.
     Without any word to learn from, the model finds all shared tokens equally likely.
+
+    ``lexicon_bytes`` bounds the broadcast. As long as it has room for the words that are tokens of
+    their own, it changes no score.
     """
-    lexicon = _lexicon(documents, network.n_tokens, lexicon_bytes)
-    model = MaskedModel(network, lexicon, network.initial_weights(lexicon.token_counts, seed))
+    lexicon, rare_words = _counted_words(documents, network.n_tokens, lexicon_bytes)
+    weights = network.initial_weights(lexicon.token_counts, seed)
+    model = MaskedModel(network, lexicon, rare_words, weights)
     n_shards = max(math.ceil(lexicon.token_counts.sum() / mixing_steps / shard_tokens), 1)
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
@@ -113,29 +129,61 @@ def train_masked_model(
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, without a shuffle.
+    """Add ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     ``log_likelihood`` is the sum over all words of the natural log of the word's probability given
-    its neighbours. ``pseudo_perplexity`` is lower for more usual text. A null text or one without
-    words has a likelihood of 0 and a null perplexity. Ids play no part, and equal texts score the
-    same up to floating-point error.
+    its neighbours; a word that the model never saw counts as seen once. ``pseudo_perplexity`` is
+    lower for more usual text. A null text or one without words has a likelihood of 0 and a null
+    perplexity. Ids play no part, and equal texts score the same up to floating-point error.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(model.lexicon))
+    score = _score_by_lexicon(documents.sparkSession, whole_text(), model).alias("score")
+    place = F.monotonically_increasing_id().alias("place")
+    scored = documents.select(row_key().alias("key"), score).select("key", place, "score.*")
+    scored = stored(scored, "lexicon-scores")
+
+    # A rare word was scored as if it had been seen once, which is right for most of them.
+    units = F.rint(F.log("uses") / _LOG_UNIT).cast("long").alias("units")
+    repeated = model.rare_words.where("uses > 1").select("word", units)
+    found = scored.select("place", F.explode("rare").alias("word")).join(repeated, "word")
+    gains = found.groupBy("place").agg((F.sum("units") * _LOG_UNIT).alias("gain"))
+    whole = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    scores = scored.join(gains, "place", "left").groupBy("key")
+    scores = scores.agg(F.max("n_tokens").alias("n_tokens"), F.max(whole).alias("log_likelihood"))
+
+    rows = packed(documents, key=row_key()).join(stored(scores, "scores"), "key", "left")
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return unpacked(rows, "n_tokens", "log_likelihood", pseudo_perplexity=perplexity)
+
+
+def _score_by_lexicon(spark: SparkSession, text: Column, model: MaskedModel) -> Column:
+    """A text's score if each word outside the lexicon had one use, and those ``rare`` words."""
+    shared = spark.sparkContext.broadcast(vars(model.lexicon))
     network, weights = model.network, model.weights
 
-    @F.arrow_udf("n_tokens long, log_likelihood double")
+    @F.arrow_udf("n_tokens long, log_likelihood double, rare array<binary>")
     def score(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for counts, tokens, log_shares in _looked_up(chunks, Lexicon(**shared.value)):
+        lexicon = Lexicon(**shared.value)
+        log_uses = np.append(lexicon.word_log_uses, 0.0)
+        log_totals = np.log(np.maximum(lexicon.token_counts, 1))
+        for words, places, tokens in _looked_up(chunks, lexicon):
+            counts, rare = words.counts(), np.flatnonzero(places < 0)
+            log_shares = log_uses[places] - log_totals[tokens]
             per_word = network.log_chances(weights, tokens, counts) + log_shares
             sums = np.bincount(np.repeat(np.arange(len(counts)), counts), per_word, len(counts))
-            yield arrays.structs_of(n_tokens=counts, log_likelihood=sums.astype(np.float64))
+            rare_words = words.strings().take(rare).cast(pa.binary())
+            yield arrays.structs_of(
+                n_tokens=counts,
+                log_likelihood=sums.astype(np.float64),
+                rare=arrays.lists_of(rare_words, np.searchsorted(rare, words.text_offsets)),
+            )
 
-    rows = packed(documents, score=score.asNondeterministic()(whole_text())).select("*", "score.*")
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return unpacked(rows, "n_tokens", "log_likelihood", pseudo_perplexity=perplexity)
+    return score.asNondeterministic()(text)
 
 
-def _lexicon(documents: DataFrame, n_tokens: int, max_bytes: int) -> Lexicon:
+def _counted_words(
+    documents: DataFrame, n_tokens: int, max_bytes: int
+) -> tuple[Lexicon, DataFrame]:
+    """A lexicon of at most ``max_bytes``, and a table of the uses of all other words."""
     texts = documents.select(whole_text().alias("text"))
     counts = stored(word_counts(texts, lambda some: Words.split(some).strings()), "word-counts")
     listed = most_frequent(counts, F.length("word") + 16, max_bytes)
@@ -148,16 +196,12 @@ def _lexicon(documents: DataFrame, n_tokens: int, max_bytes: int) -> Lexicon:
     def suffix_token(some: pa.Array) -> pa.Array:
         return pa.array(_suffix_tokens(some, n_tokens), pa.int32())
 
-    unlisted = counts.where(F.col("uses") < int(uses.min())) if len(uses) else counts
-    rest = unlisted.groupBy(suffix_token("word")).agg(F.sum("uses"), F.count("*")).collect()
-    rest_uses, rest_words = np.zeros(n_tokens), np.ones(n_tokens)
-    rest_uses[_n_own_tokens(n_tokens) :] = 1
-    for token, n_uses, n_words in rest:
-        rest_uses[token] += n_uses
-        rest_words[token] += n_words
-    totals = rest_uses + np.bincount(tokens, uses, n_tokens)
-    rest_shares = np.maximum(rest_uses, 1) / rest_words / np.maximum(totals, 1)
-    return Lexicon(words, tokens, np.log(uses / totals[tokens]), totals, np.log(rest_shares))
+    rare_words = counts.where(F.col("uses") < int(uses.min())) if len(uses) else counts
+    totals = np.bincount(tokens, uses, n_tokens).astype(np.float64)
+    totals[_n_own_tokens(n_tokens) :] += 1
+    for token, n_uses in rare_words.groupBy(suffix_token("word")).agg(F.sum("uses")).collect():
+        totals[token] += n_uses
+    return Lexicon(words, tokens, np.log(uses), totals), rare_words
 
 
 def _n_own_tokens(n_tokens: int) -> int:
@@ -174,22 +218,25 @@ def _suffix_tokens(words: pa.Array, n_tokens: int) -> np.ndarray:
     return (n_own + ((arrays.mixed(suffixes) >> 32) * (n_tokens - n_own) >> 32)).astype(np.uint16)
 
 
-def _looked_up(chunks: Iterator[pa.Array], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each slice of texts: their numbers of words, and the words' tokens and log shares."""
+def _looked_up(
+    chunks: Iterator[pa.Array], lexicon: Lexicon
+) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """For each slice of texts: its words, their places in the lexicon or -1, and their tokens."""
     index = WordIndex(lexicon.words)
     for texts in chunks:
         for rows in arrays.slices(texts):
             words = Words.split(texts[rows])
-            yield words.counts(), *lexicon.look_up(index, words.strings())
+            places = index.find(words.strings())
+            yield words, places, lexicon.tokens(words.strings(), places)
 
 
 def _tokens(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
-    shared = spark.sparkContext.broadcast(vars(lexicon))
+    shared = spark.sparkContext.broadcast(vars(lexicon.with_own_tokens_only()))
 
     @F.arrow_udf("binary")
     def tokens_of(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for counts, tokens, _ in _looked_up(chunks, Lexicon(**shared.value)):
-            strings = arrays.byte_strings(tokens.astype("<u2"), 2 * arrays.offsets_of(counts))
+        for words, _, tokens in _looked_up(chunks, Lexicon(**shared.value)):
+            strings = arrays.byte_strings(tokens.astype("<u2"), 2 * words.text_offsets)
             yield strings.cast(pa.binary())
 
     return tokens_of.asNondeterministic()(text)
