@@ -40,14 +40,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of the corpus's own size takes from each document."""
+    """How many words a mix of the corpus's own size takes from each row, repeated rows too."""
     documents = read_documents(spark, data_dir)
     rates = mixing.repetition_rates(documents, mixing.cyclic_weights(*SOURCE_WEIGHTS))
     columns = "doc_id", "size", "source_size", "target"
     allotted = mixing.allot_copies(documents, rates).select(*columns, "copies")
-    mix = mixing.emit_copies(allotted, keep_skipped=True).groupBy(*columns)
-    taken = (F.col("size") * F.count("copy")).alias("taken")
-    return mix.agg(taken, F.count("copy").alias("copies"))
+    mix = mixing.emit_copies(allotted, keep_skipped=True)
+    # A row's copies are numbered from 0, so its last one counts them without a shuffle.
+    last = mix.where("copy is null or copy = copies - 1")
+    copies = F.coalesce(F.col("copy") + 1, F.lit(0))
+    return last.select(*columns, (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
