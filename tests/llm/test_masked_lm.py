@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, in_order, numbered, prose, table, words_of
 from tests.scaling import as_if_large
-from tillhouse.llm.masked_lm import MaskedModel, score_documents, train_masked_model
+from tillhouse.llm.masked_lm import (
+    MaskedModel,
+    Training,
+    score_documents,
+    train_and_score,
+    train_masked_model,
+)
 from tillhouse.llm.window_network import WindowNetwork
 
 SMALL = WindowNetwork(radix=4)
+SHARDED = Training(shard_tokens=90_000)
 
 
 def sentences(seed: int, n_sentences: int = 40) -> str:
@@ -32,7 +39,7 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def model(corpus):
-    return train_masked_model(corpus, shard_tokens=90_000)
+    return train_masked_model(corpus, SHARDED)
 
 
 def test_held_out_text_is_predicted_far_better_than_by_word_counts(spark, model):
@@ -46,7 +53,7 @@ def test_held_out_text_is_predicted_far_better_than_by_word_counts(spark, model)
 
 
 def test_the_model_ignores_partitioning_and_can_be_stored(spark, corpus, model, tmp_path):
-    train_masked_model(corpus.repartition(3), shard_tokens=90_000).save(spark, str(tmp_path / "m"))
+    train_masked_model(corpus.repartition(3), SHARDED).save(spark, str(tmp_path / "m"))
     loaded = MaskedModel.load(spark, str(tmp_path / "m"))
     assert np.array_equal(loaded.weights, model.weights)
     texts = numbered(spark, [sentences(-1), "unseen words"])
@@ -81,7 +88,7 @@ def test_the_gradient_matches_finite_differences():
 
 def test_words_beyond_the_lexicon_still_count(spark):
     texts = [prose(n, 200) for n in range(20)]
-    lexicon = train_masked_model(numbered(spark, texts), SMALL, lexicon_bytes=60).lexicon
+    lexicon = train_masked_model(numbered(spark, texts), Training(SMALL, lexicon_bytes=60)).lexicon
     assert sorted(lexicon.words.to_pylist()) == [b"and ", b"of ", b"the "]
     assert lexicon.token_counts.sum() == 20 * 200 + SMALL.n_tokens // 2
 
@@ -92,8 +99,9 @@ def test_a_small_lexicon_gives_the_scores_of_one_that_lists_every_word(spark, tm
     rows = [(n, " ".join(rng.choices(words, chances, k=200))) for n in range(30)]
     rows += [rows[0], rows[0], (None, rows[1][1]), (2, "w900 w900 w901")]
     documents, unseen = table(spark, rows), table(spark, [(99, "w0 never seen w900")])
-    whole = train_masked_model(documents, SMALL)
-    train_masked_model(documents, SMALL, lexicon_bytes=400).save(spark, str(tmp_path / "m"))
+    whole = train_masked_model(documents, Training(SMALL))
+    cramped = Training(SMALL, lexicon_bytes=400)
+    train_masked_model(documents, cramped).save(spark, str(tmp_path / "m"))
     small = MaskedModel.load(spark, str(tmp_path / "m"))
     assert whole.rare_words.isEmpty() and small.rare_words.where("uses > 1").count() > 300
 
@@ -106,6 +114,15 @@ def test_a_small_lexicon_gives_the_scores_of_one_that_lists_every_word(spark, tm
     assert len(found) == len(rows) + 1 and found == pytest.approx(scores(whole), rel=1e-6)
 
 
+def test_training_and_scoring_in_one_go_gives_the_scores_of_two_steps(spark):
+    documents = numbered(spark, [*ODD_TEXTS, *(prose(n % 15, 200) for n in range(20))])
+    training = Training(SMALL, mixing_steps=2, lexicon_bytes=60)
+    apart = by_id(score_documents(documents, train_masked_model(documents, training)))
+    assert by_id(train_and_score(documents, training)) == {
+        doc_id: pytest.approx(tuple(row)) for doc_id, row in apart.items()
+    }
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "x" * 10**6, prose(1, 200_000), "twin twin", "twin twin"]
     documents = table(spark, [(None, text) for text in texts]).withColumn("n_tokens", F.lit("own"))

@@ -18,7 +18,7 @@ from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
@@ -27,7 +27,6 @@ from tillhouse.llm.rows import packed, row_key, stored, unpacked, whole_text
 from tillhouse.llm.vocabulary import WordIndex, most_frequent, word_counts
 from tillhouse.llm.window_network import WindowNetwork
 
-LEXICON_BYTES = 8 * 2**20
 _SUFFIX_BYTES = 2
 # So many weight vectors are added up in one group.
 _FAN_IN = 64
@@ -53,13 +52,6 @@ class Lexicon:
         tokens[listed] = self.word_tokens[places[listed]]
         return tokens
 
-    def with_own_tokens_only(self) -> "Lexicon":
-        """A far smaller lexicon that gives the same tokens."""
-        n = _n_own_tokens(len(self.token_counts))
-        # A mere slice would be pickled with all of its buffer.
-        words = pa.concat_arrays([self.words[:n]])
-        return Lexicon(words, self.word_tokens[:n], self.word_log_uses[:n], self.token_counts)
-
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -91,41 +83,28 @@ class MaskedModel:
         return cls(network, Lexicon(**tables), spark.read.parquet(f"{path}/rare_words"), weights)
 
 
-def train_masked_model(
-    documents: DataFrame,
-    network: WindowNetwork = WindowNetwork(),
-    epochs: int = 1,
-    mixing_steps: int = 4,
-    shard_tokens: int = 500_000,
-    learning_rate: float = 0.02,
-    lexicon_bytes: int = LEXICON_BYTES,
-    seed: int = 0,
-) -> MaskedModel:
-    """Learn from every word of every document, ``epochs`` times.
+@dataclass(frozen=True)
+class Training:
+    """How a model learns from every word of every document, ``epochs`` times.
 
     An epoch has ``mixing_steps`` steps, each on its own part of the corpus, in shards of about
     ``shard_tokens``. Hashes decide parts and shards, so the model does not depend on partitioning.
-    Without any word to learn from, the model finds all shared tokens equally likely.
-
     ``lexicon_bytes`` bounds the broadcast. As long as it has room for the words that are tokens of
     their own, it changes no score.
     """
-    lexicon, rare_words = _counted_words(documents, network.n_tokens, lexicon_bytes)
-    weights = network.initial_weights(lexicon.token_counts, seed)
-    model = MaskedModel(network, lexicon, rare_words, weights)
-    n_shards = max(math.ceil(lexicon.token_counts.sum() / mixing_steps / shard_tokens), 1)
-
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    tokens = _tokens(documents.sparkSession, whole_text(), lexicon).alias("tokens")
-    texts = documents.select(draw, tokens).withColumn("part", F.pmod("draw", F.lit(mixing_steps)))
-    texts = stored(texts.where(F.length("tokens") > 0).sortWithinPartitions("part"), "tokens")
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
-    n_steps = epochs * mixing_steps
-    for step in range(n_steps):
-        part = texts.where(F.col("part") == step % mixing_steps)
-        rate = learning_rate * (1 - step / n_steps)
-        model = replace(model, weights=_mixed_weights(part, n_shards, model, rate, seed + step))
-    return model
+
+    network: WindowNetwork = WindowNetwork()
+    epochs: int = 1
+    mixing_steps: int = 4
+    shard_tokens: int = 500_000
+    learning_rate: float = 0.02
+    lexicon_bytes: int = 8 * 2**20
+    seed: int = 0
+
+
+def train_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
+    """Learn from all documents. Without any word, a model finds all shared tokens as likely."""
+    return _trained(documents, training)[0]
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -136,48 +115,61 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     lower for more usual text. A null text or one without words has a likelihood of 0 and a null
     perplexity. Ids play no part, and equal texts score the same up to floating-point error.
     """
-    score = _score_by_lexicon(documents.sparkSession, whole_text(), model).alias("score")
-    place = F.monotonically_increasing_id().alias("place")
-    scored = documents.select(row_key().alias("key"), score).select("key", place, "score.*")
-    scored = stored(scored, "lexicon-scores")
+    return _with_scores(documents, stored(_encoded(documents, model.lexicon), "tokens"), model)
 
-    # A rare word was scored as if it had been seen once, which is right for most of them.
-    units = F.rint(F.log("uses") / _LOG_UNIT).cast("long").alias("units")
-    repeated = model.rare_words.where("uses > 1").select("word", units)
-    found = scored.select("place", F.explode("rare").alias("word")).join(repeated, "word")
-    gains = found.groupBy("place").agg((F.sum("units") * _LOG_UNIT).alias("gain"))
-    whole = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
-    scores = scored.join(gains, "place", "left").groupBy("key")
-    scores = scores.agg(F.max("n_tokens").alias("n_tokens"), F.max(whole).alias("log_likelihood"))
 
-    rows = packed(documents, key=row_key()).join(stored(scores, "scores"), "key", "left")
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return unpacked(rows, "n_tokens", "log_likelihood", pseudo_perplexity=perplexity)
+def train_and_score(documents: DataFrame, training: Training = Training()) -> DataFrame:
+    """``score_documents`` under the model of those same documents, which are encoded only once."""
+    model, texts = _trained(documents, training)
+    return _with_scores(documents, texts, model)
+
 
+def _trained(documents: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the stored table of encoded texts from which it has learned."""
+    network, n_parts, seed = training.network, training.mixing_steps, training.seed
+    lexicon, rare_words = _counted_words(documents, network.n_tokens, training.lexicon_bytes)
+    weights = network.initial_weights(lexicon.token_counts, seed)
+    model = MaskedModel(network, lexicon, rare_words, weights)
+    n_shards = max(math.ceil(lexicon.token_counts.sum() / n_parts / training.shard_tokens), 1)
+
+    texts = _encoded(documents, lexicon).withColumn("draw", F.xxhash64(F.lit(seed), "key"))
+    texts = texts.withColumn("part", F.pmod("draw", F.lit(n_parts)))
+    texts = stored(texts.sortWithinPartitions("part"), "tokens")
+    shard = F.pmod(F.xxhash64("draw"), F.lit(n_shards)).alias("shard")
+    lessons = texts.where("n_tokens > 0").select("part", "draw", "tokens", shard)
+    n_steps = training.epochs * n_parts
+    for step in range(n_steps):
+        part = lessons.where(F.col("part") == step % n_parts)
+        rate = training.learning_rate * (1 - step / n_steps)
+        model = replace(model, weights=_mixed_weights(part, n_shards, model, rate, seed + step))
+    return model, texts
 
-def _score_by_lexicon(spark: SparkSession, text: Column, model: MaskedModel) -> Column:
-    """A text's score if each word outside the lexicon had one use, and those ``rare`` words."""
-    shared = spark.sparkContext.broadcast(vars(model.lexicon))
+
+def _with_scores(documents: DataFrame, texts: DataFrame, model: MaskedModel) -> DataFrame:
     network, weights = model.network, model.weights
 
-    @F.arrow_udf("n_tokens long, log_likelihood double, rare array<binary>")
-    def score(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lexicon = Lexicon(**shared.value)
-        log_uses = np.append(lexicon.word_log_uses, 0.0)
-        log_totals = np.log(np.maximum(lexicon.token_counts, 1))
-        for words, places, tokens in _looked_up(chunks, lexicon):
-            counts, rare = words.counts(), np.flatnonzero(places < 0)
-            log_shares = log_uses[places] - log_totals[tokens]
-            per_word = network.log_chances(weights, tokens, counts) + log_shares
-            sums = np.bincount(np.repeat(np.arange(len(counts)), counts), per_word, len(counts))
-            rare_words = words.strings().take(rare).cast(pa.binary())
-            yield arrays.structs_of(
-                n_tokens=counts,
-                log_likelihood=sums.astype(np.float64),
-                rare=arrays.lists_of(rare_words, np.searchsorted(rare, words.text_offsets)),
-            )
+    @F.arrow_udf("double")
+    def log_chance(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for strings in chunks:
+            for rows in arrays.slices(strings):
+                data, offsets = arrays.flat_bytes(strings[rows])
+                counts = np.diff(offsets) // 2
+                per_word = network.log_chances(weights, data.view("<u2"), counts)
+                yield pa.array(_sums_by_text(per_word, counts))
+
+    # A rare word was encoded as if it had been seen once, which is right for most of them.
+    units = F.rint(F.log("uses") / _LOG_UNIT).cast("long").alias("units")
+    repeated = model.rare_words.where("uses > 1").select("word", units)
+    found = texts.select("place", F.explode("rare").alias("word")).join(repeated, "word")
+    gains = found.groupBy("place").agg((F.sum("units") * _LOG_UNIT).alias("gain"))
 
-    return score.asNondeterministic()(text)
+    base = (log_chance("tokens") + F.col("log_share")).alias("base")
+    scores = texts.select("key", "place", "n_tokens", base).join(gains, "place", "left")
+    whole = F.max(F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+    scores = stored(scores.groupBy("key", "n_tokens").agg(whole), "scores")
+    rows = packed(documents, key=row_key()).join(scores, "key", "left")
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return unpacked(rows, "n_tokens", "log_likelihood", pseudo_perplexity=perplexity)
 
 
 def _counted_words(
@@ -218,28 +210,38 @@ def _suffix_tokens(words: pa.Array, n_tokens: int) -> np.ndarray:
     return (n_own + ((arrays.mixed(suffixes) >> 32) * (n_tokens - n_own) >> 32)).astype(np.uint16)
 
 
-def _looked_up(
-    chunks: Iterator[pa.Array], lexicon: Lexicon
-) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    """For each slice of texts: its words, their places in the lexicon or -1, and their tokens."""
-    index = WordIndex(lexicon.words)
-    for texts in chunks:
-        for rows in arrays.slices(texts):
-            words = Words.split(texts[rows])
-            places = index.find(words.strings())
-            yield words, places, lexicon.tokens(words.strings(), places)
+def _encoded(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each row's ``key``, a unique ``place``, its 16-bit ``tokens`` and its ``rare`` words.
 
+    ``log_share`` sums the logs of the words' shares of their tokens, giving a rare word one use.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
+
+    @F.arrow_udf("n_tokens long, tokens binary, log_share double, rare array<binary>")
+    def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Lexicon(**shared.value)
+        index, log_uses = WordIndex(known.words), np.append(known.word_log_uses, 0.0)
+        log_totals = np.log(np.maximum(known.token_counts, 1))
+        for words in (Words.split(texts[at]) for texts in chunks for at in arrays.slices(texts)):
+            strings, offsets = words.strings(), words.text_offsets
+            places = index.find(strings)
+            tokens, rare = known.tokens(strings, places), np.flatnonzero(places < 0)
+            rare_words = strings.take(rare).cast(pa.binary())
+            yield arrays.structs_of(
+                n_tokens=words.counts(),
+                tokens=arrays.byte_strings(tokens.astype("<u2"), 2 * offsets).cast(pa.binary()),
+                log_share=_sums_by_text(log_uses[places] - log_totals[tokens], words.counts()),
+                rare=arrays.lists_of(rare_words, np.searchsorted(rare, offsets)),
+            )
 
-def _tokens(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
-    shared = spark.sparkContext.broadcast(vars(lexicon.with_own_tokens_only()))
+    encoded = encode.asNondeterministic()(whole_text()).alias("encoded")
+    rows = documents.select(row_key().alias("key"), encoded)
+    return rows.select("key", F.monotonically_increasing_id().alias("place"), "encoded.*")
 
-    @F.arrow_udf("binary")
-    def tokens_of(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words, _, tokens in _looked_up(chunks, Lexicon(**shared.value)):
-            strings = arrays.byte_strings(tokens.astype("<u2"), 2 * words.text_offsets)
-            yield strings.cast(pa.binary())
 
-    return tokens_of.asNondeterministic()(text)
+def _sums_by_text(per_word: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return np.bincount(owners, per_word, len(counts)).astype(np.float64)
 
 
 def _mixed_weights(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import mixing, quality_rules, token_files, warc
 from tillhouse.llm.exact_dedup import find_exact_duplicates
-from tillhouse.llm.masked_lm import score_documents, train_masked_model
+from tillhouse.llm.masked_lm import train_and_score
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_dedup import find_near_duplicates
 from tillhouse.llm.piece_model import PieceModel
@@ -70,8 +70,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked model learned from all of them."""
-    texts = _texts(spark, data_dir)
-    return score_documents(texts, train_masked_model(texts)).drop("text")
+    return train_and_score(_texts(spark, data_dir)).drop("text")
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,15 +30,19 @@ class Layers(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What a forward pass leaves for the backward one. Its targets are ordered by class."""
+    """What a forward pass leaves for the backward one. Its targets are ordered by class.
+
+    ``odds`` over ``totals`` are the chances at both levels; ``own`` has the targets' flat places.
+    """
 
     places: np.ndarray
     context: np.ndarray
     inputs: np.ndarray
     hidden: np.ndarray
     by_class: list[tuple[int, slice]]
-    digits: np.ndarray
-    chances: np.ndarray
+    own: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
     log_chances: np.ndarray
 
 
@@ -104,8 +108,8 @@ class WindowNetwork:
         gradient = np.zeros_like(weights)
         layers, slopes = self.layers(weights), self.layers(gradient)
         step = self._forward(layers, stream, places)
-        errors = step.chances
-        errors[[[0], [1]], step.digits, np.arange(len(places))] -= 1
+        errors = np.multiply(step.odds, (1 / step.totals)[:, None], out=step.odds)
+        errors.put(step.own, errors.take(step.own) - 1)
 
         np.matmul(errors[0], step.hidden, out=slopes.classes)
         at_hidden = errors[0].T @ layers.classes
@@ -124,12 +128,13 @@ class WindowNetwork:
 
     def _forward(self, layers: Layers, stream: np.ndarray, places: np.ndarray) -> _Pass:
         places = places[np.argsort(stream[places], kind="stable")]
-        digits = np.stack(np.divmod(stream[places].astype(np.intp), self.radix))
-        ends = offsets_of(np.bincount(digits[0], minlength=self.radix)).tolist()
+        targets = stream.take(places).astype(np.intp)
+        classes = targets // self.radix
+        ends = classes.searchsorted(np.arange(self.radix + 1)).tolist()
         by_class = [(at, slice(*two)) for at, two in enumerate(pairwise(ends)) if two[0] < two[1]]
 
         sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        context = stream.take(places[:, None] + sides).astype(np.intp)
+        context = np.stack([stream.take(places + side) for side in sides], axis=1, dtype=np.intp)
         inputs = layers.embeddings.take(context, axis=0).reshape(len(places), -1)
         hidden = np.maximum(inputs @ layers.hidden[:-1] + layers.hidden[-1], 0)
         hidden[:, -1] = 1
@@ -139,12 +144,13 @@ class WindowNetwork:
         for number, rows in by_class:
             np.matmul(layers.members[number], hidden[rows].T, out=scores[1, :, rows])
         scores -= scores.max(axis=1, keepdims=True)
-        own = scores[[[0], [1]], digits, np.arange(len(places))]
-        chances = np.exp(scores, out=scores)
-        totals = chances.sum(axis=1)
-        chances *= (1 / totals)[:, None]
-        log_chances = (own - np.log(totals)).sum(axis=0)
-        return _Pass(places, context, inputs, hidden, by_class, digits, chances, log_chances)
+        digits = np.stack([classes, self.radix + targets - classes * self.radix])
+        own = digits * len(places) + np.arange(len(places))
+        own_scores = scores.take(own)
+        odds = np.exp(scores, out=scores)
+        totals = odds.sum(axis=1)
+        log_chances = (own_scores - np.log(totals)).sum(axis=0)
+        return _Pass(places, context, inputs, hidden, by_class, own, odds, totals, log_chances)
 
     def _padded(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts with padding around each, and the places of their tokens in that stream."""
