@@ -15,7 +15,8 @@ from tillhouse import schemas
 from tillhouse.functions.sales import ALGEBRAIC, ESTIMATES, MAX_AMOUNT
 from tillhouse.functions.times import DATE_PATTERN, TIME_PATTERN
 from tillhouse.operators.branches import with_branch_resolved
-from tillhouse.operators.combine import broadcast_if_small, look_up, union_all
+from tillhouse.operators.combine import look_up, union_all
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.ranking import ranked
 from tillhouse.operators.records import nan_to_null
 from tillhouse.sources.scratch import materialize
@@ -189,16 +190,22 @@ def _contested_record_ids(claims: DataFrame, stored: DataFrame) -> DataFrame:
     From that place on, every row of the id has an earlier one with another transaction. So only
     each id's first two claims matter, and a task drops all later ones before the shuffle.
     """
-    claimed = broadcast_if_small(claims.select("record_id"))
     standing = stored.select([name for name in stored.columns if name in (*CLAIM.names, "place")])
-    standing = standing.join(claimed, "record_id", "left_semi")
+    standing = KeySet.of(claims.select("record_id")).candidates(standing)
+    both = claims.unionByName(standing, allowMissingColumns=True)
+    # Few ids are contested. One aggregation finds them, and only their claims are put in order.
+    transaction = F.struct("transaction_id")
+    per_id = both.groupBy("record_id").agg(
+        F.sum("n").alias("n_claims"), (F.min(transaction) != F.max(transaction)).alias("shared")
+    )
+    shared = materialize(per_id.where("shared AND n_claims > 0").drop("shared"), "shared-ids")
     # Stored claims have no place, and inside a struct that null sorts before every incoming one.
     firsts = (
-        claims.unionByName(standing, allowMissingColumns=True)
+        KeySet.of(shared.select("record_id"))
+        .candidates(both)
         .groupBy(F.col("record_id").alias("contested_id"), "transaction_id")
         .agg(F.min(F.struct("place")).alias("contested_from"))
     )
     earliest = ranked(firsts, ["contested_from"], "claim", by=["contested_id"], top=2)
     second = earliest.where(F.col("claim") == 2).select("contested_id", "contested_from")
-    uses = claims.groupBy(F.col("record_id").alias("contested_id"))
-    return second.join(uses.agg(F.sum("n").alias("n_claims")), "contested_id")
+    return second.join(shared.withColumnRenamed("record_id", "contested_id"), "contested_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators import rules
 from tillhouse.operators.branches import with_regions
-from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.orders import match_dishes, order_entries
 from tillhouse.operators.rules import Validation
 from tillhouse.operators.upsert import highest_id, overwrite_by_key, upsert, with_new_ids
@@ -123,7 +123,7 @@ def related_sales(draft: Draft, claims: DataFrame) -> DataFrame:
     """
     either = F.explode(F.array(*rules.CLAIM.names)).alias("id")
     stored = draft.with_file_names("wh_sales").select(*rules.CLAIM.names, "_file", either)
-    related = stored.join(broadcast_if_small(claims.select(either)), "id", "left_semi")
+    related = KeySet.of(claims.select(either)).matching(stored)
     return materialize(related.drop("id"), "related")
 
 

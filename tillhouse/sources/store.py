@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import holds
-from tillhouse.operators.combine import broadcast_if_small
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Location, input_paths
 from tillhouse.sources.scratch import materialize
@@ -28,6 +28,8 @@ from tillhouse.sources.tables import local_table
 # A table's small files are rewritten as large ones once it has more than so many of them.
 MAX_SMALL_FILES = 16
 SMALL_FILE_BYTES = 32 * 2**20
+# Most stored bytes are ids in hex digits, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -166,7 +168,8 @@ class Draft(Snapshot):
         """In one pass, add each row to the table that ``destination`` names; null drops it."""
         folder = self._new_folder("routed")
         addressed = rows.withColumn("to", destination).where(F.col("to").isNotNull())
-        addressed.write.partitionBy("to").parquet(f"{self.store.root}/{folder}")
+        writer = addressed.write.partitionBy("to")
+        writer.parquet(f"{self.store.root}/{folder}", compression=COMPRESSION)
         for name, table in list(self._tables.items()):
             if written := self._parquet_files(f"{folder}/to={name}"):
                 self._record(name, _Table(table.schema, (*table.files, *written)))
@@ -185,27 +188,21 @@ class Draft(Snapshot):
         rows go to files of their own, apart from the resolved rows, so settled history is not
         dragged into the files that the next load is likely to touch.
         """
-        on = keys.columns
-        keys = _as_lookup(keys) if self.files(name) else keys
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return rows.join(keys, on, "left_semi")
-
-        schema, touched = self._tables[name].schema, self._files_with(name, matching, among)
+        wanted = _as_lookup(keys) if self.files(name) else KeySet(keys)
+        schema, touched = self._tables[name].schema, self._files_with(name, wanted.matching, among)
         stored = self._read(name, touched)
         resolved, others = concurrently(
             self.store.spark,
-            lambda: self._save(name, resolve(matching(stored)).select(schema.names)),
-            lambda: self._save(name, stored.join(keys, on, "left_anti")) if touched else [],
+            lambda: self._save(name, resolve(wanted.matching(stored)).select(schema.names)),
+            lambda: self._save(name, wanted.others(stored)) if touched else [],
         )
         self._record(name, _Table(schema, (*self._untouched(name, touched), *others, *resolved)))
-        return Rewrite(matching(stored), self._read(name, resolved))
+        return Rewrite(wanted.matching(stored), self._read(name, resolved))
 
     def delete_keys(self, name: str, keys: DataFrame) -> Rewrite:
         """Drop the rows that have one of the ``keys``."""
-        keys, on = _as_lookup(keys), keys.columns
-        touched = self._files_with(name, lambda rows: rows.join(keys, on, "left_semi"))
-        return self._rewrite(name, touched, lambda rows: rows.join(keys, on, "left_anti"))
+        wanted = _as_lookup(keys)
+        return self._rewrite(name, self._files_with(name, wanted.matching), wanted.others)
 
     def delete_where(self, name: str, condition: Column) -> Rewrite:
         """Drop the rows for which ``condition`` is true; where it is null they stay."""
@@ -214,7 +211,7 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once, after compacting the tables with many small files."""
-        scattered = [name for name in self if len(self._small(name)) > MAX_SMALL_FILES]
+        scattered = [name for name in self if self._is_scattered(name)]
         if scattered:
             concurrently(self.store.spark, *(partial(self._compact, name) for name in scattered))
         tables = {
@@ -233,6 +230,15 @@ class Draft(Snapshot):
     def _small(self, name: str) -> list[str]:
         return [file for file in self.files(name) if file in self._small_files]
 
+    def _is_scattered(self, name: str) -> bool:
+        """Whether small files have piled up. If most are this draft's own, they wait for the next.
+
+        A merge that has just rewritten a table would otherwise write it all a second time.
+        """
+        small = self._small(name)
+        n_own = sum(f"/{self.version + 1:010d}-" in file for file in small)
+        return len(small) > MAX_SMALL_FILES and n_own <= len(small) / 2
+
     def _compact(self, name: str) -> None:
         files = self._small(name)
         n_large = sum(map(self._small_files.get, files)) // (4 * SMALL_FILE_BYTES) + 1
@@ -264,7 +270,7 @@ class Draft(Snapshot):
 
     def _save(self, name: str, rows: DataFrame) -> list[str]:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self.store.root}/{folder}")
+        rows.write.parquet(f"{self.store.root}/{folder}", compression=COMPRESSION)
         return self._parquet_files(folder)
 
     def _new_folder(self, parent: str) -> str:
@@ -282,5 +288,5 @@ class Draft(Snapshot):
             self.store.on_write(name)
 
 
-def _as_lookup(keys: DataFrame) -> DataFrame:
-    return broadcast_if_small(materialize(keys.distinct(), "keys"))
+def _as_lookup(keys: DataFrame) -> KeySet:
+    return KeySet.of(materialize(keys.distinct(), "keys"))
