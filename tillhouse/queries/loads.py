@@ -11,6 +11,7 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sales import is_failed
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.combine import labelled, look_up, union_all
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.records import is_expense, is_sale
 from tillhouse.operators.upsert import highest_id, overwrite_by_key
 from tillhouse.plans import loading, warehouse, weekly_revenue
@@ -215,12 +216,18 @@ def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_stored_values(outcomes: DataFrame, stored: Tables) -> DataFrame:
     """Add what the warehouse holds under each retried row's business key."""
-    units = stored["wh_sale_items"].groupBy("record_id").agg(F.sum("quantity").alias("units"))
-    sales = stored["wh_sales"].join(units, "record_id", "left")
-    sales = sales.select(
+
+    def retried(table: str, kind: Column, key: str) -> DataFrame:
+        keys = outcomes.where(kind).select(F.col("business_key").alias(key))
+        return KeySet.of(keys).candidates(stored[table])
+
+    sales = retried("wh_sales", is_sale(), "transaction_id")
+    items = KeySet.of(sales.select("record_id")).candidates(stored["wh_sale_items"])
+    units = items.groupBy("record_id").agg(F.sum("quantity").alias("units"))
+    sales = sales.join(units, "record_id", "left").select(
         "transaction_id", "batch_id", "total_amount", "transaction_status", "units"
     )
-    expenses = stored["wh_expenses"].selectExpr(
+    expenses = retried("wh_expenses", is_expense(), "record_id").selectExpr(
         "record_id", "batch_id", "amount", "approval_status", "bigint(NULL)"
     )
     names = "stored_batch_id", "stored_amount", "stored_status", "stored_quantity"
