@@ -5,6 +5,7 @@ records at all and is reported as broken.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from uuid import uuid4
@@ -32,6 +33,12 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# A stream looks each file of a micro-batch up once more. On a mount that is one system call, which
+# costs less than the kilobyte of status and block locations that a task would send back for it.
+_ON_A_MOUNT = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -155,7 +162,8 @@ def stream_batches(spark: SparkSession, folder: str, max_files: int | None = Non
     with ``_`` or ``.`` for an upload in progress, and waits for the file to be renamed.
     """
     root = str(Location(spark, folder))
-    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
+    session = _for_small_files(spark, _ON_A_MOUNT if root.startswith("file:") else None)
+    reader = session.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default a file dated more than a week before the newest one would be skipped silently.
     reader = reader.options(**_LISTING, maxFileAge="36500d")
     if max_files:
@@ -204,7 +212,7 @@ def _from_key(pattern: str, layout: str) -> Column:
     return F.regexp_replace(F.regexp_extract("object_key", pattern, 0), pattern, layout)
 
 
-def _for_small_files(spark: SparkSession) -> SparkSession:
+def _for_small_files(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
     """A session of the scan's own. By default Spark would start a task to look each file of a
     micro-batch up, and one to read every 32 files, although each holds only a few kilobytes."""
     n_cores = spark.sparkContext.defaultParallelism
@@ -212,7 +220,7 @@ def _for_small_files(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores),
         "spark.sql.files.openCostInBytes": "256k",
     }
-    return session_with(spark, settings)
+    return session_with(spark, {**settings, **(more or {})})
 
 
 def _scan(spark: SparkSession, folders: list[str]) -> DataFrame:
