@@ -76,6 +76,16 @@ def test_small_files_are_compacted_and_large_ones_are_left_alone(spark, store, m
     assert rows(store.snapshot()["t"], "id") == list(range(100_000))
 
 
+def test_a_compaction_is_shared_among_idle_cores(spark, store, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.store.SMALL_FILE_BYTES", 100_000)
+    draft = store.draft()
+    draft.append("t", spark.range(42_000, numPartitions=24).select(F.xxhash64("id").alias("id")))
+    draft.publish()
+    compacted = store.draft().publish()
+    assert len(compacted.files("t")) == min(2, spark.sparkContext.defaultParallelism)
+    assert compacted["t"].distinct().count() == compacted["t"].count() == 42_000
+
+
 def test_routed_rows_go_to_the_table_that_they_name(spark, store):
     sent = numbers(spark, 0, 5)
     draft = store.draft().ensure(dict.fromkeys(("low", "high", "unused"), sent.schema))
