@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from posixpath import dirname
 
 import pyarrow as pa
@@ -9,10 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import epoch_micros
+from tillhouse.session import default_settings
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing_names import marked_path
 from tillhouse.sources.task_fs import resolve
 
+# Every row is a whole file, so Spark's usual thousands of rows at a time would fill the memory.
+_FEW_FILES_AT_A_TIME = {
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
+
 
 def restore_batch_files(archived: DataFrame, folder: str) -> None:
     """Write each row's ``body`` to ``folder/object_key``, dated ``last_modified``.
@@ -27,13 +35,14 @@ def restore_batch_files(archived: DataFrame, folder: str) -> None:
 
     def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve(root)
+        make_folder = cache(fs.create_dir)
         for chunk in chunks:
             for key, name, micros, body in zip(*(column.to_pylist() for column in chunk.columns)):
                 if key.startswith("/") or ".." in key.split("/"):
                     raise ValueError(f"the key {key!r} leads out of the landing folder")
                 path = f"{base}/{name}"
                 hidden = f"{dirname(path)}/.{os.urandom(16).hex()}"
-                fs.create_dir(dirname(path))
+                make_folder(dirname(path))
                 with fs.open_output_stream(hidden) as stream:
                     stream.write(body)
                 if mounted:
@@ -48,7 +57,8 @@ def restore_batch_files(archived: DataFrame, folder: str) -> None:
     name = marked_path(F.col("object_key"), stated)
     files = archived.select("object_key", name, micros, F.col("body").cast("binary"))
     files = files.toDF("object_key", "name", "micros", "body")
-    files.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
+    with default_settings(spark, _FEW_FILES_AT_A_TIME):
+        files.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
 
 
 def in_waves(rows: DataFrame, position: Column, waves: int) -> list[DataFrame]:
