@@ -24,7 +24,7 @@ from tillhouse.operators.estimators import Estimator, fit_estimator
 from tillhouse.operators.plausibility import SubtotalFence
 from tillhouse.operators.records import expenses_of, sales_and_expenses_of, sales_of
 from tillhouse.operators.spelling import DEFAULT_CUTOFF, Menu, correct_orders
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, default_settings
 from tillhouse.sources.csv_tables import append_csv
 from tillhouse.sources.landing import (
     PullWindow,
@@ -45,6 +45,9 @@ EXCEPTION_LISTS = ("broken_files", "unknown_branches")
 EMPTY_ORDER = "empty_completed_order"
 FORMULA_MISMATCH = "formula_mismatch"
 
+# A parsed file is one row with all its records, so thousands of rows at a time crowd the memory.
+_FEW_FILES_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 
 def clean_sales(
     records: DataFrame,
@@ -86,12 +89,14 @@ def warn_of_unknown_branches(records: DataFrame, lists: Tables) -> None:
 
 def clean_records(records: DataFrame, lists: Tables, **options) -> tuple[DataFrame, DataFrame]:
     """The cleaned sales and expenses; ``options`` are those of ``clean_sales``."""
-    sales, expenses, _ = concurrently(
-        records.sparkSession,
-        lambda: clean_sales(records, lists, **options),
-        lambda: clean_expenses(records, lists),
-        lambda: warn_of_unknown_branches(records, lists),
-    )
+    with default_settings(records.sparkSession, _FEW_FILES_AT_A_TIME):
+        sales, expenses = concurrently(
+            records.sparkSession,
+            lambda: clean_sales(records, lists, **options),
+            lambda: materialize(clean_expenses(records, lists), "expenses"),
+        )
+    # Cleaning keeps every record and its branch id, and stored columns are cheap to read again.
+    warn_of_unknown_branches(sales.unionByName(expenses, allowMissingColumns=True), lists)
     return sales, expenses
 
 
@@ -178,7 +183,7 @@ class CleaningRun:
 
     @cached_property
     def unknown_branches(self) -> DataFrame:
-        return unknown_branches(self.records, self.lists)
+        return unknown_branches(self._cleaned, self.lists)
 
     @cached_property
     def findings(self) -> DataFrame:
@@ -275,10 +280,13 @@ class CleaningRun:
     def _fence(self) -> SubtotalFence:
         return SubtotalFence.exact(self.sales)
 
+    @cached_property
+    def _cleaned(self) -> DataFrame:
+        return self.sales.unionByName(self.expenses, allowMissingColumns=True)
+
     @cached_property
     def _cleaned_quality(self) -> DataFrame:
-        cleaned = self.sales.unionByName(self.expenses, allowMissingColumns=True)
-        return profiling.branch_quality(cleaned)
+        return profiling.branch_quality(self._cleaned)
 
 
 def run_cleaning(
