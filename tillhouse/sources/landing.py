@@ -16,11 +16,10 @@ from pyspark.sql import types as T
 
 from tillhouse import schemas
 from tillhouse.functions.times import naive_utc, parse_date, parse_time, time_literal
-from tillhouse.operators.combine import broadcast_if_small
-from tillhouse.session import concurrently, session_with
+from tillhouse.session import session_with
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing_names import landing_time, object_key
-from tillhouse.sources.listing import easily_missed_files
+from tillhouse.sources.listing import list_files, read_files
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -131,18 +130,9 @@ def pull_batches(spark: SparkSession, folder: str, window: PullWindow | None = N
         raise FileNotFoundError(f"no batch file: the folder {landing} does not exist")
     root, wanted = str(landing), window or PullWindow()
     folders = [path for path in wanted.folders(root) if Location(spark, path).exists()]
-
-    def parsed(files: DataFrame) -> DataFrame:
-        in_window = _file_rows(files, root).where(wanted.holds(F.col("last_modified")))
-        return materialize(parse_batches(in_window), "batches", reader=spark)
-
-    read, missed = concurrently(
-        spark,
-        lambda: parsed(_scan(spark, folders).where(wanted.holds(_listed_time()))),
-        lambda: parsed(easily_missed_files(spark, folders, ".json")),
-    )
-    batches = read.join(broadcast_if_small(missed.select("object_key")), "object_key", "left_anti")
-    batches = batches.unionByName(missed)
+    listed = list_files(spark, folders, ".json")
+    in_window = listed.where(wanted.holds(landing_time(F.col("path"), F.col("modificationTime"))))
+    batches = materialize(parse_batches(_file_rows(read_files(in_window), root)), "batches")
     if window is None and batches.isEmpty():
         raise FileNotFoundError(f"no batch file (*.json) under {root}")
     warn_of_broken_files(broken_files(batches))

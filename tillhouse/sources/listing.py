@@ -1,7 +1,13 @@
-"""Finding the files that Spark's own scans pass over without a word."""
+"""Listing and reading any number of small files in tasks.
 
-import re
+Spark's own scan lists a few large folders one by one and keeps all their files in one process. It
+also passes over files that have no bytes, or a hidden name somewhere in their path, without a word.
+"""
+
+import math
 from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -9,19 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import local_table
 from tillhouse.sources.task_fs import resolve
 
+# Within these bounds there is one reading task per core. Opening a file counts as so many bytes.
+MIN_TASK_BYTES = 2 * 2**20
+MAX_TASK_BYTES = 64 * 2**20
+OPEN_COST_BYTES = 16 * 2**10
+
 # Folders down to this depth, that of the day folders, are dealt out to the tasks.
 _DEALT_DEPTH = 3
-_HIDDEN = r"/[_.]|\._COPYING_/"
+# How much a task gathers before it hands that on.
+_CHUNK_NAMES = 4_096
+_CHUNK_BYTES = 2**20
 
 
-def easily_missed_files(spark: SparkSession, folders: Sequence[str], suffix: str) -> DataFrame:
-    """The files below ``folders`` that have no bytes, or a hidden name somewhere in their path.
-
-    Tasks list the folders. The columns are those of Spark's ``binaryFile`` source.
-    """
+def list_files(spark: SparkSession, folders: Sequence[str], suffix: str) -> DataFrame:
+    """Each file's ``path``, ``modificationTime`` and ``length``, and its ``top`` in ``folders``."""
 
     def subfolders(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for top in (top for chunk in chunks for top in chunk["top"].to_pylist()):
@@ -35,19 +46,49 @@ def easily_missed_files(spark: SparkSession, folders: Sequence[str], suffix: str
                 inside = (info for path in level for info in fs.get_file_info(FileSelector(path)))
                 level = [] if whole else [info.path for info in inside if not info.is_file]
 
-    def missed(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def files_in(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for chunk in chunks for row in chunk.to_pylist()):
             fs, base = resolve(row["top"])
-            for info in fs.get_file_info(FileSelector(row["folder"], recursive=row["whole"])):
-                below = info.path[len(base) :]
-                is_missed = not info.size or re.search(_HIDDEN, below)
-                if info.is_file and below.endswith(suffix) and is_missed:
-                    with fs.open_input_stream(info.path) as stream:
-                        file = {"path": row["top"] + below, "content": stream.read()}
-                    yield pa.RecordBatch.from_pylist([file | {"millis": info.mtime_ns // 10**6}])
+            inside = fs.get_file_info(FileSelector(row["folder"], recursive=row["whole"]))
+            wanted = (info for info in inside if info.is_file and info.path.endswith(suffix))
+            for infos in batched(wanted, _CHUNK_NAMES):
+                columns = {
+                    "top": [row["top"]] * len(infos),
+                    "path": [row["top"] + info.path[len(base) :] for info in infos],
+                    "length": [info.size for info in infos],
+                    "millis": [info.mtime_ns // 10**6 for info in infos],
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     tops = local_table(spark, schemas.schema(top=schemas.TEXT), zip(folders))
     dealt = tops.mapInArrow(subfolders, "top string, folder string, whole boolean")
     dealt = dealt.repartition(spark.sparkContext.defaultParallelism, "folder")
-    files = dealt.mapInArrow(missed, "path string, content binary, millis long")
+    files = dealt.mapInArrow(files_in, "top string, path string, length long, millis long")
+    return files.withColumn("modificationTime", F.timestamp_millis("millis")).drop("millis")
+
+
+def read_files(listed: DataFrame) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``content`` for the given rows of ``list_files``."""
+
+    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach, files, n_bytes = cache(resolve), [], 0
+        for row in (row for chunk in chunks for row in chunk.to_pylist()):
+            top = row.pop("top")
+            fs, base = reach(top)
+            with fs.open_input_file(base + row["path"][len(top) :]) as file:
+                files.append(row | {"content": file.read()})
+            n_bytes += len(files[-1]["content"]) + len(row["path"])
+            if n_bytes >= _CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(files)
+                files, n_bytes = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    listed = materialize(listed, "listed")
+    cost = listed.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 1
+    n_cores = listed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(n_cores, math.ceil(cost / MIN_TASK_BYTES)), math.ceil(cost / MAX_TASK_BYTES))
+    dealt = listed.select("top", "path", F.unix_millis("modificationTime").alias("millis"))
+    dealt = dealt.repartition(tasks, "path")
+    files = dealt.mapInArrow(read, "path string, millis long, content binary")
     return files.select("path", F.timestamp_millis("millis").alias("modificationTime"), "content")
