@@ -221,7 +221,8 @@ class CleaningRun:
     @cached_property
     def formula_check(self) -> DataFrame:
         """The formula's match rate on the sales as sent, before anything was imputed."""
-        return formula.validate_formula(sales_of(self.records))
+        sent = flatten_records(self.batches, "record_type", *formula.MONEY_FIELDS)
+        return formula.validate_formula(sales_of(sent))
 
     @cached_property
     def sales_profile(self) -> DataFrame:
@@ -233,17 +234,16 @@ class CleaningRun:
 
     @cached_property
     def branch_quality(self) -> DataFrame:
-        quality = profiling.branch_quality(self.records)
-        return quality.orderBy(F.desc("total_amount_null_rate"), "branch_id")
+        return self._sent_quality.orderBy(F.desc("total_amount_null_rate"), "branch_id")
 
     @cached_property
     def flagged_comparison(self) -> DataFrame:
-        return profiling.compare_flagged(profiling.branch_quality(self.records))
+        return profiling.compare_flagged(self._sent_quality)
 
     @cached_property
     def branch_scorecard(self) -> DataFrame:
         """Per branch: what was missing as sent, what cleaning mended and what is missing still."""
-        sent = profiling.branch_quality(self.records).selectExpr(
+        sent = self._sent_quality.selectExpr(
             "branch_id",
             "total_amount_null_rate AS sent_total_null_rate",
             "branch_name_null_rate AS sent_name_null_rate",
@@ -280,6 +280,11 @@ class CleaningRun:
     def _fence(self) -> SubtotalFence:
         return SubtotalFence.exact(self.sales)
 
+    @cached_property
+    def _sent_quality(self) -> DataFrame:
+        fields = "record_type", "branch_id", *profiling.NULL_RATES.values()
+        return profiling.branch_quality(flatten_records(self.batches, *fields))
+
     @cached_property
     def _cleaned(self) -> DataFrame:
         return self.sales.unionByName(self.expenses, allowMissingColumns=True)

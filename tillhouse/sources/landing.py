@@ -98,11 +98,16 @@ def parse_batches(files: DataFrame) -> DataFrame:
     )
 
 
-def flatten_records(batches: DataFrame) -> DataFrame:
-    """One row per record of the parsed files, with its file and its place there, from 1."""
+def flatten_records(batches: DataFrame, *fields: str) -> DataFrame:
+    """One row per record of the parsed files, with its file and its place there, from 1.
+
+    If ``fields`` are named, only those are read. Selecting several afterwards would read them all.
+    """
+    narrowed = (F.col("records")[name].alias(name) for name in fields)
+    records = F.arrays_zip(*narrowed) if fields else F.col("records")
     # An inner explode would have Spark parse each file again, to filter out the empty ones.
     placed = batches.select(
-        "last_modified", "object_key", F.posexplode_outer("records").alias("place", "record")
+        "last_modified", "object_key", F.posexplode_outer(records).alias("place", "record")
     ).where(F.col("place").isNotNull())
     return placed.selectExpr("last_modified", "object_key", "place + 1 AS record_pos", "record.*")
 
