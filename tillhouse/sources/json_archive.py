@@ -8,10 +8,13 @@ from tillhouse import schemas
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.records import EXPENSE, SALE, nan_to_null
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, default_settings
 
 UNKNOWN_DAY = "unknown"
 
+# A task keeps a file open for each of so many days. Only beyond that does it sort its rows by day.
+_OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 _MANIFEST_FIELDS = schemas.schema(
     batch_id=schemas.TEXT,
     ingested_at=schemas.TEXT,
@@ -32,7 +35,9 @@ def write_archive(sales: DataFrame, expenses: DataFrame, folder: str) -> None:
         writer = dated.write.mode("append").partitionBy("run_day")
         writer.json(f"{folder}/record_type={kind}", ignoreNullFields=False)
 
-    concurrently(sales.sparkSession, lambda: write(SALE, sales), lambda: write(EXPENSE, expenses))
+    spark = sales.sparkSession
+    with default_settings(spark, _OPEN_DAYS):
+        concurrently(spark, lambda: write(SALE, sales), lambda: write(EXPENSE, expenses))
 
 
 def read_archive(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
